@@ -7,6 +7,7 @@ opposite: each file is read by its own header, and a damaged line is reported ra
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,14 +15,15 @@ from pyspark.sql import functions as F
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def text_lines(text: Column, limit: int = -1) -> Column:
+def text_lines(text: Column) -> Column:
     """The lines of a whole file, without byte-order mark and without their LF or CRLF."""
     content = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return F.split(content, "\r?\n", limit)
+    return F.split(content, "\r?\n")
 
 
 def first_line(text: Column) -> Column:
-    return text_lines(text, limit=2)[0]
+    """The first of `text_lines`, found without going through the whole file."""
+    return text_lines(F.substring_index(text, "\n", 2))[0]
 
 
 def split_fields(line: Column, separator: str) -> Column:
@@ -44,6 +46,11 @@ def header_fields(line: Column, separator: str) -> Column:
     return F.when(line != "", split_fields(line, separator))
 
 
+def first_present(names: Column, wanted: Sequence[str]) -> Column:
+    """The first of `wanted` that is among a header's names, or null."""
+    return F.coalesce(*[F.when(F.array_contains(names, name), name) for name in wanted])
+
+
 def normalized_name(name: Column) -> Column:
     """A header name trimmed, in lower case, with underscores for spaces. Accents and punctuation stay."""
     trimmed = F.regexp_replace(name, r"(?U)^\s+|\s+\z", "")

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# 95% of a normal distribution lies within this many standard deviations of its mean.
+NORMAL_QUANTILE_95 = 1.96
+
 
 def varies(value: Column) -> Column:
     """Whether a group has two different values. A merged variance is not reliably 0 for a constant."""

@@ -18,8 +18,8 @@ from panelcast.functions.numbers import is_finite
 from panelcast.models import arima_likelihood
 from panelcast.models.feature_table import FeatureTable
 from panelcast.operators.features import is_labelled
+from panelcast.operators.panel import by_entity
 from panelcast.operators.recursion import with_outcomes
-from panelcast.session import task_count
 from panelcast.spec import HOLDOUT, TRAIN, ForecastPeriod, PanelSpec
 
 MIN_TRAINING_VALUES = 20
@@ -38,11 +38,7 @@ def fit_coefficients(table: FeatureTable, min_values: int = MIN_TRAINING_VALUES)
     """
     spec = table.spec
     point = F.when(is_labelled(spec, TRAIN), _point(spec))
-    series = (
-        table.rows.repartition(task_count(table.rows.sparkSession), spec.entity)
-        .groupBy(spec.entity)
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
-    )
+    series = by_entity(table.rows, spec).groupBy(spec.entity).agg(F.sort_array(F.collect_list(point)).alias("points"))
     is_long = F.size("points") >= max(min_values, 2)
     fit = F.pandas_udf(_estimate, ", ".join(f"{name} double" for name in ESTIMATES))
     estimates, last = F.col("estimates"), F.try_element_at("points", F.lit(-1))
@@ -80,6 +76,19 @@ def extrapolate(steps: Column) -> Column:
     return F.col("last_y") + F.col("next_diff") * (1 - F.pow(phi, steps)) / (1 - phi)
 
 
+def error_variance(steps: Column) -> Column:
+    """The variance of the error of `extrapolate`, taking the coefficients as known.
+
+    A shock that lies j steps back has moved the level by 1 + (phi + theta) * (1 - phi^j) / (1 - phi) times its size.
+    """
+    phi, theta = F.col("phi"), F.col("theta")
+
+    def add_shock(total: Column, age: Column) -> Column:
+        return total + (1 + (phi + theta) * (1 - F.pow(phi, age)) / (1 - phi)) ** 2
+
+    return F.when(steps > 0, F.col("sigma2") * F.aggregate(F.sequence(F.lit(0), steps - 1), F.lit(0.0), add_shock))
+
+
 def forecast_with_coefficients(
     panel: DataFrame, spec: PanelSpec, phi: float, theta: float, months: int
 ) -> DataFrame:

@@ -17,11 +17,10 @@ class LinearScorer(Transformer):
 
     def __init__(self, weights: Mapping[str, float]) -> None:
         super().__init__()
-        self.weights = dict(weights)
+        self._prediction = sum((weight * model_input(name) for name, weight in weights.items()), F.lit(0.0))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        terms = [weight * model_input(name) for name, weight in self.weights.items()]
-        return dataset.withColumn("prediction", sum(terms, F.lit(0.0)))
+        return dataset.withColumn("prediction", self._prediction)
 
 
 def baseline_predictions(features: DataFrame, spec: PanelSpec, entity_rule: str = "entity_mean") -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionMode
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.cluster import concurrently, local_frame
 from panelcast.models import arima, trees
 from panelcast.models.feature_table import FeatureTable
-from panelcast.session import concurrently, local_frame
 from panelcast.sources import storage
 from panelcast.spec import ARIMA, BOOSTED, FOREST, MODEL_NAMES, TRAIN, VALIDATION, PanelSpec
 

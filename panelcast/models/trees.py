@@ -17,14 +17,13 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.cluster import local_frame, materialize, task_count
 from panelcast.functions.calendar import calendar_features
 from panelcast.functions.statistics import mae
 from panelcast.models.feature_table import FeatureTable
 from panelcast.operators import recursion
 from panelcast.operators.features import feature_array
-from panelcast.session import local_frame, task_count
-from panelcast.sources.storage import materialize
-from panelcast.spec import HOLDOUT, TRAIN, VALIDATION, ForecastPeriod, PanelSpec
+from panelcast.spec import HOLDOUT, ForecastPeriod, PanelSpec
 
 Ensemble = RandomForestRegressionModel | GBTRegressionModel
 

@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import percent
+from panelcast.operators.columns import any_null
 
 BAD_PERIOD, NO_KEY = "bad_period", "no_key"
 
 
 def defect(period: Column, keys: Sequence[str]) -> Column:
     """Why a row cannot be placed in a series; null if it can."""
-    return F.when(period.isNull(), BAD_PERIOD).when(reduce(or_, [F.col(key).isNull() for key in keys]), NO_KEY)
+    return F.when(period.isNull(), BAD_PERIOD).when(any_null(keys), NO_KEY)
 
 
 def unusable_rows(raw: DataFrame, period: Column, keys: Sequence[str]) -> DataFrame:

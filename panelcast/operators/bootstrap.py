@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -9,8 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.session import task_count
-from panelcast.sources.storage import materialize
+from panelcast.cluster import materialize, task_count
 
 VALUES_PER_BLOCK = 4096
 
@@ -31,43 +31,43 @@ def bootstrap_mean_band(
     of a group take the first step from the same seed, so they agree without talking to each other. The result
     depends on the data and the seed only, not on the partitioning.
     """
-    counted = materialize(df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count("*").alias("_count")))
-    widest = counted.groupBy(key).count().agg(F.max("count")).scalar()
-    entries = F.sort_array(F.collect_list(F.struct(F.col(value).cast("double").alias("value"), "_count")))
-    blocks = (
-        counted.withColumn("_block", F.pmod(F.xxhash64(value), F.ceil(widest / values_per_block)))
-        .repartition(task_count(df.sparkSession), key, "_block")
-        .groupBy(key, "_block")
-    )
-    sizes = blocks.agg(F.sum("_count").alias("_size"))
-    in_order = Window.partitionBy(key).orderBy("_block")
-    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    layout = sizes.select(
-        key,
-        "_block",
-        (F.row_number().over(in_order) - 1).alias("_index"),
-        F.collect_list("_size").over(whole_group).alias("_sizes"),
-    )
-
+    x, count = F.col("value"), F.col("count")
+    counted = materialize(df.select(key, F.col(value).cast("double").alias("value")).dropna().groupBy(key, x).count())
     draw = _block_sampler(resamples, seed)
     sums = (
-        blocks.agg(entries.alias("_entries"))
-        .join(layout, [key, "_block"])
-        .withColumn("_sums", draw(F.hash(key), "_sizes", "_index", "_entries.value", "_entries._count"))
-        .select(key, F.posexplode_outer("_sums").alias("_resample", "_sum"))
-        .groupBy(key, "_resample")
-        .agg(F.sum("_sum").alias("_sum"))
+        _blocks(counted, key, values_per_block)
+        .repartition(task_count(df.sparkSession), key, "block")
+        .withColumn("sums", draw(F.hash(key), "sizes", "index", "entries.value", "entries.count"))
+        .select(key, F.posexplode_outer("sums").alias("resample", "sum"))
+        .groupBy(key, "resample")
+        .agg(F.sum("sum").alias("sum"))
+    )
+    bands = sums.groupBy(key).agg(F.percentile("sum", [(1 - level) / 2, (1 + level) / 2]).alias("band"))
+    totals = counted.groupBy(key).agg(
+        F.sum(count).alias("n"),
+        (F.sum(x * count) / F.sum(count)).alias("mean_y"),
+        F.min(x).alias("min"),
+        F.max(x).alias("max"),
     )
-    tail = (1 - level) / 2
-    bands = sums.groupBy(key).agg(F.percentile("_sum", [tail, 1 - tail]).alias("_band"))
-
-    n, x = F.sum("_count"), F.col(value).cast("double")
-    totals = counted.groupBy(key).agg(n.alias("n"), (F.sum(x * F.col("_count")) / n).alias("mean_y"), F.min(x).alias("_min"), F.max(x).alias("_max"))
     # Interpolating between equal sums can stray from them in the last digit.
-    low, high = [F.least(F.greatest(F.col("_band")[i] / F.col("n"), "_min"), "_max") for i in (0, 1)]
+    low, high = [F.least(F.greatest(F.col("band")[i] / F.col("n"), "min"), "max") for i in (0, 1)]
     return totals.join(bands, key).select(key, "n", "mean_y", low.alias("band_low"), high.alias("band_high"))
 
 
+def _blocks(counted: DataFrame, key: str, values_per_block: int) -> DataFrame:
+    """Per block: its sorted `entries`, the row counts of all its group's blocks as `sizes`, and its `index` there."""
+    most_values = counted.groupBy(key).count().agg(F.max("count")).first()[0] or 1
+    block = F.pmod(F.xxhash64("value"), math.ceil(most_values / values_per_block))
+    blocks = counted.groupBy(key, block.alias("block"))
+    in_order = Window.partitionBy(key).orderBy("block")
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = blocks.agg(F.sum("count").alias("size")).withColumns(
+        {"index": F.row_number().over(in_order) - 1, "sizes": F.collect_list("size").over(whole_group)}
+    )
+    entries = F.sort_array(F.collect_list(F.struct("value", "count")))
+    return blocks.agg(entries.alias("entries")).join(places, [key, "block"])
+
+
 def _block_sampler(resamples: int, seed: int) -> Callable[..., Column]:
     """A function that gives, for each block, the sum of the values that each resample draws from it."""
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def any_null(names: Iterable[str]) -> Column:
+    """Whether any of these columns is null. Unlike `dropna`, a filter on this reaches the scan."""
+    return reduce(or_, [named(name).isNull() for name in names])
+
+
 def require_columns(df: DataFrame, names: Iterable[str], table: str = "the table") -> None:
     """Raise a `ValueError` that names every missing column."""
     present = df.columns

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.calendar import calendar_features, month_index, quarter_start, split_label
+from panelcast.cluster import materialize
+from panelcast.functions.calendar import calendar_features, quarter_start, split_label
 from panelcast.functions.numbers import nan_to_null, percent
 from panelcast.operators import ordering
 from panelcast.operators.columns import named, require_columns
@@ -20,18 +21,14 @@ def first_year(df: DataFrame, time: str) -> DataFrame:
     return df.agg(F.min(F.year(time)).alias("origin_year"))
 
 
-def add_row_lags(df: DataFrame, spec: PanelSpec) -> DataFrame:
+def add_row_lags(df: DataFrame, spec: PanelSpec, large_entities: Sequence = ()) -> DataFrame:
     """Add the target of the entity's row `k` rows earlier, for each lag `k`. Rows without an entity go.
 
-    With several rows per date (`spec.tiebreak`) an entity can be of any size, and large ones are split.
+    The series of `large_entities` are split over many tasks.
     """
-    keyed = df.where(F.col(spec.entity).isNotNull())
-    value = F.col(spec.target).cast("double")
+    keyed, value = df.where(F.col(spec.entity).isNotNull()), F.col(spec.target).cast("double")
     lags = dict(zip(spec.lag_columns, spec.lags))
-    if spec.tiebreak:
-        return ordering.with_lags(keyed, spec.entity, [spec.time, *spec.tiebreak], value, lags)
-    window = Window.partitionBy(spec.entity).orderBy(spec.time)
-    return keyed.withColumns({name: F.lag(value, lag).over(window) for name, lag in lags.items()})
+    return ordering.with_lags(keyed, spec.entity, [spec.time, *spec.tiebreak], value, lags, large_entities)
 
 
 def add_calendar_lags(panel: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -62,10 +59,15 @@ def build_features(df: DataFrame, spec: PanelSpec, origin_year: Column | int | N
     `origin_year` defaults to the first year of `df`, taken before any row is dropped.
     """
     require_columns(df, [spec.entity, spec.time, spec.target, *spec.tiebreak, *spec.covariates])
-    origin = first_year(df, spec.time).scalar() if origin_year is None else F.lit(origin_year)
+    summary, large_entities = df, []
+    if spec.tiebreak:
+        # With many rows per date an entity can be of any size. One pass finds the large ones and the first year.
+        summary = materialize(df.groupBy(spec.entity).agg(F.count("*").alias("n"), F.min(spec.time).alias(spec.time)))
+        large_entities = ordering.large_groups(summary, spec.entity, "n")
+    origin = first_year(summary, spec.time).scalar() if origin_year is None else F.lit(origin_year)
     date = F.col(spec.time)
     return (
-        add_row_lags(df, spec)
+        add_row_lags(df, spec, large_entities)
         .dropna(subset=spec.lag_columns)
         .withColumns({**calendar_features(date, origin), "quarter": quarter_start(date)})
     )

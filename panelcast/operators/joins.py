@@ -1,15 +1,14 @@
-"""An equi-join that stays balanced when single keys hold much of either side."""
+"""Joins that stay balanced when single keys hold much of either side."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.session import task_count
+from panelcast.cluster import task_count
+from panelcast.operators.columns import any_null
 
 PAIRS_PER_CELL = 50_000
 
@@ -18,32 +17,27 @@ def key_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     """`n_left` and `n_right`, the rows on each side, for every non-null key that either side has."""
     sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
     return (
-        sides.dropna(subset=list(keys))
+        sides.where(~any_null(keys))
         .groupBy(*keys)
         .agg(F.count_if("_is_left").alias("n_left"), F.count_if(~F.col("_is_left")).alias("n_right"))
     )
 
 
 def balanced_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    pairs_per_cell: int = PAIRS_PER_CELL,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", pairs_per_cell: int = PAIRS_PER_CELL
 ) -> DataFrame:
     """The rows of `left.join(right, keys, how)`, for an inner or a left join.
 
     Adaptive execution cannot split the right side of a left join, and it judges skew by input, not by output.
-    So a key that yields many pairs gets a grid of its own: a left row takes one row of the grid and a right
-    row one column, and every pair meets in exactly one cell.
+    So the keys are counted first, and a key that yields many pairs gets a grid of its own: a left row takes one
+    row of the grid and a right row one column, and every pair meets in exactly one cell.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', got {how!r}")
     keys, tasks = list(keys), task_count(left.sparkSession)
-    # One row per task at most, whatever the size of the data.
     grids = F.broadcast(_grids(left, right, keys, tasks, pairs_per_cell))
-    has_null_key = reduce(or_, [F.col(key).isNull() for key in keys])
-    height = F.when(has_null_key, tasks).otherwise(F.coalesce("_height", F.lit(1)))
+    # Left rows with a null key match nothing, but may be just as many.
+    height = F.when(any_null(keys), tasks).otherwise(F.coalesce("_height", F.lit(1)))
     width = F.coalesce("_width", F.lit(1))
 
     placed_left = (
@@ -52,7 +46,7 @@ def balanced_join(
         .select("*", F.pmod("_salt", height).alias("_row"), _each_of(width).alias("_column"))
     )
     placed_right = (
-        right.where(~has_null_key)
+        right.where(~any_null(keys))
         .withColumn("_salt", _salt())
         .join(grids, keys, "left")
         .select("*", _each_of(height).alias("_row"), F.pmod("_salt", width).alias("_column"))
@@ -60,8 +54,8 @@ def balanced_join(
         .withColumn("_matched", F.lit(True))
     )
     cell = [*keys, "_row", "_column"]
-    # The output can dwarf the input, so the tasks are not left to be merged on account of small input.
-    joined = placed_left.repartition(tasks, *cell).join(placed_right.repartition(tasks, *cell), cell, how)
+    # The output can dwarf the input, so tasks must not be merged on account of their small input.
+    joined = placed_left.repartition(tasks, *cell).join(placed_right.repartition(tasks, *cell).hint("merge"), cell, how)
     # A grid is wide only for a key with right rows. An empty cell there does not mean "no partner".
     return joined.where(F.col("_matched") | (width == 1)).drop(
         "_salt", "_height", "_width", "_row", "_column", "_matched"
@@ -69,19 +63,23 @@ def balanced_join(
 
 
 def _grids(left: DataFrame, right: DataFrame, keys: list[str], tasks: int, pairs_per_cell: int) -> DataFrame:
-    """Grid sizes for the `tasks` heaviest keys. Any other key has less than one task's share of the pairs."""
+    """Grid sizes for the `tasks` heaviest keys, which is few enough to broadcast at any size of the data.
+
+    Every other key has less than one task's share of the pairs, and is joined as it is.
+    """
     n_left, n_right = F.col("n_left").cast("double"), F.greatest("n_right", F.lit(1))
     pairs = n_left * n_right
-    cells = F.least(F.ceil(pairs / pairs_per_cell), F.lit(tasks))
+    cells = F.least(F.ceil(pairs / pairs_per_cell), F.lit(4 * tasks))
     # Cells with as many left as right rows need the fewest copies.
     width = F.least(F.ceil(F.sqrt(cells * n_right / n_left)), cells, n_right)
-    return (
+    heaviest = (
         key_sizes(left, right, keys)
         .where(pairs > pairs_per_cell)
-        .orderBy(pairs.desc(), *keys)
+        .orderBy(pairs.desc())
         .limit(tasks)
         .select(*keys, F.ceil(cells / width).cast("int").alias("_height"), width.cast("int").alias("_width"))
     )
+    return left.sparkSession.createDataFrame(heaviest.toArrow())
 
 
 def _salt() -> Column:

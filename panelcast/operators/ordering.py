@@ -12,8 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.session import task_count
-from panelcast.sources.storage import materialize
+from panelcast.cluster import materialize, task_count
 
 SLICE = "_slice"
 
@@ -107,29 +106,22 @@ class SlicedTable:
         return joined.withColumns(lagged).drop("_carried", SLICE)
 
 
-def large_groups(df: DataFrame, key: str, min_rows: int = LARGE_GROUP_ROWS) -> list:
-    """The keys that hold more than one task's share of the rows. There are fewer of them than tasks."""
-    tasks = task_count(df.sparkSession)
-    sizes = df.groupBy(key).count().rollup(key).agg(F.sum("count").alias("n"), F.grouping(key).alias("is_total"))
-    largest = sizes.orderBy(F.desc("is_total"), F.desc("n")).take(tasks + 1)
-    return [row[key] for row in largest[1:] if row["n"] > max(min_rows, largest[0]["n"] / tasks)]
+def large_groups(sizes: DataFrame, key: str, size: str, min_rows: int = LARGE_GROUP_ROWS) -> list:
+    """The non-null keys that hold more than one task's share of the rows. There are fewer of them than tasks."""
+    fair_share = sizes.agg(F.sum(size) / task_count(sizes.sparkSession)).scalar()
+    large = sizes.where(F.col(key).isNotNull() & (F.col(size) > F.greatest(fair_share, F.lit(min_rows))))
+    return [row[0] for row in large.select(key).collect()]
 
 
 def with_lags(
-    df: DataFrame,
-    key: str,
-    order: Order,
-    value: Column,
-    lags: Mapping[str, int],
-    min_rows: int = LARGE_GROUP_ROWS,
+    df: DataFrame, key: str, order: Order, value: Column, lags: Mapping[str, int], large: Sequence = ()
 ) -> DataFrame:
-    """Row lags within groups of any size. Only the large groups pay for slicing. Keys must not be null."""
+    """Row lags within the groups of a non-null key. Only the groups listed in `large` pay for slicing."""
     window = Window.partitionBy(key).orderBy(*order)
     lagged = {name: F.lag(value, lag).over(window) for name, lag in lags.items()}
-    large = large_groups(df, key, min_rows)
     if not large:
         return df.withColumns(lagged)
-    is_large = F.col(key).isin(large)
+    is_large = F.col(key).isin(*large)
     sliced = SlicedTable(df.where(is_large), [key], order).with_lags(value, lags)
     return df.where(~is_large).withColumns(lagged).unionByName(sliced)
 

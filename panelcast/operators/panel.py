@@ -11,10 +11,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from panelcast.cluster import task_count
 from panelcast.functions.calendar import month_index, month_start, months_since, year_start
+from panelcast.operators.columns import any_null
 from panelcast.spec import PanelSpec
 
 
+def by_entity(df: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Bring each series into one partition, on which later windows, joins and aggregates by entity then stay.
+
+    Those steps cost far more than their few input bytes suggest, so the number of tasks is set rather than left
+    to adaptive execution.
+    """
+    return df.repartition(task_count(df.sparkSession), spec.entity)
+
+
 def series_window(spec: PanelSpec) -> WindowSpec:
     """A series in month order. Range frames on it count calendar months, row frames count rows."""
     return Window.partitionBy(spec.entity).orderBy(month_index(F.col(spec.time)))
@@ -35,7 +46,7 @@ def latest_per_key(
 def count_per_month(events: DataFrame, spec: PanelSpec, event_time: str) -> DataFrame:
     """A panel whose target counts the events of an entity in each month that has any."""
     return (
-        events.dropna(subset=[spec.entity, event_time])
+        events.where(~any_null([spec.entity, event_time]))
         .groupBy(spec.entity, month_start(F.to_date(event_time)).alias(spec.time))
         .agg(F.count("*").alias(spec.target))
     )
@@ -70,9 +81,9 @@ def attach_yearly(panel: DataFrame, yearly: DataFrame, spec: PanelSpec) -> DataF
     the windows that follow.
     """
     by_year = F.map_from_entries(F.collect_list(F.struct("year", F.struct(*spec.covariates))))
-    folded = yearly.groupBy(spec.entity).agg(by_year.alias("_by_year"))
+    folded = by_entity(yearly, spec).groupBy(spec.entity).agg(by_year.alias("_by_year"))
     own_year = F.try_element_at("_by_year", F.year(spec.time))
-    joined = panel.join(folded, spec.entity, "left")
+    joined = by_entity(panel, spec).join(folded, spec.entity, "left")
     return joined.withColumns({name: own_year[name] for name in spec.covariates}).drop("_by_year")
 
 
@@ -101,7 +112,8 @@ def _expand_gaps(panel: DataFrame, spec: PanelSpec) -> DataFrame:
     window = Window.partitionBy(spec.entity).orderBy(spec.time)
     distance = F.coalesce(months_since(F.lead(spec.time).over(window), F.col(spec.time)), F.lit(1))
     return (
-        panel.withColumns({"_distance": distance, "_next_target": F.lead(spec.target).over(window)})
+        by_entity(panel, spec)
+        .withColumns({"_distance": distance, "_next_target": F.lead(spec.target).over(window)})
         .withColumn("_offset", F.explode(F.sequence(F.lit(0), F.col("_distance") - 1)))
         .withColumn(spec.time, F.add_months(spec.time, F.col("_offset")))
     )

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 
+from panelcast.cluster import local_frame
 from panelcast.functions.numbers import finite_or_null, percent
 from panelcast.operators.columns import named
 from panelcast.operators.distribution import describe_values
-from panelcast.session import local_frame
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 

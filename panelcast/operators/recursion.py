@@ -7,7 +7,7 @@ stays on those partitions.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import groupby
 
 from pyspark.ml import Transformer
@@ -15,10 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import calendar_features, period_starts
-from panelcast.operators.columns import named
 from panelcast.operators.features import is_labelled, model_input
-from panelcast.operators.panel import at_month_offset
-from panelcast.session import task_count
+from panelcast.operators.panel import at_month_offset, by_entity
 from panelcast.spec import HOLDOUT, ForecastPeriod, PanelSpec
 
 
@@ -67,7 +65,7 @@ def forecast(features: DataFrame, spec: PanelSpec, scorer: Transformer, period:
     `scorer` is any transformer that adds `prediction` to rows with the spec's features. The result has the
     entity, `date`, `step`, the lags that went in and `prediction`.
     """
-    seeds = latest_rows(with_last_values(_by_entity(features, spec), spec), spec)
+    seeds = latest_rows(with_last_values(by_entity(features, spec), spec), spec)
     month_before = F.add_months(F.lit(period.start), -1)
     return _roll_forward(seeds, spec, scorer, month_before, range(1, period.months + 1))
 
@@ -92,7 +90,7 @@ def backtest(features: DataFrame, spec: PanelSpec, scorer: Transformer, horizons
 
     Returns the entity, `horizon`, `split`, the target and `prediction`.
     """
-    origins = with_outcomes(with_last_values(_by_entity(features, spec), spec), spec, horizons)
+    origins = with_outcomes(with_last_values(by_entity(features, spec), spec), spec, horizons)
     replayed = _roll_forward(origins, spec, scorer, F.col(spec.time), horizons, keep=["outcomes"])
     outcome = F.element_at("outcomes", F.array_position(F.lit(list(horizons)), F.col("step")).cast("int"))
     return replayed.select(
@@ -104,11 +102,6 @@ def backtest(features: DataFrame, spec: PanelSpec, scorer: Transformer, horizons
     ).where(F.col("split").isNotNull())
 
 
-def _by_entity(features: DataFrame, spec: PanelSpec) -> DataFrame:
-    """Scoring costs far more than its small input suggests, so the number of tasks is set, not adapted."""
-    return features.repartition(task_count(features.sparkSession), spec.entity)
-
-
 def _roll_forward(
     seeds: DataFrame,
     spec: PanelSpec,
@@ -128,20 +121,14 @@ def _roll_forward(
         *[F.zeroifnull(F.col("last_values")[i]).alias(_value(i + 1 - depth)) for i in range(depth)],
     )
     date = F.add_months("_origin", F.col("step"))
+    calendar = {spec.time: date, **calendar_features(date, F.col("_origin_year"))}
+    lags = dict(zip(spec.lag_columns, spec.lags))
     for block in _independent_blocks(steps, spec.lags):
-        rows = (
-            state.select("*", F.inline(F.array(*[F.struct(*_inputs(step, spec)) for step in block])))
-            .withColumns({spec.time: date, **calendar_features(date, F.col("_origin_year"))})
-        )
-        state = (
-            scorer.transform(rows)
-            .groupBy(*map(named, state.columns))
-            .agg(*[F.max(F.when(F.col("step") == step, F.col("prediction"))).alias(_value(step)) for step in block])
-        )
-    results = [F.struct(*_inputs(step, spec), F.col(_value(step)).alias("prediction")) for step in steps]
-    return state.select(spec.entity, *keep, "_origin", F.inline(F.array(*results))).select(
-        spec.entity, date.alias("date"), "step", *spec.lag_columns, "prediction", *keep
-    )
+        scored = scorer.transform(state.select("*", _row_per_step(block, lags)).withColumns(calendar))
+        predictions = [F.max(F.when(F.col("step") == step, F.col("prediction"))).alias(_value(step)) for step in block]
+        state = scored.groupBy(state.columns).agg(*predictions)
+    results = state.select("*", _row_per_step(steps, {**lags, "prediction": 0}))
+    return results.select(spec.entity, date.alias("date"), "step", *lags, "prediction", *keep)
 
 
 def _independent_blocks(steps: Iterable[int], lags: Sequence[int]) -> list[list[int]]:
@@ -153,9 +140,10 @@ def _independent_blocks(steps: Iterable[int], lags: Sequence[int]) -> list[list[
     return [list(block) for _, block in groupby(sorted(needed), lambda step: (step - 1) // min(lags))]
 
 
-def _inputs(step: int, spec: PanelSpec) -> list[Column]:
-    lags = [F.col(_value(step - lag)).alias(spec.lag_column(lag)) for lag in spec.lags]
-    return [F.lit(step).alias("step"), *lags]
+def _row_per_step(steps: Sequence[int], lags: Mapping[str, int]) -> Column:
+    """Turn the state into a row per step, with `step` and, under each name in `lags`, the value so far back."""
+    cells = [cell for step in steps for cell in (F.lit(step), *[_value(step - lag) for lag in lags.values()])]
+    return F.stack(F.lit(len(steps)), *cells).alias("step", *lags)
 
 
 def _value(step: int) -> str:

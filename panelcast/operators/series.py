@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import month_index, months_since
-from panelcast.functions.statistics import correlation
+from panelcast.functions.statistics import NORMAL_QUANTILE_95, correlation
 from panelcast.operators.panel import series_window
 from panelcast.spec import PanelSpec
 
-NORMAL_QUANTILE_95 = 1.96
-
 
 def observed(panel: DataFrame, spec: PanelSpec) -> DataFrame:
     """The rows that have a target."""

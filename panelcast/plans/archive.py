@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.cluster import broadcast_if_small, materialize
 from panelcast.functions.calendar import month_index, split_label
 from panelcast.functions.numbers import is_finite, percent_change
 from panelcast.operators import accuracy
@@ -16,7 +17,7 @@ from panelcast.operators.series import observed
 from panelcast.operators.summaries import Forecasts
 from panelcast.plans.districts import DISTRICTS, read_panel
 from panelcast.sources.csv_tables import write_single_csv
-from panelcast.sources.storage import materialize, output_folder, read_table, store_table
+from panelcast.sources.storage import output_folder, read_table, store_table
 from panelcast.spec import BOOSTED, FOREST, TRAIN
 
 log = logging.getLogger(__name__)
@@ -24,14 +25,19 @@ log = logging.getLogger(__name__)
 FORECAST_KEYS = ["run_id", "district_id", "forecast_date"]
 
 
+def read_usable_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The issued forecasts that have a finite prediction, repeats included."""
+    return read_table(spark, data_dir, "issued_forecasts").where(is_finite(F.col("prediction")))
+
+
 def read_forecasts(spark: SparkSession, data_dir: str) -> Forecasts:
-    """The issued forecasts that have a finite prediction, each once."""
-    issued = read_table(spark, data_dir, "issued_forecasts").where(is_finite(F.col("prediction")))
-    return Forecasts(issued.dropDuplicates(FORECAST_KEYS), *FORECAST_KEYS)
+    """The usable forecasts, each once."""
+    return Forecasts(read_usable_forecasts(spark, data_dir).dropDuplicates(FORECAST_KEYS), *FORECAST_KEYS)
 
 
 def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "forecast_runs")
+    """The list of runs. While it is short it is broadcast, as a shuffle on its few keys would be badly skewed."""
+    return broadcast_if_small(read_table(spark, data_dir, "forecast_runs"))
 
 
 def forecast_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

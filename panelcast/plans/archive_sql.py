@@ -75,7 +75,9 @@ FROM means
 
 SAMPLE_DISTRICT_FORECASTS = f"""
 WITH {FORECASTS},
-chosen AS (SELECT run_id, unnest(list_sort(list(DISTINCT district_id))[:5]) AS district_id FROM forecasts GROUP BY run_id)
+chosen AS (
+    SELECT run_id, unnest(list_sort(list(DISTINCT district_id))[:5]) AS district_id FROM forecasts GROUP BY run_id
+)
 SELECT run_id, district_id, forecast_date,
     (row_number() OVER (PARTITION BY run_id, district_id ORDER BY forecast_date))::INT AS point_no, prediction
 FROM forecasts JOIN chosen USING (run_id, district_id)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.calendar import month_start, year_start
 from panelcast.functions.numbers import nan_to_null, percent
 from panelcast.functions.parsing import iso_date, year_number
-from panelcast.operators.columns import keep_columns, require_columns
+from panelcast.operators.columns import any_null, keep_columns, require_columns
 from panelcast.operators.features import build_features, first_year, label_splits
 from panelcast.operators.panel import attach_yearly, latest_per_key
 from panelcast.sources.storage import read_table
@@ -110,9 +110,8 @@ def clean_vacancies(vacancies: DataFrame, keep: Sequence[str] = ()) -> DataFrame
 def dated_reports(reports: DataFrame) -> DataFrame:
     """The reports that name a district and a date, with `month_start` and the target `y`."""
     require_columns(reports, ["report_id", "date_text", "district_id", SALE_REQUESTS], "the monthly source")
-    return reports.withColumns({"month_start": month_start(report_date()), "y": F.col(SALE_REQUESTS)}).where(
-        F.col("district_id").isNotNull() & F.col("month_start").isNotNull()
-    )
+    dated = reports.withColumns({"month_start": month_start(report_date()), "y": F.col(SALE_REQUESTS)})
+    return dated.where(~any_null(["district_id", "month_start"]))
 
 
 def monthly_panel(reports: DataFrame, columns: Sequence[str] = ("y",)) -> DataFrame:
@@ -124,9 +123,7 @@ def commune_counts(vacancies: DataFrame) -> DataFrame:
     """Per district, commune and year, the latest housing count."""
     keys, columns = ["district_id", "commune_id"], ["record_id", STOCK, VACANT]
     require_columns(vacancies, ["annee", *keys, *columns], "the yearly source")
-    placed = vacancies.withColumn("year", vacancy_year()).where(
-        F.col("district_id").isNotNull() & F.col("commune_id").isNotNull() & F.col("year").isNotNull()
-    )
+    placed = vacancies.withColumn("year", vacancy_year()).where(~any_null([*keys, "year"]))
     return latest_per_key(placed, [*keys, "year"], "record_id", columns)
 
 

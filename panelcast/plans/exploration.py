@@ -7,14 +7,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.cluster import materialize
 from panelcast.functions.numbers import floor_divide
 from panelcast.operators import profiling, series
 from panelcast.operators.bootstrap import bootstrap_mean_band
 from panelcast.operators.columns import stack
 from panelcast.plans import districts
 from panelcast.plans.districts import COUNTS, DISTRICTS, read_features, read_panel, read_vacancies
-from panelcast.session import concurrently
-from panelcast.sources.storage import materialize, output_folder, read_table, store_table
+from panelcast.sources.storage import output_folder, read_table, store_each
 from panelcast.spec import TRAIN
 
 ROW_IDS = {"debt_reports": "report_id", "vacancy_counts": "record_id"}
@@ -24,23 +24,19 @@ BUCKETS_PER_POINT = 2
 
 def exploration_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the tables of the exploratory report, and return one line of key figures per source."""
-    raw, out = _raw_tables(spark, data_dir), output_folder(spark, out_dir)
+    raw = _raw_tables(spark, data_dir)
     panel = materialize(districts.monthly_panel(raw["debt_reports"], ["y", "district"]))
     tables = {
-        **{f"preview_{name}": partial(profiling.preview, df, ROW_IDS[name], PREVIEW_ROWS) for name, df in raw.items()},
-        "columns": partial(_column_profiles, raw),
         "statistics": partial(profiling.describe, raw),
+        "overview": partial(_overview, raw),
+        "columns": partial(_column_profiles, raw),
         "monthly_mean": partial(series.mean_band, panel, DISTRICTS),
         "monthly_mean_by_name": partial(series.mean_per_month, panel, DISTRICTS, "district"),
         "vacancy_vs_target": partial(_by_vacancy_rate, panel, raw["vacancy_counts"]),
         "yearly_totals": partial(_yearly_totals, panel),
+        **{f"preview_{name}": partial(profiling.preview, df, ROW_IDS[name], PREVIEW_ROWS) for name, df in raw.items()},
     }
-
-    def store(name: str) -> None:
-        store_table(tables[name](), f"{out}/exploration/{name}")
-
-    concurrently(spark, [partial(store, name) for name in tables])
-    return stack({name: _key_figures(name, df) for name, df in raw.items()}, "table_name")
+    return store_each(spark, tables, f"{output_folder(spark, out_dir)}/exploration")["overview"]
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +143,10 @@ def _column_profiles(raw: dict[str, DataFrame]) -> DataFrame:
     return stack({name: profiling.column_profile(df) for name, df in raw.items()}, "table_name")
 
 
+def _overview(raw: dict[str, DataFrame]) -> DataFrame:
+    return stack({name: _key_figures(name, df) for name, df in raw.items()}, "table_name")
+
+
 def _key_figures(table: str, df: DataFrame) -> DataFrame:
     return df.agg(
         F.count("*").alias("n_rows"),

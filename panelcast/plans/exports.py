@@ -36,6 +36,7 @@ def export_runs(issued: DataFrame, path: str) -> None:
 
 def export_sorted_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store all reports sorted by district and date and numbered, in files whose names follow that order."""
-    reports = read_reports(spark, data_dir).select("district_id", report_date().alias("date"), "report_id", SALE_REQUESTS)
+    date = report_date().alias("date")
+    reports = read_reports(spark, data_dir).select("district_id", date, "report_id", SALE_REQUESTS)
     numbered = number_rows(reports, "district_id", [F.asc_nulls_last("date"), "report_id"])
     return store_table(numbered, f"{output_folder(spark, out_dir)}/sorted_reports")

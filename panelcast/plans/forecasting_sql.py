@@ -74,8 +74,8 @@ requests AS (
     WHERE first_year BETWEEN 1678 AND 2261 AND last_year BETWEEN 1678 AND 2261
 ),
 months AS (
-    SELECT *,
-        unnest(generate_series(make_date(first_year, 1, 1), make_date(last_year, 12, 1), INTERVAL 1 MONTH))::DATE AS date
+    SELECT *, make_date(first_year, 1, 1) AS first_month, make_date(last_year, 12, 1) AS last_month,
+        unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH))::DATE AS date
     FROM requests
 )
 SELECT request_id, date, district_id, coalesce(vacancy_rate, 0) AS vacancy_rate, {month_circle("date")},

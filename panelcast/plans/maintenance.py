@@ -7,17 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.cluster import broadcast_if_small, concurrently, materialize
 from panelcast.functions.calendar import year_start
 from panelcast.operators.audit import unusable_rows
 from panelcast.operators.features import build_features, first_year, label_splits
 from panelcast.operators.panel import attach_yearly
 from panelcast.operators.recursion import origin_year
 from panelcast.plans import districts
-from panelcast.plans.archive import read_forecasts, read_runs
+from panelcast.plans.archive import read_runs, read_usable_forecasts
 from panelcast.plans.districts import COUNTS, DISTRICTS, STOCK, VACANT, Sources
-from panelcast.session import concurrently
 from panelcast.sources.keyed_table import KeyedTable
-from panelcast.sources.storage import materialize, output_folder, store_table
+from panelcast.sources.storage import output_folder, store_table
 
 MONTH_KEYS = ("district_id", "month_start")
 _MONTH_SCHEMA = "district_id bigint, month_start date"
@@ -29,18 +29,18 @@ class PanelStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         counts = ", ".join(f"{name} bigint" for name in COUNTS)
         schema = f"{_MONTH_SCHEMA}, report_id bigint, {counts}, first_load int, last_load int"
-        self.table, self._path = KeyedTable(spark, path, schema, MONTH_KEYS), path
+        self.table = KeyedTable(spark, path, schema, MONTH_KEYS)
 
     def merge(self, reports: DataFrame, load: int) -> None:
         """Insert new months and replace those that get a higher `report_id`. Unusable rows are set aside."""
-        newer = self.table.superseding(districts.monthly_panel(reports, ["report_id", *COUNTS]), "report_id")
-        loads = {"first_load": F.coalesce("stored.first_load", F.lit(load)), "last_load": F.lit(load)}
         rejected = unusable_rows(reports, districts.report_date(), ["district_id"])
-        writes = [
-            partial(store_table, rejected, f"{self._path}/rejected/load={load}"),
-            partial(self.table.commit, newer.withColumns(loads)),
+        sorting = [
+            partial(materialize, districts.monthly_panel(reports, ["report_id", *COUNTS])),
+            partial(store_table, rejected, f"{self.table.path}/rejected/load={load}"),
         ]
-        concurrently(reports.sparkSession, writes)
+        months, _ = concurrently(reports.sparkSession, sorting)
+        loads = {"first_load": F.coalesce("stored.first_load", F.lit(load)), "last_load": F.lit(load)}
+        self.table.commit(self.table.superseding(months, "report_id").withColumns(loads))
 
 
 class PublishedForecasts:
@@ -56,7 +56,7 @@ class PublishedForecasts:
         self._table = KeyedTable(spark, path, self._SCHEMA, self._KEYS)
 
     def merge(self, forecasts: DataFrame) -> None:
-        """Merge distinct forecasts that carry their run's `model_type` and `issued_at`.
+        """Merge usable forecasts that carry their run's `model_type` and `issued_at`.
 
         A row keeps a maximum and the set of its runs, so neither the order of loads nor a repeat matters.
         """
@@ -66,7 +66,7 @@ class PublishedForecasts:
         )
         known = F.coalesce("stored.run_ids", F.array())
         merged = {"newest": F.greatest("newest", "stored.newest"), "run_ids": F.array_union("run_ids", known)}
-        with_news = self._table.with_stored(incoming).where(F.size(F.array_except("run_ids", known)) > 0)
+        with_news = self._table.with_stored(materialize(incoming)).where(F.size(F.array_except("run_ids", known)) > 0)
         self._table.commit(with_news.withColumns(merged))
 
     def read(self) -> DataFrame:
@@ -77,17 +77,18 @@ class PublishedForecasts:
 class FeatureStore:
     """The feature table, with the latest reports and commune counts behind it, so that no raw row is read twice."""
 
+    _COMMUNE_KEYS = ("district_id", "commune_id", "year")
+    _COMMUNES = f"district_id bigint, commune_id bigint, year int, record_id bigint, {STOCK} bigint, {VACANT} bigint"
+    _PANEL = f"{_MONTH_SCHEMA}, report_id bigint, y bigint"
+    _FEATURES = (
+        f"{_MONTH_SCHEMA}, y bigint, vacancy_rate double, lag_3 double, lag_4 double, lag_5 double, "
+        "month_sin double, month_cos double, year_trend int, quarter date, split string, change string"
+    )
+
     def __init__(self, spark: SparkSession, path: str) -> None:
-        commune_keys = ("district_id", "commune_id", "year")
-        communes = f"district_id bigint, commune_id bigint, year int, record_id bigint, {STOCK} bigint, {VACANT} bigint"
-        features = (
-            f"{_MONTH_SCHEMA}, y bigint, vacancy_rate double, lag_3 double, lag_4 double, lag_5 double, "
-            "month_sin double, month_cos double, year_trend int, quarter date, split string, change string"
-        )
-        self._spark = spark
-        self._panel = KeyedTable(spark, f"{path}/panel", f"{_MONTH_SCHEMA}, report_id bigint, y bigint", MONTH_KEYS)
-        self._communes = KeyedTable(spark, f"{path}/communes", communes, commune_keys)
-        self._features = KeyedTable(spark, f"{path}/features", features, MONTH_KEYS)
+        self._panel = KeyedTable(spark, f"{path}/panel", self._PANEL, MONTH_KEYS)
+        self._communes = KeyedTable(spark, f"{path}/communes", self._COMMUNES, self._COMMUNE_KEYS)
+        self._features = KeyedTable(spark, f"{path}/features", self._FEATURES, MONTH_KEYS)
 
     def read(self) -> DataFrame:
         return self._features.read().drop("change")
@@ -98,33 +99,39 @@ class FeatureStore:
         Features look backwards only, so a district is rebuilt from the first month that the delivery touches.
         Only a new earliest year, which moves every `year_trend`, rebuilds everything.
         """
-        months = districts.monthly_panel(delivery.reports, ["report_id", "y"])
-        communes = districts.commune_counts(delivery.vacancies)
-        # The scope comes from the delivery, not from what it changes, so a repeat also finishes a stopped refresh.
-        touched = (
-            months.select(*MONTH_KEYS)
-            .union(communes.select("district_id", year_start(F.col("year"))))
-            .groupBy("district_id")
-            .agg(F.min("month_start").alias("since"))
-        )
-        steps = [
-            partial(materialize, touched),
-            partial(self._panel.commit, self._panel.superseding(months, "report_id")),
-            partial(self._communes.commit, self._communes.superseding(communes, "record_id")),
+        touched = self._merge_sources(delivery)
+        origin = first_year(self._panel.read(), "month_start").first()[0]
+        stored_origin = self.read().select(origin_year(DISTRICTS)).first()
+        if stored_origin is None or stored_origin[0] != origin:
+            return self._apply_differences(_features(self._panel.read(), self._communes.read(), origin), self.read())
+
+        scope = materialize(touched.groupBy("district_id").agg(F.min("month_start").alias("since")))
+        since = broadcast_if_small(scope)
+        panel, communes, stored = [
+            table.read(within=scope.select("district_id")).join(since, "district_id")
+            for table in (self._panel, self._communes, self._features)
         ]
-        touched = concurrently(self._spark, steps)[0]
+        fresh = _features(panel, communes.where(F.col("year") >= F.year("since")), origin)
+        in_scope = F.col("month_start") >= F.col("since")
+        return self._apply_differences(fresh.where(in_scope), stored.where(in_scope))
 
-        panel, stored = self._panel.read(), self.read()
-        origin = first_year(panel, "month_start").first()[0]
-        stored_origin = stored.select(origin_year(DISTRICTS)).first()
-        if stored_origin and stored_origin[0] != origin:
-            touched = materialize(panel.groupBy("district_id").agg(F.min("month_start").alias("since")))
+    def _merge_sources(self, delivery: Sources) -> DataFrame:
+        """Store the delivery's reports and counts where they are newer, and return the months it touches.
 
-        in_scope = F.col("month_start") >= F.col("since")
-        counts = self._communes.read().join(touched, "district_id").where(F.col("year") >= F.year("since"))
-        series = attach_yearly(panel.join(touched, "district_id"), districts.pool_communes(counts), DISTRICTS)
-        fresh = label_splits(build_features(series, DISTRICTS, origin), DISTRICTS).where(in_scope)
-        return self._apply_differences(fresh, stored.join(touched, "district_id").where(in_scope))
+        These include the months that it does not change, so that a repeat also finishes a refresh that stopped.
+        """
+
+        def merge(table: KeyedTable, latest: DataFrame, version: str) -> DataFrame:
+            latest = materialize(latest)
+            table.commit(table.superseding(latest, version))
+            return latest
+
+        merges = [
+            partial(merge, self._panel, districts.monthly_panel(delivery.reports, ["report_id", "y"]), "report_id"),
+            partial(merge, self._communes, districts.commune_counts(delivery.vacancies), "record_id"),
+        ]
+        months, communes = concurrently(self._panel.spark, merges)
+        return months.select(*MONTH_KEYS).union(communes.select("district_id", year_start(F.col("year"))))
 
     def _apply_differences(self, fresh: DataFrame, stored: DataFrame) -> DataFrame:
         values = F.struct("y", *DISTRICTS.covariates, *DISTRICTS.lag_columns, "year_trend")
@@ -149,9 +156,10 @@ def upsert_monthly_panel(spark: SparkSession, data_dir: str, out_dir: str | None
 def publish_current_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the archived runs, one load per start year, into the published table, and return that table."""
     published = PublishedForecasts(spark, f"{output_folder(spark, out_dir)}/published_forecasts")
-    forecasts, runs = read_forecasts(spark, data_dir).rows, read_runs(spark, data_dir)
-    for year in runs.agg(F.sort_array(F.collect_set("start_year"))).first()[0]:
-        published.merge(forecasts.join(runs.where(F.col("start_year") == year), "run_id"))
+    forecasts, runs = read_usable_forecasts(spark, data_dir), read_runs(spark, data_dir)
+    for _, run_ids in sorted(runs.groupBy("start_year").agg(F.collect_list("run_id")).collect()):
+        # Naming the runs lets the scan skip the row groups of all others.
+        published.merge(forecasts.where(F.col("run_id").isin(run_ids)).join(runs, "run_id"))
     return published.read()
 
 
@@ -162,3 +170,8 @@ def refresh_features_incrementally(spark: SparkSession, data_dir: str, cutoff_ye
     store.refresh(Sources(sources.reports.where(is_early), sources.vacancies.where(is_early)))
     changes = store.refresh(Sources(sources.reports.where(~is_early), sources.vacancies.where(~is_early)))
     return store.read().join(changes, list(MONTH_KEYS), "left").fillna({"change": "unchanged"})
+
+
+def _features(panel: DataFrame, communes: DataFrame, origin: int | None) -> DataFrame:
+    with_rates = attach_yearly(panel, districts.pool_communes(communes), DISTRICTS)
+    return label_splits(build_features(with_rates, DISTRICTS, origin), DISTRICTS)

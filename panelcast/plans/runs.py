@@ -9,16 +9,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.cluster import local_frame
+from panelcast.models.feature_table import FeatureTable
 from panelcast.plans.districts import Sources
 from panelcast.plans.ingestion import sources_from_archive
 from panelcast.plans.stages import BEST, Settings, Workspace
-from panelcast.session import local_frame
 from panelcast.sources import storage
 from panelcast.spec import ARIMA
 
 log = logging.getLogger(__name__)
 
-STAGES = ("preprocess", "features", "train", "evaluate", "forecast")
+STAGE_INPUTS = {
+    "preprocess": (),
+    "features": ("preprocess",),
+    "train": ("features",),
+    "evaluate": ("features", "train"),
+    "forecast": ("features", "train"),
+}
+STAGES = tuple(STAGE_INPUTS)
 STARTED, FINISHED = "started", "finished"
 
 
@@ -74,31 +82,37 @@ class Run:
         self.record(stage, FINISHED)
         return self.workspace
 
-    def resume(self, until: str = STAGES[-1]) -> Workspace:
-        """Run, in order, those stages up to `until` that are not complete. A failure stops the later ones."""
-        return self._complete(STAGES[: STAGES.index(until) + 1])
-
     def redo(self, stage: str) -> Workspace:
-        """Run a stage afresh, after whichever of its inputs are not complete."""
-        self._complete(self._inputs(stage))
+        """Run a stage afresh, after whichever of its inputs are not complete. A failure stops the later ones."""
+        for name in self._inputs(stage):
+            self.ensure(name)
         return self.start(stage)
 
+    def ensure(self, stage: str) -> Workspace:
+        """Like `redo`, but leave a complete stage untouched."""
+        return self.workspace if stage in self.completed() else self.redo(stage)
+
+    def resume(self) -> Workspace:
+        """Do whatever is left to do."""
+        self.ensure("evaluate")
+        return self.ensure("forecast")
+
+    def supply_features(self, table: FeatureTable) -> None:
+        """Complete the feature stage with a table that was built elsewhere."""
+        self.record("features", STARTED)
+        self.workspace.store_features(table)
+        self.record("features", FINISHED)
+
     def record(self, stage: str, event: str) -> None:
         log.info("Attempt %d %s stage %r", self.attempt, event, stage)
         name = f"{len(self._entries()):06d}-{self.attempt}-{stage}-{event}"
         storage.create_marker(self.workspace.spark, f"{self._journal}/{name}")
 
-    def _complete(self, stages: tuple[str, ...]) -> Workspace:
-        for stage in stages:
-            if stage not in self.completed():
-                self.start(stage)
-        return self.workspace
-
     def _inputs(self, stage: str) -> tuple[str, ...]:
-        if stage not in STAGES:
+        if stage not in STAGE_INPUTS:
             raise ValueError(f"unknown stage {stage!r}; choose from {STAGES}")
-        needs_metrics = self.workspace.settings.forecast_model == BEST
-        return tuple(name for name in STAGES[: STAGES.index(stage)] if name != "evaluate" or needs_metrics)
+        picks_best = stage == "forecast" and self.workspace.settings.forecast_model == BEST
+        return (*STAGE_INPUTS[stage], "evaluate") if picks_best else STAGE_INPUTS[stage]
 
     def _entries(self) -> list[tuple[int, str, str]]:
         parts = [name.split("-") for name in storage.list_names(self.workspace.spark, self._journal)]
@@ -124,7 +138,7 @@ def end_to_end_job(
 def resume_stopped_run(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Rehearse recovery on empty storage: abandon a run during training, and let a second attempt finish it."""
     first = Run.on_tables(spark, data_dir, None, settings.training_only(ARIMA))
-    first.resume(until="features")
+    first.ensure("features")
     # This leaves what a killed process would: a stage that began, saved one model and never ended.
     first.record("train", STARTED)
     first.workspace.train()

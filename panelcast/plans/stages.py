@@ -9,13 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.cluster import concurrently, materialize
 from panelcast.models.feature_table import FeatureTable
 from panelcast.models.store import ENSEMBLE_TYPES, ModelStore, Training
 from panelcast.operators import accuracy
 from panelcast.operators.columns import stack
 from panelcast.operators.summaries import Forecasts
 from panelcast.plans.districts import DISTRICTS, Sources
-from panelcast.session import concurrently
 from panelcast.sources import storage
 from panelcast.sources.csv_tables import read_csv, write_csv, write_single_csv
 from panelcast.spec import BOOSTED, MODEL_NAMES, VALIDATION, ForecastPeriod, PanelSpec
@@ -63,7 +63,7 @@ class Workspace:
 
     def build_features(self) -> None:
         """Stage 2: lags, calendar features and time splits."""
-        FeatureTable.from_panel(self.processed(), self.settings.spec).save(f"{self.root}/features")
+        self.store_features(FeatureTable.from_panel(self.processed(), self.settings.spec))
 
     def train(self) -> None:
         """Stage 3: the models and their learning curves."""
@@ -77,24 +77,23 @@ class Workspace:
         scored = {
             name: model.predict_holdout(table).select("split", target, "prediction") for name, model in models.items()
         }
-        metrics = storage.materialize(accuracy.measure_errors(stack(scored, "model"), ["model", "split"], target))
+        metrics = materialize(accuracy.measure_errors(stack(scored, "model"), ["model", "split"], target))
         best = accuracy.best_models(metrics, "model").select("model").scalar()
         curves = store.curves(tuple(name for name in names if name in ENSEMBLE_TYPES))
         tables = {
-            "metrics": metrics.withColumn("is_best", F.col("model").eqNullSafe(best)),
-            "metrics_matrix": accuracy.metrics_matrix(metrics, "model"),
-            "validation_against_test": accuracy.validation_against_test(metrics, "model"),
-            "learning_curves": accuracy.curve_series(curves, ["model"], "step"),
+            "metrics": partial(metrics.withColumn, "is_best", F.col("model").eqNullSafe(best)),
+            "metrics_matrix": partial(accuracy.metrics_matrix, metrics, "model"),
+            "validation_against_test": partial(accuracy.validation_against_test, metrics, "model"),
+            "learning_curves": partial(accuracy.curve_series, curves, ["model"], "step"),
         }
-        folder = f"{self.root}/evaluation"
-        concurrently(self.spark, [partial(write_single_csv, df, f"{folder}/{name}") for name, df in tables.items()])
+        storage.store_each(self.spark, tables, f"{self.root}/evaluation", write_single_csv)
 
     def forecast(self) -> None:
         """Stage 5: forecast the period with one saved model, which is not refitted, and summarise it."""
         table, period, folder = self.features(), self.settings.period, f"{self.root}/forecast"
         entity, choice = table.spec.entity, self._choose_model()
         model = self.models().load(choice["model"])
-        monthly = storage.materialize(forecast_columns(model.forecast(table, period), entity))
+        monthly = materialize(forecast_columns(model.forecast(table, period), entity))
         forecasts = Forecasts(monthly.withColumn("model", F.lit(choice["model"])), "model", entity, "date")
         tables = {
             "monthly": lambda: monthly,
@@ -104,13 +103,12 @@ class Workspace:
             "statistics": forecasts.statistics,
             "sample": forecasts.sample,
         }
-
-        def store(name: str) -> None:
-            write_csv(tables[name](), f"{folder}/{name}")
-
-        concurrently(self.spark, [partial(store, name) for name in tables])
+        storage.store_each(self.spark, tables, folder, write_csv)
         storage.write_json(self.spark, f"{folder}/choice.json", choice)
 
+    def store_features(self, table: FeatureTable) -> None:
+        table.save(f"{self.root}/features")
+
     def processed(self) -> DataFrame:
         if not storage.exists(self.spark, f"{self.root}/processed"):
             raise FileNotFoundError(f"no processed table in {self.root}")

@@ -1,16 +1,10 @@
-"""Session set-up, and helpers for using a session well."""
+"""A Spark session with the settings that suit these jobs. Any other session works too."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -21,33 +15,13 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the settings that suit these jobs. Any other session works too."""
+    """Start a session, or join the running one. `settings` take precedence over `SESSION_DEFAULTS`."""
     builder = SparkSession.builder.appName("panelcast").config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide step should have on this cluster."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
-    """Run independent Spark actions side by side and return their results in order.
-
-    The actions keep the caller's job group and scheduler pool. A failure is raised once all have ended.
-    """
-    actions = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        return [future.result() for future in [pool.submit(action) for action in actions]]
-
-
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few Python tuples as a DataFrame whose size the optimizer knows and that needs no Python worker."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.cluster import task_count
 from panelcast.functions.delimited import first_line, header_fields, normalized_name, split_fields
 from panelcast.functions.parsing import is_decimal
-from panelcast.session import task_count
 from panelcast.sources.deliveries import FileLayout, line_problem
 from panelcast.sources.lines import lines_of_texts
 
@@ -65,10 +65,10 @@ def check_files(files: DataFrame, layouts: Mapping[str, FileLayout]) -> DataFram
     Returns `status`, `missing_columns`, `n_lines`, `n_bad_lines` and `copy_of`.
     """
     common = next(iter(layouts.values()))
-    header, kind = F.col("header"), F.col("kind")
-    missing = [F.when(kind == known, name) for known, layout in layouts.items() for name in layout.missing(header)]
+    names, kind = F.col("names"), F.col("kind")
+    missing = F.coalesce(*[F.when(kind == k, layout.missing(names)) for k, layout in layouts.items()], F.array())
     status = (
-        F.when(header.isNull(), "no_header")
+        F.when(names.isNull(), "no_header")
         .when(~kind.isin(*layouts), "unknown_kind")
         .when(F.size("missing_columns") > 0, "missing_columns")
         .otherwise("ok")
@@ -79,8 +79,8 @@ def check_files(files: DataFrame, layouts: Mapping[str, FileLayout]) -> DataFram
         .agg(F.count("*").alias("n_lines"), F.count("problem").alias("n_bad_lines"))
     )
     return (
-        files.withColumn("header", common.header(first_line(F.col("file_text"))))
-        .withColumn("missing_columns", F.array_compact(F.array(*missing)))
+        files.withColumn("names", common.names(first_line(F.col("file_text"))))
+        .withColumn("missing_columns", missing)
         .select("file_id", status.alias("status"), "missing_columns")
         .join(line_counts, "file_id", "left")
         .fillna(0, ["n_lines", "n_bad_lines"])

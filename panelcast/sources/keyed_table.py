@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.session import local_frame
+from panelcast.cluster import broadcast_if_small, local_frame
 from panelcast.sources import storage
 
 _FULL, _CHANGES = "full", "changes"
@@ -35,20 +35,27 @@ class KeyedTable:
     keys: Sequence[str]
     compact_after: int = 16
 
-    def read(self) -> DataFrame:
-        """The table as of its latest commit."""
-        folders = self._live_folders()
+    def read(self, within: DataFrame | None = None) -> DataFrame:
+        """The table as of its latest commit.
+
+        Args:
+            within: A stored table with some of the key columns. Only rows that match one of its rows are read.
+                While it is small it is broadcast, so the rest of the table is dropped without being shuffled.
+        """
+        folders, keys = self._live_folders(), list(self.keys)
         if not folders:
             return local_frame(self.spark, [], self.schema)
-        keys = list(self.keys)
-        rows = self._scan(folders[:1])
-        if len(folders) > 1:
-            changes = self._scan(folders[1:])
-            latest = changes.groupBy(keys).agg(
-                *[F.max_by(name, "_commit").alias(name) for name in changes.columns if name not in keys]
-            )
-            rows = rows.join(changes, keys, "left_anti").select(rows.columns).unionByName(latest)
-        return _visible(rows)
+        scans = [self._scan(part) for part in (folders[:1], folders[1:]) if part]
+        if within is not None:
+            wanted = broadcast_if_small(within)
+            scans = [scan.join(wanted, within.columns, "left_semi") for scan in scans]
+        if len(scans) == 1:
+            return self._visible(scans[0])
+        full, changes = scans
+        latest = changes.groupBy(keys).agg(
+            *[F.max_by(name, "_commit").alias(name) for name in changes.columns if name not in keys]
+        )
+        return self._visible(full.join(changes, keys, "left_anti").unionByName(latest if len(folders) > 2 else changes))
 
     def commit(self, changes: DataFrame, deleted: Column | bool = False) -> DataFrame:
         """Store rows in place of those with the same key, and return the stored ones.
@@ -59,11 +66,14 @@ class KeyedTable:
         folder = self._write(changes, F.lit(deleted), _CHANGES if n_live else _FULL)
         if n_live >= self.compact_after:
             self._write(self.read(), F.lit(False), _FULL)
-        return _visible(self._scan([folder]))
+        return self._visible(self._scan([folder]))
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
-        """`rows` plus `stored`, a struct of the table's row for the same key, which is null for a new key."""
-        stored = self.read().select(*self.keys, F.struct("*").alias("stored"))
+        """`rows` plus `stored`, a struct of the table's row for the same key, which is null for a new key.
+
+        `rows` is read more than once and should be stored.
+        """
+        stored = self.read(within=rows.select(*self.keys)).select(*self.keys, F.struct("*").alias("stored"))
         return rows.join(stored, list(self.keys), "left")
 
     def superseding(self, rows: DataFrame, version: str) -> DataFrame:
@@ -94,6 +104,5 @@ class KeyedTable:
         storage.create_marker(self.spark, f"{self.path}/commits/{folder}")
         return folder
 
-
-def _visible(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col("_deleted")).drop("_deleted", "_commit")
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("_deleted")).select(StructType.fromDDL(self.schema).names)

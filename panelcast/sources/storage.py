@@ -1,4 +1,4 @@
-"""Shared storage: working folders, reliable checkpoints, Parquet tables and small side files.
+"""Shared storage: working folders, Parquet tables and small side files.
 
 Paths go through the session's Hadoop file systems, so any location that Spark can write to works.
 """
@@ -6,29 +6,14 @@ Paths go through the session's Hadoop file systems, so any location that Spark c
 from __future__ import annotations
 
 import json
-import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_DIR = "spark.checkpoint.dir"
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
-
-    Only a local session may leave it unset, and is then given a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="panelcast-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+from panelcast.cluster import concurrently, shared_folder
 
 
 def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
@@ -36,12 +21,6 @@ def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     return out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/panelcast/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a frame once, onto shared storage, so that its rows and partitions outlive any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The source table `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -53,6 +32,20 @@ def store_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*[f"`{c}`" for c in df.columns])
 
 
+def store_each(
+    spark: SparkSession,
+    tables: Mapping[str, Callable[[], DataFrame]],
+    folder: str,
+    write: Callable[[DataFrame, str], Any] = store_table,
+) -> dict[str, Any]:
+    """Build and write the tables of a report side by side, each to `<folder>/<name>`."""
+
+    def store(name: str) -> Any:
+        return write(tables[name](), f"{folder}/{name}")
+
+    return dict(zip(tables, concurrently(spark, [partial(store, name) for name in tables])))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)

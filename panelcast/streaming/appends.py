@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from panelcast.cluster import local_frame
 from panelcast.functions.calendar import split_label
 from panelcast.plans.districts import DISTRICTS, SALE_REQUESTS, report_date
 from panelcast.plans.layouts import MONTHLY
-from panelcast.session import local_frame
-from panelcast.sources.deliveries import OUTCOME, REJECTED, accepted_rows, parse_lines
+from panelcast.sources.deliveries import OUTCOME, accepted_rows, parse_lines, rejected_rows, with_outcome
 from panelcast.sources.lines import lines_of_texts
 from panelcast.streaming.inbox import FILE_SCHEMA
 
@@ -28,7 +28,7 @@ class MonthlyLines:
         return accepted_rows(self._stored())
 
     def rejected(self) -> DataFrame:
-        return self._stored().where(F.col(OUTCOME) == REJECTED).select("file_id", "line_no", "reason", "line")
+        return rejected_rows(self._stored())
 
     def _stored(self) -> DataFrame:
         # Until a batch has had rows there is no file to take the schema from.
@@ -39,18 +39,13 @@ class MonthlyLines:
     def _clean(files: DataFrame) -> DataFrame:
         parsed = parse_lines(lines_of_texts(files.where(F.col("kind") == "monthly"), MONTHLY.header), MONTHLY)
         date = F.col("date")
-        return (
+        dated = (
             parsed.withColumn("date_text", report_date())
             .withColumnRenamed("date_text", "date")
-            .withColumns(
-                {
-                    "year": F.year(date),
-                    "month": F.month(date),
-                    "reason": F.coalesce("reason", F.when(date.isNull(), "bad_date")),
-                    OUTCOME: F.when(date.isNull(), REJECTED).otherwise(F.col(OUTCOME)),
-                }
-            )
+            .withColumns({"year": F.year(date), "month": F.month(date)})
+            .withColumn("reason", F.coalesce("reason", F.when(date.isNull(), "bad_date")))
         )
+        return with_outcome(dated)
 
 
 class RatedReports:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelcast.operators.panel import latest_per_key
+from panelcast.cluster import broadcast_if_small, materialize
+from panelcast.operators.panel import by_entity, latest_per_key
 from panelcast.plans.districts import DISTRICTS, dated_reports, monthly_panel
 from panelcast.sources.keyed_table import KeyedTable
 
@@ -61,11 +62,10 @@ class LagBuffers:
         )
 
     def _store(self, reports: DataFrame, _batch_id: int) -> None:
-        touched = self._buffers.read().join(reports.select("district_id").distinct(), "district_id", "left_semi")
-        held = touched.select("district_id", F.inline("newest_first"))
-        months = latest_per_key(
-            held.union(reports.select(held.columns)), ["district_id", "month_start"], "report_id", ["report_id", "y"]
-        )
+        keys, values = ["district_id", "month_start"], ["report_id", "y"]
+        arrived = materialize(latest_per_key(reports, keys, "report_id", values))
+        held = self._buffers.read(within=arrived.select("district_id")).select("district_id", F.inline("newest_first"))
+        months = latest_per_key(by_entity(held.unionByName(arrived), DISTRICTS), keys, "report_id", values)
         newest_first = F.sort_array(F.collect_list(F.struct("month_start", "report_id", "y")), asc=False)
         self._buffers.commit(
             months.groupBy("district_id").agg(F.slice(newest_first, 1, self._depth).alias("newest_first"))
@@ -79,9 +79,6 @@ class ForecastErrors:
         """`forecasts` has distinct, finite predictions. It is read for every batch and should be stored."""
         month = "month_start date"
         self._forecasts = forecasts.withColumn("month_start", F.trunc("forecast_date", "month"))
-        self._actuals = KeyedTable(
-            spark, f"{path}/actuals", f"district_id bigint, {month}, y bigint", ["district_id", "month_start"]
-        )
         self._errors = KeyedTable(
             spark,
             f"{path}/errors",
@@ -104,13 +101,12 @@ class ForecastErrors:
 
     def _store(self, changed: DataFrame, _batch_id: int) -> None:
         """Pair only the changed figures, then sum their months up anew, so that no withdrawn error lingers."""
-        pairs = self._actuals.commit(changed).join(self._forecasts, ["district_id", "month_start"])
+        pairs = self._forecasts.join(broadcast_if_small(materialize(changed)), ["district_id", "month_start"])
         revised = self._errors.commit(pairs.withColumn("error", F.col("y") - F.col("prediction")))
         keys, error = ["run_id", "month_start"], F.col("error")
         summary = (
-            self._errors.read()
+            self._errors.read(within=revised.select(keys).distinct())
             .groupBy(keys)
             .agg(F.count(error).alias("n"), F.avg(error).alias("bias"), F.avg(F.abs(error)).alias("mae"))
-            .join(revised.select(keys).distinct(), keys, "left_semi")
         )
         self._summary.commit(summary, deleted=F.col("n") == 0)
