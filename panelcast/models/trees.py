@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise, zip_longest
 
+from pyspark import SparkContext
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
     GBTRegressionModel,
     GBTRegressor,
     RandomForestRegressionModel,
@@ -22,8 +25,9 @@ from panelcast.functions.calendar import calendar_features
 from panelcast.functions.statistics import mae
 from panelcast.models.feature_table import FeatureTable
 from panelcast.operators import recursion
+from panelcast.operators.columns import stack
 from panelcast.operators.features import feature_array
-from panelcast.spec import HOLDOUT, ForecastPeriod, PanelSpec
+from panelcast.spec import HOLDOUT, TRAIN, VALIDATION, ForecastPeriod, PanelSpec
 
 Ensemble = RandomForestRegressionModel | GBTRegressionModel
 
@@ -84,24 +88,18 @@ class Forest:
     def curve_steps(self) -> list[int]:
         return [*range(self.curve_step, self.n_trees, self.curve_step), self.n_trees]
 
-    def errors(self, forest: RandomForestRegressionModel, splits: Sequence[Examples]) -> list[list[float]]:
-        """Per split, the mean absolute error at each of `curve_steps`.
+    def errors(self, forest: RandomForestRegressionModel, splits: Mapping[str, DataFrame]) -> dict[str, list[float]]:
+        """Per split, the mean absolute error at each of `curve_steps`, from one pass.
 
         A forest is the mean of its trees, so its first k trees are the forest of size k and nothing is refitted.
         """
-        scored = splits[0].rows.withColumn("part", F.lit(0))
-        for part, examples in enumerate(splits[1:], start=1):
-            scored = scored.union(examples.rows.withColumn("part", F.lit(part)))
-        trees, done = forest.trees, 0
-        scored = scored.withColumn("sum_0", F.lit(0.0))
-        for size in self.curve_steps:
-            votes = [f"tree_{i}" for i in range(done, size)]
-            for tree, vote in zip(trees[done:size], votes):
-                scored = tree.setPredictionCol(vote).transform(scored)
-            scored = scored.withColumn(f"sum_{size}", sum(map(F.col, votes), F.col(f"sum_{done}"))).drop(*votes)
-            done = size
-        curve = F.array(*[mae(F.col("label"), F.col(f"sum_{size}") / size) for size in self.curve_steps])
-        return [errors for _, errors in sorted(scored.groupBy("part").agg(curve).collect())]
+        scored, members = stack(splits, "split"), forest.trees
+        total, curve = F.lit(0.0), []
+        for smaller, size in pairwise([0, *self.curve_steps]):
+            scored = _sum_of(members[smaller:size]).setPredictionCol(f"added_{size}").transform(scored)
+            total += F.col(f"added_{size}")
+            curve.append(mae(F.col("label"), total / size))
+        return dict(scored.groupBy("split").agg(F.array(*curve)).collect())
 
 
 @dataclass(frozen=True)
@@ -132,9 +130,9 @@ class Boosting:
     def curve_steps(self) -> list[int]:
         return list(range(self.n_iterations))
 
-    def errors(self, boosted: GBTRegressionModel, splits: Sequence[Examples]) -> list[list[float]]:
+    def errors(self, boosted: GBTRegressionModel, splits: Mapping[str, DataFrame]) -> dict[str, list[float]]:
         """Per split, the mean absolute error after each iteration, from one pass."""
-        return [boosted.evaluateEachIteration(examples.rows, "absolute") for examples in splits]
+        return {split: boosted.evaluateEachIteration(rows, "absolute") for split, rows in splits.items()}
 
 
 Learner = Forest | Boosting
@@ -142,11 +140,11 @@ Learner = Forest | Boosting
 
 def learning_curve(learner: Learner, ensemble: Ensemble, train: Examples, validation: Examples) -> DataFrame:
     """Training and validation error as the ensemble grows; the latter is null without validation rows."""
-    steps = learner.curve_steps
-    errors = learner.errors(ensemble, [train, validation] if validation.count else [train])
-    val_errors = errors[1] if validation.count else [None] * len(steps)
-    points = [(step, train.count, validation.count, *pair) for step, *pair in zip(steps, errors[0], val_errors)]
-    return local_frame(train.rows.sparkSession, points, CURVE_SCHEMA)
+    splits = {TRAIN: train, VALIDATION: validation}
+    errors = learner.errors(ensemble, {name: examples.rows for name, examples in splits.items() if examples.count})
+    points = zip_longest(learner.curve_steps, errors[TRAIN], errors.get(VALIDATION, []))
+    rows = [(step, train.count, validation.count, train_mae, val_mae) for step, train_mae, val_mae in points]
+    return local_frame(train.rows.sparkSession, rows, CURVE_SCHEMA)
 
 
 class TreeModel(Transformer):
@@ -183,6 +181,20 @@ class TreeModel(Transformer):
         return dict(zip(self.spec.features, self.ensemble.featureImportances.toArray().tolist()))
 
 
+def _sum_of(members: Sequence[DecisionTreeRegressionModel]) -> GBTRegressionModel:
+    """One model that adds up some trees, which scores several times faster than a transformer per tree.
+
+    That is a boosted model with weights of 1. Its constructor is public in the JVM only.
+    """
+    gateway = SparkContext._gateway
+    regression = gateway.jvm.org.apache.spark.ml.regression
+    trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(members))
+    weights = gateway.new_array(gateway.jvm.double, len(members))
+    for i, member in enumerate(members):
+        trees[i], weights[i] = member._java_obj, 1.0
+    return GBTRegressionModel(regression.GBTRegressionModel("sum_of_trees", trees, weights))
+
+
 def _arrange(rows: DataFrame, spec: PanelSpec, tasks: int) -> DataFrame:
     """Deal rows out evenly and sort them by level.
 
