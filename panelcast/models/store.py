@@ -43,6 +43,8 @@ class Training:
     learning_curves: bool = True
 
     def __post_init__(self) -> None:
+        if not self.models:
+            raise ValueError("name at least one model to train")
         for name in self.models:
             _check_name(name)
 

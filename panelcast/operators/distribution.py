@@ -30,12 +30,12 @@ def describe_values(
         .groupBy(*keys, "_value")
         .agg(F.count("*").alias("_weight"))
     )
-    ranked = SlicedTable(counted, keys, ["_value"]).with_running_totals({"_n": weight, "_sum": weight * x})
+    ranked = SlicedTable.cut(counted, keys, ["_value"]).with_running_totals({"_n": weight, "_sum": weight * x})
 
     n = F.sum(weight)
     deviation = x - F.col("_sum_total") / F.col("_n_total")
     squares = F.when(varies(x), F.sum(weight * deviation * deviation)).otherwise(0.0)
-    return ranked.groupBy(*keys).agg(
+    return ranked.rows.groupBy(*keys).agg(
         n.alias("n"),
         (F.sum(weight * x) / n).alias("mean"),
         (F.sum(weight * F.abs(x)) / n).alias("mean_abs"),

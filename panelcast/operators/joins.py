@@ -84,7 +84,7 @@ def _grids(left: DataFrame, right: DataFrame, keys: list[str], tasks: int, pairs
 
 def _salt() -> Column:
     """Independent of row order, so a repeated task repeats it; copies of a row still part by partition."""
-    return F.hash("*", F.spark_partition_id())
+    return F.hash("*").cast("bigint") + F.spark_partition_id()
 
 
 def _each_of(count: Column) -> Column:

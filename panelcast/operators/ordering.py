@@ -1,15 +1,16 @@
 """Row numbers, running totals and lags over groups that are too large for one task.
 
-A window puts a whole group in one task. Here the table is first cut into slices along its sort order. Windows
-then run inside a slice, and only a summary of the groups that cross a cut is exchanged. At most two groups per
-slice do so, its first and its last, so that summary is bounded by the number of slices and safe to broadcast.
+A window puts a whole group in one task. Here the table is first cut into slices along its sort order. Windows then
+run inside a slice, and only a summary of the groups that cross a cut is exchanged. At most two groups per slice do
+so, its first and its last, so that summary is bounded by the number of slices and safe to broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.cluster import materialize, task_count
@@ -22,88 +23,89 @@ LARGE_GROUP_ROWS = 250_000
 Order = Sequence[Column | str]
 
 
+@dataclass(frozen=True)
 class SlicedTable:
-    """A table cut into consecutive ranges of `(*keys, *order)`.
+    """A table cut into consecutive ranges of its keys and, within a key, of its order.
 
     Attributes:
-        rows: The table, with slice number i in partition i.
+        stored: The table as it was cut, with the number of its slice on every row.
+        rows: The same rows with slice i in partition i, and with the columns added so far.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], order: Order) -> None:
-        self._keys = list(keys)
-        self._order = [*[F.asc_nulls_last(key) for key in keys], *order]
+    stored: DataFrame
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Order
+
+    @classmethod
+    def cut(cls, df: DataFrame, keys: Sequence[str], order: Order, slices: int | None = None) -> SlicedTable:
+        """Cut into `slices` ranges, or into as many as adaptive execution sees fit."""
         # Sorting last by the partition of origin lets a cut run through a mass of identical rows.
-        ranges = df.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(*self._order, SLICE)
+        placed, bounds = df.withColumn(SLICE, F.spark_partition_id()), [*_ascending(keys), *order, SLICE]
+        ranges = placed.repartitionByRange(slices, *bounds) if slices else placed.repartitionByRange(*bounds)
         # The cuts come from a sample, so they are fixed once for all later readers.
-        self._stored = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
-        self.rows = self._stored.repartitionById(max(self._stored.rdd.getNumPartitions(), 1), SLICE)
+        stored = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+        return cls(stored, stored.repartitionById(max(stored.rdd.getNumPartitions(), 1), SLICE), keys, order)
+
+    def as_one_group(self) -> SlicedTable:
+        """The same slices, with the keys as part of the order."""
+        return replace(self, keys=(), order=[*_ascending(self.keys), *self.order])
 
-    def with_running_totals(
-        self, weights: Mapping[str, Column], keys: Sequence[str] | None = None, onto: DataFrame | None = None
-    ) -> DataFrame:
+    def with_running_totals(self, weights: Mapping[str, Column]) -> SlicedTable:
         """Add `<name>_before` and `<name>_total`: a weight summed over a group's earlier rows, and over all.
 
-        Args:
-            keys: The groups; any leading part of the table's keys, by default all. A null key is no group.
-            onto: An earlier result of this method to add to, instead of `rows`.
+        Rows with a null key are no group, and their sums mean nothing.
         """
-        keys = self._keys if keys is None else list(keys)
-        group = Window.partitionBy(*keys)
+        group = Window.partitionBy(*self.keys)
         earlier_slices = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        crossing = (
-            self._stored.groupBy(SLICE, *keys)
-            .agg(*[F.sum(weight).alias(name) for name, weight in weights.items()])
-            .select(
-                SLICE,
-                *keys,
-                F.struct(*[F.sum(name).over(earlier_slices).alias(name) for name in weights]).alias("_earlier"),
-                F.struct(*[F.sum(name).over(group).alias(name) for name in weights]).alias("_whole"),
-                F.count("*").over(group).alias("_n_slices"),
-            )
-            .where(F.col("_n_slices") > 1)
-        )
-        part = Window.partitionBy(SLICE, *keys).orderBy(*self._order[len(keys) :])
-        earlier_rows = part.rowsBetween(Window.unboundedPreceding, -1)
-        all_rows = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        parts = self.stored.groupBy(SLICE, *self.keys).agg(*[F.sum(w).alias(name) for name, w in weights.items()])
+        crossing = parts.select(
+            SLICE,
+            *self.keys,
+            F.struct(*[F.sum(name).over(earlier_slices).alias(name) for name in weights]).alias("_earlier"),
+            F.struct(*[F.sum(name).over(group).alias(name) for name in weights]).alias("_whole"),
+            F.count("*").over(group).alias("_n_slices"),
+        ).where(F.col("_n_slices") > 1)
+
+        earlier_rows = self._part.rowsBetween(Window.unboundedPreceding, -1)
+        all_rows = self._part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         totals = {}
         for name, weight in weights.items():
-            local = F.sum(weight).over(earlier_rows)
-            totals[f"{name}_before"] = F.zeroifnull(F.col("_earlier")[name]) + F.zeroifnull(local)
-            totals[f"{name}_total"] = F.coalesce(F.col("_whole")[name], F.sum(weight).over(all_rows))
-        return (
-            (self.rows if onto is None else onto)
-            .join(F.broadcast(crossing), [SLICE, *keys], "left")
-            .withColumns(totals)
-            .drop("_earlier", "_whole", "_n_slices")
-        )
-
-    def with_lags(self, value: Column, lags: Mapping[str, int]) -> DataFrame:
+            totals[f"{name}_before"] = F.zeroifnull(f"_earlier.{name}") + F.zeroifnull(F.sum(weight).over(earlier_rows))
+            totals[f"{name}_total"] = F.coalesce(f"_whole.{name}", F.sum(weight).over(all_rows))
+        return self._with_columns(totals, crossing)
+
+    def with_lags(self, value: Column, lags: Mapping[str, int]) -> SlicedTable:
         """Add, under each name in `lags`, the value that many rows earlier in the group."""
-        keys, depth = self._keys, max(lags.values())
-        part = Window.partitionBy(SLICE, *keys).orderBy(*self._order[len(keys) :])
+        part, depth = self._part, max(lags.values())
+        position = F.row_number().over(part)
         last_values = F.array(*[F.lag(value, back).over(part) for back in reversed(range(depth))])
-        n_values = F.least(F.row_number().over(part), F.lit(depth))
+        n_values = F.least(position, F.lit(depth))
         tails = self.rows.select(
             SLICE,
-            *keys,
+            *self.keys,
             F.slice(last_values, -n_values, n_values).alias("_tail"),
-            F.lead(F.lit(False), 1, True).over(part).alias("_is_last"),
+            F.lead(SLICE).over(part).isNull().alias("_is_last"),
         ).where("_is_last")
         # Every part has a row, so the last `depth` parts always reach back far enough.
-        earlier_parts = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(-depth, -1)
-        carried = tails.select(
-            SLICE, *keys, F.flatten(F.collect_list("_tail").over(earlier_parts)).alias("_carried")
-        ).where(F.size("_carried") > 0)
+        earlier_parts = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(-depth, -1)
+        carried = F.flatten(F.collect_list("_tail").over(earlier_parts))
+        crossing = tails.select(SLICE, *self.keys, carried.alias("_carried")).where(F.size("_carried") > 0)
 
-        position = F.row_number().over(part)
-        lagged = {
-            name: F.when(position > lag, F.lag(value, lag).over(part)).otherwise(
-                F.try_element_at("_carried", position - lag - 1)
-            )
-            for name, lag in lags.items()
-        }
-        joined = self.rows.join(F.broadcast(carried), [SLICE, *keys], "left")
-        return joined.withColumns(lagged).drop("_carried", SLICE)
+        def lagged(lag: int) -> Column:
+            from_before_the_cut = F.try_element_at("_carried", position - lag - 1)
+            return F.when(position > lag, F.lag(value, lag).over(part)).otherwise(from_before_the_cut)
+
+        return self._with_columns({name: lagged(lag) for name, lag in lags.items()}, crossing)
+
+    @property
+    def _part(self) -> WindowSpec:
+        """The rows of one group in one slice."""
+        return Window.partitionBy(SLICE, *self.keys).orderBy(*self.order)
+
+    def _with_columns(self, columns: Mapping[str, Column], crossing: DataFrame) -> SlicedTable:
+        joined = self.rows.join(F.broadcast(crossing), [SLICE, *self.keys], "left")
+        return replace(self, rows=joined.withColumns(columns).select(*self.rows.columns, *columns))
 
 
 def large_groups(sizes: DataFrame, key: str, size: str, min_rows: int = LARGE_GROUP_ROWS) -> list:
@@ -122,8 +124,8 @@ def with_lags(
     if not large:
         return df.withColumns(lagged)
     is_large = F.col(key).isin(*large)
-    sliced = SlicedTable(df.where(is_large), [key], order).with_lags(value, lags)
-    return df.where(~is_large).withColumns(lagged).unionByName(sliced)
+    sliced = SlicedTable.cut(df.where(is_large), [key], order, task_count(df.sparkSession)).with_lags(value, lags)
+    return df.where(~is_large).withColumns(lagged).unionByName(sliced.rows.drop(SLICE))
 
 
 def number_rows(df: DataFrame, key: str, order: Order) -> DataFrame:
@@ -131,11 +133,14 @@ def number_rows(df: DataFrame, key: str, order: Order) -> DataFrame:
 
     The result's partitions, and the rows in them, follow `row_no`.
     """
-    table = SlicedTable(df, [key], order)
-    numbered = table.with_running_totals({"_table": F.lit(1)}, keys=[])
-    numbered = table.with_running_totals({"_series": F.lit(1)}, onto=numbered)
-    return numbered.select(
+    in_series = SlicedTable.cut(df, [key], order).with_running_totals({"_series": F.lit(1)})
+    numbered = in_series.as_one_group().with_running_totals({"_table": F.lit(1)})
+    return numbered.rows.select(
         F.col("_table_before").alias("row_no"),
         F.when(F.col(key).isNotNull(), F.col("_series_before")).alias("series_no"),
         *df.columns,
     ).sortWithinPartitions("row_no")
+
+
+def _ascending(keys: Sequence[str]) -> list[Column]:
+    return [F.asc_nulls_last(key) for key in keys]

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.cluster import materialize
 from panelcast.functions.calendar import quarter_label
 from panelcast.functions.numbers import percent, percent_change
 from panelcast.operators.distribution import describe_values
@@ -57,8 +58,9 @@ class Forecasts:
     def ranking(self) -> DataFrame:
         """All entities by falling mean, with each mean's share of their sum. Ties go to the smaller key."""
         mean = F.col("mean_prediction")
-        table = SlicedTable(self.entity_means(), [self.run], [mean.desc(), self.entity])
-        return table.with_running_totals({"_rows": F.lit(1), "_means": mean}).select(
+        # Summed again in another order, a mean could change in its last digit and so move across a cut.
+        table = SlicedTable.cut(materialize(self.entity_means()), [self.run], [mean.desc(), self.entity])
+        return table.with_running_totals({"_rows": F.lit(1), "_means": mean}).rows.select(
             self.run,
             self.entity,
             mean,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,7 @@ class Run:
         """`sources` opens the raw data, and is called only if the first stage has to run."""
         self.workspace, self._sources = workspace, sources
         self._journal = f"{workspace.root}/journal"
-        self.attempt = 1 + max((attempt for attempt, _, _ in self._entries()), default=0)
+        self.attempt = 1 + max((attempt for attempt, *_ in self._entries()), default=0)
 
     @classmethod
     def on_tables(cls, spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings) -> Run:
@@ -55,13 +56,16 @@ class Run:
 
     def completed(self) -> dict[str, int]:
         """The complete stages, each with the attempt that wrote its output."""
-        done: dict[str, int] = {}
-        for attempt, stage, event in self._entries():
+        written_by: dict[tuple[str, str], int] = {}
+        for attempt, stage, output, event in self._entries():
             if event == FINISHED:
-                done[stage] = attempt
+                written_by[stage, output] = attempt
             else:
-                done = {name: by for name, by in done.items() if STAGES.index(name) < STAGES.index(stage)}
-        return done
+                later = STAGES[STAGES.index(stage) + 1 :]
+                written_by = {key: by for key, by in written_by.items() if key[0] not in later}
+                written_by.pop((stage, output), None)
+        attempts = {stage: [written_by.get((stage, output)) for output in self._outputs(stage)] for stage in STAGES}
+        return {stage: max(by) for stage, by in attempts.items() if all(by)}
 
     def start(self, stage: str) -> Workspace:
         """Run one stage alone, in place of its earlier output."""
@@ -105,8 +109,13 @@ class Run:
 
     def record(self, stage: str, event: str) -> None:
         log.info("Attempt %d %s stage %r", self.attempt, event, stage)
-        name = f"{len(self._entries()):06d}-{self.attempt}-{stage}-{event}"
-        storage.create_marker(self.workspace.spark, f"{self._journal}/{name}")
+        for number, output in enumerate(self._outputs(stage), start=len(self._entries())):
+            name = f"{number:06d}-{self.attempt}-{stage}-{output}-{event}"
+            storage.create_marker(self.workspace.spark, f"{self._journal}/{name}")
+
+    def _outputs(self, stage: str) -> tuple[str, ...]:
+        """Models are recorded one by one, as a run may train or need only some of them."""
+        return self.workspace.settings.training.models if stage == "train" else ("tables",)
 
     def _inputs(self, stage: str) -> tuple[str, ...]:
         if stage not in STAGE_INPUTS:
@@ -114,9 +123,9 @@ class Run:
         picks_best = stage == "forecast" and self.workspace.settings.forecast_model == BEST
         return (*STAGE_INPUTS[stage], "evaluate") if picks_best else STAGE_INPUTS[stage]
 
-    def _entries(self) -> list[tuple[int, str, str]]:
+    def _entries(self) -> list[tuple[int, str, str, str]]:
         parts = [name.split("-") for name in storage.list_names(self.workspace.spark, self._journal)]
-        return [(int(attempt), stage, event) for _, attempt, stage, event in parts]
+        return [(int(attempt), stage, output, event) for _, attempt, stage, output, event in parts]
 
 
 def end_to_end_job(
@@ -137,11 +146,11 @@ def end_to_end_job(
 
 def resume_stopped_run(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Rehearse recovery on empty storage: abandon a run during training, and let a second attempt finish it."""
-    first = Run.on_tables(spark, data_dir, None, settings.training_only(ARIMA))
+    first = Run.on_tables(spark, data_dir, None, settings)
     first.ensure("features")
-    # This leaves what a killed process would: a stage that began, saved one model and never ended.
+    # This leaves what a killed process would: a stage that began, saved one model of three and never ended.
     first.record("train", STARTED)
-    first.workspace.train()
+    replace(first.workspace, settings=settings.training_only(ARIMA)).train()
 
     second = Run.on_tables(spark, data_dir, first.workspace.root, settings)
     second.resume()

@@ -93,10 +93,10 @@ class Workspace:
         table, period, folder = self.features(), self.settings.period, f"{self.root}/forecast"
         entity, choice = table.spec.entity, self._choose_model()
         model = self.models().load(choice["model"])
-        monthly = materialize(forecast_columns(model.forecast(table, period), entity))
-        forecasts = Forecasts(monthly.withColumn("model", F.lit(choice["model"])), "model", entity, "date")
+        monthly = forecast_columns(model.forecast(table, period), entity).withColumn("model", F.lit(choice["model"]))
+        forecasts = Forecasts(materialize(monthly), "model", entity, "date")
         tables = {
-            "monthly": lambda: monthly,
+            "monthly": partial(forecasts.rows.drop, "model"),
             "year_totals": forecasts.year_totals,
             "year_matrix": partial(forecasts.year_matrix, {str(year): year for year in period.years}),
             "ranking": forecasts.ranking,

@@ -94,7 +94,7 @@ class KeyedTable:
         return reader.parquet(*[f"{self.path}/data/{folder}" for folder in folders])
 
     def _write(self, rows: DataFrame, deleted: Column, kind: str) -> str:
-        number = len(self._commits()) + 1
+        number = 1 + max((int(name.partition("-")[0]) for name in self._commits()), default=0)
         folder = f"{number:09d}-{uuid.uuid4().hex}-{kind}"
         rows.select(
             *[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)],

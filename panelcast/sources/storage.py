@@ -9,6 +9,7 @@ import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> Path | None:
+    """The path as Python can open it, or None if it lies on storage such as HDFS or an object store."""
+    filesystem, location = _locate(spark, path)
+    uri = filesystem.makeQualified(location).toUri()
+    return Path(uri.getPath()) if uri.getScheme() == "file" else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a small folder; none if it does not exist."""
     filesystem, location = _locate(spark, folder)

@@ -147,6 +147,7 @@ def test_a_stopped_run_is_finished_without_touching_complete_stages(spark, sampl
     second.resume()
     assert second.completed() == dict(zip(STAGES, [1, 1, 2, 2, 2]))
     assert written_at(tmp_path / "features") == before
+    assert "train" not in Run(Workspace(spark, str(tmp_path), SMALL_MODELS)).completed()
     second.start("features")
     assert second.completed() == {"preprocess": 1, "features": 2}
 
