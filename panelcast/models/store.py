@@ -110,8 +110,10 @@ class ModelStore:
         train: trees.Examples,
         validation: trees.Examples | None,
     ) -> None:
+        path = f"{self.path}/{name}/ensemble"
+        storage.claim(self.spark, path)
         ensemble = learner.fit(train)
-        ensemble.write().session(self.spark).overwrite().save(f"{self.path}/{name}/ensemble")
+        ensemble.write().session(self.spark).overwrite().save(path)
         description = {
             "features": table.spec.features,
             "origin_year": table.origin_year,

@@ -42,6 +42,7 @@ def write_csv(
         byte_order_mark: Start every file with one, so that spreadsheets recognise UTF-8.
         partition_by: Write one subfolder per value. Only the subfolders that get rows are replaced.
     """
+    storage.claim(df.sparkSession, path)
     first = next(name for name in df.columns if name not in partition_by)
     labelled = df.withColumnRenamed(first, BYTE_ORDER_MARK + first) if byte_order_mark else df
     (

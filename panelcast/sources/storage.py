@@ -6,6 +6,7 @@ Paths go through the session's Hadoop file systems, so any location that Spark c
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -27,8 +28,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Make sure that a table may be written to `path`, in place of whatever an earlier run stored there.
+
+    The first write leaves a hidden marker beside the table. A path that holds something but has no such marker is
+    not this library's to replace, and raises `FileExistsError`.
+    """
+    parent, name = posixpath.split(path.rstrip("/"))
+    marker = posixpath.join(parent, f".{name}.panelcast")
+    if exists(spark, marker):
+        return
+    if list_names(spark, path):
+        raise FileExistsError(f"{path} holds files that this library did not write; choose another folder")
+    create_marker(spark, marker)
+
+
 def store_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of its earlier version, and return a reader of what was written."""
+    claim(df.sparkSession, path)
     df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*[f"`{c}`" for c in df.columns])
 
