@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.cluster import task_count
+from panelcast.cluster import fits_broadcast, materialize, task_count
 from panelcast.operators.columns import any_null
 
 PAIRS_PER_CELL = 50_000
@@ -23,6 +23,13 @@ def key_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     )
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows whose keys may be skewed to a narrow, stored table: by broadcast if that fits, else balanced."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return balanced_join(materialize(rows), lookup, keys, how)
+
+
 def balanced_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", pairs_per_cell: int = PAIRS_PER_CELL
 ) -> DataFrame:

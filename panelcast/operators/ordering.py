@@ -108,10 +108,10 @@ class SlicedTable:
         return replace(self, rows=joined.withColumns(columns).select(*self.rows.columns, *columns))
 
 
-def large_groups(sizes: DataFrame, key: str, size: str, min_rows: int = LARGE_GROUP_ROWS) -> list:
+def large_groups(sizes: DataFrame, key: str, size: str) -> list:
     """The non-null keys that hold more than one task's share of the rows. There are fewer of them than tasks."""
     fair_share = sizes.agg(F.sum(size) / task_count(sizes.sparkSession)).scalar()
-    large = sizes.where(F.col(key).isNotNull() & (F.col(size) > F.greatest(fair_share, F.lit(min_rows))))
+    large = sizes.where(F.col(key).isNotNull() & (F.col(size) > F.greatest(fair_share, F.lit(LARGE_GROUP_ROWS))))
     return [row[0] for row in large.select(key).collect()]
 
 

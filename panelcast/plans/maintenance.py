@@ -106,12 +106,9 @@ class FeatureStore:
             return self._apply_differences(_features(self._panel.read(), self._communes.read(), origin), self.read())
 
         scope = materialize(touched.groupBy("district_id").agg(F.min("month_start").alias("since")))
-        since = broadcast_if_small(scope)
-        panel, communes, stored = [
-            table.read(within=scope.select("district_id")).join(since, "district_id")
-            for table in (self._panel, self._communes, self._features)
-        ]
-        fresh = _features(panel, communes.where(F.col("year") >= F.year("since")), origin)
+        since, needed = broadcast_if_small(scope), scope.select("district_id")
+        panel, stored = [table.read(needed).join(since, "district_id") for table in (self._panel, self._features)]
+        fresh = _features(panel, self._communes.read(needed), origin)
         in_scope = F.col("month_start") >= F.col("since")
         return self._apply_differences(fresh.where(in_scope), stored.where(in_scope))
 

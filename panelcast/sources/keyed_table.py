@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.cluster import broadcast_if_small, local_frame
+from panelcast.cluster import fits_broadcast, local_frame
 from panelcast.sources import storage
 
 _FULL, _CHANGES = "full", "changes"
@@ -35,27 +35,27 @@ class KeyedTable:
     keys: Sequence[str]
     compact_after: int = 16
 
-    def read(self, within: DataFrame | None = None) -> DataFrame:
+    def read(self, needed: DataFrame | None = None) -> DataFrame:
         """The table as of its latest commit.
 
         Args:
-            within: A stored table with some of the key columns. Only rows that match one of its rows are read.
-                While it is small it is broadcast, so the rest of the table is dropped without being shuffled.
+            needed: A stored table with some of the key columns, naming the rows that the caller needs. If it fits
+                a broadcast, all other rows are dropped before any shuffle. If not, they are returned too.
         """
         folders, keys = self._live_folders(), list(self.keys)
         if not folders:
             return local_frame(self.spark, [], self.schema)
         scans = [self._scan(part) for part in (folders[:1], folders[1:]) if part]
-        if within is not None:
-            wanted = broadcast_if_small(within)
-            scans = [scan.join(wanted, within.columns, "left_semi") for scan in scans]
+        if needed is not None and fits_broadcast(needed):
+            scans = [scan.join(F.broadcast(needed), needed.columns, "left_semi") for scan in scans]
         if len(scans) == 1:
             return self._visible(scans[0])
         full, changes = scans
-        latest = changes.groupBy(keys).agg(
-            *[F.max_by(name, "_commit").alias(name) for name in changes.columns if name not in keys]
-        )
-        return self._visible(full.join(changes, keys, "left_anti").unionByName(latest if len(folders) > 2 else changes))
+        untouched = full.join(changes, keys, "left_anti")
+        if len(folders) > 2:
+            values = [name for name in changes.columns if name not in keys]
+            changes = changes.groupBy(keys).agg(*[F.max_by(name, "_commit").alias(name) for name in values])
+        return self._visible(untouched.unionByName(changes))
 
     def commit(self, changes: DataFrame, deleted: Column | bool = False) -> DataFrame:
         """Store rows in place of those with the same key, and return the stored ones.
@@ -73,7 +73,7 @@ class KeyedTable:
 
         `rows` is read more than once and should be stored.
         """
-        stored = self.read(within=rows.select(*self.keys)).select(*self.keys, F.struct("*").alias("stored"))
+        stored = self.read(needed=rows.select(*self.keys)).select(*self.keys, F.struct("*").alias("stored"))
         return rows.join(stored, list(self.keys), "left")
 
     def superseding(self, rows: DataFrame, version: str) -> DataFrame:

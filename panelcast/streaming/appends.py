@@ -1,17 +1,20 @@
-"""Streams that append cleaned rows to a table. Spark's file sink commits each batch exactly once."""
+"""Streams that append cleaned rows to a table, each batch exactly once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from panelcast.cluster import local_frame
 from panelcast.functions.calendar import split_label
+from panelcast.operators.joins import lookup_join
 from panelcast.plans.districts import DISTRICTS, SALE_REQUESTS, report_date
 from panelcast.plans.layouts import MONTHLY
 from panelcast.sources.deliveries import OUTCOME, accepted_rows, parse_lines, rejected_rows, with_outcome
 from panelcast.sources.lines import lines_of_texts
+from panelcast.sources.storage import store_table
 from panelcast.streaming.inbox import FILE_SCHEMA
 
 
@@ -59,16 +62,15 @@ class RatedReports:
 
     def follow(self, reports: DataFrame) -> DataStreamWriter:
         """A repeat may come at any time, so every id stays in the state; `build_session` keeps that in RocksDB."""
-        date = F.col("date")
-        rated = (
-            reports.select("report_id", "district_id", report_date().alias("date"), F.col(SALE_REQUESTS).alias("y"))
-            .where(date.isNotNull())
-            .dropDuplicates(["report_id"])
-            .withColumns({"year": F.year(date), "split": split_label(date, DISTRICTS)})
-            .join(self._rates, ["district_id", "year"], "left")
-            .select("report_id", "district_id", "date", "y", "vacancy_rate", "split")
-        )
-        return rated.writeStream.format("parquet").option("path", self._path)
+        dated = reports.select("report_id", "district_id", report_date().alias("date"), F.col(SALE_REQUESTS).alias("y"))
+        unseen = dated.where(F.col("date").isNotNull()).dropDuplicates(["report_id"])
+        return unseen.writeStream.foreachBatch(self._store)
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(self._SCHEMA).parquet(self._path)
+        return self._spark.read.schema(self._SCHEMA).parquet(self._path).drop("batch")
+
+    def _store(self, unseen: DataFrame, batch_id: int) -> None:
+        """Each batch has a folder of its own, so one that is run again replaces itself."""
+        with_year = unseen.withColumns({"year": F.year("date"), "split": split_label(F.col("date"), DISTRICTS)})
+        rated = lookup_join(with_year, self._rates, ["district_id", "year"], "left")
+        store_table(rated.select(StructType.fromDDL(self._SCHEMA).names), f"{self._path}/batch={batch_id}")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelcast.cluster import broadcast_if_small, materialize
+from panelcast.functions.calendar import month_start
 from panelcast.operators.panel import by_entity, latest_per_key
 from panelcast.plans.districts import DISTRICTS, dated_reports, monthly_panel
 from panelcast.sources.keyed_table import KeyedTable
@@ -64,7 +65,8 @@ class LagBuffers:
     def _store(self, reports: DataFrame, _batch_id: int) -> None:
         keys, values = ["district_id", "month_start"], ["report_id", "y"]
         arrived = materialize(latest_per_key(reports, keys, "report_id", values))
-        held = self._buffers.read(within=arrived.select("district_id")).select("district_id", F.inline("newest_first"))
+        buffers = self._buffers.read(needed=arrived.select("district_id").distinct())
+        held = buffers.select("district_id", F.inline("newest_first"))
         months = latest_per_key(by_entity(held.unionByName(arrived), DISTRICTS), keys, "report_id", values)
         newest_first = F.sort_array(F.collect_list(F.struct("month_start", "report_id", "y")), asc=False)
         self._buffers.commit(
@@ -75,22 +77,14 @@ class LagBuffers:
 class ForecastErrors:
     """Bias and mean absolute error per run and month, against the latest reported figures."""
 
+    _ERRORS = "run_id bigint, district_id bigint, forecast_date date, month_start date, error double"
+    _SUMMARY = "run_id bigint, month_start date, n bigint, bias double, mae double"
+
     def __init__(self, spark: SparkSession, path: str, forecasts: DataFrame) -> None:
         """`forecasts` has distinct, finite predictions. It is read for every batch and should be stored."""
-        month = "month_start date"
-        self._forecasts = forecasts.withColumn("month_start", F.trunc("forecast_date", "month"))
-        self._errors = KeyedTable(
-            spark,
-            f"{path}/errors",
-            f"run_id bigint, district_id bigint, forecast_date date, {month}, error double",
-            ["run_id", "district_id", "forecast_date"],
-        )
-        self._summary = KeyedTable(
-            spark,
-            f"{path}/summary",
-            f"run_id bigint, {month}, n bigint, bias double, mae double",
-            ["run_id", "month_start"],
-        )
+        self._forecasts = forecasts.withColumn("month_start", month_start(F.col("forecast_date")))
+        self._errors = KeyedTable(spark, f"{path}/errors", self._ERRORS, ["run_id", "district_id", "forecast_date"])
+        self._summary = KeyedTable(spark, f"{path}/summary", self._SUMMARY, ["run_id", "month_start"])
 
     def follow(self, reports: DataFrame) -> DataStreamWriter:
         """The state is the latest report per district and month."""
@@ -105,7 +99,7 @@ class ForecastErrors:
         revised = self._errors.commit(pairs.withColumn("error", F.col("y") - F.col("prediction")))
         keys, error = ["run_id", "month_start"], F.col("error")
         summary = (
-            self._errors.read(within=revised.select(keys).distinct())
+            self._errors.read(needed=revised.select(keys).distinct())
             .groupBy(keys)
             .agg(F.count(error).alias("n"), F.avg(error).alias("bias"), F.avg(F.abs(error)).alias("mae"))
         )

@@ -34,12 +34,20 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def many_slices(spark):
+def configure(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def configure(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield configure
+    configure(dict(before))
+
+
+@pytest.fixture
+def many_slices(configure):
     """Keep small shuffles in many partitions, so that a few rows cross the cuts that large tables have."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"})

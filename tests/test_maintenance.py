@@ -20,7 +20,7 @@ def test_commits_act_like_updates_to_a_dictionary_across_compactions(spark, tmp_
         table.commit(local_frame(spark, zip(changes.values(), changes), SCHEMA), F.col("value").eqNullSafe("gone"))
         expected = {key: value for key, value in {**expected, **changes}.items() if value != "gone"}
         assert tuples(table.read(), "key", "value") == sorted(expected.items())
-    assert tuples(table.read(within=local_frame(spark, [(2,), (2,), (3,)], "key int"))) == [("back", 2)]
+    assert tuples(table.read(needed=local_frame(spark, [(2,), (2,), (3,)], "key int"))) == [("back", 2)]
 
 
 def test_a_commit_that_stops_midway_is_never_seen(spark, tmp_path, monkeypatch):

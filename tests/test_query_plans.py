@@ -11,10 +11,8 @@ from tests.helpers import physical_plan
 
 
 @pytest.fixture(autouse=True)
-def nothing_is_small(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def nothing_is_small(configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 def shuffle_keys(df) -> list[str]:
@@ -48,8 +46,9 @@ def test_a_sample_is_cut_down_before_a_run_is_brought_together(spark, sample_dir
 
 
 @pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])
-def test_a_broadcast_depends_on_a_count(spark, max_rows, is_broadcast):
-    joined = spark.range(99).join(cluster.broadcast_if_small(spark.range(10), max_rows), "id")
+def test_a_broadcast_depends_on_a_count(spark, monkeypatch, max_rows, is_broadcast):
+    monkeypatch.setattr(cluster, "BROADCAST_ROWS", max_rows)
+    joined = spark.range(99).join(cluster.broadcast_if_small(spark.range(10)), "id")
     assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
 
 
