@@ -65,7 +65,7 @@ def holdout_rows(features: DataFrame, spec: PanelSpec) -> DataFrame:
     """The held-out rows, with `position` in their entity's split and `split_mean`, that split's mean target."""
     in_order = Window.partitionBy(spec.entity, "split").orderBy(spec.time)
     whole_split = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return features.where(F.col("split").isin(*HOLDOUT)).withColumns(
+    return by_entity(features.where(F.col("split").isin(*HOLDOUT)), spec).withColumns(
         {"position": F.row_number().over(in_order), "split_mean": F.avg(spec.target).over(whole_split)}
     )
 

@@ -27,8 +27,10 @@ class FeatureTable:
         require_columns(self.rows, [spec.entity, spec.time, spec.target, *spec.features, "split"], "the feature table")
 
     @classmethod
-    def from_panel(cls, panel: DataFrame, spec: PanelSpec) -> FeatureTable:
-        origin_year = first_year(panel, spec.time).first()[0]
+    def from_panel(cls, panel: DataFrame, spec: PanelSpec, origin_year: int | None = None) -> FeatureTable:
+        """Build the features of a panel. The trend counts from its first year unless `origin_year` is given."""
+        if origin_year is None:
+            origin_year = first_year(panel, spec.time).first()[0]
         return cls(label_splits(build_features(panel, spec, origin_year), spec), spec, origin_year)
 
     @classmethod

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -84,7 +85,10 @@ class ModelStore:
         ensemble = ENSEMBLE_TYPES[name].read().session(self.spark).load(f"{self.path}/{name}/ensemble")
         return trees.TreeModel(ensemble, PanelSpec.from_dict(description["spec"]), description["origin_year"])
 
-    def curves(self, names: tuple[str, ...] = tuple(ENSEMBLE_TYPES)) -> DataFrame:
+    def load_each(self, names: Sequence[str]) -> dict[str, Model]:
+        return dict(zip(names, concurrently(self.spark, [partial(self.load, name) for name in names])))
+
+    def curves(self, names: Sequence[str] = tuple(ENSEMBLE_TYPES)) -> DataFrame:
         """The saved learning curves, told apart by `model`. A missing one is logged and left out."""
         curves = local_frame(self.spark, [], f"model string, {trees.CURVE_SCHEMA}")
         for name in names:

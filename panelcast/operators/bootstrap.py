@@ -36,7 +36,8 @@ def bootstrap_mean_band(
     draw = _block_sampler(resamples, seed)
     sums = (
         _blocks(counted, key, values_per_block)
-        .repartition(task_count(df.sparkSession), key, "block")
+        # Blocks are small but costly to draw from. By their plain keys, this shuffle would be dropped as redundant.
+        .repartition(task_count(df.sparkSession), F.xxhash64(key, "block"))
         .withColumn("sums", draw(F.hash(key), "sizes", "index", "entries.value", "entries.count"))
         .select(key, F.posexplode_outer("sums").alias("resample", "sum"))
         .groupBy(key, "resample")

@@ -50,13 +50,13 @@ def balanced_join(
     placed_left = (
         left.withColumn("_salt", _salt())
         .join(grids, keys, "left")
-        .select("*", F.pmod("_salt", height).alias("_row"), _each_of(width).alias("_column"))
+        .select("*", _one_of(height).alias("_row"), _each_of(width).alias("_column"))
     )
     placed_right = (
         right.where(~any_null(keys))
         .withColumn("_salt", _salt())
         .join(grids, keys, "left")
-        .select("*", _each_of(height).alias("_row"), F.pmod("_salt", width).alias("_column"))
+        .select("*", _each_of(height).alias("_row"), _one_of(width).alias("_column"))
         .drop("_salt", "_height", "_width")
         .withColumn("_matched", F.lit(True))
     )
@@ -94,5 +94,9 @@ def _salt() -> Column:
     return F.hash("*").cast("bigint") + F.spark_partition_id()
 
 
+def _one_of(count: Column) -> Column:
+    return F.pmod("_salt", count).cast("int")
+
+
 def _each_of(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))

@@ -36,11 +36,13 @@ def at_month_offset(value: Column, spec: PanelSpec, offset: int) -> Column:
     return F.max(value).over(series_window(spec).rangeBetween(offset, offset))
 
 
-def latest_per_key(
-    df: DataFrame, keys: Sequence[str], version: Column | str, columns: Sequence[str]
-) -> DataFrame:
-    """Per key, `columns` of the row with the highest version, nulls included. Equal versions are copies."""
-    return df.groupBy(*keys).agg(*[F.max_by(name, version).alias(name) for name in columns])
+def latest_per_key(df: DataFrame, keys: Sequence[str], version: str, columns: Sequence[str]) -> DataFrame:
+    """Per non-null key, `columns` of the row with the highest version, nulls included. Equal versions are copies."""
+    # Keys are often parsed from text. A filter on them would be pushed below the parsing and repeat it for every
+    # row, so null keys are told by an aggregate instead.
+    lacks_key = F.bool_or(any_null(keys)).alias("_lacks_key")
+    latest = df.groupBy(*keys).agg(*[F.max_by(name, version).alias(name) for name in columns], lacks_key)
+    return latest.where(~F.col("_lacks_key")).drop("_lacks_key")
 
 
 def count_per_month(events: DataFrame, spec: PanelSpec, event_time: str) -> DataFrame:

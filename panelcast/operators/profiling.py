@@ -15,8 +15,8 @@ from panelcast.operators.distribution import describe_values
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
-# A quantile sketch of this accuracy is off by at most one ten-thousandth of the rows.
-QUANTILE_ACCURACY = 10_000
+# A quantile sketch of this accuracy is off by at most 0.05% of the rows.
+QUANTILE_ACCURACY = 2_000
 # A distinct-count sketch of 2**14 entries is exact up to that many values, and about 0.8% off beyond.
 SKETCH_SIZE_BITS = 14
 

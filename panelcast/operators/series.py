@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import month_index, months_since
 from panelcast.functions.statistics import NORMAL_QUANTILE_95, correlation
-from panelcast.operators.panel import series_window
+from panelcast.operators.panel import by_entity, series_window
 from panelcast.spec import PanelSpec
 
 
@@ -71,8 +71,10 @@ def mean_band(panel: DataFrame, spec: PanelSpec) -> DataFrame:
 
 def seasonal_profile(panel: DataFrame, spec: PanelSpec) -> DataFrame:
     """Per entity and month of the year: the mean target, and its ratio to the entity's overall mean."""
-    months = observed(panel, spec).groupBy(spec.entity, F.month(spec.time).alias("month")).agg(
-        F.count("*").alias("n"), F.sum(F.col(spec.target).cast("double")).alias("_sum")
+    months = (
+        by_entity(observed(panel, spec), spec)
+        .groupBy(spec.entity, F.month(spec.time).alias("month"))
+        .agg(F.count("*").alias("n"), F.sum(F.col(spec.target).cast("double")).alias("_sum"))
     )
     entity = Window.partitionBy(spec.entity)
     mean, overall = F.col("_sum") / F.col("n"), F.sum("_sum").over(entity) / F.sum("n").over(entity)

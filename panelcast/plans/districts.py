@@ -30,10 +30,7 @@ STOCK, VACANT, STATED_RATE = "parc_de_logements", "nombre_de_logements_vacants",
 
 DISTRICT_COLUMNS = ("district_id", "district", "bezirk")
 REPORT_COLUMNS = ("date_text", *DISTRICT_COLUMNS, *COUNTS)
-VACANCY_COLUMNS = (
-    *("annee", *DISTRICT_COLUMNS, "commune_id_hist", "commune_id", "commune"),
-    *(STOCK, VACANT, STATED_RATE),
-)
+VACANCY_COLUMNS = ("annee", *DISTRICT_COLUMNS, "commune_id_hist", "commune_id", "commune", STOCK, VACANT, STATED_RATE)
 
 # The years of arrival with which the second and the third historical load begin.
 LOAD_BORDERS = (2016, 2021)
@@ -54,10 +51,13 @@ class Sources:
         """One row per district and month, with its target `y` and its year's `vacancy_rate`."""
         return attach_yearly(monthly_panel(self.reports), vacancy_rates(self.vacancies), DISTRICTS)
 
+    def origin_year(self) -> DataFrame:
+        """One row with the panel's first year, from a scan of two columns rather than from the panel itself."""
+        return first_year(district_reports(self.reports), DISTRICTS.time)
+
     def features(self) -> DataFrame:
         """The model-ready table as a lazy plan, for jobs that read it once and need not store it."""
-        origin_year = first_year(dated_reports(self.reports), DISTRICTS.time).scalar()
-        return label_splits(build_features(self.panel(), DISTRICTS, origin_year), DISTRICTS)
+        return label_splits(build_features(self.panel(), DISTRICTS, self.origin_year().scalar()), DISTRICTS)
 
 
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,24 +107,28 @@ def clean_vacancies(vacancies: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     )
 
 
-def dated_reports(reports: DataFrame) -> DataFrame:
-    """The reports that name a district and a date, with `month_start` and the target `y`."""
+def district_reports(reports: DataFrame) -> DataFrame:
+    """The reports that name a district, with the target `y` and `month_start`, which is null for a bad date."""
     require_columns(reports, ["report_id", "date_text", "district_id", SALE_REQUESTS], "the monthly source")
-    dated = reports.withColumns({"month_start": month_start(report_date()), "y": F.col(SALE_REQUESTS)})
-    return dated.where(~any_null(["district_id", "month_start"]))
+    keyed = reports.where(F.col("district_id").isNotNull())
+    return keyed.withColumns({"month_start": month_start(report_date()), "y": F.col(SALE_REQUESTS)})
+
+
+def dated_reports(reports: DataFrame) -> DataFrame:
+    return district_reports(reports).where(F.col("month_start").isNotNull())
 
 
 def monthly_panel(reports: DataFrame, columns: Sequence[str] = ("y",)) -> DataFrame:
     """Per district and month, `columns` of the latest report. A correction replaces a report whole."""
-    return latest_per_key(dated_reports(reports), ["district_id", "month_start"], "report_id", columns)
+    return latest_per_key(district_reports(reports), ["district_id", "month_start"], "report_id", columns)
 
 
 def commune_counts(vacancies: DataFrame) -> DataFrame:
     """Per district, commune and year, the latest housing count."""
     keys, columns = ["district_id", "commune_id"], ["record_id", STOCK, VACANT]
     require_columns(vacancies, ["annee", *keys, *columns], "the yearly source")
-    placed = vacancies.withColumn("year", vacancy_year()).where(~any_null([*keys, "year"]))
-    return latest_per_key(placed, [*keys, "year"], "record_id", columns)
+    keyed = vacancies.where(~any_null(keys)).withColumn("year", vacancy_year())
+    return latest_per_key(keyed, [*keys, "year"], "record_id", columns)
 
 
 def pool_communes(communes: DataFrame) -> DataFrame:

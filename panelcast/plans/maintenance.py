@@ -64,10 +64,16 @@ class PublishedForecasts:
             F.max(F.struct("issued_at", "run_id", "prediction")).alias("newest"),
             F.collect_set("run_id").alias("run_ids"),
         )
-        known = F.coalesce("stored.run_ids", F.array())
-        merged = {"newest": F.greatest("newest", "stored.newest"), "run_ids": F.array_union("run_ids", known)}
-        with_news = self._table.with_stored(materialize(incoming)).where(F.size(F.array_except("run_ids", known)) > 0)
-        self._table.commit(with_news.withColumns(merged))
+        # A load covers every district but few months, so the stored rows are narrowed down by month.
+        first, last = forecasts.agg(F.min("forecast_date"), F.max("forecast_date")).first()
+        stored = self._table.read().where(F.col("forecast_date").between(first, last))
+        stored = stored.withColumnsRenamed({"newest": "stored_newest", "run_ids": "stored_run_ids"})
+        known = F.coalesce("stored_run_ids", F.array())
+        self._table.commit(
+            incoming.join(stored, list(self._KEYS), "left")
+            .where(F.size(F.array_except("run_ids", known)) > 0)
+            .withColumns({"newest": F.greatest("newest", "stored_newest"), "run_ids": F.array_union("run_ids", known)})
+        )
 
     def read(self) -> DataFrame:
         n_versions = F.size("run_ids").cast("bigint").alias("n_versions")

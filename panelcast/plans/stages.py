@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.cluster import concurrently, materialize
+from panelcast.cluster import materialize
 from panelcast.models.feature_table import FeatureTable
 from panelcast.models.store import ENSEMBLE_TYPES, ModelStore, Training
 from panelcast.operators import accuracy
@@ -72,14 +72,11 @@ class Workspace:
     def evaluate(self) -> None:
         """Stage 4: score the held-out years with every saved model, and compare the models."""
         table, store, names = self.features(), self.models(), self.settings.training.models
-        target = table.spec.target
-        models = dict(zip(names, concurrently(self.spark, [partial(store.load, name) for name in names])))
-        scored = {
-            name: model.predict_holdout(table).select("split", target, "prediction") for name, model in models.items()
-        }
-        metrics = materialize(accuracy.measure_errors(stack(scored, "model"), ["model", "split"], target))
+        columns = ["split", table.spec.target, "prediction"]
+        scored = {name: model.predict_holdout(table).select(columns) for name, model in store.load_each(names).items()}
+        metrics = materialize(accuracy.measure_errors(stack(scored, "model"), ["model", "split"], table.spec.target))
         best = accuracy.best_models(metrics, "model").select("model").scalar()
-        curves = store.curves(tuple(name for name in names if name in ENSEMBLE_TYPES))
+        curves = store.curves([name for name in names if name in ENSEMBLE_TYPES])
         tables = {
             "metrics": partial(metrics.withColumn, "is_best", F.col("model").eqNullSafe(best)),
             "metrics_matrix": partial(accuracy.metrics_matrix, metrics, "model"),

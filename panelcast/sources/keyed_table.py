@@ -68,18 +68,15 @@ class KeyedTable:
             self._write(self.read(), F.lit(False), _FULL)
         return self._visible(self._scan([folder]))
 
-    def with_stored(self, rows: DataFrame) -> DataFrame:
-        """`rows` plus `stored`, a struct of the table's row for the same key, which is null for a new key.
+    def superseding(self, rows: DataFrame, version: str) -> DataFrame:
+        """The rows whose key is new or whose `version` is higher than the stored one.
 
-        `rows` is read more than once and should be stored.
+        They gain `stored`, a struct of the row that they would replace. `rows` is read more than once and should
+        itself be stored.
         """
         stored = self.read(needed=rows.select(*self.keys)).select(*self.keys, F.struct("*").alias("stored"))
-        return rows.join(stored, list(self.keys), "left")
-
-    def superseding(self, rows: DataFrame, version: str) -> DataFrame:
-        """The rows of `with_stored` whose key is new or whose `version` is higher than the stored one."""
-        stored_version = F.col("stored")[version]
-        return self.with_stored(rows).where(stored_version.isNull() | (F.col(version) > stored_version))
+        is_newer = F.col("stored").isNull() | (F.col(version) > F.col("stored")[version])
+        return rows.join(stored, list(self.keys), "left").where(is_newer)
 
     def _commits(self) -> list[str]:
         return storage.list_names(self.spark, f"{self.path}/commits")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from panelcast.cluster import broadcast_if_small, materialize
 from panelcast.functions.calendar import month_start
 from panelcast.operators.panel import by_entity, latest_per_key
-from panelcast.plans.districts import DISTRICTS, dated_reports, monthly_panel
+from panelcast.plans.districts import DISTRICTS, dated_reports, district_reports, monthly_panel
 from panelcast.sources.keyed_table import KeyedTable
 
 
@@ -50,7 +50,7 @@ class LagBuffers:
 
     def follow(self, reports: DataFrame) -> DataStreamWriter:
         """The stored buffers are the only state: a month that has left a buffer can never enter it again."""
-        return dated_reports(reports).writeStream.foreachBatch(self._store)
+        return district_reports(reports).writeStream.foreachBatch(self._store)
 
     def read(self) -> DataFrame:
         """`last_values` oldest first, with 0 for null and for padding, and the latest month and its report."""

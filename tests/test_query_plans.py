@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from panelcast import cluster
-from panelcast.plans import archive, districts, evaluation, exploration, forecasting
+from panelcast.plans import archive, districts, evaluation, exploration, forecasting, preprocessing
 from tests.helpers import physical_plan
 
 
@@ -27,6 +27,11 @@ def test_features_shrink_raw_rows_first_and_then_shuffle_each_side_once(spark, s
     assert physical_plan(features).count("Window [") == 1
 
 
+def test_a_balanced_join_shuffles_each_side_once(spark, sample_dir):
+    matched = preprocessing.match_communes(districts.Sources.from_tables(spark, sample_dir))
+    assert shuffle_keys(matched) == ["district_id, year, _row, _column"] * 2
+
+
 def test_scans_read_only_what_is_needed(spark, sample_dir):
     plan = physical_plan(exploration.history_by_year(spark, sample_dir))
     assert "PushedFilters: [IsNotNull(district_id)]" in plan and "remarque" not in plan
