@@ -63,7 +63,13 @@ class Examples:
 
 @dataclass(frozen=True)
 class Forest:
-    """Settings of the random forest: bootstrap samples, with every feature tried at every node."""
+    """Settings of the random forest: bootstrap samples, with every feature tried at every node.
+
+    Attributes:
+        curve_step: The trees between two points of the learning curve.
+        task_memory_mb: Room for split statistics in every running task. More room means fewer passes over the
+            rows, which pays once they no longer fit in memory. It does not change the model.
+    """
 
     n_trees: int = 150
     max_depth: int = 10
@@ -71,6 +77,7 @@ class Forest:
     max_bins: int = 64
     seed: int = 42
     curve_step: int = 10
+    task_memory_mb: int = 24
 
     def fit(self, train: Examples) -> RandomForestRegressionModel:
         return RandomForestRegressor(
@@ -79,8 +86,7 @@ class Forest:
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="all",
             maxBins=self.max_bins,
-            # Every running task holds split statistics of this size; more brings no speed.
-            maxMemoryInMB=64,
+            maxMemoryInMB=self.task_memory_mb,
             seed=self.seed,
         ).fit(train.rows)
 
