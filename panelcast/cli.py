@@ -24,21 +24,24 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("panelcast").setLevel(logging.INFO)
+    try:
+        stage_report(_run(args)).show()
+    except (MissingInputError, FileExistsError, FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
+
 
+def _run(args: argparse.Namespace) -> Run:
     training = Training(forest=Forest(n_trees=args.trees), boosting=Boosting(n_iterations=args.iterations))
     settings = Settings(training=training, forecast_model=args.model, period=ForecastPeriod.of_years(*args.years))
     workspace = Workspace(build_session(), args.workspace.rstrip("/"), settings)
     run = Run(workspace, _sources(args, workspace))
-    try:
-        if args.featured:
-            run.supply_features(adopt(read_csv(workspace.spark, args.featured)))
-        if args.stage:
-            run.start(args.stage)
-        else:
-            run.resume()
-    except (MissingInputError, FileNotFoundError) as error:
-        parser.exit(1, f"{parser.prog}: {error}\n")
-    stage_report(run).show()
+    if args.featured and (args.stage == "features" or "features" not in run.completed()):
+        run.supply_features(adopt(read_csv(workspace.spark, args.featured)))
+    if args.stage is None:
+        run.resume()
+    elif not (args.featured and args.stage == "features"):
+        run.start(args.stage)
+    return run
 
 
 def _parser() -> argparse.ArgumentParser:

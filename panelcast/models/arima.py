@@ -5,7 +5,7 @@ Only the fit runs in Python. Forecasts have a closed form, so scoring is a join
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,7 @@ ESTIMATES = ["phi", "theta", "sigma2", "next_diff"]
 
 # Few enough for the search grid to stay in the processor's cache.
 _SERIES_PER_BATCH = 64
+_POINTS_PER_STRETCH = 24
 
 
 def fit_coefficients(table: FeatureTable, min_values: int = MIN_TRAINING_VALUES) -> DataFrame:
@@ -72,21 +73,19 @@ def holdout_rows(features: DataFrame, spec: PanelSpec) -> DataFrame:
 
 def extrapolate(steps: Column) -> Column:
     """The forecast `steps` after `last_y`: the next difference, fading by `phi` at each step."""
-    phi = F.col("phi")
-    return F.col("last_y") + F.col("next_diff") * (1 - F.pow(phi, steps)) / (1 - phi)
+    return F.col("last_y") + F.col("next_diff") * _geometric_sum(F.col("phi"), steps)
 
 
 def error_variance(steps: Column) -> Column:
     """The variance of the error of `extrapolate`, taking the coefficients as known.
 
-    A shock that lies j steps back has moved the level by 1 + (phi + theta) * (1 - phi^j) / (1 - phi) times its size.
+    A shock that lies j steps back has moved the level by `lasting - fading * phi^j` times its size. The squares of
+    these factors add up as geometric series.
     """
     phi, theta = F.col("phi"), F.col("theta")
-
-    def add_shock(total: Column, age: Column) -> Column:
-        return total + (1 + (phi + theta) * (1 - F.pow(phi, age)) / (1 - phi)) ** 2
-
-    return F.when(steps > 0, F.col("sigma2") * F.aggregate(F.sequence(F.lit(0), steps - 1), F.lit(0.0), add_shock))
+    lasting, fading = (1 + theta) / (1 - phi), (phi + theta) / (1 - phi)
+    mixed, faded = _geometric_sum(phi, steps), _geometric_sum(phi * phi, steps)
+    return F.col("sigma2") * (lasting**2 * steps - 2 * lasting * fading * mixed + fading**2 * faded)
 
 
 def forecast_with_coefficients(
@@ -101,7 +100,7 @@ def forecast_with_coefficients(
     return (
         panel.where(F.col(spec.target).isNotNull())
         .groupBy(spec.entity)
-        .agg(F.aggregate(points, recursion.start(), recursion.step).alias("state"))
+        .agg(recursion.after_all(recursion.start(), points).alias("state"))
         .select(spec.entity, "state.*", F.lit(phi).alias("phi"))
         .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(months))))
         .select(
@@ -207,14 +206,23 @@ class _Innovations:
         later = self._state(point["month"], point["y"], expected, 1 + theta * theta - theta * theta / variance)
         return F.when(point["y"].isNull(), state).when(state["last_y"].isNull(), first).otherwise(later)
 
+    def after_all(self, state: Column, points: Column) -> Column:
+        return F.aggregate(points, state, self.step)
+
     def after_each(self, points: Column) -> Column:
-        """The state after each point, as an array as long as `points`."""
-        states = F.aggregate(
-            points,
-            F.array(self.start()),
-            lambda states, point: F.array_append(states, self.step(F.element_at(states, -1), point)),
-        )
-        return F.slice(states, 2, F.size(points))
+        """The state after each point, as an array as long as `points`.
+
+        A growing array is copied at every step. So the states are first found at the starts of short stretches,
+        and then within each stretch.
+        """
+        firsts = F.sequence(F.lit(1), F.size(points), F.lit(_POINTS_PER_STRETCH))
+        stretches = F.transform(firsts, lambda first: F.slice(points, first, _POINTS_PER_STRETCH))
+        starts = F.slice(_scan(stretches, self.start(), self.after_all), 1, F.size(firsts))
+
+        def within(stretch: Column, start: Column) -> Column:
+            return F.slice(_scan(stretch, start, self.step), 2, _POINTS_PER_STRETCH)
+
+        return F.flatten(F.zip_with(stretches, starts, within))
 
     @staticmethod
     def _state(month: Column, y: Column, next_diff: Column, variance: Column) -> Column:
@@ -226,6 +234,17 @@ class _Innovations:
         )
 
 
+def _geometric_sum(ratio: Column, terms: Column) -> Column:
+    return (1 - F.pow(ratio, terms)) / (1 - ratio)
+
+
+def _scan(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """An array of `start` and of the state after each item."""
+    return F.aggregate(
+        items, F.array(start), lambda states, item: F.array_append(states, step(F.element_at(states, -1), item))
+    )
+
+
 def _point(spec: PanelSpec) -> Column:
     return F.struct(F.col(spec.time).alias("month"), F.col(spec.target).alias("y"))
 

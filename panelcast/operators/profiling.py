@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,12 @@ from panelcast.operators.distribution import describe_values
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
-# A quantile sketch of this accuracy is off by at most 0.05% of the rows.
-QUANTILE_ACCURACY = 2_000
+# A KLL quantile sketch of this size is exact up to that many values, and about 0.03% of the rows off beyond.
+QUANTILE_SKETCH_SIZE = 10_000
 # A distinct-count sketch of 2**14 entries is exact up to that many values, and about 0.8% off beyond.
-SKETCH_SIZE_BITS = 14
+DISTINCT_SKETCH_BITS = 14
+# Every input partition yields its own sketches. They are merged in this many groups first, not all in one task.
+MERGE_GROUPS = 256
 
 
 def is_missing(field: StructField) -> Column:
@@ -70,41 +73,40 @@ def describe(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     All columns of all tables share one ranking job.
     """
-    keys = ["table_name", "column_name"]
-    columns = [(table, column) for table, df in tables.items() for column in numeric_columns(df)]
-    spark = next(iter(tables.values())).sparkSession
-    # Values travel with a number in place of their two names.
-    values = local_frame(spark, [], "column_no int, value double")
+    # Values travel with their column's place in `names` rather than with two strings.
+    names, values = [], []
     for table, df in tables.items():
-        own = [
-            part
-            for number, (owner, column) in enumerate(columns)
-            if owner == table
-            for part in (F.lit(number), named(column).cast("double"))
-        ]
-        if own:
-            values = values.union(df.select(F.stack(F.lit(len(own) // 2), *own)))
-    described = describe_values(values, ["column_no"], F.col("value"), QUARTILES)
-    names = local_frame(
-        spark, [(i, *pair) for i, pair in enumerate(columns)], "column_no int, table_name string, column_name string"
-    )
-    return names.join(described, "column_no", "left").select(
-        *keys, F.zeroifnull("n").alias("n"), "mean", "std", "min", *QUARTILES, "max"
+        columns = numeric_columns(df)
+        cells = df.select(F.posexplode(F.array(*[named(column).cast("double") for column in columns])))
+        values.append(cells.select((F.col("pos") + len(names)).alias("place"), F.col("col").alias("value")))
+        names += [(place, table, column) for place, column in enumerate(columns, start=len(names))]
+
+    described = describe_values(reduce(DataFrame.union, values), ["place"], F.col("value"), QUARTILES)
+    return (
+        local_frame(described.sparkSession, names, "place int, table_name string, column_name string")
+        .join(described, "place", "left")
+        .select("table_name", "column_name", F.zeroifnull("n").alias("n"), "mean", "std", "min", *QUARTILES, "max")
     )
 
 
 def approximate_quantiles(df: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
-    """Per numeric column and percent: an occurring value close to that quantile, from one pass of sketches."""
-    fractions = [percent / 100 for percent in percents]
-    columns = []
-    for name in numeric_columns(df):
-        value = finite_or_null(named(name).cast("double"))
-        estimates = F.percentile_approx(value, fractions, QUANTILE_ACCURACY)
-        columns.append(
-            F.struct(F.lit(name).alias("column_name"), F.count(value).alias("n"), estimates.alias("estimates"))
-        )
+    """Per numeric column and percent: an occurring value close to that quantile, from one pass of sketches.
+
+    The sketches are randomised, so a rerun may give a neighbouring value. `percentile_approx` would not, but its
+    time to merge grows with the square of the number of partitions.
+    """
+    values = {name: finite_or_null(named(name).cast("double")) for name in numeric_columns(df)}
+    sketches = df.groupBy(_merge_group()).agg(
+        *[F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE).alias(name) for name, value in values.items()]
+    )
+    fractions, columns = F.lit([point / 100 for point in percents]), []
+    for name in values:
+        sketch = F.kll_merge_agg_double(named(name), QUANTILE_SKETCH_SIZE)
+        n = F.kll_sketch_get_n_double(sketch)
+        estimates = F.when(n > 0, F.kll_sketch_get_quantile_double(sketch, fractions))
+        columns.append(F.struct(F.lit(name).alias("column_name"), n.alias("n"), estimates.alias("estimates")))
     return (
-        _one_row_each(df, [], columns)
+        _one_row_each(sketches, [], columns)
         .select("*", F.posexplode(F.lit(list(percents))).alias("index", "percent"))
         .select("column_name", "percent", "n", F.get("estimates", "index").alias("estimate"))
     )
@@ -118,18 +120,19 @@ def approximate_distinct(df: DataFrame, period: Column, counts: Mapping[str, str
     sketches = (
         df.withColumn("period", period)
         .where(F.col("period").isNotNull())
-        .groupBy("period")
+        .groupBy("period", _merge_group())
         .agg(
             F.count("*").alias("n_rows"),
-            *[F.theta_sketch_agg(column, SKETCH_SIZE_BITS).alias(name) for name, column in counts.items()],
+            *[F.theta_sketch_agg(column, DISTINCT_SKETCH_BITS).alias(name) for name, column in counts.items()],
         )
     )
-    overall = sketches.agg(
-        F.lit("all").alias("period"),
-        F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
-        *[F.theta_union_agg(name, SKETCH_SIZE_BITS).alias(name) for name in counts],
-    )
-    return sketches.unionByName(overall).withColumns({name: F.theta_sketch_estimate(name) for name in counts})
+    estimates = [F.theta_sketch_estimate(F.theta_union_agg(name, DISTINCT_SKETCH_BITS)).alias(name) for name in counts]
+    merged = [F.zeroifnull(F.sum("n_rows")).alias("n_rows"), *estimates]
+    return sketches.groupBy("period").agg(*merged).union(sketches.agg(F.lit("all"), *merged))
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("_merge_group")
 
 
 def _one_row_each(df: DataFrame, keys: list[str], structs: list[Column]) -> DataFrame:

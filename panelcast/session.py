@@ -12,6 +12,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark drops its own checkpoints once no plan refers to them, which matters in a long-running stream.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # No report is ever too late, so stream state is never evicted and has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

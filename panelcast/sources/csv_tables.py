@@ -59,14 +59,14 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     write_csv(df.repartition(1), path)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read comma-separated files with a header; empty text comes back as null.
+def read_csv(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+    """Read files that all have the same header; empty text comes back as null.
 
     A table from `write_csv` gets its stored types. For any other they are inferred, which costs a pass.
     """
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"no table at {path}")
     if not storage.exists(spark, f"{path}/{SCHEMA_FILE}"):
-        return spark.read.options(**_DIALECT).csv(path, multiLine=True, inferSchema=True)
+        return spark.read.options(**_DIALECT).csv(path, sep=separator, multiLine=True, inferSchema=True)
     schema = StructType.fromJson(storage.read_json(spark, f"{path}/{SCHEMA_FILE}"))
     return spark.read.options(**_OWN_FILES).csv(path, schema, multiLine=True, mode="FAILFAST")

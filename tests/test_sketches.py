@@ -24,6 +24,13 @@ def test_quantile_estimates_are_values_of_nearly_the_right_rank(request, spark,
             assert first - slack <= n * percent / 100 <= last + slack
 
 
+def test_quantile_estimates_stay_close_over_many_partitions(spark):
+    n = 1_500_007
+    shuffled = spark.range(0, n, 1, 300).select((F.col("id") * 2_654_435_761 % n).alias("x"))
+    for row in profiling.approximate_quantiles(shuffled).collect():
+        assert row.n == n and abs(row.estimate - n * row.percent / 100) < 0.001 * n
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_few_distinct_values_are_counted_exactly(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
@@ -35,6 +42,11 @@ def test_few_distinct_values_are_counted_exactly(request, spark, tables):
     assert_same_table(exploration.distinct_counts_approx(spark, data_dir).toArrow(), connect(data_dir), exact)
 
 
+def test_sketches_of_many_periods_stay_apart(spark):
+    counts = profiling.approximate_distinct(spark.range(6000), (F.col("id") % 300).cast("string"), {"n": "id"})
+    assert set(tuples(counts, "n_rows", "n")) == {(20, 20), (6000, 6000)}
+
+
 def test_many_distinct_values_are_estimated_closely_whatever_the_repeats(spark):
     def estimates(df):
         return tuples(profiling.approximate_distinct(df, (F.col("id") % 2).cast("string"), {"n": "id"}), "period", "n")
