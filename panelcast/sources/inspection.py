@@ -60,7 +60,7 @@ def infer_types(files: DataFrame, separator: str) -> DataFrame:
 
 
 def check_files(files: DataFrame, layouts: Mapping[str, FileLayout]) -> DataFrame:
-    """Judge each file by the layout of its `kind`; the layouts must agree on how a header is read.
+    """Check each file against the layout of its `kind`; the layouts must agree on how a header is read.
 
     Returns `status`, `missing_columns`, `n_lines`, `n_bad_lines` and `copy_of`.
     """

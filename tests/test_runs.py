@@ -13,8 +13,9 @@ from panelcast import cli
 from panelcast.plans import evaluation, forecasting, runs, training
 from panelcast.plans.runs import STAGES, MissingInputError, Run
 from panelcast.plans.stages import Workspace
+from tests import made_up_tables
 from tests.helpers import SMALL_MODELS, tuples
-from tests.made_up_tables import BOM, MONTHLY_HEADER, VACANCY_HEADER, months
+from tests.made_up_tables import BOM, MONTHLY_HEADER, VACANCY_HEADER, months, report
 
 
 @pytest.fixture(scope="module")
@@ -102,6 +103,40 @@ def test_arima_jobs_show_the_terms_of_their_predictions(on_saved_models, job):
     assert fitted and [row.prediction for row in fitted] == pytest.approx(expected)
 
 
+def test_requests_are_answered_with_sums_of_the_monthly_arima_forecast(spark, awkward_dir, tmp_path):
+    answers = forecasting.answer_forecast_requests(spark, awkward_dir, str(tmp_path)).collect()
+    monthly = forecasting.arima_forecast(spark, awkward_dir, str(tmp_path)).where("has_model").collect()
+    predicted = {(row.district_id, row.date): row.prediction for row in monthly}
+    for row in answers:
+        parts = [predicted.get((row.district_id, day)) for day in months(row.date.year, row.n_months, row.date.month)]
+        assert row.prediction == (None if None in parts else pytest.approx(sum(parts)))
+    assert {row.n_months for row in answers if row.prediction} == {1, 3, 12}
+    periods = {(row.request_id, row.date) for row in answers}
+    assert periods >= set(tuples(forecasting.forecast_grid(spark, awkward_dir), "request_id", "date"))
+
+
+def test_without_held_out_years_the_boosted_trees_make_the_forecast(spark, tmp_path):
+    reports = [report(i, day, 1, day.month) for i, day in enumerate(months(2013, 30))]
+    data_dir = made_up_tables.write({"debt_reports": reports}, tmp_path)
+    forecast = forecasting.best_model_forecast(spark, data_dir, settings=SMALL_MODELS)
+    assert tuples(forecast, "model", "forest_mae", "boosted_mae", "arima_mae") == [("boosted", None, None, None)] * 24
+
+
+@pytest.mark.parametrize(
+    ("predict", "curve", "steps"),
+    [
+        (training.forest_predictions, training.forest_learning_curve, "n_trees"),
+        (training.boosted_predictions, training.boosted_learning_curve, "iteration"),
+    ],
+)
+def test_predictions_and_curves_describe_the_same_model(spark, awkward_dir, tmp_path, predict, curve, steps):
+    scored = predict(spark, awkward_dir, str(tmp_path), SMALL_MODELS).toPandas()
+    assert len(scored) == Workspace(spark, str(tmp_path)).features().rows.count()
+    errors = (scored.y - scored.prediction).abs().groupby(scored.split).mean()
+    last = curve(spark, awkward_dir, str(tmp_path), SMALL_MODELS).orderBy(steps).collect()[-1]
+    assert (last.train_mae, last.val_mae) == pytest.approx((errors["train"], errors["validation"]))
+
+
 def test_the_alignment_audit_agrees_with_the_evaluation(on_saved_models, workspace):
     audit = on_saved_models(evaluation.arima_alignment_audit)
     stored = tuples(workspace.metrics().where("model = 'arima'"), "n", "mae")
@@ -109,6 +144,12 @@ def test_the_alignment_audit_agrees_with_the_evaluation(on_saved_models, workspa
     assert audit.count() == 4
 
 
+def test_exactly_the_eligible_districts_are_fitted(spark, awkward_dir):
+    fits = tuples(training.arima_fit(spark, awkward_dir), "district_id", "n_train", "status")
+    routes = tuples(training.eligible_series(spark, awkward_dir), "district_id", "n_train", "route")
+    assert fits == [(*row, "fitted" if route == "model" else "too_short") for *row, route in routes]
+
+
 def test_arima_intervals_mostly_hold(on_saved_models):
     years = on_saved_models(evaluation.arima_interval_coverage).orderBy("year").collect()
     assert [row.year for row in years] == list(range(2016, 2025))
@@ -153,9 +194,9 @@ def test_a_stopped_run_is_finished_without_touching_complete_stages(spark, sampl
 
 
 def test_the_recovery_drill_stores_what_an_unbroken_run_does(spark, sample_dir, workspace):
-    report = runs.resume_stopped_run(spark, sample_dir, SMALL_MODELS)
-    assert [row[1] for row in tuples(report, "stage_no", "attempt")] == [1, 1, 2, 2, 2]
-    assert tuples(report.drop("attempt")) == tuples(runs.stage_report(Run(workspace)).drop("attempt"))
+    stages = runs.resume_stopped_run(spark, sample_dir, SMALL_MODELS)
+    assert [row[1] for row in tuples(stages, "stage_no", "attempt")] == [1, 1, 2, 2, 2]
+    assert tuples(stages.drop("attempt")) == tuples(runs.stage_report(Run(workspace)).drop("attempt"))
 
 
 def test_from_archived_exports_to_a_forecast(spark, sample_dir, tmp_path):
