@@ -52,7 +52,11 @@ class Training:
 
 @dataclass(frozen=True)
 class ModelStore:
-    """A folder with one subfolder per model. `model.json` is written last and marks a model as complete."""
+    """A folder with one subfolder per model, which holds what was `fitted` and the learning `curve`.
+
+    A model's description is written last and marks it as complete. It lies inside `fitted`, so it goes as soon as
+    a new fit begins to replace the old one.
+    """
 
     spark: SparkSession
     path: str
@@ -81,8 +85,8 @@ class ModelStore:
         """A saved model; raises `FileNotFoundError` if it is missing or incomplete."""
         description = self._description(name)
         if name == ARIMA:
-            return arima.ArimaModel(self.spark.read.parquet(f"{self.path}/{ARIMA}/coefficients"))
-        ensemble = ENSEMBLE_TYPES[name].read().session(self.spark).load(f"{self.path}/{name}/ensemble")
+            return arima.ArimaModel(self.spark.read.parquet(self._fitted_path(ARIMA)))
+        ensemble = ENSEMBLE_TYPES[name].read().session(self.spark).load(self._fitted_path(name))
         return trees.TreeModel(ensemble, PanelSpec.from_dict(description["spec"]), description["origin_year"])
 
     def load_each(self, names: Sequence[str]) -> dict[str, Model]:
@@ -114,10 +118,9 @@ class ModelStore:
         train: trees.Examples,
         validation: trees.Examples | None,
     ) -> None:
-        path = f"{self.path}/{name}/ensemble"
-        storage.claim(self.spark, path)
+        storage.claim(self.spark, self._fitted_path(name))
         ensemble = learner.fit(train)
-        ensemble.write().session(self.spark).overwrite().save(path)
+        ensemble.write().session(self.spark).overwrite().save(self._fitted_path(name))
         description = {
             "features": table.spec.features,
             "origin_year": table.origin_year,
@@ -136,7 +139,7 @@ class ModelStore:
         storage.write_json(self.spark, self._description_path(name), description)
 
     def _train_arima(self, table: FeatureTable, min_values: int) -> None:
-        fits = storage.store_table(arima.fit_coefficients(table, min_values), f"{self.path}/{ARIMA}/coefficients")
+        fits = storage.store_table(arima.fit_coefficients(table, min_values), self._fitted_path(ARIMA))
         is_long = F.col("status") != arima.TOO_SHORT
         counts = fits.agg(
             F.zeroifnull(F.sum(F.when(is_long, F.col("n_train")))).alias("n_train"),
@@ -160,7 +163,10 @@ class ModelStore:
         return storage.read_json(self.spark, self._description_path(name))
 
     def _description_path(self, name: str) -> str:
-        return f"{self.path}/{name}/model.json"
+        return f"{self._fitted_path(name)}/_model.json"
+
+    def _fitted_path(self, name: str) -> str:
+        return f"{self.path}/{name}/fitted"
 
 
 def _check_name(name: str) -> None:

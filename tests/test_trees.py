@@ -91,6 +91,20 @@ def test_without_validation_rows_a_curve_has_no_validation_error(spark, table, t
     assert set(tuples(store.curves(), "n_val", "val_mae")) == {(0, None)}
 
 
+def test_a_model_whose_retraining_stopped_is_not_loaded(spark, table, tmp_path, monkeypatch):
+    store, training = ModelStore(spark, str(tmp_path)), SMALL_MODELS.training_only("boosted", "arima").training
+    store.train(table, training)
+    assert store.names() == ["boosted", "arima"]
+
+    def lose_connection(*_):
+        raise ConnectionError
+
+    monkeypatch.setattr("panelcast.sources.storage.write_json", lose_connection)
+    with pytest.raises(ConnectionError):
+        store.train(table, training)
+    assert store.names() == []
+
+
 def test_what_is_missing_is_reported_clearly(spark, table, tmp_path, caplog):
     store = ModelStore(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError, match="no saved model 'boosted'"):
