@@ -8,7 +8,8 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
 from typing import Any
@@ -23,6 +24,18 @@ def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     return out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/panelcast/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder on shared storage for intermediate tables, which goes with all it holds when the block ends."""
+    folder = output_folder(spark)
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(location, True)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The source table `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
