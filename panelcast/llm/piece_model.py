@@ -13,7 +13,7 @@ MARK = "▁"
 
 # How far an unknown character scores below the least likely piece of a unigram model.
 _UNKNOWN_PENALTY = 10.0
-_MAX_MEMO_ENTRIES = 500_000
+_MAX_MEMO_ENTRIES = 200_000
 
 
 class Memo(dict):

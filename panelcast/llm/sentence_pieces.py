@@ -24,7 +24,7 @@ from panelcast.llm.support.text import Words, chunk_slices, chunked_udf, from_fl
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # The more text is encoded at once, the fewer of its words are distinct and the more prefixes they share.
-_ENCODE_BYTES = 8 << 20
+_ENCODE_BYTES = 2 << 20
 
 # Python decodes each byte that is not valid UTF-8 to one of these; each becomes a replacement character.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")

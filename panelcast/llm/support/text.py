@@ -101,15 +101,20 @@ def chunk_slices(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches with about `size` bytes at most in one column."""
-    return (batch[rows] for batch in batches for rows in chunk_slices(batch[column], size))
+    for batch in batches:
+        yield from (batch[rows] for rows in chunk_slices(batch[column], size))
+        _release_memory()
 
 
 def chunked_udf(kernel: Callable[..., pa.Array], returns: str, size: int = CHUNK_BYTES) -> Callable[..., Column]:
-    """An Arrow UDF that hands `kernel` its rows in chunks, sized by the first argument."""
+    """An Arrow UDF that hands `kernel` its rows in chunks, sized by the first argument, and streams the results."""
 
-    def in_chunks(*columns: pa.Array) -> pa.Array:
-        parts = [kernel(*(column[rows] for column in columns)) for rows in chunk_slices(columns[0], size)]
-        return pa.concat_arrays(parts)
+    def in_chunks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in chunk_slices(columns[0], size):
+                yield kernel(*(column[rows] for column in columns))
+            _release_memory()
 
     # Otherwise the optimizer copies the call into any filter on its result, and every text is processed twice.
     return F.arrow_udf(in_chunks, returns).asNondeterministic()
@@ -117,3 +122,9 @@ def chunked_udf(kernel: Callable[..., pa.Array], returns: str, size: int = CHUNK
 
 def record_array(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
+
+
+def _release_memory() -> None:
+    """Python workers outlive their tasks, and Arrow's and NumPy's allocators would each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
