@@ -28,7 +28,7 @@ from panelcast.llm.support.documents import (
     or_empty,
     with_whole_row,
 )
-from panelcast.llm.support.text import NON_ALPHANUMERIC, Words, chunks, split_words
+from panelcast.llm.support.text import NON_ALPHANUMERIC, Words, chunks, map_texts, split_words
 from panelcast.operators.joins import lookup_join
 
 # The bitmap of benchmark seeds has 2**8 bits per seed, up to 16 MB. A fuller one lets more seeds reach the join.
@@ -155,7 +155,7 @@ def _seed_table(texts: DataFrame, seeds: SpacedSeeds, bitmap: Broadcast | None =
 
     keys = texts.drop("text").columns
     schema = ", ".join(f"{name} long" for name in [*keys, "seed", "position", "n_words"]) + ", context array<long>"
-    return texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(emit, schema)
+    return map_texts(texts.withColumn("text", F.make_valid_utf8("text")), emit, schema)
 
 
 def _normalized_words(texts: pa.Array) -> Words:

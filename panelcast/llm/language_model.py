@@ -28,7 +28,7 @@ from panelcast.llm.support.arrays import bounds_of, mix, sorted_distinct
 from panelcast.llm.support.documents import text_bytes
 from panelcast.llm.support.lookup import Blocks, answered, sum_by_key
 from panelcast.llm.support.parcels import PARCELS, Route, open_parcels, pack, unpack
-from panelcast.llm.support.text import chunks, hash_strings, split_words
+from panelcast.llm.support.text import chunks, hash_strings, map_texts, split_words
 from panelcast.sources.storage import scratch_folder, store_table
 
 # The text that is tokenised, counted and scored as one shard, and the training text per block of the model.
@@ -93,8 +93,9 @@ class PitmanYorModel:
         `unigram_score` is the same under word frequencies with half a count added, as a yardstick. `n_known` counts
         the tokens seen in training. A null or empty text is one token, its end.
         """
+        texts = docs.select(F.col("doc_id").cast("bigint"), "text")
         with short_lived_shuffles(docs.sparkSession):
-            tokenised = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_packed_shards, _Shard.SCHEMA)
+            tokenised = map_texts(texts, _packed_shards, _Shard.SCHEMA)
             rows = materialize(tokenised.withColumn("address", F.monotonically_increasing_id()))
             shards = Blocks(rows, Route(max(rows.count(), 1)))
             of_pairs = materialize(shards.look_up(lambda row: sorted_distinct(_Shard.of(row).pair_keys()), self.pairs))
@@ -195,7 +196,7 @@ class _Sampler:
         # Text has several times fewer distinct words than pairs.
         self._to_pairs, self._to_words = to_pairs, to_words = Route(n_blocks), Route(math.ceil(n_blocks / 3))
         counted = store_table(
-            to_pairs.deliver(texts.mapInArrow(partial(_send_pairs, to_pairs), PARCELS))
+            to_pairs.deliver(map_texts(texts, partial(_send_pairs, to_pairs), PARCELS))
             .groupBy("address")
             .applyInArrow(lambda parcels: _count_pairs(to_words, parcels), f"{PARCELS}, kind string"),
             f"{folder}/pairs",

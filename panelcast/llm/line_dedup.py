@@ -22,7 +22,7 @@ from panelcast.llm.edit_distance import MAX_BOUND, bounded_edit_distances
 from panelcast.llm.support.arrays import SpanHashes, bounds_of, mix, pattern_hashes, ranges, run_bounds
 from panelcast.llm.support.documents import DOCUMENT, annotate, document_key, keyed_texts, or_empty
 from panelcast.llm.support.parcels import PARCELS, Route, open_parcels
-from panelcast.llm.support.text import WHITESPACE, chunked_udf, chunks, code_points, record_array
+from panelcast.llm.support.text import WHITESPACE, chunked_udf, chunks, code_points, map_texts, record_array
 from panelcast.llm.support.tiles import compare_in_tiles, tile_extents
 from panelcast.operators.joins import lookup_join
 
@@ -98,7 +98,7 @@ def _near_copies(lines: DataFrame, n_lines: int, max_edits: int) -> DataFrame:
     """
     n_buckets = math.ceil(n_lines * len(_probes(max_edits)) / POSTINGS_PER_BUCKET)
     route = Route(max(task_count(lines.sparkSession), n_buckets))
-    postings = lines.select("line_id", "line").mapInArrow(partial(_send_postings, route, max_edits), PARCELS)
+    postings = map_texts(lines.select("line_id", "line"), partial(_send_postings, route, max_edits), PARCELS)
     keys = materialize(
         route.deliver(postings)
         .groupBy("address")

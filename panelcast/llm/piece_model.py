@@ -107,10 +107,11 @@ class PrefixViterbi:
         return [model.byte_ids[byte] for byte in reversed(piece.encode())]
 
     def _step(self, text: str) -> tuple[str, list[tuple[int, str]]]:
-        """The longest ending of `text` that begins a piece, and the edges that end with it, longest first."""
-        endings = [text[start:] for start in range(len(text) + 1)]
-        edges = [(-len(piece), piece) for piece in endings if piece in self._model.ids or len(piece) == 1]
-        return next(ending for ending in endings if ending in self._beginnings), edges
+        """The longest ending of `text` that could grow into a piece, and the edges that end there, longest first."""
+        if text not in self._beginnings and len(text) > 1:
+            return self._steps[text[1:]]
+        edges = [(back, text[back:]) for back in range(-len(text), 0) if back == -1 or text[back:] in self._model.ids]
+        return text, edges
 
     def _unigram_weight(self, neighbours: tuple[str, str]) -> float:
         return self._model.scores.get(neighbours[1], self._unknown_score)

@@ -37,13 +37,14 @@ from panelcast.llm.support.text import (
     chunks,
     flat_bytes,
     from_flat_bytes,
+    map_texts,
     record_array,
     split_words,
     word_edges,
 )
 
 # The text whose super-k-mers are compared with each other and packed together before the shuffle.
-_SEND_BYTES = 6 << 20
+_SEND_BYTES = 4 << 20
 
 
 def remove_repeated_passages(
@@ -61,7 +62,7 @@ def remove_repeated_passages(
     texts = keyed_texts(docs)
     buckets = _Buckets.sized_for(texts, window, minimiser, bucket_bytes)
     repeated = (
-        buckets.route.deliver(texts.mapInArrow(buckets.send, PARCELS))
+        buckets.route.deliver(map_texts(texts, buckets.send, PARCELS))
         .groupBy("address")
         .applyInArrow(
             lambda parcels: _repeated_spans(open_parcels(parcels), window),
@@ -89,7 +90,7 @@ class _Buckets:
         copies = 1 + (window - 1) / ((window - minimiser + 2) / 2)
         n_buckets = max(task_count(texts.sparkSession), math.ceil(copies * text_bytes(texts) / bucket_bytes))
         plain = cls(window, minimiser, Route(n_buckets), np.empty(0, np.int64))
-        loads = texts.mapInArrow(plain._loads, "bucket long, n_bytes long").groupBy("bucket").sum("n_bytes")
+        loads = map_texts(texts, plain._loads, "bucket long, n_bytes long").groupBy("bucket").sum("n_bytes")
         crowded = loads.where(F.col("sum(n_bytes)") > 2 * bucket_bytes).select("bucket").toArrow()
         return replace(plain, crowded=crowded["bucket"].to_numpy())
 

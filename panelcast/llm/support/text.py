@@ -10,8 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelcast.llm.support.arrays import bounds_of, ranges
 
@@ -24,6 +25,8 @@ HASH_SEED = 42
 # Kernels hold up to some tens of bytes per byte of text, so they work on this much at a time.
 CHUNK_BYTES = 1 << 20
 
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
+
 
 class Words(NamedTuple):
     """The words of a batch of texts: those of text `i` are `values[bounds[i]:bounds[i + 1]]`."""
@@ -100,11 +103,28 @@ def chunk_slices(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches with about `size` bytes at most in one column."""
-    for batch in batches:
-        yield from (batch[rows] for rows in chunk_slices(batch[column], size))
+    """The same rows, merged or split into batches with up to about `size` bytes in one column."""
+    held, held_bytes = [], 0
+    for part in (batch[rows] for batch in batches for rows in chunk_slices(batch[column], size)):
+        if held and held_bytes + part[column].nbytes > size:
+            yield pa.concat_batches(held)
+            held, held_bytes = [], 0
+        held.append(part)
+        held_bytes += part[column].nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
+def map_texts(df: DataFrame, function: Callable[[Iterator], Iterator], schema: str | StructType) -> DataFrame:
+    """`mapInArrow` for rows that hold text, with small batches and no memory kept afterwards."""
+
+    def tidily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
         _release_memory()
 
+    _limit_batches(df.sparkSession)
+    return df.mapInArrow(tidily, schema)
+
 
 def chunked_udf(kernel: Callable[..., pa.Array], returns: str, size: int = CHUNK_BYTES) -> Callable[..., Column]:
     """An Arrow UDF that hands `kernel` its rows in chunks, sized by the first argument, and streams the results."""
@@ -114,8 +134,9 @@ def chunked_udf(kernel: Callable[..., pa.Array], returns: str, size: int = CHUNK
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in chunk_slices(columns[0], size):
                 yield kernel(*(column[rows] for column in columns))
-            _release_memory()
+        _release_memory()
 
+    _limit_batches(SparkSession.active())
     # Otherwise the optimizer copies the call into any filter on its result, and every text is processed twice.
     return F.arrow_udf(in_chunks, returns).asNondeterministic()
 
@@ -124,6 +145,15 @@ def record_array(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Lower the session's size of Arrow batches, unless it has been set.
+
+    A task holds about four copies of a batch outside the JVM's heap, so Spark's 64 MB overrun a small executor.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def _release_memory() -> None:
     """Python workers outlive their tasks, and Arrow's and NumPy's allocators would each hold on to their peak."""
     pa.default_memory_pool().release_unused()

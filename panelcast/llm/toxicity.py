@@ -23,7 +23,7 @@ from panelcast.llm.support.arrays import MULTIPLIER, sorted_distinct
 from panelcast.llm.support.documents import text_bytes
 from panelcast.llm.support.lookup import sum_by_key
 from panelcast.llm.support.parcels import PARCELS, Route, open_parcels
-from panelcast.llm.support.text import chunked_udf, chunks, code_points, record_array
+from panelcast.llm.support.text import chunked_udf, chunks, code_points, map_texts, record_array
 
 # Small enough for the hashes of a chunk to stay in the processor's cache.
 _CHUNK_BYTES = 1 << 17
@@ -126,7 +126,7 @@ class ToxicityTraining:
         """The sorted buckets that become features, and the log of each one's toxic share over its clean share."""
         route = Route(1 + text_bytes(examples) // _TEXT_PER_ADDRESS)
         counts = materialize(
-            route.deliver(examples.mapInArrow(partial(self._count_texts, route), PARCELS))
+            route.deliver(map_texts(examples, partial(self._count_texts, route), PARCELS))
             .groupBy("address")
             .applyInArrow(lambda parcels: sum_by_key(open_parcels(parcels)), "key long, clean long, toxic long")
             .withColumnRenamed("key", "bucket")
@@ -173,7 +173,7 @@ class ToxicityTraining:
                 )
                 yield pa.record_batch({"label": batch["label"], "features": vectors})
 
-        return examples.mapInArrow(sparse_vectors, StructType().add("label", "integer").add("features", VectorUDT()))
+        return map_texts(examples, sparse_vectors, StructType().add("label", "integer").add("features", VectorUDT()))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> DataFrame:
