@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.cluster import broadcast_if_small, materialize
+from panelcast.cluster import broadcast_if_small, materialize, short_lived_shuffles
 
 DOCUMENT = ("doc_id", "version")
 SPANS = "array<struct<start: int, end: int>>"
@@ -51,7 +51,9 @@ def annotate(
     """
     name = _spare_name(df)
     finding = F.col(name)
-    records = broadcast_if_small(materialize(findings)).select(F.struct("*").alias(name))
+    with short_lived_shuffles(df.sparkSession):
+        stored = materialize(findings.select("*"))
+    records = broadcast_if_small(stored).select(F.struct("*").alias(name))
     joined = df.join(records, [value == finding[column] for column, value in key.items()], "left")
     return add_fields(joined, fields(finding)).drop(name)
 
