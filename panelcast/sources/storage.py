@@ -16,7 +16,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.cluster import concurrently, shared_folder
+from panelcast.cluster import concurrently, is_local, shared_folder
+
+SHARED_MOUNTS = "spark.panelcast.sharedMounts"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
@@ -47,6 +49,7 @@ def claim(spark: SparkSession, path: str) -> None:
     The first write leaves a hidden marker beside the table. A path that holds something but has no such marker is
     not this library's to replace, and raises `FileExistsError`.
     """
+    require_shared(spark, path)
     parent, name = posixpath.split(path.rstrip("/"))
     marker = posixpath.join(parent, f".{name}.panelcast")
     if exists(spark, marker):
@@ -89,6 +92,28 @@ def mounted_path(spark: SparkSession, path: str) -> Path | None:
     return Path(uri.getPath()) if uri.getScheme() == "file" else None
 
 
+def require_shared(spark: SparkSession, path: str) -> None:
+    """On a cluster, refuse a `file:` path that might be a different folder on every machine.
+
+    It has to lie under `spark.checkpoint.dir`, or under one of the comma-separated folders in `SHARED_MOUNTS`.
+    """
+    if is_local(spark) or not (mounted := mounted_path(spark, path)):
+        return
+    declared = [shared_folder(spark), *filter(None, spark.conf.get(SHARED_MOUNTS, "").split(","))]
+    if not any((root := mounted_path(spark, folder)) and mounted.is_relative_to(root) for folder in declared):
+        raise ValueError(f"{path} is a local folder; if all machines mount it, list it in {SHARED_MOUNTS}")
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path` of every visible file in a folder, as rows that tasks produce.
+
+    Spark's table readers skip empty files. Its reader of whole files does not, and opens none for its keys alone.
+    """
+    paths = spark._jsc.binaryFiles(path).keys().rdd()
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a small folder; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
