@@ -53,7 +53,7 @@ class PublishedForecasts:
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, self._SCHEMA, self._KEYS)
+        self._table = KeyedTable(spark, path, self._SCHEMA, self._KEYS, partition_by="district_id")
 
     def merge(self, forecasts: DataFrame) -> None:
         """Merge usable forecasts that carry their run's `model_type` and `issued_at`.

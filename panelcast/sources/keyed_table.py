@@ -3,30 +3,33 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.cluster import fits_broadcast, local_frame
+from panelcast.cluster import broadcast_if_small, local_frame, task_count
 from panelcast.sources import storage
 
-_FULL, _CHANGES = "full", "changes"
+_PART = "_part"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key, stored as a full copy followed by batches of changed rows.
+    """One row per key, in hashed partitions that each consist of a full copy followed by batches of changed rows.
 
-    A commit writes only its own rows, to a new folder, and then creates a marker. Readers go by the markers,
-    so they never see a commit that was stopped midway. After `compact_after` batches a new full copy is
-    written. Older folders stay, as a reader may still be using them. There is one writer at a time.
+    A commit writes only its own rows, to a new folder, with a list of the folders that now make up each partition,
+    and then creates a marker. Readers go by the newest marker, so they never see a commit that was stopped midway.
+    A partition with `compact_after` batches gets a new full copy. Older folders stay, as a reader may still be using
+    them. There is one writer at a time.
 
     Attributes:
         schema: The columns, in DDL form.
         keys: The columns that identify a row; never null.
+        partition_by: The column whose hash picks the partition, by default the first key. The keys must decide it.
+        n_partitions: For a new table, by default one per shuffle task. An existing one keeps its number.
     """
 
     spark: SparkSession
@@ -34,39 +37,32 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     compact_after: int = 16
+    partition_by: str | None = None
+    n_partitions: int | None = None
 
     def read(self, needed: DataFrame | None = None) -> DataFrame:
         """The table as of its latest commit.
 
         Args:
-            needed: A stored table with some of the key columns, naming the rows that the caller needs. If it fits
-                a broadcast, all other rows are dropped before any shuffle. If not, they are returned too.
+            needed: A stored table with some of the columns; only the rows that match one of its rows are returned.
+                If it has the partition column, the partitions that it does not name are not read.
         """
-        folders, keys = self._live_folders(), list(self.keys)
-        if not folders:
-            return local_frame(self.spark, [], self.schema)
-        scans = [self._scan(part) for part in (folders[:1], folders[1:]) if part]
-        if needed is not None and fits_broadcast(needed):
-            scans = [scan.join(F.broadcast(needed), needed.columns, "left_semi") for scan in scans]
-        if len(scans) == 1:
-            return self._visible(scans[0])
-        full, changes = scans
-        untouched = full.join(changes, keys, "left_anti")
-        if len(folders) > 2:
-            values = [name for name in changes.columns if name not in keys]
-            changes = changes.groupBy(keys).agg(*[F.max_by(name, "_commit").alias(name) for name in values])
-        return self._visible(untouched.unionByName(changes))
+        n_partitions, live = self._layout()
+        if needed is not None and live and self._partition_column in needed.columns:
+            touched = needed.select(self._partition(n_partitions)).distinct().collect()
+            live = {name: live[name] for (number,) in touched if (name := f"{_PART}={number}") in live}
+        return self._merged(live, needed)
 
     def commit(self, changes: DataFrame, deleted: Column | bool = False) -> DataFrame:
         """Store rows in place of those with the same key, and return the stored ones.
 
         `changes` has at most one row per key. Where `deleted` holds, the key is removed instead.
         """
-        n_live = len(self._live_folders())
-        folder = self._write(changes, F.lit(deleted), _CHANGES if n_live else _FULL)
-        if n_live >= self.compact_after:
-            self._write(self.read(), F.lit(False), _FULL)
-        return self._visible(self._scan([folder]))
+        written = self._write(changes, F.lit(deleted))
+        _, live = self._layout()
+        if long := {name: folders for name, folders in live.items() if len(folders) > self.compact_after}:
+            self._write(self._merged(long), F.lit(False), replacing=long)
+        return self._merged(written)
 
     def superseding(self, rows: DataFrame, version: str) -> DataFrame:
         """The rows whose key is new or whose `version` is higher than the stored one.
@@ -81,25 +77,57 @@ class KeyedTable:
     def _commits(self) -> list[str]:
         return storage.list_names(self.spark, f"{self.path}/commits")
 
-    def _live_folders(self) -> list[str]:
-        """The newest full copy and every batch after it."""
-        commits = self._commits()
-        return commits[max((i for i, name in enumerate(commits) if name.endswith(_FULL)), default=0) :]
+    def _layout(self) -> tuple[int, dict[str, list[str]]]:
+        """The number of partitions, and for each one that has rows its folders, oldest first."""
+        if not (commits := self._commits()):
+            return self.n_partitions or task_count(self.spark), {}
+        layout = storage.read_json(self.spark, f"{self.path}/data/{commits[-1]}/_layout.json")
+        return layout["n_partitions"], layout["live"]
+
+    @property
+    def _partition_column(self) -> str:
+        return self.partition_by or self.keys[0]
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, _commit int")
-        return reader.parquet(*[f"{self.path}/data/{folder}" for folder in folders])
+    def _partition(self, n_partitions: int) -> Column:
+        field = StructType.fromDDL(self.schema)[self._partition_column]
+        return F.pmod(F.xxhash64(F.col(field.name).cast(field.dataType)), n_partitions).alias(_PART)
+
+    def _merged(self, live: dict[str, list[str]], needed: DataFrame | None = None) -> DataFrame:
+        if not live:
+            return local_frame(self.spark, [], self.schema)
+        reader, keys = self.spark.read.schema(f"{self.schema}, _deleted boolean, _commit int"), list(self.keys)
+        copies = [f"{self.path}/data/{folders[0]}/{name}" for name, folders in live.items()]
+        batches = [f"{self.path}/data/{folder}/{name}" for name, folders in live.items() for folder in folders[1:]]
+        scans = [reader.parquet(*paths) for paths in (copies, batches) if paths]
+        if needed is not None:
+            wanted = broadcast_if_small(needed)
+            scans = [scan.join(wanted, needed.columns, "left_semi") for scan in scans]
+        if not batches:
+            return self._visible(scans[0])
+        full, changes = scans
+        untouched = full.join(changes, keys, "left_anti")
+        if max(map(len, live.values())) > 2:
+            values = [name for name in changes.columns if name not in keys]
+            changes = changes.groupBy(keys).agg(*[F.max_by(name, "_commit").alias(name) for name in values])
+        return self._visible(untouched.unionByName(changes))
 
-    def _write(self, rows: DataFrame, deleted: Column, kind: str) -> str:
+    def _write(self, rows: DataFrame, deleted: Column, replacing: Iterable[str] = ()) -> dict[str, list[str]]:
+        """Commit rows on top of their partitions, or as all there is of those `replacing`, and say where they lie."""
         number = 1 + max((int(name.partition("-")[0]) for name in self._commits()), default=0)
-        folder = f"{number:09d}-{uuid.uuid4().hex}-{kind}"
+        folder, (n_partitions, live) = f"{number:09d}-{uuid.uuid4().hex}", self._layout()
+        path = f"{self.path}/data/{folder}"
         rows.select(
             *[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)],
             deleted.alias("_deleted"),
             F.lit(number).alias("_commit"),
-        ).write.parquet(f"{self.path}/data/{folder}")
+            self._partition(n_partitions),
+        ).hint("rebalance", _PART).write.parquet(path, partitionBy=_PART)
+        written = {name: [folder] for name in storage.list_names(self.spark, path) if name.startswith(_PART)}
+        live = {name: folders for name, folders in live.items() if name not in replacing}
+        live |= {name: [*live.get(name, []), folder] for name in written}
+        storage.write_json(self.spark, f"{path}/_layout.json", {"n_partitions": n_partitions, "live": live})
         storage.create_marker(self.spark, f"{self.path}/commits/{folder}")
-        return folder
+        return written
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("_deleted")).select(StructType.fromDDL(self.schema).names)

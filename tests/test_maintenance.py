@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast import cluster
 from panelcast.cluster import local_frame
 from panelcast.plans import archive, districts, maintenance
 from panelcast.sources.keyed_table import KeyedTable
@@ -23,6 +24,19 @@ def test_commits_act_like_updates_to_a_dictionary_across_compactions(spark, tmp_
     assert tuples(table.read(needed=local_frame(spark, [(2,), (2,), (3,)], "key int"))) == [("back", 2)]
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, cluster.BROADCAST_ROWS])
+def test_a_correction_reads_and_rewrites_only_its_own_partition(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(cluster, "BROADCAST_ROWS", broadcast_rows)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=1, n_partitions=5)
+    table.commit(local_frame(spark, [("old", key) for key in range(100)], SCHEMA))
+    before, needed = set(table.read().inputFiles()), table.read(needed=local_frame(spark, [(7,)], "key bigint"))
+    assert tuples(needed) == [("old", 7)] and (len(needed.inputFiles()), len(before)) == (1, 5)
+
+    table.commit(local_frame(spark, [("new", 7)], SCHEMA))
+    assert before - set(table.read().inputFiles()) == set(needed.inputFiles())
+    assert tuples(table.read(), "key", "value") == [(key, "new" if key == 7 else "old") for key in range(100)]
+
+
 def test_a_commit_that_stops_midway_is_never_seen(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.commit(local_frame(spark, [("old", 1)], SCHEMA))
