@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from panelcast.cluster import local_frame
+from panelcast.cluster import local_frame, materialize
 from panelcast.functions.calendar import split_label
 from panelcast.operators.joins import lookup_join
 from panelcast.plans.districts import DISTRICTS, SALE_REQUESTS, report_date
 from panelcast.plans.layouts import MONTHLY
 from panelcast.sources.deliveries import OUTCOME, accepted_rows, parse_lines, rejected_rows, with_outcome
 from panelcast.sources.lines import lines_of_texts
-from panelcast.sources.storage import store_table
+from panelcast.sources.storage import exists, store_table
 from panelcast.streaming.inbox import FILE_SCHEMA
 
 
@@ -61,16 +61,28 @@ class RatedReports:
         self._spark, self._path, self._rates = spark, path, rates
 
     def follow(self, reports: DataFrame) -> DataStreamWriter:
-        """A repeat may come at any time, so every id stays in the state; `build_session` keeps that in RocksDB."""
+        """A repeat may come at any time, so the stored ids are the state."""
         dated = reports.select("report_id", "district_id", report_date().alias("date"), F.col(SALE_REQUESTS).alias("y"))
-        unseen = dated.where(F.col("date").isNotNull()).dropDuplicates(["report_id"])
-        return unseen.writeStream.foreachBatch(self._store)
+        return dated.where(F.col("date").isNotNull()).writeStream.foreachBatch(self._store)
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(self._SCHEMA).parquet(self._path).drop("batch")
+        return self._stored().drop("batch")
 
-    def _store(self, unseen: DataFrame, batch_id: int) -> None:
+    def unseen(self, reports: DataFrame, batch_id: int) -> DataFrame:
+        """The reports that no earlier batch has stored. Copies are dropped in their own tasks, before the shuffle."""
+        distinct = materialize(reports.distinct())
+        if not exists(self._spark, self._path):
+            return distinct
+        # Ids mostly rise with time, so their range lets the scan skip most of the stored files.
+        in_range = F.col("report_id").between(*distinct.agg(F.min("report_id"), F.max("report_id")).first())
+        return distinct.join(self._stored().where(in_range & (F.col("batch") < batch_id)), "report_id", "left_anti")
+
+    def _stored(self) -> DataFrame:
+        return self._spark.read.schema(f"{self._SCHEMA}, batch bigint").parquet(self._path)
+
+    def _store(self, reports: DataFrame, batch_id: int) -> None:
         """Each batch has a folder of its own, so one that is run again replaces itself."""
+        unseen = self.unseen(reports, batch_id)
         with_year = unseen.withColumns({"year": F.year("date"), "split": split_label(F.col("date"), DISTRICTS)})
         rated = lookup_join(with_year, self._rates, ["district_id", "year"], "left")
         store_table(rated.select(StructType.fromDDL(self._SCHEMA).names), f"{self._path}/batch={batch_id}")
