@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelcast.spec import TEST, TRAIN, VALIDATION, PanelSpec
+from panelcast.spec import SEASONS, TEST, TRAIN, VALIDATION, PanelSpec
 
 # Codes for month, quarter and year starts, with the months between two such starts.
 FREQUENCY_MONTHS = {"MS": 1, "QS": 3, "YS": 12}
@@ -42,8 +42,11 @@ def quarter_label(date: Column) -> Column:
 
 def season(date: Column) -> Column:
     """The meteorological season; winter is December to February."""
-    names = F.lit(["winter", "spring", "summer", "autumn"])
-    return F.get(names, (F.month(date) % 12 / 3).cast("int"))
+    return F.get(F.lit(list(SEASONS)), (F.month(date) % 12 / 3).cast("int"))
+
+
+def season_indicators(date: Column) -> dict[str, Column]:
+    return {name: (season(date) == name).cast("int") for name in SEASONS}
 
 
 def calendar_features(date: Column, origin_year: Column) -> dict[str, Column]:

@@ -35,13 +35,19 @@ _SUMMARY_COLUMNS = {
 
 @dataclass(frozen=True)
 class Training:
-    """Which models to train, and how."""
+    """Which models to train, and how.
+
+    Attributes:
+        partitions: The tasks over which the trees' training rows are dealt; allow one per 500,000 rows. Like a seed,
+            it decides MLlib's random draws, so it never follows the size of the data or of the cluster by itself.
+    """
 
     models: tuple[str, ...] = MODEL_NAMES
     forest: trees.Forest = trees.Forest()
     boosting: trees.Boosting = trees.Boosting()
     min_arima_values: int = arima.MIN_TRAINING_VALUES
     learning_curves: bool = True
+    partitions: int = trees.TRAINING_PARTITIONS
 
     def __post_init__(self) -> None:
         if not self.models:
@@ -49,6 +55,12 @@ class Training:
         for name in self.models:
             _check_name(name)
 
+    def recipe(self, name: str) -> tuple:
+        """The settings that decide what one model learns."""
+        if name == ARIMA:
+            return (self.min_arima_values,)
+        return self.forest if name == FOREST else self.boosting, self.partitions
+
 
 @dataclass(frozen=True)
 class ModelStore:
@@ -66,15 +78,15 @@ class ModelStore:
 
         Boosting is a long chain of short jobs that leaves most cores idle, so all models train side by side.
         """
-        learners = {FOREST: training.forest, BOOSTED: training.boosting}
-        learners = {name: learner for name, learner in learners.items() if name in training.models}
+        ensembles = [name for name in ENSEMBLE_TYPES if name in training.models]
         jobs = [partial(self._train_arima, table, training.min_arima_values)] if ARIMA in training.models else []
-        if learners:
-            train = trees.Examples.of(table, TRAIN)
+        if ensembles:
+            examples = partial(trees.Examples.of, table, partitions=training.partitions)
+            train = examples(TRAIN)
             if not train.count:
                 raise ValueError("the feature table has no training row with a target")
-            validation = trees.Examples.of(table, VALIDATION) if training.learning_curves else None
-            jobs += [partial(self._train_trees, *item, table, train, validation) for item in learners.items()]
+            validation = examples(VALIDATION) if training.learning_curves else None
+            jobs += [partial(self._train_trees, name, training, table, train, validation) for name in ensembles]
         concurrently(self.spark, jobs)
 
     def names(self) -> list[str]:
@@ -113,21 +125,22 @@ class ModelStore:
     def _train_trees(
         self,
         name: str,
-        learner: trees.Learner,
+        training: Training,
         table: FeatureTable,
         train: trees.Examples,
         validation: trees.Examples | None,
     ) -> None:
         storage.claim(self.spark, self._fitted_path(name))
+        learner, partitions = training.recipe(name)
         ensemble = learner.fit(train)
         ensemble.write().session(self.spark).overwrite().save(self._fitted_path(name))
         description = {
             "features": table.spec.features,
             "origin_year": table.origin_year,
             "spec": asdict(table.spec),
-            "settings": asdict(learner),
+            "settings": {**asdict(learner), "partitions": partitions},
             "n_train": train.count,
-            "n_members": ensemble.getNumTrees,
+            "n_members": learner.n_members,
             "n_failed": 0,
             "curve_points": 0,
         }

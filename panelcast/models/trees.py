@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-import math
+import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise, zip_longest
 
 from pyspark import SparkContext
 from pyspark.ml import Transformer
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
     GBTRegressionModel,
-    GBTRegressor,
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelcast.cluster import local_frame, materialize, task_count
-from panelcast.functions.calendar import calendar_features
+from panelcast.functions.calendar import calendar_features, season_indicators
 from panelcast.functions.statistics import mae
 from panelcast.models.feature_table import FeatureTable
 from panelcast.operators import recursion
@@ -33,32 +34,34 @@ Ensemble = RandomForestRegressionModel | GBTRegressionModel
 
 CURVE_SCHEMA = "step int, n_train bigint, n_val bigint, train_mae double, val_mae double"
 
-# MLlib passes over the training rows for every tree level. Below the first figure a task is all overhead;
-# above the second its cached rows no longer fit in one core's share of memory.
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 5_000, 500_000
+TRAINING_PARTITIONS = 8
+
+# Boosting stores its residuals after so many iterations, so that no pass applies more trees than that.
+_ITERATIONS_PER_CHECKPOINT = 10
 
 
 @dataclass(frozen=True)
 class Examples:
-    """The labelled rows of one split as `features` and `label`, stored in a fixed arrangement.
+    """The labelled rows of one split as `features`, `label` and a hashed `key`, stored in a fixed arrangement.
 
-    MLlib's random draws follow the order of the rows. Fixing it makes the seed give the same model again,
-    and lets a task that is lost draw the same sample when it is repeated.
+    MLlib's random draws follow the partitions and the order of the rows. Fixing both makes the seed give the same
+    model on any cluster, and lets a task that is lost draw the same sample when it is repeated.
     """
 
     rows: DataFrame
     count: int
 
     @classmethod
-    def of(cls, table: FeatureTable, split: str) -> Examples:
-        spec, rows = table.spec, table.labelled(split)
-        count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, count // MIN_ROWS_PER_TASK), math.ceil(count / MAX_ROWS_PER_TASK), 1)
-        examples = _arrange(rows, spec, tasks).select(
-            array_to_vector(feature_array(spec.features)).alias("features"),
-            F.col(spec.target).cast("double").alias("label"),
+    def of(cls, table: FeatureTable, split: str, partitions: int = TRAINING_PARTITIONS) -> Examples:
+        spec = table.spec
+        rows = materialize(
+            _arrange(table.labelled(split), spec, partitions).select(
+                array_to_vector(feature_array(spec.features)).alias("features"),
+                F.col(spec.target).cast("double").alias("label"),
+                F.xxhash64(spec.entity, spec.time).alias("key"),
+            )
         )
-        return cls(materialize(examples), count)
+        return cls(rows, rows.count())
 
 
 @dataclass(frozen=True)
@@ -90,6 +93,10 @@ class Forest:
             seed=self.seed,
         ).fit(train.rows)
 
+    @property
+    def n_members(self) -> int:
+        return self.n_trees
+
     @property
     def curve_steps(self) -> list[int]:
         return [*range(self.curve_step, self.n_trees, self.curve_step), self.n_trees]
@@ -102,7 +109,8 @@ class Forest:
         scored, members = stack(splits, "split"), forest.trees
         total, curve = F.lit(0.0), []
         for smaller, size in pairwise([0, *self.curve_steps]):
-            scored = _sum_of(members[smaller:size]).setPredictionCol(f"added_{size}").transform(scored)
+            added = _weighted_sum([(member, 1.0) for member in members[smaller:size]])
+            scored = added.setPredictionCol(f"added_{size}").transform(scored)
             total += F.col(f"added_{size}")
             curve.append(mae(F.col("label"), total / size))
         return dict(scored.groupBy("split").agg(F.array(*curve)).collect())
@@ -121,16 +129,39 @@ class Boosting:
     seed: int = 42
 
     def fit(self, train: Examples) -> GBTRegressionModel:
-        return GBTRegressor(
-            maxIter=self.n_iterations,
-            # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
-            stepSize=self.learning_rate / 2,
-            maxDepth=self.max_depth,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            maxBins=self.max_bins,
-            seed=self.seed,
-        ).fit(train.rows)
+        """Start from the training mean, and add one shrunken tree per iteration, fitted to what is still unexplained.
+
+        MLlib's own boosting starts with a whole tree and draws features per node, so only its trees are used here.
+        """
+        terms = [(DecisionTreeRegressor(maxDepth=0).fit(train.rows), 1.0)]
+        rows, n_applied, first = train.rows, 0, train.rows.first()
+        learner = DecisionTreeRegressor(maxDepth=self.max_depth, maxBins=self.max_bins, seed=self.seed)
+        for iteration in range(self.n_iterations):
+            scored = _weighted_sum(terms[n_applied:]).transform(rows)
+            residuals = scored.select("features", (F.col("label") - F.col("prediction")).alias("label"), "key")
+            if len(terms) - n_applied >= _ITERATIONS_PER_CHECKPOINT:
+                rows = residuals = materialize(residuals)
+                n_applied = len(terms)
+            terms.append((learner.fit(self._sample(residuals, iteration, first)), self.learning_rate))
+        return _weighted_sum(terms)
+
+    def _sample(self, rows: DataFrame, iteration: int, first: Row) -> DataFrame:
+        """One iteration's rows, drawn by key, with the features that it may not use set to 0.
+
+        The `first` row is always among them, so that the sample of a tiny table is never empty.
+        """
+        rng, n_features = random.Random(f"{self.seed} {iteration}"), len(first.features)
+        usable = rng.sample(range(n_features), max(round(self.feature_share * n_features), 1))
+        mask = [float(feature in usable) for feature in range(n_features)]
+        # As text, the salt stays out of the generated code, which is then compiled only once.
+        draw = F.pmod(F.xxhash64("key", F.lit(str(rng.random()))), 2**30) / 2**30
+        drawn = rows.where((draw < self.row_share) | (F.col("key") == first.key))
+        masked = ElementwiseProduct(scalingVec=mask, inputCol="features", outputCol="masked").transform(drawn)
+        return masked.select(F.col("masked").alias("features"), "label")
+
+    @property
+    def n_members(self) -> int:
+        return self.n_iterations
 
     @property
     def curve_steps(self) -> list[int]:
@@ -138,7 +169,7 @@ class Boosting:
 
     def errors(self, boosted: GBTRegressionModel, splits: Mapping[str, DataFrame]) -> dict[str, list[float]]:
         """Per split, the mean absolute error after each iteration, from one pass."""
-        return {split: boosted.evaluateEachIteration(rows, "absolute") for split, rows in splits.items()}
+        return {split: boosted.evaluateEachIteration(rows, "absolute")[1:] for split, rows in splits.items()}
 
 
 Learner = Forest | Boosting
@@ -166,6 +197,8 @@ class TreeModel(Transformer):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         dated = dataset.withColumns(calendar_features(F.col(self.spec.time), F.lit(self.origin_year)))
+        if self.spec.seasons:
+            dated = dated.withColumns(season_indicators(F.col(self.spec.time)))
         vectors = dated.withColumn("features", array_to_vector(feature_array(self.spec.features)))
         return self.ensemble.transform(vectors).drop("features")
 
@@ -187,18 +220,18 @@ class TreeModel(Transformer):
         return dict(zip(self.spec.features, self.ensemble.featureImportances.toArray().tolist()))
 
 
-def _sum_of(members: Sequence[DecisionTreeRegressionModel]) -> GBTRegressionModel:
-    """One model that adds up some trees, which scores several times faster than a transformer per tree.
+def _weighted_sum(terms: Sequence[tuple[DecisionTreeRegressionModel, float]]) -> GBTRegressionModel:
+    """One model that adds up weighted trees, which scores several times faster than a transformer per tree.
 
-    That is a boosted model with weights of 1. Its constructor is public in the JVM only.
+    That is what a boosted model is. Its constructor is public in the JVM only.
     """
     gateway = SparkContext._gateway
     regression = gateway.jvm.org.apache.spark.ml.regression
-    trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(members))
-    weights = gateway.new_array(gateway.jvm.double, len(members))
-    for i, member in enumerate(members):
-        trees[i], weights[i] = member._java_obj, 1.0
-    return GBTRegressionModel(regression.GBTRegressionModel("sum_of_trees", trees, weights))
+    trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(terms))
+    weights = gateway.new_array(gateway.jvm.double, len(terms))
+    for i, (tree, weight) in enumerate(terms):
+        trees[i], weights[i] = tree._java_obj, float(weight)
+    return GBTRegressionModel(regression.GBTRegressionModel("sum_of_trees", trees, weights, terms[0][0].numFeatures))
 
 
 def _arrange(rows: DataFrame, spec: PanelSpec, tasks: int) -> DataFrame:

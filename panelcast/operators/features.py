@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.cluster import materialize
-from panelcast.functions.calendar import calendar_features, quarter_start, split_label
+from panelcast.functions.calendar import calendar_features, quarter_start, season_indicators, split_label
 from panelcast.functions.numbers import nan_to_null, percent
 from panelcast.operators import ordering
 from panelcast.operators.columns import named, require_columns
@@ -66,10 +66,11 @@ def build_features(df: DataFrame, spec: PanelSpec, origin_year: Column | int | N
         large_entities = ordering.large_groups(summary, spec.entity, "n")
     origin = first_year(summary, spec.time).scalar() if origin_year is None else F.lit(origin_year)
     date = F.col(spec.time)
+    seasons = season_indicators(date) if spec.seasons else {}
     return (
         add_row_lags(df, spec, large_entities)
         .dropna(subset=spec.lag_columns)
-        .withColumns({**calendar_features(date, origin), "quarter": quarter_start(date)})
+        .withColumns({**calendar_features(date, origin), **seasons, "quarter": quarter_start(date)})
     )
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 HOLDOUT = (VALIDATION, TEST)
 CALENDAR_FEATURES = ("month_sin", "month_cos", "year_trend")
+SEASONS = ("winter", "spring", "summer", "autumn")
 
 # In the order in which they win a tie.
 FOREST, BOOSTED, ARIMA = MODEL_NAMES = ("forest", "boosted", "arima")
@@ -29,6 +30,7 @@ class PanelSpec:
             lets operators handle a series in one task.
         validation_from: First year of the validation split; earlier years are for training.
         test_from: First year of the test split.
+        seasons: Whether the features include an indicator for each season.
     """
 
     entity: str
@@ -40,6 +42,7 @@ class PanelSpec:
     tiebreak: tuple[str, ...] = ()
     validation_from: int = 2016
     test_from: int = 2021
+    seasons: bool = False
 
     def __post_init__(self) -> None:
         if not self.lags or min(self.lags) < 1:
@@ -62,7 +65,7 @@ class PanelSpec:
     @property
     def features(self) -> list[str]:
         """The model inputs, in the order in which they enter the feature vector."""
-        return [*self.covariates, *self.lag_columns, *CALENDAR_FEATURES]
+        return [*self.covariates, *self.lag_columns, *CALENDAR_FEATURES, *(SEASONS if self.seasons else ())]
 
 
 @dataclass(frozen=True)

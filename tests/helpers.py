@@ -11,9 +11,10 @@ from tests.made_up_tables import months
 
 SPEC = PanelSpec(entity="id")
 
-# Small ensembles, for tests of what surrounds the learners.
-SMALL_FOREST, SMALL_BOOSTING = Forest(n_trees=6, max_depth=5, curve_step=2), Boosting(n_iterations=3, max_depth=4)
-SMALL_MODELS = Settings(training=Training(forest=SMALL_FOREST, boosting=SMALL_BOOSTING))
+# Small ensembles, for tests of what surrounds the learners. So few boosted trees need whole steps.
+SMALL_FOREST = Forest(n_trees=6, max_depth=5, curve_step=2)
+SMALL_BOOSTING = Boosting(n_iterations=3, learning_rate=1.0, max_depth=4)
+SMALL_MODELS = Settings(training=Training(forest=SMALL_FOREST, boosting=SMALL_BOOSTING, partitions=2))
 
 
 def panel_of(spark, series: dict, first_year: int = 2000, first_month: int = 1) -> DataFrame:

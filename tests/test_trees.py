@@ -2,8 +2,10 @@ import logging
 import math
 import random
 from dataclasses import replace
+from itertools import pairwise
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from panelcast.functions.statistics import mae
@@ -69,10 +71,39 @@ def test_an_early_point_of_the_forest_curve_is_that_of_its_first_trees(store, ta
 @each_ensemble
 def test_neither_held_out_rows_nor_partitioning_nor_reloading_change_a_model(store, table, name):
     only_training = table.with_rows(table.rows.where("split = 'train'").repartition(5))
-    fresh = trees.TreeModel(LEARNERS[name].fit(trees.Examples.of(only_training, "train")), SPEC, table.origin_year)
+    examples = trees.Examples.of(only_training, "train", TRAINING.partitions)
+    fresh = trees.TreeModel(LEARNERS[name].fit(examples), SPEC, table.origin_year)
     assert predictions(fresh, table) == predictions(store.load(name), table)
 
 
+def test_the_number_of_cores_does_not_change_a_model(spark, monkeypatch, configure, tmp_path):
+    rng = random.Random(2)
+    table = FeatureTable.from_panel(panel_of(spark, {n: [rng.random() for _ in range(180)] for n in range(125)}), SPEC)
+    forests = []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        configure({"spark.sql.shuffle.partitions": str(cores)})
+        store = ModelStore(spark, f"{tmp_path}/{cores}")
+        store.train(table, replace(TRAINING, models=("forest",), learning_curves=False))
+        forests.append(predictions(store.load("forest"), table))
+    assert len(forests[0]) > 20_000 and forests[0] == forests[1]
+
+
+def test_boosting_takes_small_steps_from_the_mean_on_a_share_of_rows_and_features(table):
+    examples = trees.Examples.of(table, "train", 2)
+    boosted = trees.Boosting(n_iterations=12).fit(examples)
+    (start, *steps), rows = boosted.trees, examples.rows.collect()
+    assert start.predict(rows[0].features) == pytest.approx(sum(row.label for row in rows) / len(rows))
+    assert start.depth == 0 and boosted.treeWeights == [1.0] + [0.05] * 12
+
+    used = [frozenset(tree.featureImportances.indices) for tree in steps]
+    assert max(map(len, used)) == 5 < len(frozenset.union(*used))
+    shares = [tree._java_obj.rootNode().impurityStats().count() / len(rows) for tree in steps]
+    assert shares == pytest.approx([0.8] * 12, abs=0.04) and len(set(shares)) > 1
+    errors = boosted.evaluateEachIteration(examples.rows, "absolute")
+    assert [after / before for before, after in pairwise(errors)] == pytest.approx([0.95] * 12, abs=0.01)
+
+
 def test_a_model_keeps_its_own_trend_origin(store, table):
     shifted = table.with_rows(table.rows.withColumn("year_trend", F.col("year_trend") + 10))
     assert predictions(store.load("forest"), shifted) == predictions(store.load("forest"), table)
