@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from panelcast.models.store import Training
 from panelcast.models.trees import Boosting, Forest
-from panelcast.plans.districts import Sources
 from panelcast.plans.handover import adopt
 from panelcast.plans.ingestion import sources_from_folders
 from panelcast.plans.runs import STAGES, MissingInputError, Run, stage_report
@@ -31,10 +30,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run(args: argparse.Namespace) -> Run:
-    training = Training(forest=Forest(n_trees=args.trees), boosting=Boosting(n_iterations=args.iterations))
+    forest, boosting = Forest(n_trees=args.trees), Boosting(n_iterations=args.iterations)
+    training = Training(forest=forest, boosting=boosting, partitions=args.partitions)
     settings = Settings(training=training, forecast_model=args.model, period=ForecastPeriod.of_years(*args.years))
     workspace = Workspace(build_session(), args.workspace.rstrip("/"), settings)
-    run = Run(workspace, _sources(args, workspace))
+    run = _open_run(args, workspace)
     if args.featured and (args.stage == "features" or "features" not in run.completed()):
         run.supply_features(adopt(read_csv(workspace.spark, args.featured)))
     if args.stage is None:
@@ -66,12 +66,16 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--trees", type=int, default=Forest.n_trees, help="size of the forest")
     parser.add_argument("--iterations", type=int, default=Boosting.n_iterations, help="number of boosted trees")
+    parser.add_argument(
+        "--partitions", type=int, default=Training.partitions, help="tasks that train the trees; one per 500,000 rows"
+    )
     return parser
 
 
-def _sources(args: argparse.Namespace, workspace: Workspace) -> Callable[[], Sources] | None:
+def _open_run(args: argparse.Namespace, workspace: Workspace) -> Run:
     if args.tables:
-        return partial(Sources.from_tables, workspace.spark, args.tables)
+        return Run.on_tables(workspace.spark, args.tables, workspace.root, workspace.settings)
     if args.exports:
-        return partial(sources_from_folders, workspace.spark, *args.exports, workspace.root)
-    return None
+        sources = partial(sources_from_folders, workspace.spark, *args.exports, workspace.root)
+        return Run(workspace, sources, f"exports {args.exports}")
+    return Run(workspace, source_name=args.featured and f"featured table {args.featured}")

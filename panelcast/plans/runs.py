@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,43 +37,68 @@ class MissingInputError(RuntimeError):
     """A stage was started although a stage that it builds on is not complete."""
 
 
+class _Entry(NamedTuple):
+    """A line of the journal. `source` and `recipe` are digests of what the output is made from, and how."""
+
+    attempt: int
+    stage: str
+    output: str
+    event: str
+    source: str
+    recipe: str
+
+
 class Run:
     """One attempt at the stages of a workspace.
 
     The start and the end of each stage are recorded as empty files in `<workspace>/journal`. A stage counts as
-    complete only from its end until it, or a stage before it, is started again. So neither half-written nor
-    outdated output is ever built upon.
+    complete only from its end until it, or a stage before it, is started again, and only for a run with the same
+    source and the same settings up to that stage. So no half-written, outdated or foreign output is built upon.
     """
 
-    def __init__(self, workspace: Workspace, sources: Callable[[], Sources] | None = None) -> None:
-        """`sources` opens the raw data, and is called only if the first stage has to run."""
+    def __init__(
+        self, workspace: Workspace, sources: Callable[[], Sources] | None = None, source_name: str | None = None
+    ) -> None:
+        """`sources` opens the raw data, and is called only if the first stage has to run.
+
+        `source_name` says where the data lies. Without it, the run goes on with whatever the workspace last took in.
+        """
         self.workspace, self._sources = workspace, sources
         self._journal = f"{workspace.root}/journal"
-        self.attempt = 1 + max((attempt for attempt, *_ in self._entries()), default=0)
+        entries = self._entries()
+        self.attempt = 1 + max((entry.attempt for entry in entries), default=0)
+        self._source = entries[-1].source if entries and source_name is None else _digest(source_name)
 
     @classmethod
     def on_tables(cls, spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings) -> Run:
         workspace = Workspace(spark, storage.output_folder(spark, out_dir), settings)
-        return cls(workspace, partial(Sources.from_tables, spark, data_dir))
+        return cls(workspace, partial(Sources.from_tables, spark, data_dir), f"tables in {data_dir.rstrip('/')}")
 
     def completed(self) -> dict[str, int]:
         """The complete stages, each with the attempt that wrote its output."""
-        written_by: dict[tuple[str, str], int] = {}
-        for attempt, stage, output, event in self._entries():
-            if event == FINISHED:
-                written_by[stage, output] = attempt
+        written: dict[tuple[str, str], _Entry] = {}
+        for entry in self._entries():
+            if entry.event == FINISHED:
+                written[entry.stage, entry.output] = entry
             else:
-                later = STAGES[STAGES.index(stage) + 1 :]
-                written_by = {key: by for key, by in written_by.items() if key[0] not in later}
-                written_by.pop((stage, output), None)
-        attempts = {stage: [written_by.get((stage, output)) for output in self._outputs(stage)] for stage in STAGES}
-        return {stage: max(by) for stage, by in attempts.items() if all(by)}
+                later = STAGES[STAGES.index(entry.stage) + 1 :]
+                written = {key: earlier for key, earlier in written.items() if earlier.stage not in later}
+                written.pop((entry.stage, entry.output), None)
+        ours, attempts = {key: entry for key, entry in written.items() if entry.source == self._source}, {}
+        for stage in STAGES:
+            entries = [ours.get((stage, output)) for output in self._outputs(stage)]
+            if any(entry and entry.recipe != self._recipe(stage, entry.output) for entry in entries):
+                break
+            if all(entries):
+                attempts[stage] = max(entry.attempt for entry in entries)
+        return attempts
 
     def start(self, stage: str) -> Workspace:
         """Run one stage alone, in place of its earlier output."""
         missing = [name for name in self._inputs(stage) if name not in self.completed()]
         if missing:
-            raise MissingInputError(f"stage {stage!r} needs {missing} to be complete in {self.workspace.root}")
+            where = f"in {self.workspace.root}, from this source and with these settings"
+            raise MissingInputError(f"stage {stage!r} needs {missing} to be complete {where}")
         if stage == "preprocess" and self._sources is None:
             raise MissingInputError("stage 'preprocess' needs the raw sources")
         actions = {
@@ -110,9 +137,21 @@ class Run:
     def record(self, stage: str, event: str) -> None:
         log.info("Attempt %d %s stage %r", self.attempt, event, stage)
         for number, output in enumerate(self._outputs(stage), start=len(self._entries())):
-            name = f"{number:06d}-{self.attempt}-{stage}-{output}-{event}"
+            name = f"{number:06d}-{self.attempt}-{stage}-{output}-{event}-{self._source}-{self._recipe(stage, output)}"
             storage.create_marker(self.workspace.spark, f"{self._journal}/{name}")
 
+    def _recipe(self, stage: str, output: str) -> str:
+        """A digest of the settings that decide one output of a stage, given its inputs."""
+        settings = self.workspace.settings
+        if stage == "train":
+            return _digest(settings.training.recipe(output))
+        deciding = {
+            "features": settings.spec,
+            "evaluate": settings.training.models,
+            "forecast": (settings.forecast_model, settings.period),
+        }
+        return _digest(deciding.get(stage))
+
     def _outputs(self, stage: str) -> tuple[str, ...]:
         """Models are recorded one by one, as a run may train or need only some of them."""
         return self.workspace.settings.training.models if stage == "train" else ("tables",)
@@ -123,9 +162,13 @@ class Run:
         picks_best = stage == "forecast" and self.workspace.settings.forecast_model == BEST
         return (*STAGE_INPUTS[stage], "evaluate") if picks_best else STAGE_INPUTS[stage]
 
-    def _entries(self) -> list[tuple[int, str, str, str]]:
+    def _entries(self) -> list[_Entry]:
         parts = [name.split("-") for name in storage.list_names(self.workspace.spark, self._journal)]
-        return [(int(attempt), stage, output, event) for _, attempt, stage, output, event in parts]
+        return [_Entry(int(attempt), *rest) for _, attempt, *rest in parts]
+
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:12]
 
 
 def end_to_end_job(
@@ -133,7 +176,7 @@ def end_to_end_job(
 ) -> DataFrame:
     """Go from the delivered exports through all five stages, and return the monthly forecast."""
     workspace = Workspace(spark, storage.output_folder(spark, out_dir), settings)
-    run = Run(workspace, partial(sources_from_archive, spark, data_dir, workspace.root))
+    run = Run(workspace, partial(sources_from_archive, spark, data_dir, workspace.root), f"archive in {data_dir}")
     for stage in STAGES:
         run.start(stage)
     last_months = workspace.features().rows.groupBy("district_id").agg(F.max("month_start").alias("last_observed"))

@@ -38,9 +38,9 @@ class Settings:
     forecast_model: str = BOOSTED
     period: ForecastPeriod = ForecastPeriod()
 
-    def training_only(self, *models: str, learning_curves: bool = False) -> Settings:
-        """These settings for a job that needs just some of the models."""
-        return replace(self, training=replace(self.training, models=models, learning_curves=learning_curves))
+    def training_only(self, *models: str, **changes) -> Settings:
+        """These settings for a job that needs just some of the models, with any other `changes` to the training."""
+        return replace(self, training=replace(self.training, models=models, **changes))
 
 
 def forecast_columns(rows: DataFrame, *keys: str, date: str = "date") -> DataFrame:
@@ -85,13 +85,16 @@ class Workspace:
         }
         storage.store_each(self.spark, tables, f"{self.root}/evaluation", write_single_csv)
 
-    def forecast(self) -> None:
-        """Stage 5: forecast the period with one saved model, which is not refitted, and summarise it."""
-        table, period, folder = self.features(), self.settings.period, f"{self.root}/forecast"
+    def forecast(self, table: FeatureTable | None = None) -> DataFrame:
+        """Stage 5: forecast the period with one saved model, which is not refitted, and summarise it.
+
+        It starts from the stored features unless a `table` is given, and returns the forecast with its inputs.
+        """
+        table, period, folder = table or self.features(), self.settings.period, f"{self.root}/forecast"
         entity, choice = table.spec.entity, self._choose_model()
-        model = self.models().load(choice["model"])
-        monthly = forecast_columns(model.forecast(table, period), entity).withColumn("model", F.lit(choice["model"]))
-        forecasts = Forecasts(materialize(monthly), "model", entity, "date")
+        detailed = materialize(self.models().load(choice["model"]).forecast(table, period))
+        monthly = forecast_columns(detailed, entity).withColumn("model", F.lit(choice["model"]))
+        forecasts = Forecasts(monthly, "model", entity, "date")
         tables = {
             "monthly": partial(forecasts.rows.drop, "model"),
             "year_totals": forecasts.year_totals,
@@ -102,6 +105,7 @@ class Workspace:
         }
         storage.store_each(self.spark, tables, folder, write_csv)
         storage.write_json(self.spark, f"{folder}/choice.json", choice)
+        return detailed
 
     def store_features(self, table: FeatureTable) -> None:
         table.save(f"{self.root}/features")

@@ -132,6 +132,7 @@ def test_without_held_out_years_the_boosted_trees_make_the_forecast(spark, tmp_p
 def test_predictions_and_curves_describe_the_same_model(spark, awkward_dir, tmp_path, predict, curve, steps):
     scored = predict(spark, awkward_dir, str(tmp_path), SMALL_MODELS).toPandas()
     assert len(scored) == Workspace(spark, str(tmp_path)).features().rows.count()
+    assert Workspace(spark, str(tmp_path)).models().curves().count() == 3
     errors = (scored.y - scored.prediction).abs().groupby(scored.split).mean()
     last = curve(spark, awkward_dir, str(tmp_path), SMALL_MODELS).orderBy(steps).collect()[-1]
     assert (last.train_mae, last.val_mae) == pytest.approx((errors["train"], errors["validation"]))
@@ -193,10 +194,27 @@ def test_a_stopped_run_is_finished_without_touching_complete_stages(spark, sampl
     assert second.completed() == {"preprocess": 1, "features": 2}
 
 
+def test_other_data_or_settings_are_not_answered_from_a_used_folder(spark, sample_dir, awkward_dir, tmp_path):
+    training.arima_fit(spark, sample_dir, str(tmp_path))
+    refitted = training.arima_fit(spark, awkward_dir, str(tmp_path))
+    assert tuples(refitted, "district_id") == tuples(training.eligible_series(spark, awkward_dir), "district_id")
+    stricter = SMALL_MODELS.training_only("arima", min_arima_values=10_000)
+    assert forecasting.arima_forecast(spark, awkward_dir, str(tmp_path), stricter).where("has_model").isEmpty()
+
+
+def test_a_changed_setting_outdates_its_stage_and_all_later_ones(workspace):
+    def complete(**changes):
+        return tuple(Run(replace(workspace, settings=replace(SMALL_MODELS, **changes))).completed())
+
+    assert complete(period=replace(SMALL_MODELS.period, months=3)) == STAGES[:4]
+    assert complete(training=replace(SMALL_MODELS.training, partitions=3)) == STAGES[:2]
+    assert complete(spec=replace(SMALL_MODELS.spec, lags=(1,))) == STAGES[:1]
+
+
 def test_the_recovery_drill_stores_what_an_unbroken_run_does(spark, sample_dir, workspace):
-    stages = runs.resume_stopped_run(spark, sample_dir, SMALL_MODELS)
+    stages, unbroken = runs.resume_stopped_run(spark, sample_dir, SMALL_MODELS), Run(workspace).resume()
     assert [row[1] for row in tuples(stages, "stage_no", "attempt")] == [1, 1, 2, 2, 2]
-    assert tuples(stages.drop("attempt")) == tuples(runs.stage_report(Run(workspace)).drop("attempt"))
+    assert tuples(stages.drop("attempt")) == tuples(runs.stage_report(Run(unbroken)).drop("attempt"))
 
 
 def test_from_archived_exports_to_a_forecast(spark, sample_dir, tmp_path):
