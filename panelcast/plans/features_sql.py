@@ -113,3 +113,29 @@ FROM panel
 WINDOW series AS (PARTITION BY o_custkey ORDER BY month_start)
 QUALIFY row_number() OVER series > 5
 """
+
+FEATURE_DRIFT = f"""
+WITH cells AS (
+    SELECT if(split = 'train', NULL, year(month_start))::INT AS year,
+        unnest(['y', 'vacancy_rate', 'lag_3', 'lag_4', 'lag_5', 'year_trend']) AS column_name,
+        unnest([y, vacancy_rate, lag_3, lag_4, lag_5, year_trend]::DOUBLE[]) AS value
+    FROM ({PANEL_FEATURE_JOB})
+), training AS (
+    SELECT column_name, count(value) AS n_train, avg(value) AS train_mean, min(value) AS low, max(value) AS high
+    FROM cells WHERE year IS NULL GROUP BY ALL
+), years AS (
+    SELECT year, column_name, count(value) AS n, count(*) - count(value) AS n_null,
+        coalesce(any_value(n_train), 0) AS n_train, avg(value) AS year_mean, any_value(train_mean) AS train_mean,
+        avg((value < low OR value > high)::INT) AS share_outside
+    FROM cells LEFT JOIN training USING (column_name) WHERE year IS NOT NULL GROUP BY year, column_name
+), gaps AS (
+    SELECT years.year, column_name,
+        abs(count(cells.year) OVER so_far / n - (count(*) OVER so_far - count(cells.year) OVER so_far) / n_train) AS gap
+    FROM years JOIN cells USING (column_name)
+    WHERE value IS NOT NULL AND coalesce(cells.year, years.year) = years.year AND n > 0 AND n_train > 0
+    WINDOW so_far AS (PARTITION BY years.year, column_name ORDER BY value)
+)
+SELECT year, column_name, n, n_null, n_train, year_mean, train_mean, ks_distance, share_outside
+FROM years LEFT JOIN (SELECT year, column_name, max(gap) AS ks_distance FROM gaps GROUP BY ALL)
+    USING (year, column_name)
+"""

@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from panelcast import cluster
-from panelcast.plans import archive, districts, evaluation, exploration, forecasting, preprocessing
+from panelcast.plans import archive, districts, evaluation, exploration, features, forecasting, preprocessing
+from panelcast.sources import storage
 from tests.helpers import physical_plan
 
 
@@ -32,6 +33,19 @@ def test_a_balanced_join_shuffles_each_side_once(spark, sample_dir):
     assert shuffle_keys(matched) == ["district_id, year, _row, _column"] * 2
 
 
+def test_the_fan_out_join_runs_once_and_its_csv_is_parsed_once(spark, awkward_dir, tmp_path, monkeypatch):
+    assert "Join" not in physical_plan(preprocessing.preprocess_job(spark, awkward_dir, str(tmp_path)))
+    plans, build = [], features.features.build_features
+
+    def build_and_record(df, spec):
+        plans.append(physical_plan(df))
+        return build(df, spec)
+
+    monkeypatch.setattr(features.features, "build_features", build_and_record)
+    features.add_commune_features(spark, f"{tmp_path}/{preprocessing.PROCESSED_TABLE}", f"{tmp_path}/featured")
+    assert re.findall(r"FileScan (\w+)", *plans) == ["parquet"]
+
+
 def test_scans_read_only_what_is_needed(spark, sample_dir):
     plan = physical_plan(exploration.history_by_year(spark, sample_dir))
     assert "PushedFilters: [IsNotNull(district_id)]" in plan and "remarque" not in plan
@@ -61,3 +75,13 @@ def test_a_cluster_is_never_given_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         cluster.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_cluster_writes_only_to_mounts_that_are_declared_shared(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    monkeypatch.setattr(storage, "is_local", lambda _: False)
+    storage.claim(session, f"{storage.output_folder(session)}/table")
+    with pytest.raises(ValueError, match=storage.SHARED_MOUNTS):
+        storage.claim(session, f"file:{tmp_path}/table")
+    session.conf.set(storage.SHARED_MOUNTS, f"/elsewhere,{tmp_path}")
+    storage.claim(session, f"file:{tmp_path}/table")
