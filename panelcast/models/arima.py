@@ -122,13 +122,14 @@ class ArimaModel:
         """Predict the held-out rows from the end of training; held-out values never update the model.
 
         An entity without a model gets `is_fallback` and the mean of the very split being scored. That flatters
-        it, but an entity that begins after the training years has no other level.
+        it, but an entity that begins after the training years has no other level. The same goes for a row
+        that a table's own labels hold out from before the end of training.
 
         Args:
             steps: `horizon` counts the months since training ended. `position` counts rows within each split,
                 which treats the test years as if they followed training directly.
         """
-        spec, has_model = table.spec, F.col("status").eqNullSafe(FITTED)
+        spec, has_model = table.spec, F.col("status").eqNullSafe(FITTED) & (F.col("horizon") >= 1)
         return (
             holdout_rows(table.rows, spec)
             .join(self.coefficients, spec.entity, "left")

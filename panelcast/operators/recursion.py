@@ -70,6 +70,13 @@ def forecast(features: DataFrame, spec: PanelSpec, scorer: Transformer, period:
     return _roll_forward(seeds, spec, scorer, month_before, range(1, period.months + 1))
 
 
+def forecast_next_months(
+    seeds: DataFrame, spec: PanelSpec, scorer: Transformer, months: int, keep: Sequence[str] = ()
+) -> DataFrame:
+    """As `forecast`, for the months after each seed's own. A seed is a feature row with `last_values`."""
+    return _roll_forward(by_entity(seeds, spec), spec, scorer, F.col(spec.time), range(1, months + 1), keep)
+
+
 def with_outcomes(rows: DataFrame, spec: PanelSpec, horizons: Sequence[int]) -> DataFrame:
     """Keep the rows from which a forecast can be checked, and add what it is checked against.
 

@@ -14,10 +14,13 @@ from pyspark.sql.types import StructType
 
 from panelcast.plans import districts
 from panelcast.plans.archive import read_forecasts
+from panelcast.plans.runs import Run
+from panelcast.plans.stages import Settings
 from panelcast.sources.storage import output_folder, read_table, store_table
+from panelcast.spec import BOOSTED
 from panelcast.streaming import appends
 from panelcast.streaming.inbox import FILE_SCHEMA, REPORT_SCHEMA, arrivals, catch_up
-from panelcast.streaming.monitors import ForecastErrors, LagBuffers, YearlyTotals
+from panelcast.streaming.monitors import CurrentForecasts, ForecastErrors, LagBuffers, YearlyTotals
 
 
 def stream_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +59,28 @@ def stream_lag_buffers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the issued forecasts month by month, as the actual figures and their corrections arrive."""
     folder = output_folder(spark)
-    forecasts = store_table(read_forecasts(spark, data_dir).rows, f"{folder}/forecasts")
+    by_date = read_forecasts(spark, data_dir).rows.orderBy("forecast_date", "district_id")
+    forecasts = store_table(by_date, f"{folder}/forecasts")
     table = ForecastErrors(spark, f"{folder}/table", forecasts)
     replay(districts.read_reports(spark, data_dir), REPORT_SCHEMA, folder, table.follow)
     return table.read()
 
 
+def stream_current_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
+    """Keep each district's forecast for its next six months current as reports and corrections arrive.
+
+    The boosted model is trained beforehand, unless the workspace `out_dir` already holds it.
+    """
+    workspace = Run.on_tables(spark, data_dir, out_dir, settings.training_only(BOOSTED)).ensure("train")
+    folder = output_folder(spark)
+    rates = store_table(districts.vacancy_rates(districts.read_vacancies(spark, data_dir)), f"{folder}/rates")
+    table = CurrentForecasts(spark, f"{folder}/table", workspace.models().load(BOOSTED), rates)
+    replay(districts.read_reports(spark, data_dir), REPORT_SCHEMA, folder, table.follow)
+    return table.read()
+
+
 def replay(history: DataFrame, schema: str, folder: str, follow: Callable[[DataFrame], DataStreamWriter]) -> None:
     """Deliver the `schema` columns of a table to `<folder>/inbox` in loads, running the stream after each."""
     inbox = f"{folder}/inbox"

@@ -12,6 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from panelcast.cluster import broadcast_if_small, materialize
 from panelcast.functions.calendar import month_start
+from panelcast.models.trees import TreeModel
+from panelcast.operators import recursion
+from panelcast.operators.features import model_input
 from panelcast.operators.panel import by_entity, latest_per_key
 from panelcast.plans.districts import DISTRICTS, dated_reports, district_reports, monthly_panel
 from panelcast.sources.keyed_table import KeyedTable
@@ -50,28 +53,61 @@ class LagBuffers:
 
     def follow(self, reports: DataFrame) -> DataStreamWriter:
         """The stored buffers are the only state: a month that has left a buffer can never enter it again."""
-        return district_reports(reports).writeStream.foreachBatch(self._store)
+        return district_reports(reports).writeStream.foreachBatch(lambda batch, _: self.update(batch))
 
     def read(self) -> DataFrame:
         """`last_values` oldest first, with 0 for null and for padding, and the latest month and its report."""
+        return self._as_values(self._buffers.read())
+
+    def update(self, reports: DataFrame) -> DataFrame:
+        """Take in a batch of `district_reports`, and return the rows of `read` for the districts in it."""
+        keys, values = ["district_id", "month_start"], ["report_id", "y"]
+        arrived = materialize(latest_per_key(reports, keys, "report_id", values))
+        buffers = self._buffers.read(needed=arrived.select("district_id").distinct())
+        held = buffers.select("district_id", F.inline("newest_first"))
+        months = latest_per_key(by_entity(held.unionByName(arrived), DISTRICTS), keys, "report_id", values)
+        newest_first = F.sort_array(F.collect_list(F.struct("month_start", "report_id", "y")), asc=False)
+        updated = months.groupBy("district_id").agg(F.slice(newest_first, 1, self._depth).alias("newest_first"))
+        return self._as_values(self._buffers.commit(updated))
+
+    def _as_values(self, buffers: DataFrame) -> DataFrame:
         months = [F.get("newest_first", back) for back in range(self._depth)]
-        return self._buffers.read().select(
+        return buffers.select(
             "district_id",
             F.array(*[F.zeroifnull(month["y"]).cast("double") for month in reversed(months)]).alias("last_values"),
             months[0]["month_start"].alias("last_month"),
             months[0]["report_id"].alias("last_report_id"),
         )
 
+
+class CurrentForecasts:
+    """Each district's forecast for the months after its latest report, from a saved model that is never refitted."""
+
+    def __init__(self, spark: SparkSession, path: str, model: TreeModel, rates: DataFrame, months: int = 6) -> None:
+        """`rates` has one row per district and year. It is read for every batch and should be stored."""
+        self._model, self._rates, self._months = model, rates.select("district_id", "year", "vacancy_rate"), months
+        self._buffers = LagBuffers(spark, f"{path}/buffers", max(model.spec.lags))
+        values = ", ".join(f"{name} double" for name in ["vacancy_rate", *model.spec.lag_columns, "prediction"])
+        schema = f"district_id bigint, horizon int, date date, last_report_id bigint, {values}"
+        self._forecasts = KeyedTable(spark, f"{path}/forecasts", schema, ["district_id", "horizon"])
+
+    def follow(self, reports: DataFrame) -> DataStreamWriter:
+        return district_reports(reports).writeStream.foreachBatch(self._store)
+
+    def read(self) -> DataFrame:
+        return self._forecasts.read()
+
     def _store(self, reports: DataFrame, _batch_id: int) -> None:
-        keys, values = ["district_id", "month_start"], ["report_id", "y"]
-        arrived = materialize(latest_per_key(reports, keys, "report_id", values))
-        buffers = self._buffers.read(needed=arrived.select("district_id").distinct())
-        held = buffers.select("district_id", F.inline("newest_first"))
-        months = latest_per_key(by_entity(held.unionByName(arrived), DISTRICTS), keys, "report_id", values)
-        newest_first = F.sort_array(F.collect_list(F.struct("month_start", "report_id", "y")), asc=False)
-        self._buffers.commit(
-            months.groupBy("district_id").agg(F.slice(newest_first, 1, self._depth).alias("newest_first"))
+        """Forecast every district of the batch anew, so that a repeat also mends a batch that stopped midway."""
+        model, shown = self._model, F.struct("last_report_id", model_input("vacancy_rate").alias("vacancy_rate"))
+        seeds = (
+            self._buffers.update(reports)
+            .withColumns({"month_start": F.col("last_month"), "year": F.year("last_month")})
+            .join(self._rates, ["district_id", "year"], "left")
+            .withColumns({"year_trend": F.col("year") - model.origin_year, "shown": shown})
         )
+        forecast = recursion.forecast_next_months(seeds, model.spec, model, self._months, keep=["shown"])
+        self._forecasts.commit(forecast.select("*", "shown.*", F.col("step").alias("horizon")))
 
 
 class ForecastErrors:
@@ -81,10 +117,11 @@ class ForecastErrors:
     _SUMMARY = "run_id bigint, month_start date, n bigint, bias double, mae double"
 
     def __init__(self, spark: SparkSession, path: str, forecasts: DataFrame) -> None:
-        """`forecasts` has distinct, finite predictions. It is read for every batch and should be stored."""
+        """`forecasts` has distinct, finite predictions. Stored in date order, only a batch's months are read."""
         self._forecasts = forecasts.withColumn("month_start", month_start(F.col("forecast_date")))
-        self._errors = KeyedTable(spark, f"{path}/errors", self._ERRORS, ["run_id", "district_id", "forecast_date"])
-        self._summary = KeyedTable(spark, f"{path}/summary", self._SUMMARY, ["run_id", "month_start"])
+        keys = ["run_id", "district_id", "forecast_date"]
+        self._errors = KeyedTable(spark, f"{path}/errors", self._ERRORS, keys, partition_by="month_start")
+        self._summary = KeyedTable(spark, f"{path}/summary", self._SUMMARY, ["run_id", "month_start"], n_partitions=1)
 
     def follow(self, reports: DataFrame) -> DataStreamWriter:
         """The state is the latest report per district and month."""
@@ -95,7 +132,11 @@ class ForecastErrors:
 
     def _store(self, changed: DataFrame, _batch_id: int) -> None:
         """Pair only the changed figures, then sum their months up anew, so that no withdrawn error lingers."""
-        pairs = self._forecasts.join(broadcast_if_small(materialize(changed)), ["district_id", "month_start"])
+        changed = materialize(changed)
+        # As text, since Python cannot hand dates before the year 1000 back to Spark.
+        first, last = changed.selectExpr("string(min(month_start))", "string(last_day(max(month_start)))").first()
+        in_range = self._forecasts.where(F.col("forecast_date").between(first, last))
+        pairs = in_range.join(broadcast_if_small(changed), ["district_id", "month_start"])
         revised = self._errors.commit(pairs.withColumn("error", F.col("y") - F.col("prediction")))
         keys, error = ["run_id", "month_start"], F.col("error")
         summary = (
