@@ -30,6 +30,7 @@ _CHUNK_BYTES = 1 << 17
 
 # The partial counts of this much text are added up by one task.
 _TEXT_PER_ADDRESS = 4 << 20
+_EXAMPLES_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -119,7 +120,9 @@ class ToxicityTraining:
         learner = LogisticRegression(
             regParam=self.l2_penalty / n_examples, maxIter=self.max_iterations, standardization=False
         )
-        fitted = learner.fit(materialize(self._scaled_features(examples, buckets, ratios).hint("rebalance")))
+        # Every task sends a whole gradient in every iteration, so there are no more of them than the rows need.
+        n_tasks = max(examples.sparkSession.sparkContext.defaultParallelism, n_examples // _EXAMPLES_PER_TASK)
+        fitted = learner.fit(materialize(self._scaled_features(examples, buckets, ratios).repartition(n_tasks)))
         return ToxicityModel(self.ngrams, buckets, ratios * fitted.coefficients.toArray(), fitted.intercept)
 
     def _log_count_ratios(self, examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
