@@ -3,13 +3,10 @@
 import math
 import random
 from collections import Counter
-from pathlib import Path
-from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
-from panelcast.cluster import shared_folder
 from panelcast.llm import language_model, seating
 from panelcast.llm.language_model import PitmanYorTraining
 from panelcast.llm.support import parcels
@@ -124,11 +121,10 @@ def test_blocks_relays_and_row_order_do_not_change_the_model(spark, monkeypatch,
     assert tuples(SHORT_CHAIN.fit(docs).score(docs)) == expected
 
 
-def test_empty_tables_and_no_scratch_folder_left(spark):
-    scratch = Path(urlparse(shared_folder(spark)).path)
-    before = set(scratch.glob("panelcast/*"))
+def test_empty_tables_and_no_scratch_folder_left(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("panelcast.sources.storage.output_folder", lambda _: f"{tmp_path}/shared/scratch")
     model = PitmanYorTraining(burn_in=0, n_samples=1).fit(documents(spark, []))
-    assert set(scratch.glob("panelcast/*")) == before
+    assert list((tmp_path / "shared").iterdir()) == []
     assert tuples(model.score(documents(spark, [(1, "a b")]))) == [(1, 3, 0, 0.0, 0.0, 1.0)]
     assert model.score(documents(spark, [])).collect() == []
 
