@@ -80,7 +80,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     def fields(finding: Column) -> Column:
         return F.struct(finding.isNotNull().alias("contaminated"), or_empty(finding["overlaps"]).alias("overlaps"))
 
-    return annotate(docs, _overlaps(docs, benchmark, seeds), document_key(), fields)
+    return annotate(docs, _overlaps(docs, benchmark, seeds), document_key(), fields, sparse=True)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:

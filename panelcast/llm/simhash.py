@@ -78,6 +78,7 @@ class SimHash:
             surplus,
             {name: F.col(name) for name in DOCUMENT},
             lambda finding: F.struct(finding["stays"].alias("stays")),
+            sparse=True,
         )
         repeated = rows.where("stays").groupBy(*DOCUMENT).agg(F.min_by("row", F.md5(F.to_json("row"))).alias("row"))
         return rows.where(F.col("stays").isNull()).select("row.*").union(repeated.select("row.*"))

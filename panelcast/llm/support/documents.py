@@ -8,7 +8,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.cluster import broadcast_if_small, materialize, short_lived_shuffles
+from panelcast.cluster import fits_broadcast, materialize, short_lived_shuffles
+from panelcast.llm.support.sieve import Sieve
 
 DOCUMENT = ("doc_id", "version")
 SPANS = "array<struct<start: int, end: int>>"
@@ -42,19 +43,31 @@ def add_fields(df: DataFrame, record: Column) -> DataFrame:
 
 
 def annotate(
-    df: DataFrame, findings: DataFrame, key: Mapping[str, Column], fields: Callable[[Column], Column]
+    df: DataFrame,
+    findings: DataFrame,
+    key: Mapping[str, Column],
+    fields: Callable[[Column], Column],
+    sparse: bool = False,
 ) -> DataFrame:
     """Give each row the struct fields that `fields` derives from its finding, which is null if it has none.
 
     `findings` has one row per key at most; `key` maps its key columns to their values in `df`. They are broadcast
     if their measured size allows, which spares `df` a shuffle. Otherwise adaptive execution splits frequent keys.
+    Where findings are `sparse`, so that most rows have none, those rows bypass the shuffle for a second read of `df`.
     """
     name = _spare_name(df)
     finding = F.col(name)
     with short_lived_shuffles(df.sparkSession):
         stored = materialize(findings.select("*"))
-    records = broadcast_if_small(stored).select(F.struct("*").alias(name))
-    joined = df.join(records, [value == finding[column] for column, value in key.items()], "left")
+    records = stored.select(F.struct("*").alias(name))
+    matches = [value == finding[column] for column, value in key.items()]
+    if fits_broadcast(stored):
+        joined = df.join(F.broadcast(records), matches, "left")
+    elif sparse:
+        suspects, others = Sieve(stored.select(*key)).split(df, list(key.values()))
+        joined = suspects.join(records, matches, "left").union(others.withColumn(name, F.lit(None)))
+    else:
+        joined = df.join(records, matches, "left")
     return add_fields(joined, fields(finding)).drop(name)
 
 

@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.cluster import broadcast_if_small, materialize
+from panelcast.cluster import fits_broadcast, materialize
 from panelcast.llm.support.arrays import MULTIPLIER, sorted_distinct
 from panelcast.llm.support.documents import text_bytes
 from panelcast.llm.support.lookup import sum_by_key
 from panelcast.llm.support.parcels import PARCELS, Route, open_parcels
+from panelcast.llm.support.sieve import Sieve
 from panelcast.llm.support.text import chunked_udf, chunks, code_points, map_texts, record_array
 
 # Small enough for the hashes of a chunk to stay in the processor's cache.
@@ -180,6 +181,14 @@ class ToxicityTraining:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> DataFrame:
-    """`text` and the label, for each document that has a label of 0 or 1. If it has both, it counts as toxic."""
-    verdicts = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias(label))
-    return docs.select("doc_id", "text").join(broadcast_if_small(materialize(verdicts)), "doc_id").drop("doc_id")
+    """`text` and the label, for each document that has a label of 0 or 1. If it has both, it counts as toxic.
+
+    If the labels are too many to broadcast, a sieve of their ids keeps most unlabelled texts out of the shuffle.
+    """
+    verdicts = materialize(labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias(label)))
+    texts = docs.select("doc_id", "text")
+    if fits_broadcast(verdicts):
+        verdicts = F.broadcast(verdicts)
+    else:
+        texts, _ = Sieve(verdicts.select("doc_id")).split(texts, [F.col("doc_id")])
+    return texts.join(verdicts, "doc_id").drop("doc_id")

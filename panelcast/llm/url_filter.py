@@ -85,7 +85,7 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
         blocked = F.coalesce(~entry["allowed"], F.lit(False)).alias("blocked")
         return F.struct(blocked, *(entry[name].alias(name) for name in (*_ENTRY, "listed_at")))
 
-    return annotate(captures, decisions, key, fields)
+    return annotate(captures, decisions, key, fields, sparse=True)
 
 
 def _with_next_change(changes: DataFrame) -> DataFrame:

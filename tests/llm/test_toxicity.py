@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast import cluster
 from panelcast.cluster import local_frame
 from panelcast.llm.toxicity import CharacterNgrams, ToxicityTraining, labelled_texts
 from tests.helpers import physical_plan, tuples
@@ -60,7 +61,9 @@ def test_without_both_labels_no_text_is_toxic(spark, rows):
     assert model.score(documents(spark, [])).collect() == []
 
 
-def test_a_document_with_both_labels_is_toxic(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, cluster.BROADCAST_ROWS])
+def test_a_document_with_both_labels_is_toxic(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(cluster, "BROADCAST_ROWS", broadcast_rows)
     labels = local_frame(spark, [(1, 0), (1, 1), (2, 0), (2, 0), (3, None), (None, 1)], "doc_id long, toxic int")
     docs = documents(spark, [(1, "a"), (2, "b"), (3, "c"), (None, "d")]).withColumn("toxic", F.lit(5))
     assert tuples(labelled_texts(docs, labels)) == [("a", 1), ("b", 0)]
