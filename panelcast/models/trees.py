@@ -5,14 +5,13 @@ from __future__ import annotations
 import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise, zip_longest
 
-from pyspark import SparkContext
 from pyspark.ml import Transformer
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
     DecisionTreeRegressor,
     GBTRegressionModel,
     RandomForestRegressionModel,
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from panelcast.cluster import local_frame, materialize, task_count
 from panelcast.functions.calendar import calendar_features, season_indicators
 from panelcast.functions.statistics import mae
+from panelcast.models import jvm_stages
 from panelcast.models.feature_table import FeatureTable
 from panelcast.operators import recursion
 from panelcast.operators.columns import stack
@@ -106,11 +106,11 @@ class Forest:
 
         A forest is the mean of its trees, so its first k trees are the forest of size k and nothing is refitted.
         """
-        scored, members = stack(splits, "split"), forest.trees
-        total, curve = F.lit(0.0), []
+        scored, members = stack(splits, "split"), jvm_stages.trees_of(forest)
+        total, curve, weighted_sum = F.lit(0.0), [], jvm_stages.WeightedSum(forest.numFeatures)
         for smaller, size in pairwise([0, *self.curve_steps]):
-            added = _weighted_sum([(member, 1.0) for member in members[smaller:size]])
-            scored = added.setPredictionCol(f"added_{size}").transform(scored)
+            added = weighted_sum([(member, 1.0) for member in members[smaller:size]])
+            scored = jvm_stages.transform(added.setPredictionCol(f"added_{size}"), scored)
             total += F.col(f"added_{size}")
             curve.append(mae(F.col("label"), total / size))
         return dict(scored.groupBy("split").agg(F.array(*curve)).collect())
@@ -133,31 +133,33 @@ class Boosting:
 
         MLlib's own boosting starts with a whole tree and draws features per node, so only its trees are used here.
         """
-        terms = [(DecisionTreeRegressor(maxDepth=0).fit(train.rows), 1.0)]
         rows, n_applied, first = train.rows, 0, train.rows.first()
-        learner = DecisionTreeRegressor(maxDepth=self.max_depth, maxBins=self.max_bins, seed=self.seed)
+        learner = jvm_stages.of(DecisionTreeRegressor(maxDepth=self.max_depth, maxBins=self.max_bins, seed=self.seed))
+        weighted_sum, masker = jvm_stages.WeightedSum(len(first.features)), cache(_masker)
+        terms = [(jvm_stages.fit(jvm_stages.of(DecisionTreeRegressor(maxDepth=0)), rows), 1.0)]
         for iteration in range(self.n_iterations):
-            scored = _weighted_sum(terms[n_applied:]).transform(rows)
-            residuals = scored.select("features", (F.col("label") - F.col("prediction")).alias("label"), "key")
+            scored = jvm_stages.transform(weighted_sum(terms[n_applied:]), rows)
+            residuals = scored.selectExpr("features", "label - prediction AS label", "key")
             if len(terms) - n_applied >= _ITERATIONS_PER_CHECKPOINT:
                 rows = residuals = materialize(residuals)
                 n_applied = len(terms)
-            terms.append((learner.fit(self._sample(residuals, iteration, first)), self.learning_rate))
-        return _weighted_sum(terms)
+            is_drawn, mask = self._draw(iteration, first)
+            masked = jvm_stages.transform(masker(mask), residuals.where(is_drawn))
+            tree = jvm_stages.fit(learner, masked.selectExpr("masked AS features", "label"))
+            terms.append((tree, self.learning_rate))
+        return GBTRegressionModel(weighted_sum(terms))
 
-    def _sample(self, rows: DataFrame, iteration: int, first: Row) -> DataFrame:
-        """One iteration's rows, drawn by key, with the features that it may not use set to 0.
+    def _draw(self, iteration: int, first: Row) -> tuple[str, tuple[float, ...]]:
+        """One iteration's rows as a SQL condition on their keys, and a 1 for each feature that it may use, else 0.
 
         The `first` row is always among them, so that the sample of a tiny table is never empty.
         """
         rng, n_features = random.Random(f"{self.seed} {iteration}"), len(first.features)
         usable = rng.sample(range(n_features), max(round(self.feature_share * n_features), 1))
-        mask = [float(feature in usable) for feature in range(n_features)]
         # As text, the salt stays out of the generated code, which is then compiled only once.
-        draw = F.pmod(F.xxhash64("key", F.lit(str(rng.random()))), 2**30) / 2**30
-        drawn = rows.where((draw < self.row_share) | (F.col("key") == first.key))
-        masked = ElementwiseProduct(scalingVec=mask, inputCol="features", outputCol="masked").transform(drawn)
-        return masked.select(F.col("masked").alias("features"), "label")
+        draw = f"pmod(xxhash64(key, '{rng.random()}'), {2**30}) / {2**30}"
+        is_drawn = f"{draw} < {self.row_share}D OR key = {first.key}L"
+        return is_drawn, tuple(float(feature in usable) for feature in range(n_features))
 
     @property
     def n_members(self) -> int:
@@ -220,18 +222,9 @@ class TreeModel(Transformer):
         return dict(zip(self.spec.features, self.ensemble.featureImportances.toArray().tolist()))
 
 
-def _weighted_sum(terms: Sequence[tuple[DecisionTreeRegressionModel, float]]) -> GBTRegressionModel:
-    """One model that adds up weighted trees, which scores several times faster than a transformer per tree.
-
-    That is what a boosted model is. Its constructor is public in the JVM only.
-    """
-    gateway = SparkContext._gateway
-    regression = gateway.jvm.org.apache.spark.ml.regression
-    trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(terms))
-    weights = gateway.new_array(gateway.jvm.double, len(terms))
-    for i, (tree, weight) in enumerate(terms):
-        trees[i], weights[i] = tree._java_obj, float(weight)
-    return GBTRegressionModel(regression.GBTRegressionModel("sum_of_trees", trees, weights, terms[0][0].numFeatures))
+def _masker(mask: Sequence[float]) -> jvm_stages.Stage:
+    """Adds `masked`: the features, with those that a tree may not use set to 0."""
+    return jvm_stages.of(ElementwiseProduct(scalingVec=list(mask), inputCol="features", outputCol="masked"))
 
 
 def _arrange(rows: DataFrame, spec: PanelSpec, tasks: int) -> DataFrame:
