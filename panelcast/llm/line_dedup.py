@@ -17,11 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.cluster import broadcast_if_small, materialize, task_count
+from panelcast.cluster import materialize, task_count
 from panelcast.llm.edit_distance import MAX_BOUND, bounded_edit_distances
 from panelcast.llm.support.arrays import SpanHashes, bounds_of, mix, pattern_hashes, ranges, run_bounds
 from panelcast.llm.support.documents import DOCUMENT, annotate, document_key, keyed_texts, or_empty
 from panelcast.llm.support.parcels import PARCELS, Route, open_parcels
+from panelcast.llm.support.sieve import Sieve
 from panelcast.llm.support.text import WHITESPACE, chunked_udf, chunks, code_points, map_texts, record_array
 from panelcast.llm.support.tiles import compare_in_tiles, tile_extents
 from panelcast.operators.joins import lookup_join
@@ -56,7 +57,9 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int =
     removed = _later_copies(occurrences).union(near_copies)
     findings = removed.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
     cut = chunked_udf(_cut_lines, "text string, n_lines long, removed_lines array<int>")
-    return annotate(docs, findings, document_key(), lambda finding: cut("text", or_empty(finding["line_nos"])))
+    return annotate(
+        docs, findings, document_key(), lambda finding: cut("text", or_empty(finding["line_nos"])), sparse=True
+    )
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -94,7 +97,8 @@ def _later_copies(occurrences: DataFrame) -> DataFrame:
 def _near_copies(lines: DataFrame, n_lines: int, max_edits: int) -> DataFrame:
     """The first place of each distinct line that is within the bound of a different line that came before it.
 
-    The index is probed with hashes alone. Only the lines that share a key with another line move as text.
+    The index is probed with hashes alone. Text moves only for the lines that share a key with another line, and for
+    the few others that a sieve of their hashes lets pass.
     """
     n_buckets = math.ceil(n_lines * len(_probes(max_edits)) / POSTINGS_PER_BUCKET)
     route = Route(max(task_count(lines.sparkSession), n_buckets))
@@ -106,11 +110,9 @@ def _near_copies(lines: DataFrame, n_lines: int, max_edits: int) -> DataFrame:
         .groupBy("line_id")
         .agg(F.collect_set(F.struct("key", "is_segment")).alias("keys"))
     )
+    sifted, _ = Sieve(keys.select("line_id")).split(lines, [F.col("line_id")])
     suspects = materialize(
-        lines.join(broadcast_if_small(keys.select("line_id")), "line_id", "left_semi")
-        .groupBy("line_id", "line")
-        .agg(F.min(F.struct(*_PLACE)).alias("first"))
-        .join(keys, "line_id")
+        sifted.groupBy("line_id", "line").agg(F.min(F.struct(*_PLACE)).alias("first")).join(keys, "line_id")
     )
     members = suspects.select("first.*", "line", F.inline("keys"))
     verify = partial(_with_earlier_match, max_edits)

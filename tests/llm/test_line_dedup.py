@@ -69,7 +69,9 @@ def test_removed_lines_equal_those_of_all_pairs(spark, monkeypatch, configure, m
     assert tuples(cut, "doc_id", "n_lines", "removed_lines", "text") == expected
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, cluster.BROADCAST_ROWS])
+def test_odd_rows(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(cluster, "BROADCAST_ROWS", broadcast_rows)
     long_line = prose(random.Random(10), 200_000)
     rows = [(1, "same\nrow"), (1, "same\nrow"), (2, None), (3, ""), (None, "same\r\n\nno id")]
     rows += [(4, "tie\na"), (4, "tie\nb")]
