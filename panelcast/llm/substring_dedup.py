@@ -72,7 +72,9 @@ def remove_repeated_passages(
     spans = F.sort_array(F.collect_list(F.struct("start", "end")))
     findings = merge_spans(repeated, *DOCUMENT).groupBy(*DOCUMENT).agg(spans.alias("spans"))
     cut = chunked_udf(_cut_spans, f"text string, n_words long, n_removed long, removed_spans {SPANS}")
-    return annotate(docs, findings, document_key(), lambda finding: cut("text", or_empty(finding["spans"])))
+    return annotate(
+        docs, findings, document_key(), lambda finding: cut("text", or_empty(finding["spans"])), sparse=True
+    )
 
 
 @dataclass(frozen=True)
