@@ -17,10 +17,10 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.cluster import local_frame, materialize, task_count
+from panelcast.cluster import heap_mb_per_task, local_frame, materialize, task_count
 from panelcast.functions.calendar import calendar_features, season_indicators
 from panelcast.functions.statistics import mae
 from panelcast.models import jvm_stages
@@ -39,6 +39,10 @@ TRAINING_PARTITIONS = 8
 # Boosting stores its residuals after so many iterations, so that no pass applies more trees than that.
 _ITERATIONS_PER_CHECKPOINT = 10
 
+# A task's split statistics are copied several times on their way through the shuffle, beside the cached rows.
+_STATISTICS_SHARE_OF_HEAP = 1 / 64
+_MIN_STATISTICS_MB = 24
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -71,7 +75,7 @@ class Forest:
     Attributes:
         curve_step: The trees between two points of the learning curve.
         task_memory_mb: Room for split statistics in every running task. More room means fewer passes over the
-            rows, which pays once they no longer fit in memory. It does not change the model.
+            rows. It does not change the model, and by default it follows the heap that a task has.
     """
 
     n_trees: int = 150
@@ -80,7 +84,7 @@ class Forest:
     max_bins: int = 64
     seed: int = 42
     curve_step: int = 10
-    task_memory_mb: int = 24
+    task_memory_mb: int | None = None
 
     def fit(self, train: Examples) -> RandomForestRegressionModel:
         return RandomForestRegressor(
@@ -89,10 +93,13 @@ class Forest:
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="all",
             maxBins=self.max_bins,
-            maxMemoryInMB=self.task_memory_mb,
+            maxMemoryInMB=self.statistics_mb(train.rows.sparkSession),
             seed=self.seed,
         ).fit(train.rows)
 
+    def statistics_mb(self, spark: SparkSession) -> int:
+        return self.task_memory_mb or max(int(heap_mb_per_task(spark) * _STATISTICS_SHARE_OF_HEAP), _MIN_STATISTICS_MB)
+
     @property
     def n_members(self) -> int:
         return self.n_trees

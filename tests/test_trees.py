@@ -89,6 +89,21 @@ def test_the_number_of_cores_does_not_change_a_model(spark, monkeypatch, configu
     assert len(forests[0]) > 20_000 and forests[0] == forests[1]
 
 
+def test_the_room_for_split_statistics_follows_the_heap(spark, monkeypatch):
+    assert trees.heap_mb_per_task(spark) == 6 * 1024 // spark.sparkContext.defaultParallelism
+    for heap_mb, room_mb in [(128, 24), (16_384, 256)]:
+        monkeypatch.setattr(trees, "heap_mb_per_task", lambda _, heap_mb=heap_mb: heap_mb)
+        assert trees.Forest().statistics_mb(spark) == room_mb
+        assert trees.Forest(task_memory_mb=5).statistics_mb(spark) == 5
+
+
+def test_the_room_for_split_statistics_does_not_change_a_forest(table):
+    examples = trees.Examples.of(table, "train", 2)
+    forests = (trees.Forest(n_trees=6, max_depth=8, task_memory_mb=room).fit(examples) for room in (1, 256))
+    tight, roomy = (predictions(trees.TreeModel(forest, SPEC, table.origin_year), table) for forest in forests)
+    assert tight == roomy
+
+
 def test_boosting_takes_small_steps_from_the_mean_on_a_share_of_rows_and_features(table):
     examples = trees.Examples.of(table, "train", 2)
     boosted = trees.Boosting(n_iterations=12).fit(examples)
