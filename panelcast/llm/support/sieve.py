@@ -24,7 +24,9 @@ class Sieve:
         self._types = [field.dataType for field in keys.schema]
         self._bits = min(keys.count().bit_length() + SPARE_BITS, MAX_BITS)
         page, position = self._place([keys[name] for name in keys.columns])
-        self._pages = materialize(keys.groupBy(page.alias("page")).agg(F.bitmap_construct_agg(position).alias("flags")))
+        # Positions move first. Filling pages before the shuffle would have every task send a whole bitmap of its own.
+        places = keys.select(page.alias("page"), position.alias("position")).distinct().repartition("page")
+        self._pages = materialize(places.groupBy("page").agg(F.bitmap_construct_agg("position").alias("flags")))
 
     def split(self, rows: DataFrame, key: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
         """The rows whose `key` may be among the keys, and those whose key is not. Each reads `rows` and moves none."""
