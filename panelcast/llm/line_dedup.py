@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.cluster import materialize, task_count
+from panelcast.cluster import fits_broadcast, materialize, task_count
 from panelcast.llm.edit_distance import MAX_BOUND, bounded_edit_distances
 from panelcast.llm.support.arrays import SpanHashes, bounds_of, mix, pattern_hashes, ranges, run_bounds
 from panelcast.llm.support.documents import DOCUMENT, annotate, document_key, keyed_texts, or_empty
@@ -97,8 +97,8 @@ def _later_copies(occurrences: DataFrame) -> DataFrame:
 def _near_copies(lines: DataFrame, n_lines: int, max_edits: int) -> DataFrame:
     """The first place of each distinct line that is within the bound of a different line that came before it.
 
-    The index is probed with hashes alone. Text moves only for the lines that share a key with another line, and for
-    the few others that a sieve of their hashes lets pass.
+    The index is probed with hashes alone. Only the lines that share a key with another line move as text. If those
+    are too many to broadcast, a sieve lets a few others pass as well, which the join with the keys then drops.
     """
     n_buckets = math.ceil(n_lines * len(_probes(max_edits)) / POSTINGS_PER_BUCKET)
     route = Route(max(task_count(lines.sparkSession), n_buckets))
@@ -110,7 +110,11 @@ def _near_copies(lines: DataFrame, n_lines: int, max_edits: int) -> DataFrame:
         .groupBy("line_id")
         .agg(F.collect_set(F.struct("key", "is_segment")).alias("keys"))
     )
-    sifted, _ = Sieve(keys.select("line_id")).split(lines, [F.col("line_id")])
+    line_ids = keys.select("line_id")
+    if fits_broadcast(line_ids):
+        sifted = lines.join(F.broadcast(line_ids), "line_id", "left_semi")
+    else:
+        sifted, _ = Sieve(line_ids).split(lines, [F.col("line_id")])
     suspects = materialize(
         sifted.groupBy("line_id", "line").agg(F.min(F.struct(*_PLACE)).alias("first")).join(keys, "line_id")
     )
