@@ -2,23 +2,29 @@
 
 The loop runs over time, never over entities. All state sits in one row per entity and origin, and the months
 that do not depend on each other are scored together. The state is shuffled once, by entity; every later step
-stays on those partitions.
+stays on those partitions. A forecast of open length is stored, and shuffled anew, after each stretch of months.
 """
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from itertools import groupby
 
 from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.cluster import materialize
 from panelcast.functions.calendar import calendar_features, period_starts
 from panelcast.operators.features import is_labelled, model_input
 from panelcast.operators.panel import at_month_offset, by_entity
 from panelcast.spec import HOLDOUT, ForecastPeriod, PanelSpec
 
+# A plan grows with every month that it predicts, so a long forecast is stored after so many.
+MONTHS_PER_STRETCH = 24
+
 
 def with_last_values(features: DataFrame, spec: PanelSpec) -> DataFrame:
     """Add `last_values`: the targets of as many rows, up to this one, as the longest lag needs.
@@ -70,6 +76,34 @@ def forecast(features: DataFrame, spec: PanelSpec, scorer: Transformer, period:
     return _roll_forward(seeds, spec, scorer, month_before, range(1, period.months + 1))
 
 
+def forecast_to_horizons(
+    features: DataFrame, spec: PanelSpec, scorer: Transformer, start: datetime.date, horizons: DataFrame
+) -> DataFrame:
+    """As `forecast`, from `start` on and for as many months as each entity needs.
+
+    `horizons` has one row per wanted entity, with that number of months as `horizon`. The result has the entity,
+    `step` and `prediction`.
+    """
+    depth, wanted = max(spec.lags), features.join(horizons.withColumnRenamed("horizon", "_horizon"), spec.entity)
+    latest = latest_rows(with_last_values(by_entity(wanted, spec), spec), spec)
+    carried = F.struct(spec.time, "year_trend", *spec.covariates, "last_values", "_horizon").alias("_seed")
+    seeds = materialize(latest.select(spec.entity, carried))
+    longest = max(seeds.agg(F.max("_seed._horizon")).first()[0] or 0, 1)
+
+    in_order = F.sort_array(F.collect_list(F.struct("step", "prediction")))["prediction"].alias("predictions")
+    last_values = F.slice(F.concat("_seed.last_values", "predictions"), -depth, depth)
+    stretches = []
+    for done in range(0, longest, MONTHS_PER_STRETCH):
+        remaining, steps = F.col("_seed._horizon") - done, range(1, min(MONTHS_PER_STRETCH, longest - done) + 1)
+        going = by_entity(seeds.where(remaining > 0), spec).select("*", "_seed.*")
+        rolled = _roll_forward(going, spec, scorer, F.add_months(F.lit(start), done - 1), steps, keep=["_seed"])
+        stored = materialize(rolled.groupBy(spec.entity, "_seed").agg(in_order))
+        rows = stored.select(spec.entity, F.posexplode(F.slice("predictions", 1, remaining)).alias("at", "prediction"))
+        stretches.append(rows.select(spec.entity, (F.col("at") + done + 1).alias("step"), "prediction"))
+        seeds = stored.select(spec.entity, F.col("_seed").withField("last_values", last_values).alias("_seed"))
+    return reduce(lambda earlier, later: earlier.union(later), stretches)
+
+
 def forecast_next_months(
     seeds: DataFrame, spec: PanelSpec, scorer: Transformer, months: int, keep: Sequence[str] = ()
 ) -> DataFrame:

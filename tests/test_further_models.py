@@ -35,7 +35,7 @@ def data_dir(tmp_path_factory) -> str:
         "debt_reports": [*reports, report(5, DAYS[-1], 1, 999, received_year=2022)],
         "vacancy_counts": [housing_count(1, 2016, 1, 1, 100, 2)],
         "panel_files": [(n, "p.csv", "\n".join(lines)) for n, lines in enumerate(panels)],
-        "forecast_requests": [(1, 1, 2026, 2027, "YS"), (2, 9, 2025, 2025, "YS")],
+        "forecast_requests": [(1, 1, 2026, 2027, "YS"), (2, 9, 2025, 2025, "YS"), (3, 2, 2031, 2031, "QS")],
     }
     return made_up_tables.write(tables, tmp_path_factory.mktemp("series"))
 
@@ -104,5 +104,7 @@ def test_the_current_forecast_follows_the_latest_reports(spark, data_dir, out_di
 
 def test_requests_get_sums_of_the_tree_forecast(spark, data_dir, out_dir):
     answers = forecasting.answer_requests_with_trees(spark, data_dir, out_dir, SMALL_MODELS)
-    second_year = sum(row[-1] for row in month_by_month(spark, out_dir, SERIES[1], [2], months(2025, 24))[12:])
-    assert [row[-1] for row in tuples(answers)] == [pytest.approx(second_year), None, None]
+    first = [row[-1] for row in month_by_month(spark, out_dir, SERIES[1], [2], months(2025, 36))]
+    second = [row[-1] for row in month_by_month(spark, out_dir, SERIES[2], [0], months(2025, 84))]
+    years, quarters = [sum(first[12:24]), sum(first[24:])], [sum(second[at : at + 3]) for at in range(72, 84, 3)]
+    assert [row[-1] for row in tuples(answers)] == pytest.approx([*years, None, *quarters])
