@@ -28,6 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines within two edits of an earlier one, and bring `n_chars` up to date where a text changed.
 
+    Two edits need a longer line of 15 characters or more, and one edit 8. Shorter lines match their exact copies.
     A document goes if it loses all its lines. One that had none, such as a null text, stays.
     """
     n_removed, row = F.size("removed_lines"), F.col("row").withField("text", F.col("text"))

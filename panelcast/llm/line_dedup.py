@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -39,21 +40,34 @@ _PLACE = (*DOCUMENT, "line_no")
 _SEGMENT, _SHARED = 1, 2
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
+@dataclass(frozen=True)
+class _Tolerance:
+    max_edits: int
+    min_length: int
+
+    def edits(self, longer: np.ndarray) -> np.ndarray:
+        """By how many edits two lines may differ, given the length of the longer one."""
+        return self.max_edits * np.minimum(longer, self.min_length) // self.min_length
+
+
+def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 15) -> DataFrame:
     """Remove every line that equals an earlier line of the corpus or lies within `max_edits` character edits of one.
 
     Lines end at a line feed and are compared without the white space around them. Earlier means a smaller id, then
     a smaller line number; texts under one id are ordered by a hash. Lines are judged on the input, so the earlier
-    line may itself be removed. Blank lines always stay, and a line of fewer than `min_length` characters matches only
-    its exact copies. `text` is rewritten, but a null one stays null. Added are `n_lines`, the input's lines that are
-    not blank, and `removed_lines`, the sorted numbers of the removed ones, counting all lines from 0.
+    line may itself be removed. Blank lines always stay. `text` is rewritten, but a null one stays null. Added are
+    `n_lines`, the input's lines that are not blank, and `removed_lines`, the sorted numbers of the removed ones,
+    counting all lines from 0.
+
+    Short lines resemble each other by chance. So a pair may differ by all `max_edits` if its longer line has
+    `min_length` characters, and by proportionally fewer below that: by default two edits from 15 characters on, one
+    from 8 on, and none up to 7.
     """
     if not 0 <= max_edits <= MAX_BOUND or min_length <= max(max_edits, 1):
         raise ValueError(f"max_edits must be from 0 to {MAX_BOUND}, and min_length above both it and 1")
     lines = _lines(docs)
     occurrences = materialize(lines.drop("line"))
-    long_lines = lines.where(F.length(F.left("line", F.lit(min_length))) == min_length)
-    near_copies = _near_copies(long_lines, occurrences.count(), max_edits)
+    near_copies = _near_copies(lines, occurrences.count(), _Tolerance(max_edits, min_length))
     removed = _later_copies(occurrences).union(near_copies)
     findings = removed.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
     cut = chunked_udf(_cut_lines, "text string, n_lines long, removed_lines array<int>")
@@ -94,15 +108,15 @@ def _later_copies(occurrences: DataFrame) -> DataFrame:
     return lookup_join(occurrences, repeated, _CONTENT).where(place != F.col("first")).select(*_PLACE)
 
 
-def _near_copies(lines: DataFrame, n_lines: int, max_edits: int) -> DataFrame:
+def _near_copies(lines: DataFrame, n_lines: int, tolerance: _Tolerance) -> DataFrame:
     """The first place of each distinct line that is within the bound of a different line that came before it.
 
     The index is probed with hashes alone. Only the lines that share a key with another line move as text. If those
     are too many to broadcast, a sieve lets a few others pass as well, which the join with the keys then drops.
     """
-    n_buckets = math.ceil(n_lines * len(_probes(max_edits)) / POSTINGS_PER_BUCKET)
+    n_buckets = math.ceil(n_lines * len(_probes(tolerance.max_edits)) / POSTINGS_PER_BUCKET)
     route = Route(max(task_count(lines.sparkSession), n_buckets))
-    postings = map_texts(lines.select("line_id", "line"), partial(_send_postings, route, max_edits), PARCELS)
+    postings = map_texts(lines.select("line_id", "line"), partial(_send_postings, route, tolerance), PARCELS)
     keys = materialize(
         route.deliver(postings)
         .groupBy("address")
@@ -119,7 +133,7 @@ def _near_copies(lines: DataFrame, n_lines: int, max_edits: int) -> DataFrame:
         sifted.groupBy("line_id", "line").agg(F.min(F.struct(*_PLACE)).alias("first")).join(keys, "line_id")
     )
     members = suspects.select("first.*", "line", F.inline("keys"))
-    verify = partial(_with_earlier_match, max_edits)
+    verify = partial(_with_earlier_match, tolerance)
     return compare_in_tiles(members, _PLACE, LINES_PER_BLOCK, verify, "doc_id long, version long, line_no int")
 
 
@@ -138,29 +152,39 @@ def _probes(max_edits: int) -> list[tuple[int, int, int]]:
     ]
 
 
-def _postings(batch: pa.RecordBatch, max_edits: int) -> pa.RecordBatch:
-    """One record per line and probe. The unshifted probes for a line's own length are its entries in the index."""
-    codes, bounds = code_points(batch["line"].to_pylist())
-    shorter_by, segment, shift = np.array(_probes(max_edits)).T
-    length = np.maximum(np.diff(bounds)[:, None] - shorter_by, max_edits + 1)
-    start, end = (bounds[:-1, None] + shift + length * edge // (max_edits + 1) for edge in (segment, segment + 1))
-    hashes = SpanHashes(codes)(np.minimum(start, bounds[1:, None]), np.minimum(end, bounds[1:, None]))
-    flags = np.where((shorter_by == 0) & (shift == 0), _SEGMENT, 0).astype(np.uint8)
-    return pa.record_batch(
-        {
-            "key": mix(hashes, length, segment).ravel(),
-            "line_id": np.repeat(batch["line_id"].to_numpy(), len(flags)),
-            "flags": np.tile(flags, batch.num_rows),
-        }
-    )
-
+def _postings(batch: pa.RecordBatch, tolerance: _Tolerance) -> Iterator[pa.RecordBatch]:
+    """One record per line and probe. The unshifted probes for a line's own length are its entries in the index.
 
-def _send_postings(route: Route, max_edits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Each number of edits has an index of its own, of the lines that can be the longer or the shorter one of such a pair.
+    """
+    codes, bounds = code_points(batch["line"].to_pylist())
+    lengths, span_hashes = np.diff(bounds), SpanHashes(codes)
+    for edits in range(1, tolerance.max_edits + 1):
+        rows = np.flatnonzero((tolerance.edits(lengths) <= edits) & (edits <= tolerance.edits(lengths + edits)))
+        if not len(rows):
+            continue
+        shorter_by, segment, shift = np.array(_probes(edits)).T
+        first, last, length = bounds[rows, None], bounds[rows + 1, None], lengths[rows, None] - shorter_by
+        start, end = (first + shift + length * edge // (edits + 1) for edge in (segment, segment + 1))
+        hashes = span_hashes(start.clip(first, last), end.clip(first, last))
+        flags = np.where((shorter_by == 0) & (shift == 0), _SEGMENT, 0).astype(np.uint8)
+        yield pa.record_batch(
+            {
+                "key": mix(hashes, length, segment + edits * (MAX_BOUND + 1)).ravel(),
+                "line_id": np.repeat(batch["line_id"].to_numpy()[rows], len(flags)),
+                "flags": np.tile(flags, len(rows)),
+            }
+        )
+
+
+def _send_postings(route: Route, tolerance: _Tolerance, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A key goes to its bucket once per batch. Further lines under it need no answer, so they go to any bucket."""
     for batch in batches:
         distinct = batch.take(np.unique(batch["line_id"].to_numpy(), return_index=True)[1])
-        postings = pa.concat_batches([_postings(part, max_edits) for part in chunks([distinct], "line")])
-        keys, line_ids, flags, runs = _by_key(postings)
+        postings = [found for part in chunks([distinct], "line") for found in _postings(part, tolerance)]
+        if not postings:
+            continue
+        keys, line_ids, flags, runs = _by_key(pa.concat_batches(postings))
         flags |= np.repeat(np.where(np.diff(runs) > 1, _SHARED, 0).astype(np.uint8), np.diff(runs))
         addresses = route.address_of(mix(line_ids, line_ids.sum()))
         addresses[runs[:-1]] = route.address_of(keys[runs[:-1]])
@@ -184,12 +208,13 @@ def _by_key(postings: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, ...]:
     return keys, line_ids, flags, run_bounds(keys)
 
 
-def _with_earlier_match(max_edits: int, tiles: pa.RecordBatch) -> pa.RecordBatch:
+def _with_earlier_match(tolerance: _Tolerance, tiles: pa.RecordBatch) -> pa.RecordBatch:
     """Try each line against the lines before it in its tile, in growing steps, and stop at its first match."""
     encoded = tiles["line"].dictionary_encode()
     line = encoded.indices.to_numpy()
     codes, bounds = code_points(encoded.dictionary.to_pylist())
     parities = _bigram_parities(codes, bounds)[line]
+    max_edits, allowed = tolerance.max_edits, tolerance.edits(np.diff(bounds))[line]
     side, is_segment = tiles["side"].to_numpy(), tiles["is_segment"].to_numpy(zero_copy_only=False)
     untried, _ = tile_extents(tiles)
     matched, going, step = np.zeros(len(line), bool), np.arange(len(line)), 2
@@ -203,7 +228,7 @@ def _with_earlier_match(max_edits: int, tiles: pa.RecordBatch) -> pa.RecordBatch
         joined = (side[later] == -side[earlier]) & (is_segment[later] | is_segment[earlier])
         later, earlier = later[joined], earlier[joined]
         distances = bounded_edit_distances(codes, bounds, line[later], line[earlier], max_edits)
-        matched[later[(distances > 0) & (distances <= max_edits)]] = True
+        matched[later[(distances > 0) & (distances <= np.maximum(allowed[later], allowed[earlier]))]] = True
     return tiles.select(list(_PLACE)).filter(matched)
 
 

@@ -60,7 +60,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that are within two edits of an earlier line, and which ones those were."""
+    """Each document without the lines that are within two edits of an earlier line, and which ones those were.
+
+    Two edits need a longer line of 15 characters or more, and one edit 8. Shorter lines match their exact copies.
+    """
     cut = remove_repeated_lines(_texts(spark, data_dir))
     n_removed = F.size("removed_lines").cast("bigint")
     return cut.select("doc_id", "n_lines", n_removed.alias("n_removed"), "removed_lines", "text")

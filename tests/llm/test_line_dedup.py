@@ -42,7 +42,9 @@ def test_banded_distances_are_exact_up_to_the_bound(strings, bound):
     assert distances.tolist() == [min(levenshtein(strings[a], strings[b]), bound + 1) for a, b in zip(left, right)]
 
 
-@pytest.mark.parametrize("max_edits, min_length, as_if_large", [(2, 20, False), (3, 4, True), (0, 2, False)])
+@pytest.mark.parametrize(
+    "max_edits, min_length, as_if_large", [(2, 20, False), (3, 4, True), (0, 2, False), (3, 21, False)]
+)
 def test_removed_lines_equal_those_of_all_pairs(spark, monkeypatch, configure, max_edits, min_length, as_if_large):
     if as_if_large:
         monkeypatch.setattr(cluster, "BROADCAST_ROWS", 0)
@@ -53,8 +55,8 @@ def test_removed_lines_equal_those_of_all_pairs(spark, monkeypatch, configure, m
     texts = [[with_typos(rng, rng.choice(originals), rng.randint(0, 3)) for _ in range(5)] for _ in range(70)]
 
     def repeats(line, earlier):
-        comparable = min(len(line), len(earlier)) >= min_length and abs(len(line) - len(earlier)) <= max_edits
-        return line == earlier or (comparable and levenshtein(line, earlier) <= max_edits)
+        allowed = min(max_edits, max_edits * max(len(line), len(earlier)) // min_length)
+        return abs(len(line) - len(earlier)) <= allowed and levenshtein(line, earlier) <= allowed
 
     seen, expected = set(), []
     for doc_id, lines in enumerate(texts):
@@ -69,6 +71,16 @@ def test_removed_lines_equal_those_of_all_pairs(spark, monkeypatch, configure, m
     assert tuples(cut, "doc_id", "n_lines", "removed_lines", "text") == expected
 
 
+def test_short_variants_go_and_chance_likenesses_stay(spark):
+    # Deliberately corrupted lines, made up for the test.
+    variants = [("The yearly rent.", "The, yearly rent."), ("Read the next page", "Read, the next page!")]
+    variants += [("Back to the top", "Back to th tp"), ("Sign in", "Sign, in"), ("Contact us", "Contact us.")]
+    likenesses = [("As.", "At."), ("Cat nap", "Cat map"), ("We sold a boat", "He sold a coat")]
+    earlier, later = map("\n".join, zip(*variants, *likenesses))
+    cut = remove_repeated_lines(documents(spark, [(1, earlier), (2, later)]))
+    assert tuples(cut, "doc_id", "removed_lines") == [(1, []), (2, list(range(len(variants))))]
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, cluster.BROADCAST_ROWS])
 def test_odd_rows(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(cluster, "BROADCAST_ROWS", broadcast_rows)
