@@ -48,7 +48,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold 13 words of a benchmark item, with two of them replaced at most."""
+    """Drop the documents that hold 13 words of a benchmark item, with two of them replaced at most.
+
+    A shorter item counts if it occurs whole, from 7 words on with one of them replaced at most.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

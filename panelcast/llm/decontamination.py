@@ -44,6 +44,8 @@ class SpacedSeeds:
     An overlap is `window` consecutive words of a document that differ from as many consecutive words of a benchmark
     item in `substitutions` places at most. The masks must be lossless: wherever the substitutions fall, some mask
     fits into the window with none of them under a `#`.
+
+    An item shorter than the window is compared whole, and is allowed proportionally fewer substitutions.
     """
 
     window: int = 13
@@ -68,13 +70,22 @@ class SpacedSeeds:
     def offsets(self) -> list[tuple[int, ...]]:
         return [tuple(at for at, sign in enumerate(mask) if sign == "#") for mask in self.masks]
 
+    def allowed(self, size: int | np.ndarray) -> int | np.ndarray:
+        """The substitutions allowed in an overlap of `size` words, which is the window at most."""
+        return self.substitutions * size // self.window
+
+    def offsets_for(self, size: int) -> list[tuple[int, ...]]:
+        """Lossless masks for overlaps of `size` words. Cut into more pieces than substitutions, one piece is intact."""
+        return self.offsets if size == self.window else [tuple(range(size // (self.allowed(size) + 1)))]
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """Add `contaminated`, and `overlaps`: the sorted word spans `[start, end)` that match an item, with `item_id`.
 
     `benchmark` has `item_id` and `text`. Words are runs of letters and digits in any script, compared in lower case
-    and counted from 0. An item shorter than the window must occur whole and unchanged; one shorter than every mask,
-    or null, matches nothing. Items with the same text are reported under their smallest id.
+    and counted from 0. An item shorter than the window must occur whole: by default with one word replaced at most if
+    it has 7 to 12 words, and unchanged if it has fewer, be it a single word. Only an item without words matches
+    nothing. Items with the same text are reported under their smallest id.
     """
 
     def fields(finding: Column) -> Column:
@@ -91,11 +102,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     items = benchmark.groupBy("text").agg(F.min("item_id").cast("bigint").alias("item_id"))
     item_seeds = materialize(
-        _seed_table(items, seeds)
+        _seed_table(items, seeds, range(1, seeds.window + 1))
         .select("seed", "item_id", F.col("context").alias("item_context"), F.col("n_words").alias("item_words"))
         .distinct()
     )
-    hits = lookup_join(_seed_table(keyed_texts(docs), seeds, _bitmap_of(item_seeds)), item_seeds, ["seed"])
+    sizes = [size for (size,) in item_seeds.select(F.least("item_words", F.lit(seeds.window))).distinct().collect()]
+    hits = lookup_join(_seed_table(keyed_texts(docs), seeds, sizes, _bitmap_of(item_seeds)), item_seeds, ["seed"])
     spans = hits.mapInArrow(
         lambda batches: (_verify(batch, seeds) for batch in batches),
         "doc_id long, version long, item_id long, start int, end int",
@@ -118,12 +130,17 @@ def _bitmap_of(item_seeds: DataFrame) -> Broadcast:
     return item_seeds.sparkSession.sparkContext.broadcast((bits, bitmap))
 
 
-def _seed_table(texts: DataFrame, seeds: SpacedSeeds, bitmap: Broadcast | None = None) -> DataFrame:
+def _seed_table(texts: DataFrame, seeds: SpacedSeeds, sizes: Iterable[int], bitmap: Broadcast | None = None) -> DataFrame:
     """A row for each seed that the bitmap lets pass, with the columns of `texts` other than the text.
 
     `context` holds the hashes of all words less than a window away from the seed's `position`, and 0 beyond the text.
+    The masks are those for overlaps of these `sizes`. Without a bitmap the texts are benchmark items, and each gets
+    just the masks for its own size.
     """
-    around = np.arange(1 - seeds.window, seeds.window)
+    around, sizes_by_mask = np.arange(1 - seeds.window, seeds.window), {}
+    for size in sizes:
+        for offsets in seeds.offsets_for(size):
+            sizes_by_mask.setdefault(offsets, []).append(size)
 
     def candidates(hashes: np.ndarray) -> np.ndarray:
         if bitmap is None:
@@ -136,12 +153,14 @@ def _seed_table(texts: DataFrame, seeds: SpacedSeeds, bitmap: Broadcast | None =
         for batch in chunks(batches, "text"):
             words = _normalized_words(batch["text"])
             word_hashes = words.hashes()
-            for offsets in seeds.offsets:
+            for offsets, served in sizes_by_mask.items():
                 hashes = pattern_hashes(word_hashes, offsets)
                 at = candidates(hashes)
                 rows = np.searchsorted(words.bounds, at, side="right") - 1
-                in_one_text = at + offsets[-1] < words.bounds[rows + 1]
-                at, rows = at[in_one_text], rows[in_one_text]
+                usable = at + offsets[-1] < words.bounds[rows + 1]
+                if bitmap is None:
+                    usable &= np.isin(np.minimum(words.counts[rows], seeds.window), served)
+                at, rows = at[usable], rows[usable]
                 near = at[:, None] + around
                 inside = (near >= words.bounds[rows, None]) & (near < words.bounds[rows + 1, None])
                 context = word_hashes.take(near, mode="clip").view(np.int64) * inside
@@ -167,7 +186,7 @@ def _verify(hits: pa.RecordBatch, seeds: SpacedSeeds) -> pa.RecordBatch:
     reach = seeds.window - 1
     ours, theirs = (hits[name].flatten().to_numpy().reshape(-1, 2 * reach + 1) for name in ("context", "item_context"))
     size = np.minimum(hits["item_words"].to_numpy(), seeds.window)[:, None]
-    allowed = np.where(size == seeds.window, seeds.substitutions, 0)
+    allowed = seeds.allowed(size)
     # A place beyond either text costs more than any window may.
     costs = np.where((ours == 0) | (theirs == 0), seeds.window, ours != theirs)
     so_far = np.pad(costs.cumsum(axis=1), ((0, 0), (1, 0)))

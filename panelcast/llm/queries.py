@@ -46,7 +46,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents hold 13 words of a benchmark item with two of them replaced at most, and where."""
+    """Which documents hold 13 words of a benchmark item with two of them replaced at most, and where.
+
+    A shorter item counts if it occurs whole, from 7 words on with one of them replaced at most.
+    """
     checked = find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     item_ids = F.array_sort(F.array_distinct("overlaps.item_id"))
     return checked.select("doc_id", "contaminated", item_ids.alias("item_ids"), "overlaps")
