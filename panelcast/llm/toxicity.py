@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +19,13 @@ from pyspark.sql.types import StructType
 
 from panelcast.cluster import fits_broadcast, materialize
 from panelcast.llm.support.arrays import MULTIPLIER, sorted_distinct
-from panelcast.llm.support.documents import text_bytes
-from panelcast.llm.support.lookup import sum_by_key
-from panelcast.llm.support.parcels import PARCELS, Route, open_parcels
 from panelcast.llm.support.sieve import Sieve
 from panelcast.llm.support.text import chunked_udf, chunks, code_points, map_texts, record_array
 
 # Small enough for the hashes of a chunk to stay in the processor's cache.
 _CHUNK_BYTES = 1 << 17
 
-# The partial counts of this much text are added up by one task.
-_TEXT_PER_ADDRESS = 4 << 20
+_COUNTS_PER_BATCH = 1 << 16
 _EXAMPLES_PER_TASK = 20_000
 
 
@@ -128,13 +123,7 @@ class ToxicityTraining:
 
     def _log_count_ratios(self, examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         """The sorted buckets that become features, and the log of each one's toxic share over its clean share."""
-        route = Route(1 + text_bytes(examples) // _TEXT_PER_ADDRESS)
-        counts = materialize(
-            route.deliver(map_texts(examples, partial(self._count_texts, route), PARCELS))
-            .groupBy("address")
-            .applyInArrow(lambda parcels: sum_by_key(open_parcels(parcels)), "key long, clean long, toxic long")
-            .withColumnRenamed("key", "bucket")
-        )
+        counts = materialize(self._bucket_counts(examples))
         all_clean, all_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
         if not (all_clean and all_toxic):
             return np.empty(0, np.int64), np.empty(0)
@@ -153,16 +142,20 @@ class ToxicityTraining:
         )
         return chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
 
-    def _count_texts(self, route: Route, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _bucket_counts(self, examples: DataFrame) -> DataFrame:
+        """In how many `clean` and `toxic` texts each `bucket` occurs."""
+        per_task = map_texts(examples, self._count_texts, "bucket long, clean int, toxic int")
+        return per_task.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+
+    def _count_texts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """In how many clean and toxic texts of one task each bucket occurs."""
         counts = np.zeros(2 << self.ngrams.bits, np.int32)
         for batch in chunks(batches, "text", _CHUNK_BYTES):
             rows, buckets = self.ngrams.present(batch["text"])
             np.add.at(counts, 2 * buckets + batch["label"].to_numpy()[rows], np.int32(1))
         seen = np.flatnonzero(counts[0::2] | counts[1::2])
-        clean, toxic = counts.reshape(-1, 2)[seen].T.astype(np.int64)
-        addresses = route.address_of(seen.astype(np.uint64) << (64 - self.ngrams.bits))
-        yield route.send(pa.table({"key": seen, "clean": clean, "toxic": toxic}), addresses)
+        clean, toxic = counts.reshape(-1, 2)[seen].T
+        yield from pa.table({"bucket": seen, "clean": clean, "toxic": toxic}).to_batches(_COUNTS_PER_BATCH)
 
     def _scaled_features(self, examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> DataFrame:
         def sparse_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -67,3 +67,10 @@ def test_a_document_with_both_labels_is_toxic(spark, monkeypatch, broadcast_rows
     labels = local_frame(spark, [(1, 0), (1, 1), (2, 0), (2, 0), (3, None), (None, 1)], "doc_id long, toxic int")
     docs = documents(spark, [(1, "a"), (2, "b"), (3, "c"), (None, "d")]).withColumn("toxic", F.lit(5))
     assert tuples(labelled_texts(docs, labels)) == [("a", 1), ("b", 0)]
+
+
+def test_spark_adds_up_the_bucket_counts_of_all_tasks(spark):
+    rows = [("ab", 0), ("AB", 0), ("Ab", 1), ("cd", 1)]
+    counts = ToxicityTraining()._bucket_counts(local_frame(spark, rows, "text string, label int").repartition(3))
+    assert "partial_sum" in physical_plan(counts)
+    assert tuples(counts, "clean", "toxic") == [(0, 1), (2, 1)]
