@@ -1,4 +1,4 @@
-"""Keep stored tables current as loads arrive. Each merge writes only what changes, and can be repeated."""
+"""Keep stored tables current as loads arrive. Each merge commits only what changes, and can be repeated."""
 
 from __future__ import annotations
 

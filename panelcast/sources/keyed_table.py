@@ -1,16 +1,16 @@
-"""A Parquet table that takes inserts, updates and deletions by key without being rewritten."""
+"""A Parquet table that takes inserts, updates and deletions by key, rewriting only the partitions concerned."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.cluster import broadcast_if_small, local_frame, task_count
+from panelcast.cluster import broadcast_if_small, local_frame, materialize, task_count
 from panelcast.sources import storage
 
 _PART = "_part"
@@ -18,12 +18,11 @@ _PART = "_part"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key, in hashed partitions that each consist of a full copy followed by batches of changed rows.
+    """One row per key, in hashed partitions that are each one folder of plain Parquet.
 
-    A commit writes only its own rows, to a new folder, with a list of the folders that now make up each partition,
-    and then creates a marker. Readers go by the newest marker, so they never see a commit that was stopped midway.
-    A partition with `compact_after` batches gets a new full copy. Older folders stay, as a reader may still be using
-    them. There is one writer at a time.
+    A commit merges its rows into the partitions that they touch, writes those to a new folder, notes where each
+    partition now lies, and then creates a marker. Readers go by the newest marker, so they never see a commit that was
+    stopped midway. Older folders stay, as a reader may still be using them. There is one writer at a time.
 
     Attributes:
         schema: The columns, in DDL form.
@@ -36,7 +35,6 @@ class KeyedTable:
     path: str
     schema: str
     keys: Sequence[str]
-    compact_after: int = 16
     partition_by: str | None = None
     n_partitions: int | None = None
 
@@ -49,20 +47,25 @@ class KeyedTable:
         """
         n_partitions, live = self._layout()
         if needed is not None and live and self._partition_column in needed.columns:
-            touched = needed.select(self._partition(n_partitions)).distinct().collect()
-            live = {name: live[name] for (number,) in touched if (name := f"{_PART}={number}") in live}
-        return self._merged(live, needed)
+            live = {name: live[name] for name in self._touched(needed, n_partitions) if name in live}
+        rows = self._scan(live)
+        if needed is None or not live:
+            return rows
+        return rows.join(broadcast_if_small(needed), needed.columns, "left_semi").select(rows.columns)
 
     def commit(self, changes: DataFrame, deleted: Column | bool = False) -> DataFrame:
         """Store rows in place of those with the same key, and return the stored ones.
 
         `changes` has at most one row per key. Where `deleted` holds, the key is removed instead.
         """
-        written = self._write(changes, F.lit(deleted))
-        _, live = self._layout()
-        if long := {name: folders for name, folders in live.items() if len(folders) > self.compact_after}:
-            self._write(self._merged(long), F.lit(False), replacing=long)
-        return self._merged(written)
+        typed = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
+        changes, keys = materialize(changes.select(*typed, F.lit(deleted).alias("_deleted"))), list(self.keys)
+        n_partitions, live = self._layout()
+        replaced = {name: live.pop(name) for name in self._touched(changes, n_partitions) if name in live}
+        stored = changes.where(~F.col("_deleted")).drop("_deleted")
+        kept = self._scan(replaced).join(changes.select(keys), keys, "left_anti")
+        self._write(stored.unionByName(kept), n_partitions, live)
+        return stored
 
     def superseding(self, rows: DataFrame, version: str) -> DataFrame:
         """The rows whose key is new or whose `version` is higher than the stored one.
@@ -77,12 +80,14 @@ class KeyedTable:
     def _commits(self) -> list[str]:
         return storage.list_names(self.spark, f"{self.path}/commits")
 
-    def _layout(self) -> tuple[int, dict[str, list[str]]]:
-        """The number of partitions, and for each one that has rows its folders, oldest first."""
+    def _layout(self) -> tuple[int, dict[str, str]]:
+        """The number of partitions, and the folder of each one that has rows."""
         if not (commits := self._commits()):
             return self.n_partitions or task_count(self.spark), {}
         layout = storage.read_json(self.spark, f"{self.path}/data/{commits[-1]}/_layout.json")
-        return layout["n_partitions"], layout["live"]
+        if "folders" not in layout:
+            raise ValueError(f"{self.path} is stored as batches of changes; rebuild the table in a new folder")
+        return layout["n_partitions"], layout["folders"]
 
     @property
     def _partition_column(self) -> str:
@@ -92,42 +97,22 @@ class KeyedTable:
         field = StructType.fromDDL(self.schema)[self._partition_column]
         return F.pmod(F.xxhash64(F.col(field.name).cast(field.dataType)), n_partitions).alias(_PART)
 
-    def _merged(self, live: dict[str, list[str]], needed: DataFrame | None = None) -> DataFrame:
-        if not live:
+    def _touched(self, rows: DataFrame, n_partitions: int) -> list[str]:
+        return [f"{_PART}={number}" for (number,) in rows.select(self._partition(n_partitions)).distinct().collect()]
+
+    def _scan(self, folders: dict[str, str]) -> DataFrame:
+        if not folders:
             return local_frame(self.spark, [], self.schema)
-        reader, keys = self.spark.read.schema(f"{self.schema}, _deleted boolean, _commit int"), list(self.keys)
-        copies = [f"{self.path}/data/{folders[0]}/{name}" for name, folders in live.items()]
-        batches = [f"{self.path}/data/{folder}/{name}" for name, folders in live.items() for folder in folders[1:]]
-        scans = [reader.parquet(*paths) for paths in (copies, batches) if paths]
-        if needed is not None:
-            wanted = broadcast_if_small(needed)
-            scans = [scan.join(wanted, needed.columns, "left_semi") for scan in scans]
-        if not batches:
-            return self._visible(scans[0])
-        full, changes = scans
-        untouched = full.join(changes, keys, "left_anti")
-        if max(map(len, live.values())) > 2:
-            values = [name for name in changes.columns if name not in keys]
-            changes = changes.groupBy(keys).agg(*[F.max_by(name, "_commit").alias(name) for name in values])
-        return self._visible(untouched.unionByName(changes))
-
-    def _write(self, rows: DataFrame, deleted: Column, replacing: Iterable[str] = ()) -> dict[str, list[str]]:
-        """Commit rows on top of their partitions, or as all there is of those `replacing`, and say where they lie."""
+        paths = [f"{self.path}/data/{folder}/{name}" for name, folder in folders.items()]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, n_partitions: int, untouched: dict[str, str]) -> None:
+        """Commit a table that consists of these rows and the `untouched` partitions."""
         number = 1 + max((int(name.partition("-")[0]) for name in self._commits()), default=0)
-        folder, (n_partitions, live) = f"{number:09d}-{uuid.uuid4().hex}", self._layout()
+        folder = f"{number:09d}-{uuid.uuid4().hex}"
         path = f"{self.path}/data/{folder}"
-        rows.select(
-            *[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)],
-            deleted.alias("_deleted"),
-            F.lit(number).alias("_commit"),
-            self._partition(n_partitions),
-        ).hint("rebalance", _PART).write.parquet(path, partitionBy=_PART)
-        written = {name: [folder] for name in storage.list_names(self.spark, path) if name.startswith(_PART)}
-        live = {name: folders for name, folders in live.items() if name not in replacing}
-        live |= {name: [*live.get(name, []), folder] for name in written}
-        storage.write_json(self.spark, f"{path}/_layout.json", {"n_partitions": n_partitions, "live": live})
+        rows.select("*", self._partition(n_partitions)).hint("rebalance", _PART).write.parquet(path, partitionBy=_PART)
+        written = {name: folder for name in storage.list_names(self.spark, path) if name.startswith(_PART)}
+        layout = {"n_partitions": n_partitions, "folders": untouched | written}
+        storage.write_json(self.spark, f"{path}/_layout.json", layout)
         storage.create_marker(self.spark, f"{self.path}/commits/{folder}")
-        return written
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("_deleted")).select(StructType.fromDDL(self.schema).names)

@@ -8,14 +8,14 @@ from panelcast.cluster import local_frame
 from panelcast.plans import archive, districts, maintenance
 from panelcast.sources.keyed_table import KeyedTable
 from tests import made_up_tables
-from tests.helpers import tuples
+from tests.helpers import physical_plan, tuples
 from tests.made_up_tables import housing_count, months, report
 
 SCHEMA = "value string, key int"
 
 
-def test_commits_act_like_updates_to_a_dictionary_across_compactions(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=3), {}
+def test_commits_act_like_updates_to_a_dictionary(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), {}
     assert table.read().isEmpty()
     for changes in [{1: "a", 2: "b", 3: "c"}, {1: None, 2: "gone"}, {2: "back", 4: "gone"}, {3: "gone"}, {}, {1: "z"}]:
         table.commit(local_frame(spark, zip(changes.values(), changes), SCHEMA), F.col("value").eqNullSafe("gone"))
@@ -27,7 +27,7 @@ def test_commits_act_like_updates_to_a_dictionary_across_compactions(spark, tmp_
 @pytest.mark.parametrize("broadcast_rows", [0, cluster.BROADCAST_ROWS])
 def test_a_correction_reads_and_rewrites_only_its_own_partition(spark, tmp_path, monkeypatch, broadcast_rows):
     monkeypatch.setattr(cluster, "BROADCAST_ROWS", broadcast_rows)
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=1, n_partitions=5)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], n_partitions=5)
     table.commit(local_frame(spark, [("old", key) for key in range(100)], SCHEMA))
     before, needed = set(table.read().inputFiles()), table.read(needed=local_frame(spark, [(7,)], "key bigint"))
     assert tuples(needed) == [("old", 7)] and (len(needed.inputFiles()), len(before)) == (1, 5)
@@ -37,6 +37,16 @@ def test_a_correction_reads_and_rewrites_only_its_own_partition(spark, tmp_path,
     assert tuples(table.read(), "key", "value") == [(key, "new" if key == 7 else "old") for key in range(100)]
 
 
+def test_the_files_of_a_table_hold_just_its_current_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], n_partitions=1)
+    table.commit(local_frame(spark, [("a", 1), ("b", 2), ("c", 3)], SCHEMA))
+    assert tuples(table.commit(local_frame(spark, [("z", 1), (None, 2)], SCHEMA), F.col("key") == 2)) == [("z", 1)]
+    assert tuples(spark.read.parquet(*table.read().inputFiles())) == [("c", 3), ("z", 1)]
+    assert "Join" not in physical_plan(table.read())
+    table.commit(table.read(), deleted=True)
+    assert table.read().isEmpty()
+
+
 def test_a_commit_that_stops_midway_is_never_seen(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.commit(local_frame(spark, [("old", 1)], SCHEMA))
