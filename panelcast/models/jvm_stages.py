@@ -1,7 +1,7 @@
-"""MLlib's estimators and models as handles on their JVM objects, for loops that use hundreds of them.
+"""MLlib's models as handles on their JVM objects, for loops that use hundreds of them.
 
-A PySpark wrapper sends all its parameters anew with every `fit` and `transform`, in hundreds of round trips. A handle
-is configured once, and then costs one.
+A PySpark wrapper sends all its parameters anew with every `transform`, in hundreds of round trips. A handle is
+configured once, and then costs one.
 """
 
 from __future__ import annotations
@@ -26,10 +26,6 @@ def trees_of(forest: RandomForestRegressionModel) -> list[Stage]:
     return list(of(forest).trees())
 
 
-def fit(estimator: Stage, rows: DataFrame) -> Stage:
-    return estimator.fit(rows._jdf)
-
-
 def transform(transformer: Stage, rows: DataFrame) -> DataFrame:
     return DataFrame(transformer.transform(rows._jdf), rows.sparkSession)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from panelcast.cluster import concurrently, local_frame
 from panelcast.models import arima, trees
+from panelcast.models.binned_rows import BinnedRows
+from panelcast.models.boosting import BoostedTrees, Boosting
+from panelcast.models.examples import TrainingData
 from panelcast.models.feature_table import FeatureTable
+from panelcast.models.versions import Versions
 from panelcast.sources import storage
-from panelcast.spec import ARIMA, BOOSTED, FOREST, MODEL_NAMES, TRAIN, VALIDATION, PanelSpec
+from panelcast.spec import ARIMA, BOOSTED, FOREST, MODEL_NAMES, PanelSpec
 
 log = logging.getLogger(__name__)
 
@@ -38,16 +42,17 @@ class Training:
     """Which models to train, and how.
 
     Attributes:
-        partitions: The tasks over which the trees' training rows are dealt; allow one per 500,000 rows. Like a seed,
-            it decides MLlib's random draws, so it never follows the size of the data or of the cluster by itself.
+        partitions: The tasks over which the forest's training rows are dealt; allow one per 500,000 rows. Like a
+            seed, it decides MLlib's random draws, so it never follows the size of the data or of the cluster by itself.
+            Boosting and the learning curves draw nothing by partition, and their tasks do follow both.
     """
 
     models: tuple[str, ...] = MODEL_NAMES
     forest: trees.Forest = trees.Forest()
-    boosting: trees.Boosting = trees.Boosting()
+    boosting: Boosting = Boosting()
     min_arima_values: int = arima.MIN_TRAINING_VALUES
     learning_curves: bool = True
-    partitions: int = trees.TRAINING_PARTITIONS
+    partitions: int = trees.FOREST_PARTITIONS
 
     def __post_init__(self) -> None:
         if not self.models:
@@ -57,102 +62,131 @@ class Training:
 
     def recipe(self, name: str) -> tuple:
         """The settings that decide what one model learns."""
-        if name == ARIMA:
-            return (self.min_arima_values,)
-        return self.forest if name == FOREST else self.boosting, self.partitions
+        recipes = {FOREST: (self.forest, self.partitions), BOOSTED: (self.boosting,), ARIMA: (self.min_arima_values,)}
+        return recipes[name]
 
 
 @dataclass(frozen=True)
 class ModelStore:
-    """A folder with one subfolder per model, which holds what was `fitted` and the learning `curve`.
+    """A folder with the `Versions` of each model. A version holds what was `fitted` and its learning `curve`.
 
-    A model's description is written last and marks it as complete. It lies inside `fitted`, so it goes as soon as
-    a new fit begins to replace the old one.
+    Readers get the version in use, which stays loadable whatever becomes of a later fit. Boosting also keeps each
+    tree under `boosted/trees` as soon as it is finished, and a fit on the same rows and settings goes on from there.
     """
 
     spark: SparkSession
     path: str
 
     def train(self, table: FeatureTable, training: Training) -> None:
-        """Fit the models on the training split alone and save them, in place of earlier versions.
+        """Fit the models on the training split alone, and put them in use once all of them are saved."""
+        for name, version in self.add_versions(table, training).items():
+            self.versions(name).use(version)
+
+    def add_versions(self, table: FeatureTable, training: Training) -> dict[str, int]:
+        """Fit and save a new version of each model without putting it in use, and return their numbers.
 
-        Boosting is a long chain of short jobs that leaves most cores idle, so all models train side by side.
+        Boosting is a long chain of short jobs that leaves cores idle, so all models train side by side.
         """
-        ensembles = [name for name in ENSEMBLE_TYPES if name in training.models]
-        jobs = [partial(self._train_arima, table, training.min_arima_values)] if ARIMA in training.models else []
-        if ensembles:
-            examples = partial(trees.Examples.of, table, partitions=training.partitions)
-            train = examples(TRAIN)
-            if not train.count:
-                raise ValueError("the feature table has no training row with a target")
-            validation = examples(VALIDATION) if training.learning_curves else None
-            jobs += [partial(self._train_trees, name, training, table, train, validation) for name in ensembles]
-        concurrently(self.spark, jobs)
+        data = TrainingData.of(table, training.learning_curves) if set(training.models) - {ARIMA} else None
+        fits = {
+            FOREST: lambda: self._add_forest(data, training.forest, training.partitions),
+            BOOSTED: lambda: self.add_boosted(data, *self.grow_boosted(data, [training.boosting])),
+            ARIMA: lambda: self._add_arima(table, training.min_arima_values),
+        }
+        names = [name for name in fits if name in training.models]
+        return dict(zip(names, concurrently(self.spark, [fits[name] for name in names])))
+
+    def grow_boosted(self, data: TrainingData, candidates: Sequence[Boosting]) -> list[BoostedTrees]:
+        """Grow boosted trees under several settings side by side, on rows that are binned once. No version is added."""
+        folder = f"{self.path}/{BOOSTED}/trees"
+        storage.require_shared(self.spark, folder)
+        binned = {bins: BinnedRows.of(data.train, bins) for bins in {settings.max_bins for settings in candidates}}
+        return concurrently(self.spark, [partial(each.grow, binned[each.max_bins], folder) for each in candidates])
+
+    def advance_boosted(self, table: FeatureTable, boosting: Boosting, n_iterations: int) -> None:
+        """Do just the first iterations of a boosted fit, for a later run to finish."""
+        self.grow_boosted(TrainingData.of(table, learning_curves=False), [replace(boosting, n_iterations=n_iterations)])
+
+    def add_boosted(self, data: TrainingData, grown: BoostedTrees) -> int:
+        """Save grown trees as a new version, without putting it in use."""
+        version = self.versions(BOOSTED).begin()
+        self._finish_ensemble(BOOSTED, version, grown.settings, grown.save(self._fitted_path(BOOSTED, version)), data)
+        return version
+
+    def versions(self, name: str) -> Versions:
+        _check_name(name)
+        return Versions(self.spark, f"{self.path}/{name}")
 
     def names(self) -> list[str]:
-        """The models that are completely saved."""
-        return [name for name in MODEL_NAMES if storage.exists(self.spark, self._description_path(name))]
+        """The models that have a version in use."""
+        return [name for name in MODEL_NAMES if self.versions(name).in_use()]
 
-    def load(self, name: str) -> Model:
-        """A saved model; raises `FileNotFoundError` if it is missing or incomplete."""
-        description = self._description(name)
+    def load(self, name: str, version: int | None = None) -> Model:
+        """A saved model, by default the version in use. Raises `FileNotFoundError` if it is missing or incomplete."""
+        version = version or self.version_in_use(name)
+        description, path = self.versions(name).description(version), self._fitted_path(name, version)
         if name == ARIMA:
-            return arima.ArimaModel(self.spark.read.parquet(self._fitted_path(ARIMA)))
-        ensemble = ENSEMBLE_TYPES[name].read().session(self.spark).load(self._fitted_path(name))
+            return arima.ArimaModel(self.spark.read.parquet(path))
+        ensemble = ENSEMBLE_TYPES[name].read().session(self.spark).load(path)
         return trees.TreeModel(ensemble, PanelSpec.from_dict(description["spec"]), description["origin_year"])
 
+    def version_in_use(self, name: str) -> int:
+        if not (version := self.versions(name).in_use()):
+            raise FileNotFoundError(f"no saved model {name!r} in {self.path}; train it first")
+        return version
+
     def load_each(self, names: Sequence[str]) -> dict[str, Model]:
         return dict(zip(names, concurrently(self.spark, [partial(self.load, name) for name in names])))
 
     def curves(self, names: Sequence[str] = tuple(ENSEMBLE_TYPES)) -> DataFrame:
-        """The saved learning curves, told apart by `model`. A missing one is logged and left out."""
+        """The learning curves of the versions in use, told apart by `model`. A missing one is logged and left out."""
         curves = local_frame(self.spark, [], f"model string, {trees.CURVE_SCHEMA}")
         for name in names:
-            if name in self.names() and self._description(name)["curve_points"]:
-                curve = self.spark.read.schema(trees.CURVE_SCHEMA).parquet(f"{self.path}/{name}/curve")
+            versions = self.versions(name)
+            if (version := versions.in_use()) and versions.description(version)["curve_points"]:
+                curve = self.spark.read.schema(trees.CURVE_SCHEMA).parquet(f"{versions.folder(version)}/curve")
                 curves = curves.unionByName(curve.withColumn("model", F.lit(name)))
             else:
                 log.warning("No learning curve of model %r in %s", name, self.path)
         return curves
 
     def summary(self) -> DataFrame:
-        """One row per saved model: what it was trained on, its size and where its curve ends."""
-        descriptions = {name: self._description(name) for name in self.names()}
+        """One row per model in use: what it was trained on, its size and where its curve ends."""
+        descriptions = {name: self.versions(name).description(self.version_in_use(name)) for name in self.names()}
         rows = [(name, *map(saved.get, _SUMMARY_COLUMNS)) for name, saved in descriptions.items()]
         columns = ", ".join(f"{name} {data_type}" for name, data_type in _SUMMARY_COLUMNS.items())
         return local_frame(self.spark, rows, f"model string, {columns}")
 
-    def _train_trees(
-        self,
-        name: str,
-        training: Training,
-        table: FeatureTable,
-        train: trees.Examples,
-        validation: trees.Examples | None,
+    def _add_forest(self, data: TrainingData, settings: trees.Forest, partitions: int) -> int:
+        forest = settings.fit(data.train_in(partitions))
+        version = self.versions(FOREST).begin()
+        forest.write().session(self.spark).save(self._fitted_path(FOREST, version))
+        self._finish_ensemble(FOREST, version, settings, forest, data, partitions=partitions)
+        return version
+
+    def _finish_ensemble(
+        self, name: str, version: int, learner: trees.Learner, ensemble: trees.Ensemble, data: TrainingData, **settings
     ) -> None:
-        storage.claim(self.spark, self._fitted_path(name))
-        learner, partitions = training.recipe(name)
-        ensemble = learner.fit(train)
-        ensemble.write().session(self.spark).overwrite().save(self._fitted_path(name))
         description = {
-            "features": table.spec.features,
-            "origin_year": table.origin_year,
-            "spec": asdict(table.spec),
-            "settings": {**asdict(learner), "partitions": partitions},
-            "n_train": train.count,
+            "features": data.table.spec.features,
+            "origin_year": data.table.origin_year,
+            "spec": asdict(data.table.spec),
+            "settings": {**asdict(learner), **settings},
+            "n_train": data.train.count,
             "n_members": learner.n_members,
             "n_failed": 0,
             "curve_points": 0,
         }
-        if validation is not None:
-            curve = trees.learning_curve(learner, ensemble, train, validation)
-            storage.store_table(curve.coalesce(1), f"{self.path}/{name}/curve")
+        if data.validation is not None:
+            curve = trees.learning_curve(learner, ensemble, data.train, data.validation)
+            curve.coalesce(1).write.parquet(f"{self.versions(name).folder(version)}/curve")
             points = curve.collect()
             description.update(curve_points=len(points), train_mae=points[-1].train_mae, val_mae=points[-1].val_mae)
-        storage.write_json(self.spark, self._description_path(name), description)
+        self.versions(name).finish(version, description)
 
-    def _train_arima(self, table: FeatureTable, min_values: int) -> None:
-        fits = storage.store_table(arima.fit_coefficients(table, min_values), self._fitted_path(ARIMA))
+    def _add_arima(self, table: FeatureTable, min_values: int) -> int:
+        version = self.versions(ARIMA).begin()
+        fits = storage.store_table(arima.fit_coefficients(table, min_values), self._fitted_path(ARIMA, version))
         is_long = F.col("status") != arima.TOO_SHORT
         counts = fits.agg(
             F.zeroifnull(F.sum(F.when(is_long, F.col("n_train")))).alias("n_train"),
@@ -167,19 +201,11 @@ class ModelStore:
             counts.n_too_short,
             counts.n_failed,
         )
-        storage.write_json(self.spark, self._description_path(ARIMA), {**counts.asDict(), "curve_points": 0})
-
-    def _description(self, name: str) -> dict:
-        _check_name(name)
-        if not storage.exists(self.spark, self._description_path(name)):
-            raise FileNotFoundError(f"no saved model {name!r} in {self.path}; train it first")
-        return storage.read_json(self.spark, self._description_path(name))
-
-    def _description_path(self, name: str) -> str:
-        return f"{self._fitted_path(name)}/_model.json"
+        self.versions(ARIMA).finish(version, {**counts.asDict(), "curve_points": 0})
+        return version
 
-    def _fitted_path(self, name: str) -> str:
-        return f"{self.path}/{name}/fitted"
+    def _fitted_path(self, name: str, version: int) -> str:
+        return f"{self.versions(name).folder(version)}/fitted"
 
 
 def _check_name(name: str) -> None:

@@ -2,72 +2,46 @@
 
 from __future__ import annotations
 
-import random
+import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
 from itertools import pairwise, zip_longest
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (
-    DecisionTreeRegressor,
-    GBTRegressionModel,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.cluster import heap_mb_per_task, local_frame, materialize, task_count
+from panelcast.cluster import heap_mb_per_task, local_frame, task_count
 from panelcast.functions.calendar import calendar_features, season_indicators
 from panelcast.functions.statistics import mae
 from panelcast.models import jvm_stages
+from panelcast.models.boosting import Boosting
+from panelcast.models.examples import Examples, arrange
 from panelcast.models.feature_table import FeatureTable
 from panelcast.operators import recursion
 from panelcast.operators.columns import stack
 from panelcast.operators.features import feature_array
 from panelcast.spec import HOLDOUT, TRAIN, VALIDATION, ForecastPeriod, PanelSpec
 
+log = logging.getLogger(__name__)
+
 Ensemble = RandomForestRegressionModel | GBTRegressionModel
 
 CURVE_SCHEMA = "step int, n_train bigint, n_val bigint, train_mae double, val_mae double"
 
-TRAINING_PARTITIONS = 8
+FOREST_PARTITIONS = 8
 
-# Boosting stores its residuals after so many iterations, so that no pass applies more trees than that.
-_ITERATIONS_PER_CHECKPOINT = 10
+# MLlib caches each row with its count in every tree's sample, so this many take some hundred megabytes.
+FOREST_ROWS_PER_PARTITION = 500_000
 
 # A task's split statistics are copied several times on their way through the shuffle, beside the cached rows.
 _STATISTICS_SHARE_OF_HEAP = 1 / 64
 _MIN_STATISTICS_MB = 24
 
 
-@dataclass(frozen=True)
-class Examples:
-    """The labelled rows of one split as `features`, `label` and a hashed `key`, stored in a fixed arrangement.
-
-    MLlib's random draws follow the partitions and the order of the rows. Fixing both makes the seed give the same
-    model on any cluster, and lets a task that is lost draw the same sample when it is repeated.
-    """
-
-    rows: DataFrame
-    count: int
-
-    @classmethod
-    def of(cls, table: FeatureTable, split: str, partitions: int = TRAINING_PARTITIONS) -> Examples:
-        spec = table.spec
-        rows = materialize(
-            _arrange(table.labelled(split), spec, partitions).select(
-                array_to_vector(feature_array(spec.features)).alias("features"),
-                F.col(spec.target).cast("double").alias("label"),
-                F.xxhash64(spec.entity, spec.time).alias("key"),
-            )
-        )
-        return cls(rows, rows.count())
-
-
 @dataclass(frozen=True)
 class Forest:
     """Settings of the random forest: bootstrap samples, with every feature tried at every node.
@@ -87,6 +61,9 @@ class Forest:
     task_memory_mb: int | None = None
 
     def fit(self, train: Examples) -> RandomForestRegressionModel:
+        if (needed := math.ceil(train.count / FOREST_ROWS_PER_PARTITION)) > train.partitions:
+            message = "The forest trains on %d rows in only %d partitions; set Training.partitions to %d or more"
+            log.warning(message, train.count, train.partitions, needed)
         return RandomForestRegressor(
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
@@ -123,64 +100,6 @@ class Forest:
         return dict(scored.groupBy("split").agg(F.array(*curve)).collect())
 
 
-@dataclass(frozen=True)
-class Boosting:
-    """Settings of the gradient-boosted trees for squared error. Validation never stops or steers them."""
-
-    n_iterations: int = 200
-    learning_rate: float = 0.05
-    max_depth: int = 6
-    row_share: float = 0.8
-    feature_share: float = 0.8
-    max_bins: int = 256
-    seed: int = 42
-
-    def fit(self, train: Examples) -> GBTRegressionModel:
-        """Start from the training mean, and add one shrunken tree per iteration, fitted to what is still unexplained.
-
-        MLlib's own boosting starts with a whole tree and draws features per node, so only its trees are used here.
-        """
-        rows, n_applied, first = train.rows, 0, train.rows.first()
-        learner = jvm_stages.of(DecisionTreeRegressor(maxDepth=self.max_depth, maxBins=self.max_bins, seed=self.seed))
-        weighted_sum, masker = jvm_stages.WeightedSum(len(first.features)), cache(_masker)
-        terms = [(jvm_stages.fit(jvm_stages.of(DecisionTreeRegressor(maxDepth=0)), rows), 1.0)]
-        for iteration in range(self.n_iterations):
-            scored = jvm_stages.transform(weighted_sum(terms[n_applied:]), rows)
-            residuals = scored.selectExpr("features", "label - prediction AS label", "key")
-            if len(terms) - n_applied >= _ITERATIONS_PER_CHECKPOINT:
-                rows = residuals = materialize(residuals)
-                n_applied = len(terms)
-            is_drawn, mask = self._draw(iteration, first)
-            masked = jvm_stages.transform(masker(mask), residuals.where(is_drawn))
-            tree = jvm_stages.fit(learner, masked.selectExpr("masked AS features", "label"))
-            terms.append((tree, self.learning_rate))
-        return GBTRegressionModel(weighted_sum(terms))
-
-    def _draw(self, iteration: int, first: Row) -> tuple[str, tuple[float, ...]]:
-        """One iteration's rows as a SQL condition on their keys, and a 1 for each feature that it may use, else 0.
-
-        The `first` row is always among them, so that the sample of a tiny table is never empty.
-        """
-        rng, n_features = random.Random(f"{self.seed} {iteration}"), len(first.features)
-        usable = rng.sample(range(n_features), max(round(self.feature_share * n_features), 1))
-        # As text, the salt stays out of the generated code, which is then compiled only once.
-        draw = f"pmod(xxhash64(key, '{rng.random()}'), {2**30}) / {2**30}"
-        is_drawn = f"{draw} < {self.row_share}D OR key = {first.key}L"
-        return is_drawn, tuple(float(feature in usable) for feature in range(n_features))
-
-    @property
-    def n_members(self) -> int:
-        return self.n_iterations
-
-    @property
-    def curve_steps(self) -> list[int]:
-        return list(range(self.n_iterations))
-
-    def errors(self, boosted: GBTRegressionModel, splits: Mapping[str, DataFrame]) -> dict[str, list[float]]:
-        """Per split, the mean absolute error after each iteration, from one pass."""
-        return {split: boosted.evaluateEachIteration(rows, "absolute")[1:] for split, rows in splits.items()}
-
-
 Learner = Forest | Boosting
 
 
@@ -205,15 +124,13 @@ class TreeModel(Transformer):
         self.ensemble, self.spec, self.origin_year = ensemble, spec, origin_year
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        dated = dataset.withColumns(calendar_features(F.col(self.spec.time), F.lit(self.origin_year)))
-        if self.spec.seasons:
-            dated = dated.withColumns(season_indicators(F.col(self.spec.time)))
+        dated = with_own_calendar(dataset, self.spec, self.origin_year)
         vectors = dated.withColumn("features", array_to_vector(feature_array(self.spec.features)))
         return self.ensemble.transform(vectors).drop("features")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Score feature rows. That costs far more than reading them, so they are first spread over all tasks."""
-        return self.transform(_arrange(rows, self.spec, task_count(rows.sparkSession)))
+        return self.transform(arrange(rows, self.spec, task_count(rows.sparkSession)))
 
     def predict_holdout(self, table: FeatureTable) -> DataFrame:
         return self.predict(table.rows.where(F.col("split").isin(*HOLDOUT)))
@@ -229,15 +146,8 @@ class TreeModel(Transformer):
         return dict(zip(self.spec.features, self.ensemble.featureImportances.toArray().tolist()))
 
 
-def _masker(mask: Sequence[float]) -> jvm_stages.Stage:
-    """Adds `masked`: the features, with those that a tree may not use set to 0."""
-    return jvm_stages.of(ElementwiseProduct(scalingVec=list(mask), inputCol="features", outputCol="masked"))
-
-
-def _arrange(rows: DataFrame, spec: PanelSpec, tasks: int) -> DataFrame:
-    """Deal rows out evenly and sort them by level.
-
-    Neighbours then take the same paths through the trees, which keeps those paths in the processor's cache.
-    """
-    level = sum(map(F.col, spec.lag_columns))
-    return rows.repartition(tasks, spec.entity, spec.time).sortWithinPartitions(level, spec.entity, spec.time)
+def with_own_calendar(rows: DataFrame, spec: PanelSpec, origin_year: int | None) -> DataFrame:
+    """Work out the calendar features anew, as a model with this trend origin was trained on them."""
+    date = F.col(spec.time)
+    seasons = season_indicators(date) if spec.seasons else {}
+    return rows.withColumns({**calendar_features(date, F.lit(origin_year)), **seasons})

@@ -137,6 +137,15 @@ def write_json(spark: SparkSession, path: str, content: dict) -> None:
         stream.close()
 
 
+def publish_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Write a new file that readers see whole or not at all. Raises `FileExistsError` if it is already there."""
+    draft = posixpath.join(posixpath.dirname(path), f"_draft_{uuid.uuid4().hex}")
+    write_json(spark, draft, content)
+    filesystem, location = _locate(spark, path)
+    if filesystem.exists(location) or not filesystem.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"{path} has been written by another run")
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     filesystem, location = _locate(spark, path)
     stream = filesystem.open(location)

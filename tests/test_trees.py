@@ -1,5 +1,4 @@
 import logging
-import math
 import random
 from dataclasses import replace
 from itertools import pairwise
@@ -19,18 +18,6 @@ LEARNERS = {"forest": TRAINING.forest, "boosted": TRAINING.boosting}
 each_ensemble = pytest.mark.parametrize("name", LEARNERS)
 
 
-@pytest.fixture(scope="module")
-def table(spark, tmp_path_factory) -> FeatureTable:
-    """Seven series from 2000 to 2024, each with its own level, a yearly cycle, noise and a few nulls."""
-    rng = random.Random(1)
-
-    def value(level: int, month: int) -> float | None:
-        return None if rng.random() < 0.01 else level * (1 + 0.3 * math.sin(month * math.pi / 6) + rng.gauss(0, 0.05))
-
-    rows = panel_of(spark, {level: [value(level, month) for month in range(300)] for level in range(10, 150, 20)})
-    return FeatureTable.from_panel(rows, SPEC).save(str(tmp_path_factory.mktemp("features") / "table"))
-
-
 @pytest.fixture(scope="module")
 def store(spark, table, tmp_path_factory) -> ModelStore:
     store = ModelStore(spark, str(tmp_path_factory.mktemp("models")))
@@ -106,7 +93,8 @@ def test_the_room_for_split_statistics_does_not_change_a_forest(table):
 
 def test_boosting_takes_small_steps_from_the_mean_on_a_share_of_rows_and_features(table):
     examples = trees.Examples.of(table, "train", 2)
-    boosted = trees.Boosting(n_iterations=12).fit(examples)
+    # Without regularisation a tree also splits on noise, and so shows every feature that it may use.
+    boosted = trees.Boosting(n_iterations=12, leaf_penalty=0.0, min_leaf_rows=1).fit(examples)
     (start, *steps), rows = boosted.trees, examples.rows.collect()
     assert start.predict(rows[0].features) == pytest.approx(sum(row.label for row in rows) / len(rows))
     assert start.depth == 0 and boosted.treeWeights == [1.0] + [0.05] * 12
@@ -137,18 +125,26 @@ def test_without_validation_rows_a_curve_has_no_validation_error(spark, table, t
     assert set(tuples(store.curves(), "n_val", "val_mae")) == {(0, None)}
 
 
-def test_a_model_whose_retraining_stopped_is_not_loaded(spark, table, tmp_path, monkeypatch):
-    store, training = ModelStore(spark, str(tmp_path)), SMALL_MODELS.training_only("boosted", "arima").training
-    store.train(table, training)
-    assert store.names() == ["boosted", "arima"]
+def test_curves_are_scored_on_all_tasks_however_few_train_the_forest(spark, table, tmp_path, monkeypatch, configure):
+    configure({"spark.sql.shuffle.partitions": str(tasks := spark.sparkContext.defaultParallelism + 3)})
+    learning_curve, seen = trees.learning_curve, set()
+
+    def watched(learner, ensemble, *splits):
+        seen.update((type(learner), examples.rows.rdd.getNumPartitions()) for examples in splits)
+        return learning_curve(learner, ensemble, *splits)
+
+    monkeypatch.setattr(trees, "learning_curve", watched)
+    ModelStore(spark, str(tmp_path)).train(table, replace(TRAINING, models=tuple(LEARNERS)))
+    assert seen == {(trees.Forest, tasks), (trees.Boosting, tasks)}
 
-    def lose_connection(*_):
-        raise ConnectionError
 
-    monkeypatch.setattr("panelcast.sources.storage.write_json", lose_connection)
-    with pytest.raises(ConnectionError):
-        store.train(table, training)
-    assert store.names() == []
+def test_a_forest_warns_of_overfull_partitions(table, monkeypatch, caplog):
+    examples, forest = trees.Examples.of(table, "train", 2), trees.Forest(n_trees=1, max_depth=1)
+    forest.fit(examples)
+    assert "Training.partitions" not in caplog.text
+    monkeypatch.setattr(trees, "FOREST_ROWS_PER_PARTITION", 500)
+    forest.fit(examples)
+    assert "set Training.partitions to 3 or more" in caplog.text
 
 
 def test_what_is_missing_is_reported_clearly(spark, table, tmp_path, caplog):
