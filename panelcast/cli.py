@@ -7,10 +7,15 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from panelcast.models.store import Training
-from panelcast.models.trees import Boosting, Forest
+from pyspark.sql import DataFrame
+
+from panelcast.models.boosting import Boosting
+from panelcast.models.store import ModelStore, Training
+from panelcast.models.trees import Forest
+from panelcast.plans.districts import Sources
 from panelcast.plans.handover import adopt
 from panelcast.plans.ingestion import sources_from_folders
+from panelcast.plans.operation import apply_saved_models, retrain_and_promote
 from panelcast.plans.runs import STAGES, MissingInputError, Run, stage_report
 from panelcast.plans.stages import BEST, Settings, Workspace
 from panelcast.session import build_session
@@ -24,24 +29,45 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("panelcast").setLevel(logging.INFO)
     try:
-        stage_report(_run(args)).show()
+        _run(args).show()
     except (MissingInputError, FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
-def _run(args: argparse.Namespace) -> Run:
-    forest, boosting = Forest(n_trees=args.trees), Boosting(n_iterations=args.iterations)
+def _run(args: argparse.Namespace) -> DataFrame:
+    """Do what the arguments ask for, and return the table to print."""
+    forest, boosting = Forest(n_trees=args.trees), Boosting(n_iterations=args.iterations, min_leaf_rows=args.leaf_rows)
     training = Training(forest=forest, boosting=boosting, partitions=args.partitions)
     settings = Settings(training=training, forecast_model=args.model, period=ForecastPeriod.of_years(*args.years))
     workspace = Workspace(build_session(), args.workspace.rstrip("/"), settings)
+    if args.apply_models:
+        return _apply_models(args, workspace)
     run = _open_run(args, workspace)
     if args.featured and (args.stage == "features" or "features" not in run.completed()):
         run.supply_features(adopt(read_csv(workspace.spark, args.featured)))
-    if args.stage is None:
+    if args.retrain:
+        retrain_and_promote(run)
+        run.start("forecast")
+    elif args.use_version:
+        run.use_version(args.model, args.use_version)
+        run.start("forecast")
+    elif args.stage is None:
         run.resume()
     elif not (args.featured and args.stage == "features"):
         run.start(args.stage)
-    return run
+    return stage_report(run)
+
+
+def _apply_models(args: argparse.Namespace, workspace: Workspace) -> DataFrame:
+    spark, folder = workspace.spark, f"{workspace.root}/applied"
+    if args.tables:
+        sources = Sources.from_tables(spark, args.tables)
+    elif args.exports:
+        sources = sources_from_folders(spark, *args.exports, folder)
+    else:
+        raise MissingInputError("--apply-models needs --tables or --exports")
+    apply_saved_models(ModelStore(spark, args.apply_models.rstrip("/")), sources, folder, workspace.settings.period)
+    return read_csv(spark, f"{folder}/metrics")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -56,7 +82,13 @@ def _parser() -> argparse.ArgumentParser:
         "--exports", nargs=2, metavar=("MONTHLY", "VACANCY"), help="semicolon exports, each a file or a folder"
     )
     source.add_argument("--featured", metavar="CSV", help="a ready featured table, in place of the first two stages")
-    parser.add_argument("--stage", choices=STAGES, help="run only this stage, even if it is complete")
+    action = parser.add_mutually_exclusive_group()
+    action.add_argument("--stage", choices=STAGES, help="run only this stage, even if it is complete")
+    action.add_argument(
+        "--retrain", action="store_true", help="refit the boosted model with the validation years; switch if it is better"
+    )
+    action.add_argument("--use-version", type=int, metavar="N", help="switch --model to this version and forecast")
+    action.add_argument("--apply-models", metavar="DIR", help="evaluate and forecast with the tree models saved there")
     parser.add_argument(
         "--model", choices=(*MODEL_NAMES, BEST), default=Settings.forecast_model, help="model to forecast with"
     )
@@ -66,8 +98,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--trees", type=int, default=Forest.n_trees, help="size of the forest")
     parser.add_argument("--iterations", type=int, default=Boosting.n_iterations, help="number of boosted trees")
+    parser.add_argument("--leaf-rows", type=int, default=Boosting.min_leaf_rows, help="fewest rows in a boosted leaf")
     parser.add_argument(
-        "--partitions", type=int, default=Training.partitions, help="tasks that train the trees; one per 500,000 rows"
+        "--partitions", type=int, default=Training.partitions, help="tasks that train the forest; one per 500,000 rows"
     )
     return parser
 

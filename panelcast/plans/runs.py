@@ -134,6 +134,15 @@ class Run:
         self.workspace.store_features(table)
         self.record("features", FINISHED)
 
+    def use_version(self, model: str, version: int) -> None:
+        """Switch a model to another of its saved versions, for instance to take back a retraining."""
+        self.workspace.models().versions(model).use(version)
+        self.outdate_results()
+
+    def outdate_results(self) -> None:
+        """Mark the stored evaluation and forecast as made by a model that is no longer in use."""
+        self.record("evaluate", STARTED)
+
     def record(self, stage: str, event: str) -> None:
         log.info("Attempt %d %s stage %r", self.attempt, event, stage)
         for number, output in enumerate(self._outputs(stage), start=len(self._entries())):

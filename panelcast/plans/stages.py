@@ -49,6 +49,13 @@ def forecast_columns(rows: DataFrame, *keys: str, date: str = "date") -> DataFra
     return rows.select(*keys, day.alias("date"), F.year(day).alias("year"), F.month(day).alias("month"), "prediction")
 
 
+def compare_models(scored: DataFrame, target: str) -> DataFrame:
+    """The error measures per `model` and `split`, and as `is_best` whether that model validated best."""
+    metrics = materialize(accuracy.measure_errors(scored, ["model", "split"], target))
+    best = accuracy.best_models(metrics, "model").select("model").scalar()
+    return metrics.withColumn("is_best", F.col("model").eqNullSafe(best))
+
+
 @dataclass(frozen=True)
 class Workspace:
     """A folder through which the stages hand over, and the stages that work on it."""
@@ -74,11 +81,11 @@ class Workspace:
         table, store, names = self.features(), self.models(), self.settings.training.models
         columns = ["split", table.spec.target, "prediction"]
         scored = {name: model.predict_holdout(table).select(columns) for name, model in store.load_each(names).items()}
-        metrics = materialize(accuracy.measure_errors(stack(scored, "model"), ["model", "split"], table.spec.target))
-        best = accuracy.best_models(metrics, "model").select("model").scalar()
+        ranked = compare_models(stack(scored, "model"), table.spec.target)
+        metrics = ranked.drop("is_best")
         curves = store.curves([name for name in names if name in ENSEMBLE_TYPES])
         tables = {
-            "metrics": partial(metrics.withColumn, "is_best", F.col("model").eqNullSafe(best)),
+            "metrics": lambda: ranked,
             "metrics_matrix": partial(accuracy.metrics_matrix, metrics, "model"),
             "validation_against_test": partial(accuracy.validation_against_test, metrics, "model"),
             "learning_curves": partial(accuracy.curve_series, curves, ["model"], "step"),
