@@ -85,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     action = parser.add_mutually_exclusive_group()
     action.add_argument("--stage", choices=STAGES, help="run only this stage, even if it is complete")
     action.add_argument(
-        "--retrain", action="store_true", help="refit the boosted model with the validation years; switch if it is better"
+        "--retrain", action="store_true", help="refit the boosted model with the validation years; switch if better"
     )
     action.add_argument("--use-version", type=int, metavar="N", help="switch --model to this version and forecast")
     action.add_argument("--apply-models", metavar="DIR", help="evaluate and forecast with the tree models saved there")

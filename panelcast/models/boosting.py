@@ -141,7 +141,8 @@ class BoostedTrees:
     def save(self, path: str) -> GBTRegressionModel:
         """Store the trees in a new folder as an MLlib model, with the base as its first tree, and load that."""
         start = mllib_format.Tree(1.0, [LEAF], [0.0], [0], [1], [self.base], [0.0])
-        mllib_format.write_sum_of_trees(self.spark, [start, *map(self._for_mllib, self.members)], self._n_features, path)
+        trees = [start, *map(self._for_mllib, self.members)]
+        mllib_format.write_sum_of_trees(self.spark, trees, self._n_features, path)
         return GBTRegressionModel.read().session(self.spark).load(path)
 
     @property

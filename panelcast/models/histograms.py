@@ -164,7 +164,7 @@ class Sample(NamedTuple):
 
 
 class Draw(NamedTuple):
-    """What one boosting iteration may use: the rows whose salted key falls in a share of all keys, and some features."""
+    """What one iteration may use: the rows whose salted key falls in a share of all keys, and some features."""
 
     salt: int
     row_share: float

@@ -60,10 +60,11 @@ def test_a_stopped_retraining_leaves_the_earlier_models_in_use(store, table, mon
             attempt()
 
     store.train(doubled, settings)
-    assert store.versions("forest").finished() == [1, 3] and predictions(store.load("forest"), table) != before["forest"]
-    store.versions("forest").use(1, reason="taken back")
+    assert store.versions("forest").finished() == [1, 3]
+    assert predictions(store.load("forest"), table) != before["forest"]
+    store.versions("forest").use(1, reason="undo")
     assert predictions(store.load("forest"), table) == before["forest"]
-    assert store.versions("forest").history() == [{"version": 1}, {"version": 3}, {"version": 1, "reason": "taken back"}]
+    assert store.versions("forest").history() == [{"version": 1}, {"version": 3}, {"version": 1, "reason": "undo"}]
     assert files.items() <= contents(store.path).items()
 
 
@@ -75,7 +76,8 @@ def test_a_fit_stopped_at_150_of_200_ends_as_an_unbroken_one(spark, store, table
     assert {path.name for path in Path(store.path).glob("boosted/trees/*/*.json")} == {"000000.json", "000150.json"}
 
     unbroken = ModelStore(spark, f"{tmp_path}/unbroken")
-    unbroken.train(table.with_rows(table.rows.replace("validation", "train")), replace(BOOSTED_ONLY, boosting=Boosting()))
+    with_newer_years = table.with_rows(table.rows.replace("validation", "train"))
+    unbroken.train(with_newer_years, replace(BOOSTED_ONLY, boosting=Boosting()))
     assert predictions(store.load("boosted", 2), table) == predictions(unbroken.load("boosted"), table)
     sizes = table.labelled("train", "validation").count(), table.labelled("test").count()
     assert decision[:5] == (2, 1, 2, *sizes) and decision.new_mae < decision.old_mae
@@ -161,7 +163,8 @@ def test_saved_models_are_applied_with_their_own_origin_and_left_alone(spark, sa
     metrics = read_csv(spark, f"{out}/applied/metrics").collect()
     assert {(row.model, row.split): row.mae for row in metrics} == pytest.approx(errors.to_dict())
     for model, future in rows[rows.split == "forecast"].sort_values("date").groupby("model"):
-        assert tuples(read_csv(spark, f"{out}/applied/forecast/{model}"), "prediction") == sorted(zip(future.prediction))
+        written = read_csv(spark, f"{out}/applied/forecast/{model}")
+        assert tuples(written, "prediction") == sorted(zip(future.prediction))
         for _, series in future.groupby("district_id"):
             assert len(series) == 24 and series.lag_3.tolist()[3:] == series.prediction.tolist()[:-3]
 
