@@ -15,10 +15,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.cluster import fits_broadcast, materialize, task_count
+from panelcast.cluster import broadcast_if_small, fits_broadcast, materialize, task_count
+from panelcast.llm.crowded_segments import finer_keys, probes
 from panelcast.llm.edit_distance import MAX_BOUND, bounded_edit_distances
 from panelcast.llm.support.arrays import SpanHashes, bounds_of, mix, pattern_hashes, ranges, run_bounds
 from panelcast.llm.support.documents import DOCUMENT, annotate, document_key, keyed_texts, or_empty
@@ -32,6 +33,9 @@ POSTINGS_PER_BUCKET = 1_000_000
 LINES_PER_BLOCK = 4096
 _PAIRS_PER_STEP = 1 << 17
 
+# More lines than this under one key are not compared with each other, but joined again on finer keys.
+CROWD = 4096
+
 # Two independent hashes, 96 bits together, stand for a line's content.
 _CONTENT = ("line_id", "checksum")
 _PLACE = (*DOCUMENT, "line_no")
@@ -49,6 +53,15 @@ class _Tolerance:
         """By how many edits two lines may differ, given the length of the longer one."""
         return self.max_edits * np.minimum(longer, self.min_length) // self.min_length
 
+    def bounds(self, length: Column) -> Column:
+        """The numbers of edits that may apply to a line of this length, as the longer or the shorter one of a pair."""
+
+        def allowed(longer: Column) -> Column:
+            return F.floor(self.max_edits * F.least(longer, F.lit(self.min_length)) / self.min_length)
+
+        every = F.sequence(F.lit(1), F.lit(self.max_edits))
+        return F.filter(every, lambda edits: edits.between(allowed(length), allowed(length + edits)))
+
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 15) -> DataFrame:
     """Remove every line that equals an earlier line of the corpus or lies within `max_edits` character edits of one.
@@ -114,7 +127,7 @@ def _near_copies(lines: DataFrame, n_lines: int, tolerance: _Tolerance) -> DataF
     The index is probed with hashes alone. Only the lines that share a key with another line move as text. If those
     are too many to broadcast, a sieve lets a few others pass as well, which the join with the keys then drops.
     """
-    n_buckets = math.ceil(n_lines * len(_probes(tolerance.max_edits)) / POSTINGS_PER_BUCKET)
+    n_buckets = math.ceil(n_lines * len(probes(tolerance.max_edits)) / POSTINGS_PER_BUCKET)
     route = Route(max(task_count(lines.sparkSession), n_buckets))
     postings = map_texts(lines.select("line_id", "line"), partial(_send_postings, route, tolerance), PARCELS)
     keys = materialize(
@@ -132,24 +145,23 @@ def _near_copies(lines: DataFrame, n_lines: int, tolerance: _Tolerance) -> DataF
     suspects = materialize(
         sifted.groupBy("line_id", "line").agg(F.min(F.struct(*_PLACE)).alias("first")).join(keys, "line_id")
     )
-    members = suspects.select("first.*", "line", F.inline("keys"))
+    members = _in_small_groups(suspects, tolerance).select("first.*", "line", "key", "is_segment")
     verify = partial(_with_earlier_match, tolerance)
     return compare_in_tiles(members, _PLACE, LINES_PER_BLOCK, verify, "doc_id long, version long, line_no int")
 
 
-def _probes(max_edits: int) -> list[tuple[int, int, int]]:
-    """Each substring to look up, as how much shorter the partner is, the partner's segment, and that one's shift.
-
-    Some unchanged segment `i` has at most `i` edits before it and `max_edits - i` after it, which bounds its shift
-    from either end of the line.
-    """
-    return [
-        (shorter_by, segment, shift)
-        for shorter_by in range(max_edits + 1)
-        for segment in range(max_edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter_by - shift) <= max_edits - segment
-    ]
+def _in_small_groups(suspects: DataFrame, tolerance: _Tolerance) -> DataFrame:
+    """A row per line and key. The lines under crowded keys get finer ones in their place."""
+    members = suspects.select("line_id", "first", "line", F.inline("keys"))
+    crowded = materialize(members.groupBy("key").count().where(F.col("count") > CROWD).drop("count"))
+    if crowded.isEmpty():
+        return members
+    crowded = broadcast_if_small(crowded)
+    in_crowds = members.join(crowded, "key", "left_semi").select("line_id").distinct()
+    lines = materialize(suspects.drop("keys").join(in_crowds, "line_id", "left_semi"))
+    bounded = lines.withColumn("edits", F.explode(tolerance.bounds(F.length("line"))))
+    regrouped = lines.join(finer_keys(bounded, tolerance.max_edits, CROWD), "line_id")
+    return members.join(crowded, "key", "left_anti").unionByName(materialize(regrouped))
 
 
 def _postings(batch: pa.RecordBatch, tolerance: _Tolerance) -> Iterator[pa.RecordBatch]:
@@ -163,7 +175,7 @@ def _postings(batch: pa.RecordBatch, tolerance: _Tolerance) -> Iterator[pa.Recor
         rows = np.flatnonzero((tolerance.edits(lengths) <= edits) & (edits <= tolerance.edits(lengths + edits)))
         if not len(rows):
             continue
-        shorter_by, segment, shift = np.array(_probes(edits)).T
+        shorter_by, segment, shift = np.array(probes(edits)).T
         first, last, length = bounds[rows, None], bounds[rows + 1, None], lengths[rows, None] - shorter_by
         start, end = (first + shift + length * edge // (edits + 1) for edge in (segment, segment + 1))
         hashes = span_hashes(start.clip(first, last), end.clip(first, last))

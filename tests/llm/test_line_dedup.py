@@ -53,7 +53,36 @@ def test_removed_lines_equal_those_of_all_pairs(spark, monkeypatch, configure, m
     rng = random.Random(max_edits)
     originals = ["".join(rng.choices("abc ", k=rng.choice([5, 19, 20, 21, 22, 40]))) for _ in range(25)] + ["", " \r"]
     texts = [[with_typos(rng, rng.choice(originals), rng.randint(0, 3)) for _ in range(5)] for _ in range(70)]
+    assert_as_by_all_pairs(spark, texts, max_edits, min_length)
 
+
+@pytest.mark.parametrize("max_edits, min_length", [(2, 15), (3, 9)])
+def test_crowded_keys_are_split_without_losing_a_pair(spark, monkeypatch, max_edits, min_length):
+    monkeypatch.setattr(line_dedup, "CROWD", 12)
+    rng = random.Random(max_edits)
+
+    def line():
+        template = rng.choice(["Posted by {}{}", "{} likes this {}", "{}é😀{} said", "No {}", "Go to page {:.1}"])
+        filled = template.format(*("".join(rng.choices("abcdef", k=3)) for _ in range(2)))
+        return with_typos(rng, filled, rng.choice([0, 0, 1, 2]))
+
+    assert_as_by_all_pairs(spark, [[line() for _ in range(4)] for _ in range(100)], max_edits, min_length)
+
+
+def test_templated_lines_that_do_not_match_are_never_all_compared(spark, monkeypatch):
+    compare_in_tiles, largest = line_dedup.compare_in_tiles, []
+
+    def watched(members, *arguments):
+        largest.append(members.groupBy("key").count().agg(F.max("count")).first()[0])
+        return compare_in_tiles(members, *arguments)
+
+    monkeypatch.setattr(line_dedup, "compare_in_tiles", watched)
+    text = "concat('Posted in the forum by user ', md5(string(id % 20000)), repeat('!', int(id / 20000))) AS text"
+    cut = remove_repeated_lines(spark.range(20_003).selectExpr("id AS doc_id", text))
+    assert tuples(cut.where("text = ''"), "doc_id") == [(20_000,), (20_001,), (20_002,)] and max(largest) < 10
+
+
+def assert_as_by_all_pairs(spark, texts, max_edits, min_length):
     def repeats(line, earlier):
         allowed = min(max_edits, max_edits * max(len(line), len(earlier)) // min_length)
         return abs(len(line) - len(earlier)) <= allowed and levenshtein(line, earlier) <= allowed
