@@ -1,14 +1,16 @@
 """Near-duplicate vectors by cross-polytope hashing with multiprobe (Andoni et al. 2015).
 
 A vector is rotated at random, and its hash is the signed axis that it lies closest to. Vectors at a small angle mostly
-share that axis, or else one's axis is among the other's runners-up. Every candidate pair is verified by its cosine.
+share that axis, or else one's axis is among the other's runners-up. Vectors that meet by chance are told apart by a
+short sketch before either is copied, and every other candidate pair is verified by its cosine.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +20,15 @@ from pyspark.sql import functions as F
 from panelcast.cluster import materialize, task_count
 from panelcast.llm.support.arrays import mix, run_bounds
 from panelcast.llm.support.components import contract, spread_minimum
-from panelcast.llm.support.documents import annotate
-from panelcast.llm.support.text import chunked_udf
+from panelcast.llm.support.documents import add_fields, annotate
+from panelcast.llm.support.text import chunked_udf, record_array
 from panelcast.llm.support.tiles import compare_in_tiles, tile_extents
-from panelcast.operators.joins import lookup_join
 
-VECTORS_PER_BLOCK = 2048
+VECTORS_PER_BLOCK = 512
+SKETCHES_PER_BLOCK = 2048
+
+# A sketch says on which side of so many random planes a vector lies, and wrongly parts this share of the true pairs.
+_SKETCH, _SKETCH_BITS, _SKETCH_MISSES = ("sketch_low", "sketch_high"), 128, 1e-6
 
 # Components that are rotated at once, and rows whose cosines come from one matrix product.
 _CHUNK_COMPONENTS = 1 << 13
@@ -61,6 +66,11 @@ class CrossPolytope:
             keys, costs = np.take_along_axis(keys, best, axis=-1), np.take_along_axis(costs, best, axis=-1)
         return keys.view(np.int64)
 
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """Each row's sketch as machine words. A bit differs between two rows with the chance of their angle over pi."""
+        planes = np.random.default_rng(self.seed).normal(size=(vectors.shape[1], _SKETCH_BITS))
+        return np.packbits(vectors @ planes > 0, axis=1).view(np.int64)
+
     def _rotated(self, vectors: np.ndarray) -> np.ndarray:
         """Each row under each table's and hash's rotation: three times random signs and a Hadamard transform."""
         size = 1 << (max(vectors.shape[1], self.n_probes, 16) - 1).bit_length()
@@ -91,18 +101,20 @@ def link_near_duplicates(
     """
     embedding = F.col("embedding")
     usable = F.forall(embedding, lambda x: F.abs(x) < float("inf")) & F.exists(embedding, lambda x: x != 0)
-    nodes = materialize(
+    distinct = (
         vectors.where(usable)
         .groupBy("embedding")
         .agg(F.min("vec_id").alias("component_id"), F.count_distinct(F.struct("vec_id")).alias("copies"))
         .repartition(task_count(vectors.sparkSession), "embedding")
         .sortWithinPartitions("embedding")
         .withColumn("node", F.monotonically_increasing_id())
-        .withColumn("keys", chunked_udf(partial(_keys, index), "array<long>", _CHUNK_COMPONENTS)(embedding))
     )
+    returns = ", ".join(["keys array<long>", *(f"{word} long" for word in _SKETCH)])
+    hashes = chunked_udf(partial(_hashes, index), returns, _CHUNK_COMPONENTS)
+    nodes = materialize(add_fields(distinct, hashes(embedding)))
     # Tiles are ordered by content, so that the same pairs are found under any partitioning.
-    ranked = nodes.drop("component_id").withColumn("rank", F.xxhash64(embedding))
-    members = materialize(_visits(nodes, index)).join(ranked, "node")
+    ranked = nodes.drop("component_id", *_SKETCH).withColumn("rank", F.xxhash64(embedding))
+    members = materialize(_visits(nodes, index, min_cosine)).join(ranked, "node")
     verify = partial(_verify_tiles, index, min_cosine)
     found = materialize(
         compare_in_tiles(members, ["rank", "node"], VECTORS_PER_BLOCK, verify, "node long, parent long, n_links long")
@@ -124,10 +136,10 @@ def link_near_duplicates(
     return annotate(vectors, findings, {"embedding": embedding}, fields)
 
 
-def _smallest(values: np.ndarray, count: int) -> np.ndarray:
-    """The places of the `count` smallest values along the last axis, in ascending order; ties go to the first."""
+def _smallest(values: np.ndarray, n: int) -> np.ndarray:
+    """The places of the `n` smallest values along the last axis, in ascending order; ties go to the first."""
     values, places = values.copy(), []
-    for _ in range(count):
+    for _ in range(n):
         places.append(values.argmin(axis=-1, keepdims=True))
         np.put_along_axis(values, places[-1], np.inf, axis=-1)
     return np.concatenate(places, axis=-1)
@@ -144,20 +156,43 @@ def _runs_of_one_length(embeddings: pa.ListArray) -> list[slice]:
     return [slice(*run) for run in pairwise(run_bounds(embeddings.value_lengths().to_numpy()).tolist())]
 
 
-def _keys(index: CrossPolytope, embeddings: pa.ListArray) -> pa.ListArray:
-    keys = np.concatenate([index.keys(_unit_rows(embeddings[run])) for run in _runs_of_one_length(embeddings)])
-    return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * keys[0].size, keys.ravel())
+def _hashes(index: CrossPolytope, embeddings: pa.ListArray) -> pa.StructArray:
+    runs = [_unit_rows(embeddings[run]) for run in _runs_of_one_length(embeddings)]
+    keys, sketches = (np.concatenate([*map(hashed, runs)]) for hashed in (index.keys, index.sketches))
+    per_vector = pa.ListArray.from_arrays(np.arange(len(keys) + 1) * keys[0].size, keys.ravel())
+    return record_array(keys=per_vector, **dict(zip(_SKETCH, sketches.T)))
 
 
-def _visits(nodes: DataFrame, index: CrossPolytope) -> DataFrame:
-    """`node`, `key` and its `slot` among the node's keys, for the buckets with a resident and another vector.
+def _visits(nodes: DataFrame, index: CrossPolytope, min_cosine: float) -> DataFrame:
+    """`node`, `key` and its `slot` among the node's keys, wherever it meets a vector with a similar sketch.
 
-    Most probes find nobody, and this is settled on keys alone before any vector is copied.
+    Most probes find nobody or only strangers, and this is settled before any vector is copied.
     """
-    visits = nodes.select("node", F.posexplode("keys").alias("slot", "key"))
-    buckets = visits.groupBy("key").agg(F.count("*").alias("n"), F.min(F.col("slot") % index.n_probes).alias("probe"))
-    shared = buckets.where((F.col("n") > 1) & (F.col("probe") == 0)).select("key")
-    return lookup_join(visits, materialize(shared), ["key"])
+    visits = nodes.select("node", *_SKETCH, F.posexplode("keys").alias("slot", "key"))
+    screen = partial(_screen, index.n_probes, sketch_radius(min_cosine))
+    return compare_in_tiles(visits, ["node"], SKETCHES_PER_BLOCK, screen, "node long, slot int, key long").distinct()
+
+
+def sketch_radius(min_cosine: float) -> int:
+    """In how many bits the sketches of two vectors at this cosine differ at most, bar one pair in a million."""
+    flips, bits = math.acos(min(max(min_cosine, -1), 1)) / math.pi, _SKETCH_BITS
+    chances = [math.comb(bits, n) * flips**n * (1 - flips) ** (bits - n) for n in range(bits + 1)]
+    return int(np.searchsorted(np.cumsum(chances), 1 - _SKETCH_MISSES))
+
+
+def _screen(n_probes: int, radius: int, tiles: pa.RecordBatch) -> pa.RecordBatch:
+    """The visits that are within the radius of another in their tile, one of the two being a resident's."""
+    (_, ends), side = tile_extents(tiles), tiles["side"].to_numpy()
+    is_resident = tiles["slot"].to_numpy() % n_probes == 0
+    sketches = [tiles[word].to_numpy().view(np.uint64) for word in _SKETCH]
+    promising, a = np.zeros(tiles.num_rows, bool), np.arange(tiles.num_rows)
+    for distance in count(1):
+        if not len(a := a[a + distance < ends[a]]):
+            return tiles.select(["node", "slot", "key"]).filter(promising)
+        b = a + distance
+        close = sum(np.bitwise_count(word[a] ^ word[b]) for word in sketches) <= radius
+        close &= (is_resident[a] | is_resident[b]) & (side[a] == -side[b])
+        promising[a[close]] = promising[b[close]] = True
 
 
 def _verify_tiles(index: CrossPolytope, min_cosine: float, tiles: pa.RecordBatch) -> pa.RecordBatch:

@@ -49,6 +49,22 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert all(n_links == 0 and kept for _, n_links, _, kept in result[900:])
 
 
+@pytest.mark.parametrize("n_strangers", [2000, 20_000])
+def test_recall_holds_and_hardly_a_stranger_is_copied_however_many_there_are(spark, monkeypatch, n_strangers):
+    compare_in_tiles, travelling = embedding_dedup.compare_in_tiles, []
+
+    def watched(members, *arguments):
+        travelling.append(members.select("node").distinct().count())
+        return compare_in_tiles(members, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "compare_in_tiles", watched)
+    rng = np.random.default_rng(17)
+    rows = unit(rng.normal(size=(n_strangers, 64)))
+    result = linked(spark, np.vstack([rows, at_cosine(rng, rows[:300], 0.950001)]))
+    assert sum(component == vec_id - n_strangers for vec_id, _, component, _ in result[n_strangers:]) >= 294
+    assert travelling[-1] < 600 + n_strangers / 100
+
+
 def test_links_of_a_large_cluster_a_chain_and_copies_are_counted_once(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "VECTORS_PER_BLOCK", 70)
     rng = np.random.default_rng(16)
