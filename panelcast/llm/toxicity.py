@@ -88,13 +88,12 @@ class ToxicityTraining:
     """How to train a `ToxicityModel`. Both the counts and the fit use all examples.
 
     Rare n-grams have large ratios by chance, and a long text holds thousands of them. So a bucket becomes a feature
-    only if its G statistic against the label is `min_evidence` or more, and among the `max_features` highest.
+    only if its G statistic against the label is `min_evidence` or more. The number of buckets bounds the model.
     """
 
     ngrams: CharacterNgrams = CharacterNgrams()
     smoothing: float = 1.0
     min_evidence: float = 10.0
-    max_features: int = 20_000
     l2_penalty: float = 0.5
     max_iterations: int = 30
 
@@ -132,14 +131,8 @@ class ToxicityTraining:
         evidence = 2 * sum(F.zeroifnull(F.col(side) * F.log(F.col(side) / (n_texts * shares[side]))) for side in shares)
         # The labels share the added count by their sizes, so that smoothing does not favour the rarer one.
         clean, toxic = (F.col(side) / shares[side] + 2 * self.smoothing for side in shares)
-        chosen = (
-            counts.where(evidence >= self.min_evidence)
-            .orderBy(evidence.desc(), "bucket")
-            .limit(self.max_features)
-            .select("bucket", F.log(toxic / clean).alias("ratio"))
-            .toArrow()
-            .sort_by("bucket")
-        )
+        ratios = counts.where(evidence >= self.min_evidence).select("bucket", F.log(toxic / clean).alias("ratio"))
+        chosen = ratios.toArrow().sort_by("bucket")
         return chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
 
     def _bucket_counts(self, examples: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """The toxicity classifier, on made-up texts in which a few invented words stand for insults."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,31 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert sum(row.predicted == row.doc_id % 2 for row in scored.collect()) >= 196
 
 
+def test_the_model_is_a_plain_logistic_fit_on_log_count_ratios(spark):
+    rng, training = random.Random(4), ToxicityTraining(CharacterNgrams(sizes=(5,)), max_iterations=60)
+    rows = [(example(rng, n % 3 == 0), int(n % 3 == 0 or n % 17 == 0)) for n in range(120)]
+    rows.append(("nothing to see " * 100_000 + "grobnak", 1))
+    held = [{text[at : at + 5] for at in range(len(text) - 4)} for text in (f" {row[0]} " for row in rows)]
+    toxic, clean = (Counter(g for grams, row in zip(held, rows) if row[1] == label for g in grams) for label in (1, 0))
+    share = toxic.total() / (toxic + clean).total()
+
+    ratios = {}
+    for gram, n_texts in (toxic + clean).items():
+        sides = (toxic[gram], share), (clean[gram], 1 - share)
+        if 2 * sum(n * math.log(n / n_texts / expected) for n, expected in sides if n) >= training.min_evidence:
+            ratios[gram] = math.log((toxic[gram] / share + 2) / (clean[gram] / (1 - share) + 2))
+    x = np.array([[1, *(ratio * (gram in grams) for gram, ratio in ratios.items())] for grams in held])
+    y, penalty = np.array([label for _, label in rows]), np.diag([0, *[training.l2_penalty] * len(ratios)])
+    weights = np.zeros(len(penalty))
+    for _ in range(30):
+        scores = 1 / (1 + np.exp(-x @ weights))
+        weights -= np.linalg.solve(x.T * scores * (1 - scores) @ x + penalty, x.T @ (scores - y) + penalty @ weights)
+
+    fitted = training.fit(examples := local_frame(spark, rows, EXAMPLES))
+    assert len(fitted.buckets) == len(ratios)
+    assert [row.score for row in fitted.score(examples).collect()] == pytest.approx(scores, abs=2e-3)
+
+
 def test_odd_rows_are_scored_whole_and_in_place(spark, model):
     long_text = "nothing to see " * 100_000
     rows = [(1, None), (2, ""), (3, long_text), (4, long_text + "GROBNAK"), (None, "Müdlump"), (None, "Müdlump")]
