@@ -99,6 +99,15 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     return find_contamination(with_whole_row(docs), benchmark, seeds).where(~F.col("contaminated")).select("row.*")
 
 
+def hits_per_item(checked: DataFrame) -> DataFrame:
+    """In how many rows of `find_contamination` each item was found, as `n_documents`; items without a hit are absent.
+
+    Look at this before dropping anything: an item that is only a common word or phrase flags every text that holds it.
+    """
+    items = checked.select(F.explode(F.array_distinct("overlaps.item_id")).alias("item_id"))
+    return items.groupBy("item_id").agg(F.count("*").alias("n_documents"))
+
+
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     items = benchmark.groupBy("text").agg(F.min("item_id").cast("bigint").alias("item_id"))
     item_seeds = materialize(
@@ -130,7 +139,9 @@ def _bitmap_of(item_seeds: DataFrame) -> Broadcast:
     return item_seeds.sparkSession.sparkContext.broadcast((bits, bitmap))
 
 
-def _seed_table(texts: DataFrame, seeds: SpacedSeeds, sizes: Iterable[int], bitmap: Broadcast | None = None) -> DataFrame:
+def _seed_table(
+    texts: DataFrame, seeds: SpacedSeeds, sizes: Iterable[int], bitmap: Broadcast | None = None
+) -> DataFrame:
     """A row for each seed that the bitmap lets pass, with the columns of `texts` other than the text.
 
     `context` holds the hashes of all words less than a window away from the seed's `position`, and 0 beyond the text.

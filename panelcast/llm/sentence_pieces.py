@@ -46,6 +46,8 @@ class SentencePieces:
     @classmethod
     def load(cls, path: str | Path | None = None) -> SentencePieces:
         """Read a model file, by default `DEFAULT_MODEL` in the folder that `TOKENIZER_DIR` names."""
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise FileNotFoundError(f"give the model's path, or set TOKENIZER_DIR to the folder with {DEFAULT_MODEL}")
         return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
 
     def encode(self, text: Column | str) -> Column:
