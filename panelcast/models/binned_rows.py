@@ -19,9 +19,12 @@ from panelcast.models.binning import quantile_thresholds, to_bins
 from panelcast.models.examples import Examples
 from panelcast.models.histograms import Draw, Growth, Histogram, Residuals, Trees, residual_unit
 
-# With fewer feature values than this, a task takes longer to start than to count them.
+# Tasks follow the data, with at least so many feature values each.
 VALUES_PER_TASK = 1 << 19
 
+# One core counts so many feature values in about the time that Spark takes to run a job at all.
+SMALL_VALUES = 1 << 22
+
 # A row of this table is a block of training rows: a byte per feature, and eight each for the key and the residual.
 _BLOCKS = "bins binary, keys binary, residuals binary"
 
@@ -57,15 +60,16 @@ class BinnedRows:
         base, unit = base / train.count * step, residual_unit(highest - lowest, train.count)
 
         thresholds = quantile_thresholds(train.rows, features, train.n_features, max_bins)
-        n_tasks = min(math.ceil(train.count * train.n_features / VALUES_PER_TASK), train.partitions)
+        n_values = train.count * train.n_features
+        n_tasks = 1 if n_values <= SMALL_VALUES else min(n_values // VALUES_PER_TASK, train.partitions)
         rows = train.rows.select(features.alias("features"), "key", ((label - base) / unit).alias("residual"))
         blocks = materialize(rows.coalesce(n_tasks).mapInArrow(partial(_bin, thresholds), _BLOCKS))
         return cls(blocks, train.count, n_tasks, thresholds, base, unit, f"{train.count} {checksum}")
 
     @property
     def is_small(self) -> bool:
-        """Whether the rows are no more than one task's least share, about two megabytes."""
-        return self.n_rows * len(self.thresholds) <= VALUES_PER_TASK
+        """Whether the rows are too few to be worth sharing out: with seven features, 14 MB at most."""
+        return self.n_rows * len(self.thresholds) <= SMALL_VALUES
 
     def less(self, members: Sequence[Trees]) -> BinnedRows:
         return replace(self, pending=(*self.pending, *members))
