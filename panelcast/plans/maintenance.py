@@ -29,7 +29,7 @@ class PanelStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         counts = ", ".join(f"{name} bigint" for name in COUNTS)
         schema = f"{_MONTH_SCHEMA}, report_id bigint, {counts}, first_load int, last_load int"
-        self.table = KeyedTable(spark, path, schema, MONTH_KEYS)
+        self.table = KeyedTable(spark, path, schema, MONTH_KEYS, "month_start", by_year=True)
 
     def merge(self, reports: DataFrame, load: int) -> None:
         """Insert new months and replace those that get a higher `report_id`. Unusable rows are set aside."""
@@ -53,7 +53,7 @@ class PublishedForecasts:
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, self._SCHEMA, self._KEYS, partition_by="district_id")
+        self._table = KeyedTable(spark, path, self._SCHEMA, self._KEYS, "forecast_date", by_year=True)
 
     def merge(self, forecasts: DataFrame) -> None:
         """Merge usable forecasts that carry their run's `model_type` and `issued_at`.
@@ -65,8 +65,7 @@ class PublishedForecasts:
             F.collect_set("run_id").alias("run_ids"),
         )
         # A load covers every district but few months, so the stored rows are narrowed down by month.
-        first, last = forecasts.agg(F.min("forecast_date"), F.max("forecast_date")).first()
-        stored = self._table.read().where(F.col("forecast_date").between(first, last))
+        stored = self._table.read(needed=materialize(forecasts.select("forecast_date").distinct()))
         stored = stored.withColumnsRenamed({"newest": "stored_newest", "run_ids": "stored_run_ids"})
         known = F.coalesce("stored_run_ids", F.array())
         self._table.commit(
@@ -92,9 +91,10 @@ class FeatureStore:
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._panel = KeyedTable(spark, f"{path}/panel", self._PANEL, MONTH_KEYS)
-        self._communes = KeyedTable(spark, f"{path}/communes", self._COMMUNES, self._COMMUNE_KEYS)
-        self._features = KeyedTable(spark, f"{path}/features", self._FEATURES, MONTH_KEYS)
+        yearly = partial(KeyedTable, spark, by_year=True)
+        self._panel = yearly(f"{path}/panel", self._PANEL, MONTH_KEYS, "month_start")
+        self._communes = yearly(f"{path}/communes", self._COMMUNES, self._COMMUNE_KEYS, "year")
+        self._features = yearly(f"{path}/features", self._FEATURES, MONTH_KEYS, "month_start")
 
     def read(self) -> DataFrame:
         return self._features.read().drop("change")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from panelcast.cluster import broadcast_if_small, local_frame, materialize, task_count
 from panelcast.sources import storage
@@ -18,7 +18,7 @@ _PART = "_part"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key, in hashed partitions that are each one folder of plain Parquet.
+    """One row per key, in partitions that are each one folder of plain Parquet.
 
     A commit merges its rows into the partitions that they touch, writes those to a new folder, notes where each
     partition now lies, and then creates a marker. Readers go by the newest marker, so they never see a commit that was
@@ -29,6 +29,8 @@ class KeyedTable:
         keys: The columns that identify a row; never null.
         partition_by: The column whose hash picks the partition, by default the first key. The keys must decide it.
         n_partitions: For a new table, by default one per shuffle task. An existing one keeps its number.
+        by_year: Give a new table a partition for each year of `partition_by`, a date or a year, instead. That suits
+            loads that hold every series but only a few months. A large year is still written by many tasks.
     """
 
     spark: SparkSession
@@ -37,6 +39,7 @@ class KeyedTable:
     keys: Sequence[str]
     partition_by: str | None = None
     n_partitions: int | None = None
+    by_year: bool = False
 
     def read(self, needed: DataFrame | None = None) -> DataFrame:
         """The table as of its latest commit.
@@ -80,10 +83,10 @@ class KeyedTable:
     def _commits(self) -> list[str]:
         return storage.list_names(self.spark, f"{self.path}/commits")
 
-    def _layout(self) -> tuple[int, dict[str, str]]:
-        """The number of partitions, and the folder of each one that has rows."""
+    def _layout(self) -> tuple[int | None, dict[str, str]]:
+        """The number of hashed partitions, or None for yearly ones, and the folder of each partition that has rows."""
         if not (commits := self._commits()):
-            return self.n_partitions or task_count(self.spark), {}
+            return None if self.by_year else self.n_partitions or task_count(self.spark), {}
         layout = storage.read_json(self.spark, f"{self.path}/data/{commits[-1]}/_layout.json")
         if "folders" not in layout:
             raise ValueError(f"{self.path} is stored as batches of changes; rebuild the table in a new folder")
@@ -93,11 +96,14 @@ class KeyedTable:
     def _partition_column(self) -> str:
         return self.partition_by or self.keys[0]
 
-    def _partition(self, n_partitions: int) -> Column:
+    def _partition(self, n_partitions: int | None) -> Column:
         field = StructType.fromDDL(self.schema)[self._partition_column]
-        return F.pmod(F.xxhash64(F.col(field.name).cast(field.dataType)), n_partitions).alias(_PART)
+        value = F.col(field.name).cast(field.dataType)
+        if n_partitions is None:
+            return (F.year(value) if isinstance(field.dataType, DateType) else value).alias(_PART)
+        return F.pmod(F.xxhash64(value), n_partitions).alias(_PART)
 
-    def _touched(self, rows: DataFrame, n_partitions: int) -> list[str]:
+    def _touched(self, rows: DataFrame, n_partitions: int | None) -> list[str]:
         return [f"{_PART}={number}" for (number,) in rows.select(self._partition(n_partitions)).distinct().collect()]
 
     def _scan(self, folders: dict[str, str]) -> DataFrame:
@@ -106,7 +112,7 @@ class KeyedTable:
         paths = [f"{self.path}/data/{folder}/{name}" for name, folder in folders.items()]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, n_partitions: int, untouched: dict[str, str]) -> None:
+    def _write(self, rows: DataFrame, n_partitions: int | None, untouched: dict[str, str]) -> None:
         """Commit a table that consists of these rows and the `untouched` partitions."""
         number = 1 + max((int(name.partition("-")[0]) for name in self._commits()), default=0)
         folder = f"{number:09d}-{uuid.uuid4().hex}"

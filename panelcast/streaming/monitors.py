@@ -25,7 +25,7 @@ class YearlyTotals:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = "district_id bigint, year int, n_months bigint, total_y bigint"
-        self._totals = KeyedTable(spark, path, schema, ["district_id", "year"])
+        self._totals = KeyedTable(spark, path, schema, ["district_id", "year"], "year", by_year=True)
 
     def follow(self, reports: DataFrame) -> DataStreamWriter:
         """The state of a district's year is twelve slots, each with the latest report of its month."""

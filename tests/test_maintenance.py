@@ -63,6 +63,21 @@ def test_a_commit_that_stops_midway_is_never_seen(spark, tmp_path, monkeypatch):
     assert (tuples(reader_from_before), tuples(table.read())) == ([("old", 1)], [("new", 1)])
 
 
+def test_one_month_for_all_districts_rewrites_only_its_year(spark, tmp_path_factory):
+    def load(days):
+        reports = [report(100 * day.toordinal() + n, day, n, 5) for day in days for n in range(30)]
+        data_dir = made_up_tables.write({"debt_reports": reports}, tmp_path_factory.mktemp("load"))
+        return districts.read_reports(spark, data_dir)
+
+    store = maintenance.PanelStore(spark, str(tmp_path_factory.mktemp("panel")))
+    store.merge(load(months(2020, 40)), 1)
+    before = set(store.table.read().inputFiles())
+    store.merge(load(months(2023, 1, 5)), 2)
+    written = spark.read.parquet(*set(store.table.read().inputFiles()) - before)
+    assert tuples(written.groupBy(F.year("month_start")).count()) == [(2023, 5 * 30)]
+    assert store.table.read().count() == 41 * 30
+
+
 def test_a_load_delivered_again_changes_nothing(spark, awkward_dir, tmp_path):
     once = tuples(maintenance.upsert_monthly_panel(spark, awkward_dir, str(tmp_path)))
     store = maintenance.PanelStore(spark, f"{tmp_path}/monthly_panel")
