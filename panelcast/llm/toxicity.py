@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.cluster import fits_broadcast, materialize
+from panelcast.cluster import fits_broadcast, materialize, short_lived_shuffles
 from panelcast.llm.support.arrays import MULTIPLIER, sorted_distinct
 from panelcast.llm.support.sieve import Sieve
 from panelcast.llm.support.text import chunked_udf, chunks, code_points, map_texts, record_array
@@ -104,11 +104,11 @@ class ToxicityTraining:
         examples, the model has no features and gives every text 0.5.
         """
         usable = examples.where(F.col(label).isin(0, 1))
-        examples = materialize(
-            usable.select(F.make_valid_utf8("text").alias("text"), F.col(label).cast("int").alias("label")).distinct()
-        )
+        texts = usable.select(F.make_valid_utf8("text").alias("text"), F.col(label).cast("int").alias("label"))
+        with short_lived_shuffles(examples.sparkSession):
+            examples = materialize(texts.distinct())
+            buckets, ratios = self._log_count_ratios(examples)
         n_examples = examples.count()
-        buckets, ratios = self._log_count_ratios(examples)
         if not len(buckets):
             return ToxicityModel(self.ngrams, buckets, ratios, 0.0)
         # Standardising the features would undo their scaling.
@@ -117,7 +117,7 @@ class ToxicityTraining:
         )
         # Every task sends a whole gradient in every iteration, so there are no more of them than the rows need.
         n_tasks = max(examples.sparkSession.sparkContext.defaultParallelism, n_examples // _EXAMPLES_PER_TASK)
-        fitted = learner.fit(materialize(self._scaled_features(examples, buckets, ratios).repartition(n_tasks)))
+        fitted = learner.fit(materialize(self._scaled_features(examples, buckets, ratios)).coalesce(n_tasks))
         return ToxicityModel(self.ngrams, buckets, ratios * fitted.coefficients.toArray(), fitted.intercept)
 
     def _log_count_ratios(self, examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
