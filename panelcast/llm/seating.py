@@ -8,9 +8,10 @@ from __future__ import annotations
 import numpy as np
 
 from panelcast.llm.support.arrays import mix, run_bounds
+from panelcast.llm.stirling import log_stirling
 
-# Beyond this many customers, a table of Stirling numbers gets large and their normal limit accurate.
-EXACT_CUSTOMERS = 1024
+# Up to this many customers all Stirling numbers are tabulated. Beyond, only the few that a draw needs are worked out.
+TABULATED_CUSTOMERS = 1024
 
 
 def uniform(hashes: np.ndarray) -> np.ndarray:
@@ -39,11 +40,12 @@ def seat(customers: np.ndarray, appeal: np.ndarray, discount: float, hashes: np.
 
     A seating weighs `appeal` for each table that is opened, and `n - discount` for each customer who joins `n`
     others. Summed over all seatings at `t` tables, that is `appeal ** t` times a generalised Stirling number
-    (Teh 2006). Predictions need only `t`, so it is drawn directly, at a cost that a frequent dish does not raise.
+    (Teh 2006). Predictions need only `t`, so it is drawn directly, by exactly those weights however many the
+    customers are, and at a cost that a frequent dish does not raise.
     """
     tables = np.minimum(customers, 1)
-    many = customers > EXACT_CUSTOMERS
-    tables[many] = _seat_many(customers[many], appeal[many], discount, hashes[many])
+    if (many := customers > TABULATED_CUSTOMERS).any():
+        tables[many] = _seat_many(customers[many], appeal[many], discount, hashes[many])
     few = np.flatnonzero((customers > 1) & ~many)
     few = few[np.argsort(customers[few])]
     log_stirling = np.zeros(1)
@@ -58,7 +60,48 @@ def seat(customers: np.ndarray, appeal: np.ndarray, discount: float, hashes: np.
 
 
 def _seat_many(customers: np.ndarray, appeal: np.ndarray, discount: float, hashes: np.ndarray) -> np.ndarray:
-    """Draw from the normal limit, whose moments follow from the saddle point of the Stirling numbers' series.
+    """Draw by rejection. The log weights are concave in `t`, so a line through two neighbours lies above all others.
+
+    One such line on either side of the mode makes a roof, under which proposals are geometric.
+    """
+
+    def log_weight(rows: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        return log_stirling(customers[rows], tables, discount) + tables * np.log(appeal[rows])
+
+    rows, outwards = np.arange(len(customers)), np.array([[-1], [1]])
+    mean, spread = _rough_moments(customers, appeal, discount)
+    while True:
+        anchors = np.clip(np.floor(mean + outwards * spread), 1, customers - 1).astype(np.int64)
+        heights, following = log_weight(np.broadcast_to(rows, (2, *anchors.shape)), np.stack([anchors, anchors + 1]))
+        slopes = following - heights
+        # A side that hardly falls away would reach far beyond the weights, so its line is moved further out.
+        can_move = np.stack([anchors[0] > 1, anchors[1] < customers - 1])
+        too_flat = (can_move & (-outwards * slopes * (spread + 1) < 0.25)).any(axis=0)
+        if not too_flat.any():
+            break
+        spread = np.where(too_flat, 1.5 * spread + 0.5, spread)
+
+    # Each side runs from its highest point, `peak`, for `sizes` steps, and falls by `rates` with each.
+    ridge = np.clip(np.floor(mean), 1, customers - 1).astype(np.int64)
+    first, last = np.stack([np.ones_like(ridge), ridge + 1]), np.stack([ridge, customers])
+    peak, sizes, rates = np.where(slopes > 0, last, first), last - first + 1, np.maximum(np.abs(slopes), 1e-30)
+    tops, within = heights + slopes * (peak - anchors), -np.expm1(-rates * sizes)
+    log_masses = tops + np.log(within / -np.expm1(-rates))
+    right_share = np.exp(log_masses[1] - np.logaddexp(*log_masses))
+
+    drawn, attempt = np.empty_like(ridge), 0
+    while len(rows):
+        for_side, for_place, for_test = (uniform(mix(hashes[rows], attempt + n)) for n in range(3))
+        at = (for_side < right_share[rows]).astype(int), rows
+        steps = np.minimum(-np.log1p(-for_place * within[at]) // rates[at], sizes[at] - 1)
+        drawn[rows] = peak[at] + np.where(slopes[at] > 0, -steps, steps)
+        rejected = np.log(for_test) > log_weight(rows, drawn[rows]) - (tops[at] - rates[at] * steps)
+        rows, attempt = rows[rejected], attempt + 3
+    return drawn
+
+
+def _rough_moments(customers: np.ndarray, appeal: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray]:
+    """About the mean and standard deviation of the tables, from the saddle point of the Stirling numbers' series.
 
     That point is the `gap` from 0 to 1 with `customers = appeal * (1 - gap) * gap ** (discount - 1)`.
     """
@@ -68,5 +111,4 @@ def _seat_many(customers: np.ndarray, appeal: np.ndarray, discount: float, hashe
         log_odds += np.where(reached < np.log(customers / appeal), step, -step)
     extra = -appeal / discount * np.expm1(-discount * np.logaddexp(0, log_odds))
     variance = np.maximum(extra - customers / (1 + (1 - discount) * np.exp(log_odds)), 0)
-    mean = 1 + extra * (customers - 1) / customers
-    return np.clip(np.rint(mean + np.sqrt(variance) * normal(hashes)), 1, customers).astype(np.int64)
+    return 1 + extra * (customers - 1) / customers, np.sqrt(variance)

@@ -2,13 +2,14 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from panelcast.llm import language_model, seating
 from panelcast.llm.language_model import PitmanYorTraining
+from panelcast.llm.stirling import log_stirling
 from panelcast.llm.support import parcels
 from panelcast.llm.support.arrays import mix
 from panelcast.llm.support.text import hash_strings
@@ -54,13 +55,95 @@ def test_tables_are_drawn_with_the_weight_of_all_their_seatings():
     np.testing.assert_allclose(np.bincount(drawn) / len(drawn), expected / expected.sum(), atol=0.01)
 
 
-@pytest.mark.parametrize("appeal", [10.0, 300.0, 20_000.0])
-def test_the_normal_limit_agrees_with_the_exact_draw(monkeypatch, appeal):
-    arguments = (np.full(3000, 1100), np.full(3000, appeal), 0.8, HASHES[:3000])
-    limit = seating.seat(*arguments)
-    monkeypatch.setattr(seating, "EXACT_CUSTOMERS", 1100)
-    exact = seating.seat(*arguments)
-    assert abs(limit.mean() - exact.mean()) < 0.4 * exact.std() and limit.std() == pytest.approx(exact.std(), rel=0.1)
+def stirling_row(customers, discount):
+    """The log Stirling numbers for 1 to `customers` tables, by their recurrence."""
+    row = np.zeros(1)
+    for n in range(1, customers):
+        joins = row + np.log(n - discount * np.arange(1, n + 1))
+        row = np.logaddexp(np.append(joins, -np.inf), np.append(-np.inf, row))
+    return row
+
+
+@pytest.mark.parametrize("discount", [1e-4, 0.3, 0.8, 0.999])
+def test_integrated_stirling_numbers_obey_the_recurrence(discount):
+    integrated = log_stirling(np.full(1100, 1100), np.arange(1, 1101), discount) + math.lgamma(1101)
+    np.testing.assert_allclose(integrated, stirling_row(1100, discount), rtol=0, atol=1e-6)
+    n, t = np.full(50, 10**11), np.geomspace(2, 1e8, 50).astype(int)
+    opens, joins = log_stirling(n, t - 1, discount), log_stirling(n, t, discount) + np.log(n - discount * t)
+    one_more = log_stirling(n + 1, t, discount) + np.log(n + 1)
+    np.testing.assert_allclose(one_more, np.logaddexp(opens, joins), rtol=0, atol=1e-5)
+
+
+@pytest.mark.parametrize("appeal", [0.3, 10.0, 300.0, 20_000.0, 1e6])
+def test_many_customers_too_are_seated_by_the_exact_weights(appeal):
+    log_weights = stirling_row(1100, 0.8) + np.arange(1100) * np.log(appeal)
+    expected = np.exp(log_weights - np.logaddexp.reduce(log_weights)).cumsum()
+    drawn = seating.seat(np.full(5000, 1100), np.full(5000, appeal), 0.8, HASHES[:5000])
+    np.testing.assert_allclose(np.bincount(drawn - 1, minlength=1100).cumsum() / len(drawn), expected, atol=0.02)
+
+
+@pytest.mark.parametrize("discount", [1e-4, 0.3, 0.8, 0.999])
+def test_any_dish_is_seated_after_a_few_weights(monkeypatch, discount):
+    customers, appeal = (grid.ravel() for grid in np.meshgrid([1025, 10**5, 10**8], np.geomspace(1e-12, 1e12, 97)))
+    sizes = []
+
+    def counted(n, t, d):
+        sizes.append(t.size)
+        assert len(sizes) < 40
+        return log_stirling(n, t, d)
+
+    monkeypatch.setattr(seating, "log_stirling", counted)
+    drawn = seating.seat(customers, appeal, discount, HASHES[: len(customers)])
+    assert ((1 <= drawn) & (drawn <= customers)).all()
+
+
+def plain_gibbs(pairs, hierarchy, n_sweeps):
+    """Move one customer at a time. After each sweep, the tables of all contexts and those of the parent."""
+    rng, dishes, n_customers, n_tables = random.Random(1), defaultdict(list), Counter(), Counter()
+
+    def weights(context, word):
+        """Of joining each table with this dish, and of opening one. The parent's context is None."""
+        discount, strength = hierarchy.parent if context is None else hierarchy.contexts
+        base = 1 / (hierarchy.n_words + 1)
+        if context is not None:
+            base = sum(weights(None, word)) / (hierarchy.parent.strength + n_customers[None])
+        return [*(size - discount for size in dishes[context, word]), (strength + discount * n_tables[context]) * base]
+
+    def move(context, word, step):
+        sizes = dishes[context, word]
+        odds = weights(context, word) if step > 0 else sizes
+        (at,) = rng.choices(range(len(odds)), odds)
+        sizes.append(0)
+        sizes[at] += step
+        n_customers[context] += step
+        dishes[context, word] = [size for size in sizes if size]
+        if len(dishes[context, word]) != len(sizes) - 1:
+            n_tables[context] += step
+            if context is not None:
+                move(None, word, step)
+
+    for sweep in range(n_sweeps):
+        for pair in pairs:
+            for step in (-1, 1) if sweep else (1,):
+                move(*pair, step)
+        yield n_customers[None], n_tables[None]
+
+
+def test_the_chain_settles_where_a_plain_gibbs_sampler_does(spark):
+    rng = random.Random(15)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(40)) for _ in range(150)]
+    model = PitmanYorTraining(burn_in=6, n_samples=4).fit(documents(spark, enumerate(texts)))
+    pairs = [pair for text in texts for pair in zip(["", *tokens(text)], tokens(text))]
+    expected = np.mean(list(plain_gibbs(pairs, model.hierarchy, 30))[10:], axis=0)
+    assert expected[0] > 1.3 * len(set(pairs))
+    assert np.mean(model.samples, axis=0) == pytest.approx(expected, rel=0.06)
+
+
+def test_a_very_long_training_text_counts_whole(spark):
+    docs = documents(spark, [(1, "over and " * 300_000 + "out")])
+    model = PitmanYorTraining(burn_in=0, n_samples=1).fit(docs)
+    assert (model.hierarchy.n_tokens, model.hierarchy.n_words) == (600_002, 4)
+    assert model.score(docs).first().perplexity == pytest.approx(1, abs=0.001)
 
 
 @pytest.mark.parametrize("shape", [0.2, 3.0, 1e6])
