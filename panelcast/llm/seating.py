@@ -66,20 +66,20 @@ def _seat_many(customers: np.ndarray, appeal: np.ndarray, discount: float, hashe
     """
 
     def log_weight(rows: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        return log_stirling(customers[rows], tables, discount) + tables * np.log(appeal[rows])
+        return log_stirling(*np.broadcast_arrays(customers[rows], tables), discount) + tables * np.log(appeal[rows])
 
-    rows, outwards = np.arange(len(customers)), np.array([[-1], [1]])
     mean, spread = _rough_moments(customers, appeal, discount)
-    while True:
-        anchors = np.clip(np.floor(mean + outwards * spread), 1, customers - 1).astype(np.int64)
-        heights, following = log_weight(np.broadcast_to(rows, (2, *anchors.shape)), np.stack([anchors, anchors + 1]))
-        slopes = following - heights
+    anchors, (heights, slopes) = np.empty((2, len(mean)), np.int64), np.empty((2, 2, len(mean)))
+    rows, outwards, reach = np.arange(len(mean)), np.array([[-1], [1]]), spread + 0.5
+    while len(rows):
+        anchors[:, rows] = np.clip(np.floor(mean[rows] + outwards * reach), 1, customers[rows] - 1)
+        pairs = np.stack([anchors[:, rows], anchors[:, rows] + 1])
+        heights[:, rows], following = log_weight(rows, pairs)
+        slopes[:, rows] = following - heights[:, rows]
         # A side that hardly falls away would reach far beyond the weights, so its line is moved further out.
-        can_move = np.stack([anchors[0] > 1, anchors[1] < customers - 1])
-        too_flat = (can_move & (-outwards * slopes * (spread + 1) < 0.25)).any(axis=0)
-        if not too_flat.any():
-            break
-        spread = np.where(too_flat, 1.5 * spread + 0.5, spread)
+        can_move = np.stack([pairs[0, 0] > 1, pairs[1, 1] < customers[rows]])
+        too_flat = (can_move & (-outwards * slopes[:, rows] * (reach + 1) < 0.25)).any(axis=0)
+        rows, reach = rows[too_flat], 2 * reach[too_flat]
 
     # Each side runs from its highest point, `peak`, for `sizes` steps, and falls by `rates` with each.
     ridge = np.clip(np.floor(mean), 1, customers - 1).astype(np.int64)
@@ -89,14 +89,16 @@ def _seat_many(customers: np.ndarray, appeal: np.ndarray, discount: float, hashe
     log_masses = tops + np.log(within / -np.expm1(-rates))
     right_share = np.exp(log_masses[1] - np.logaddexp(*log_masses))
 
-    drawn, attempt = np.empty_like(ridge), 0
+    drawn, rows, attempts = np.empty_like(ridge), np.arange(len(mean)), np.arange(1)
     while len(rows):
-        for_side, for_place, for_test = (uniform(mix(hashes[rows], attempt + n)) for n in range(3))
+        for_side, for_place, for_test = (uniform(mix(hashes[rows], attempts[:, None], n)) for n in range(3))
         at = (for_side < right_share[rows]).astype(int), rows
-        steps = np.minimum(-np.log1p(-for_place * within[at]) // rates[at], sizes[at] - 1)
-        drawn[rows] = peak[at] + np.where(slopes[at] > 0, -steps, steps)
-        rejected = np.log(for_test) > log_weight(rows, drawn[rows]) - (tops[at] - rates[at] * steps)
-        rows, attempt = rows[rejected], attempt + 3
+        steps = np.minimum(-np.log1p(-for_place * within[at]) // rates[at], sizes[at] - 1).astype(np.int64)
+        proposed = peak[at] + np.where(slopes[at] > 0, -steps, steps)
+        accepted = np.log(for_test) <= log_weight(rows, proposed) - (tops[at] - rates[at] * steps)
+        drawn[rows] = proposed[accepted.argmax(axis=0), np.arange(len(rows))]
+        # The few dishes that are left make several proposals at once, and take the first one that is accepted.
+        rows, attempts = rows[~accepted.any(axis=0)], attempts[-1] + np.arange(1, 6)
     return drawn
 
 

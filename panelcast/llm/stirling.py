@@ -12,8 +12,8 @@ import math
 import numpy as np
 
 # The nodes are the points at which the integrand's logarithm has dropped by so much.
-_SPACING = 0.4
-_DROPS = np.exp(np.arange(-16, 3.7, _SPACING))
+_SPACING = 0.5
+_DROPS = np.exp(np.arange(-15, 3.3, _SPACING))
 
 # Where `log(1 - z)` at the saddle is below this, the path's start is too short to matter.
 _LOWEST_LOG_GAP = -500.0
@@ -38,7 +38,7 @@ def _log_coefficient(n: np.ndarray, t: np.ndarray, d: float) -> np.ndarray:
 
     offset, area = 2 * _log1p(-1j * np.sqrt(_DROPS[0] / (2 * curvature))), np.zeros(len(n))
     for node, wanted in enumerate(_DROPS):
-        for _ in range(3 if node else 12):
+        for _ in range(3 if node else 8):
             by_table, by_customer = -table_odds * np.expm1(d * offset), -customer_odds * np.expm1(offset)
             drop = n * _log1p(by_customer) - t * _log1p(by_table)
             slope = t * d * (table_odds - by_table) / (1 + by_table)
