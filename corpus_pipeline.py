@@ -18,6 +18,9 @@ from panelcast.llm.simhash import SimHash
 from panelcast.llm.support.documents import with_whole_row
 from panelcast.sources.storage import output_folder, read_table, store_table
 
+# A document is a copy with a few changed lines if it loses this share of its text, and more than a footer holds.
+COPIED_SHARE, COPIED_CHARS = 0.8, 300
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train on the labelled documents, and drop all that score 0.7 or more. Without usable labels none goes."""
@@ -29,14 +32,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Remove lines within two edits of an earlier one, and bring `n_chars` up to date where a text changed.
 
     Two edits need a longer line of 15 characters or more, and one edit 8. Shorter lines match their exact copies.
-    A document goes if it loses all its lines. One that had none, such as a null text, stays.
+    A document goes if it loses all its lines. It also goes if its distinct lines lose `COPIED_SHARE` of their length
+    and at least `COPIED_CHARS`, since the next stage could no longer tell what is left for a near copy. One that had
+    no lines, such as a null text, stays.
     """
     n_removed, row = F.size("removed_lines"), F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    before, after = (F.length(F.concat_ws("", F.array_distinct(F.split(text, "\n")))) for text in ("row.text", "text"))
+    is_remnant = before - after >= F.greatest(COPIED_SHARE * before, F.lit(COPIED_CHARS))
     return (
         remove_repeated_lines(with_whole_row(docs))
-        .where((n_removed == 0) | (n_removed < F.col("n_lines")))
+        .where((n_removed == 0) | ((n_removed < F.col("n_lines")) & ~is_remnant))
         .select(F.when(n_removed > 0, row).otherwise(F.col("row")).alias("row"))
         .select("row.*")
     )
@@ -56,7 +63,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `n_tokens`, `token_ids`, and as `round_trip` whether the ids decode to exactly the text."""
+    """Add `n_tokens`, `token_ids`, and as `round_trip` whether the ids decode to exactly the text.
+
+    Input columns of those three names are replaced.
+    """
     return SentencePieces.load().tokenize(docs)
 
 
