@@ -11,9 +11,9 @@ from tests.made_up_tables import months
 
 SPEC = PanelSpec(entity="id")
 
-# Small ensembles, for tests of what surrounds the learners. So few boosted trees need whole steps.
+# Small ensembles, for tests of what surrounds the learners. So few boosted trees need whole, unregularised steps.
 SMALL_FOREST = Forest(n_trees=6, max_depth=5, curve_step=2)
-SMALL_BOOSTING = Boosting(n_iterations=3, learning_rate=1.0, max_depth=4)
+SMALL_BOOSTING = Boosting(n_iterations=3, learning_rate=1.0, max_depth=4, leaf_penalty=0.0, min_leaf_rows=1)
 SMALL_MODELS = Settings(training=Training(forest=SMALL_FOREST, boosting=SMALL_BOOSTING, partitions=2))
 
 
