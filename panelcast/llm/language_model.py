@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from panelcast.cluster import materialize, short_lived_shuffles
 from panelcast.llm import seating
+from panelcast.llm.ngram_model import Chain, NGramModel
+from panelcast.llm.seating import Prior
 from panelcast.llm.support.arrays import bounds_of, mix, sorted_distinct
 from panelcast.llm.support.documents import text_bytes
 from panelcast.llm.support.lookup import Blocks, answered, sum_by_key
@@ -38,17 +40,6 @@ BLOCK_BYTES = 8 << 20
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
 
-class Prior(NamedTuple):
-    """The parameters of the Pitman-Yor processes on one level."""
-
-    discount: float
-    strength: float
-
-    def new_table(self, n_tables):
-        """The weight of opening a table in a restaurant that has `n_tables`."""
-        return self.strength + self.discount * n_tables
-
-
 class ParentTotals(NamedTuple):
     """The customers and tables of the parent restaurant in one seating."""
 
@@ -112,25 +103,32 @@ class PitmanYorTraining:
     A sweep seats every customer anew. It draws each restaurant's readiness to open tables and the parent's word
     distribution, given which all dishes of all restaurants are independent and are seated side by side. Each level's
     discount is estimated from how many of its dishes occur once and twice.
+
+    `order` is the length of the n-grams, the predicted token included. Word pairs are kept in this module's packed
+    blocks. Any other order gives an `NGramModel`, whose plain tables take several times the time and disk.
     """
 
     strength: float = 1.0
     burn_in: int = 2
     n_samples: int = 3
     seed: int = 42
+    order: int = 2
 
-    def fit(self, docs: DataFrame) -> PitmanYorModel:
+    def fit(self, docs: DataFrame) -> PitmanYorModel | NGramModel:
         """Learn from every row's `text`, repeated rows included. Without rows, every token has probability 1.
 
         Tokens are the runs between ASCII white space, with A to Z in lower case, and then one end token, which is
         also the context of a text's first word. Words and pairs are known by 64-bit hashes. The model depends on
         the texts and the settings alone, not on their order or partitioning.
         """
-        if self.strength <= 0 or self.burn_in < 0 or self.n_samples < 1:
-            raise ValueError("strength and n_samples must be positive, and burn_in must not be negative")
+        if self.strength <= 0 or self.burn_in < 0 or self.n_samples < 1 or self.order < 1:
+            raise ValueError("strength, n_samples and order must be positive, and burn_in must not be negative")
         spark = docs.sparkSession
         with scratch_folder(spark) as folder, short_lived_shuffles(spark):
-            sampler = _Sampler(docs.select("text"), self, folder)
+            if self.order == 2:
+                sampler = _Sampler(docs.select("text"), self, folder)
+            else:
+                sampler = Chain(docs.select("text"), self.order, self.strength, self.seed, folder)
             sweeps = [sampler.sweep(number) for number in range(self.burn_in + self.n_samples)]
             return sampler.model(sweeps[self.burn_in :])
 
@@ -208,7 +206,7 @@ class _Sampler:
         self._initial, sums = self._store_words(notices.applyInArrow(_count_words, _block_of(totals)), "words")
         self._words, self._totals = self._initial, ParentTotals(sums["orders"], sums["parent_tables"])
         priors = (
-            Prior(_estimated_discount(sums[f"{level}_once"], sums[f"{level}_twice"]), training.strength)
+            Prior.estimated(sums[f"{level}_once"], sums[f"{level}_twice"], training.strength)
             for level in ("pairs", "words")
         )
         self._hierarchy = Hierarchy(sums["count"], sums["parent_tables"], *priors)
@@ -283,11 +281,6 @@ class _Step:
         return mix(keys, mix([self.seed], self.number, purpose))
 
 
-def _estimated_discount(n_once: int, n_twice: int) -> float:
-    """The leave-one-out estimate of Ney et al. (1994), with one dish of each kind added to keep it inside (0, 1)."""
-    return (n_once + 1) / (n_once + 2 * n_twice + 3)
-
-
 def _send_pairs(route: Route, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, "text", SHARD_BYTES):
         shard = _Shard.from_texts(batch["text"])

@@ -5,6 +5,8 @@ Every draw is a function of a hash that names it, so a repeated task, or another
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 from panelcast.llm.support.arrays import mix, run_bounds
@@ -14,6 +16,22 @@ from panelcast.llm.stirling import log_stirling
 TABULATED_CUSTOMERS = 1024
 
 
+class Prior(NamedTuple):
+    """The parameters of the Pitman-Yor processes on one level."""
+
+    discount: float
+    strength: float
+
+    @classmethod
+    def estimated(cls, n_once: int, n_twice: int, strength: float) -> Prior:
+        """With the leave-one-out discount of Ney et al. (1994); one dish of each kind is added to keep it in (0, 1)."""
+        return cls((n_once + 1) / (n_once + 2 * n_twice + 3), strength)
+
+    def new_table(self, n_tables):
+        """The weight of opening a table in a restaurant that has `n_tables`."""
+        return self.strength + self.discount * n_tables
+
+
 def uniform(hashes: np.ndarray) -> np.ndarray:
     """A number strictly between 0 and 1 for each hash."""
     return ((mix(hashes) >> 12) + 0.5) / 2**52
