@@ -105,7 +105,7 @@ class PitmanYorTraining:
     discount is estimated from how many of its dishes occur once and twice.
 
     `order` is the length of the n-grams, the predicted token included. Word pairs are kept in this module's packed
-    blocks. Any other order gives an `NGramModel`, whose plain tables take several times the time and disk.
+    blocks. Any other order gives an `NGramModel`, whose plain tables take several times as long.
     """
 
     strength: float = 1.0

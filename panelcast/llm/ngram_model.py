@@ -8,7 +8,7 @@ frequent context or parent is split over tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -93,7 +93,12 @@ class NGramModel:
 
 
 class Chain:
-    """The Gibbs chain over all levels. It starts with one table per dish, and stores every step under `folder`."""
+    """The Gibbs chain over all levels, which stores every step under `folder`.
+
+    It starts with `customers ** discount` tables per dish, the rate at which the process opens them. From one table
+    per dish, three levels take about twice as many sweeps to settle. The weight that a restaurant leaves to its
+    parent is drawn, but is shared among the words as expected.
+    """
 
     def __init__(self, texts: DataFrame, order: int, strength: float, seed: int, folder: str):
         self._seed, self._folder = seed, folder
@@ -103,10 +108,7 @@ class Chain:
         totals = [dishes.agg(*summary).first() for dishes in counted]
         self._n_tokens, self._n_words = totals[0][:2]
         self._priors = [Prior.estimated(*total[2:], strength) for total in totals]
-        self._levels = [
-            self._store(self._draws(depth, 0).weighed(dishes.withColumn("tables", F.lit(1))), f"seated_{depth}_0")
-            for depth, dishes in enumerate(counted)
-        ]
+        self._levels = self._seat_upwards(counted, _Draws.seated_by_rate, 0)
 
     def sweep(self, number: int) -> list[DataFrame]:
         """Draw each restaurant's word distribution from the root down, and then seat all customers from below."""
@@ -130,16 +132,8 @@ class Chain:
                 rows = self._store(rows, f"offers_{depth}_{step}")
                 above = rows.select(F.col("dish").alias("parent"), "inherited")
             offers.append(rows.drop("inherited"))
-
-        seated = []
-        for depth, rows in reversed(list(enumerate(offers))):
-            if seated:
-                orders = seated[0].groupBy(F.col("parent").alias("dish")).agg(F.sum("tables").alias("customers"))
-                rows = rows.drop("customers").join(orders, "dish")
-            draws = self._draws(depth, step)
-            seated.insert(0, self._store(draws.weighed(draws.seated(rows)), f"seated_{depth}_{step}"))
-        self._levels = seated
-        return seated
+        self._levels = self._seat_upwards(offers, _Draws.seated, step)
+        return self._levels
 
     def model(self, sweeps: Sequence[list[DataFrame]]) -> NGramModel:
         per_sample = [
@@ -155,6 +149,19 @@ class Chain:
             levels.append(Level(prior, dishes.drop("restaurant"), materialize(restaurants)))
         return NGramModel(self._n_tokens, self._n_words, len(sweeps), tuple(levels))
 
+    def _seat_upwards(
+        self, levels: Sequence[DataFrame], seat: Callable[[_Draws, DataFrame], DataFrame], step: int
+    ) -> list[DataFrame]:
+        """Seat the longest contexts first, since their tables are the customers of the next shorter ones."""
+        seated = []
+        for depth, rows in reversed(list(enumerate(levels))):
+            if seated:
+                orders = seated[0].groupBy(F.col("parent").alias("dish")).agg(F.sum("tables").alias("customers"))
+                rows = rows.drop("customers").join(orders, "dish")
+            draws = self._draws(depth, step)
+            seated.insert(0, self._store(draws.weighed(seat(draws, rows)), f"seated_{depth}_{step}"))
+        return seated
+
     def _draws(self, depth: int, step: int) -> _Draws:
         return _Draws(self._priors[depth], (self._seed, depth, step))
 
@@ -189,6 +196,9 @@ class _Draws:
 
         return dishes.withColumn("tables", F.arrow_udf(draw, "long")("dish", "customers", "appeal")).drop("appeal")
 
+    def seated_by_rate(self, dishes: DataFrame) -> DataFrame:
+        return dishes.withColumn("tables", F.rint(F.pow("customers", self.prior.discount)).cast("bigint"))
+
     def weighed(self, dishes: DataFrame) -> DataFrame:
         """Add the `weight` of each dish's tables. Over their restaurant's total, the weights are a Dirichlet draw."""
 
