@@ -13,6 +13,7 @@ import random
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 
 import numpy as np
 from pyspark.ml.regression import GBTRegressionModel
@@ -38,6 +39,9 @@ MAX_DEPTH = 30
 # The residuals are stored anew after so many iterations, so that no job applies more trees than that.
 _ITERATIONS_PER_CHECKPOINT = 10
 
+# On small rows one job grows so many trees, which is the most that a stopped fit can lose.
+ITERATIONS_PER_SMALL_JOB = 50
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -181,11 +185,12 @@ class _TreeJournal:
 
 def _grow_further(rows: BinnedRows, growth: Growth, draws: Sequence[Draw]) -> Iterator[list[Trees]]:
     """A tree for each draw, handed out as soon as the job that finishes it has ended."""
-    if rows.is_small:
-        yield rows.boost_in_place(growth, draws)
-        return
-    for draw in draws:
+    for some in batched(draws, ITERATIONS_PER_SMALL_JOB if rows.is_small else 1):
         if len(rows.pending) >= _ITERATIONS_PER_CHECKPOINT:
             rows = rows.settled(growth)
-        yield (finished := [growth.grow(1, partial(rows.histogram, growth, draw))])
+        if rows.is_small:
+            finished = rows.boost_in_place(growth, some)
+        else:
+            finished = [growth.grow(1, partial(rows.histogram, growth, *some))]
+        yield finished
         rows = rows.less(finished)
