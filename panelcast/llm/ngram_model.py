@@ -93,7 +93,7 @@ class NGramModel:
 
 
 class Chain:
-    """The Gibbs chain over all levels, which stores every step under `folder`.
+    """The Gibbs chain over all levels, which stores every seating under `folder`.
 
     It starts with `customers ** discount` tables per dish, the rate at which the process opens them. From one table
     per dish, three levels take about twice as many sweeps to settle. The weight that a restaurant leaves to its
@@ -101,7 +101,7 @@ class Chain:
     """
 
     def __init__(self, texts: DataFrame, order: int, strength: float, seed: int, folder: str):
-        self._seed, self._folder = seed, folder
+        self._spark, self._seed, self._folder = texts.sparkSession, seed, folder
         counted = _count_dishes(_tokens(texts, order), order, folder)
         rare = (F.count_if(F.col("customers") == times) for times in (1, 2))
         summary = F.zeroifnull(F.sum("count")), F.count("*"), *rare
@@ -112,10 +112,30 @@ class Chain:
 
     def sweep(self, number: int) -> list[DataFrame]:
         """Draw each restaurant's word distribution from the root down, and then seat all customers from below."""
-        step, offers, above = number + 1, [], None
+        with scratch_folder(self._spark) as folder:
+            self._levels = self._seat_upwards(self._offers(number + 1, folder), _Draws.seated, number + 1)
+        return self._levels
+
+    def model(self, sweeps: Sequence[list[DataFrame]]) -> NGramModel:
+        per_sample = [
+            F.sum(F.when(F.col("sample") == sample, F.col(name))).alias(f"{name}_{sample}")
+            for sample in range(len(sweeps))
+            for name in ("customers", "tables")
+        ]
+        levels = []
+        for prior, seatings in zip(self._priors, zip(*sweeps)):
+            rows = reduce(DataFrame.union, (rows.withColumn("sample", F.lit(n)) for n, rows in enumerate(seatings)))
+            dishes = materialize(rows.groupBy("dish", "restaurant", "count").agg(*per_sample))
+            restaurants = dishes.groupBy("restaurant").agg(*(F.sum(name).alias(name) for name in dishes.columns[3:]))
+            levels.append(Level(prior, dishes.drop("restaurant"), materialize(restaurants)))
+        return NGramModel(self._n_tokens, self._n_words, len(sweeps), tuple(levels))
+
+    def _offers(self, step: int, folder: str) -> list[DataFrame]:
+        """Per level, each dish with its `appeal`: what a new table weighs, given the draws for all shorter contexts."""
+        offers, above = [], None
         for depth, dishes in enumerate(self._levels):
             sums = dishes.groupBy("restaurant").agg(F.sum("tables").alias("tables"), F.sum("weight").alias("weight"))
-            restaurants = self._store(self._draws(depth, step).of_restaurants(sums), f"restaurants_{depth}_{step}")
+            restaurants = store_table(self._draws(depth, step).of_restaurants(sums), f"{folder}/restaurants_{depth}")
             rows = lookup_join(dishes.drop("tables"), restaurants, ["restaurant"])
             if above is None:
                 rows = rows.withColumn("inherited", F.lit(1 / (self._n_words + 1)))
@@ -129,25 +149,10 @@ class Chain:
                 ((F.col("weight") + F.col("unserved") * F.col("inherited")) / F.col("total")).alias("inherited"),
             )
             if depth + 1 < len(self._levels):
-                rows = self._store(rows, f"offers_{depth}_{step}")
+                rows = store_table(rows, f"{folder}/offers_{depth}")
                 above = rows.select(F.col("dish").alias("parent"), "inherited")
             offers.append(rows.drop("inherited"))
-        self._levels = self._seat_upwards(offers, _Draws.seated, step)
-        return self._levels
-
-    def model(self, sweeps: Sequence[list[DataFrame]]) -> NGramModel:
-        per_sample = [
-            F.sum(F.when(F.col("sample") == sample, F.col(name))).alias(f"{name}_{sample}")
-            for sample in range(len(sweeps))
-            for name in ("customers", "tables")
-        ]
-        levels = []
-        for prior, seatings in zip(self._priors, zip(*sweeps)):
-            rows = reduce(DataFrame.union, (rows.withColumn("sample", F.lit(n)) for n, rows in enumerate(seatings)))
-            dishes = materialize(rows.groupBy("dish", "restaurant", "count").agg(*per_sample))
-            restaurants = dishes.groupBy("restaurant").agg(*(F.sum(name).alias(name) for name in dishes.columns[3:]))
-            levels.append(Level(prior, dishes.drop("restaurant"), materialize(restaurants)))
-        return NGramModel(self._n_tokens, self._n_words, len(sweeps), tuple(levels))
+        return offers
 
     def _seat_upwards(
         self, levels: Sequence[DataFrame], seat: Callable[[_Draws, DataFrame], DataFrame], step: int
@@ -159,15 +164,12 @@ class Chain:
                 orders = seated[0].groupBy(F.col("parent").alias("dish")).agg(F.sum("tables").alias("customers"))
                 rows = rows.drop("customers").join(orders, "dish")
             draws = self._draws(depth, step)
-            seated.insert(0, self._store(draws.weighed(seat(draws, rows)), f"seated_{depth}_{step}"))
+            seated.insert(0, store_table(draws.weighed(seat(draws, rows)), f"{self._folder}/seated_{depth}_{step}"))
         return seated
 
     def _draws(self, depth: int, step: int) -> _Draws:
         return _Draws(self._priors[depth], (self._seed, depth, step))
 
-    def _store(self, rows: DataFrame, name: str) -> DataFrame:
-        return store_table(rows, f"{self._folder}/{name}")
-
 
 @dataclass(frozen=True)
 class _Draws:
