@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.cluster import materialize, task_count
 from panelcast.models.feature_table import FeatureTable
-from panelcast.operators.features import feature_array
+from panelcast.operators.features import model_inputs
 from panelcast.spec import TRAIN, VALIDATION, PanelSpec
 
 
@@ -33,7 +33,7 @@ class Examples:
         spec, partitions = table.spec, partitions or task_count(table.rows.sparkSession)
         rows = materialize(
             arrange(table.labelled(split), spec, partitions).select(
-                array_to_vector(feature_array(spec.features)).alias("features"),
+                array_to_vector(model_inputs(spec)).alias("features"),
                 F.col(spec.target).cast("double").alias("label"),
                 F.xxhash64(spec.entity, spec.time).alias("key"),
             )

@@ -24,7 +24,8 @@ class FeatureTable:
 
     def __post_init__(self) -> None:
         spec = self.spec
-        require_columns(self.rows, [spec.entity, spec.time, spec.target, *spec.features, "split"], "the feature table")
+        features = dict.fromkeys([*spec.covariate_columns, *spec.column_features])
+        require_columns(self.rows, [spec.entity, spec.time, spec.target, *features, "split"], "the feature table")
 
     @classmethod
     def from_panel(cls, panel: DataFrame, spec: PanelSpec, origin_year: int | None = None) -> FeatureTable:

@@ -23,7 +23,7 @@ from panelcast.models.examples import Examples, arrange
 from panelcast.models.feature_table import FeatureTable
 from panelcast.operators import recursion
 from panelcast.operators.columns import stack
-from panelcast.operators.features import feature_array
+from panelcast.operators.features import model_inputs
 from panelcast.spec import HOLDOUT, TRAIN, VALIDATION, ForecastPeriod, PanelSpec
 
 log = logging.getLogger(__name__)
@@ -125,7 +125,7 @@ class TreeModel(Transformer):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         dated = with_own_calendar(dataset, self.spec, self.origin_year)
-        vectors = dated.withColumn("features", array_to_vector(feature_array(self.spec.features)))
+        vectors = dated.withColumn("features", array_to_vector(model_inputs(self.spec)))
         return self.ensemble.transform(vectors).drop("features")
 
     def predict(self, rows: DataFrame) -> DataFrame:

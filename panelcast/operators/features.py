@@ -13,7 +13,7 @@ from panelcast.functions.numbers import nan_to_null, percent
 from panelcast.operators import ordering
 from panelcast.operators.columns import named, require_columns
 from panelcast.operators.panel import at_month_offset, series_window
-from panelcast.spec import PanelSpec
+from panelcast.spec import EXTRA_VALUES, PanelSpec
 
 
 def first_year(df: DataFrame, time: str) -> DataFrame:
@@ -58,7 +58,7 @@ def build_features(df: DataFrame, spec: PanelSpec, origin_year: Column | int | N
 
     `origin_year` defaults to the first year of `df`, taken before any row is dropped.
     """
-    require_columns(df, [spec.entity, spec.time, spec.target, *spec.tiebreak, *spec.covariates])
+    require_columns(df, [spec.entity, spec.time, spec.target, *spec.tiebreak, *spec.covariate_columns])
     summary, large_entities = df, []
     if spec.tiebreak:
         # With many rows per date an entity can be of any size. One pass finds the large ones and the first year.
@@ -86,13 +86,35 @@ def is_labelled(spec: PanelSpec, *splits: str) -> Column:
 
 def model_input(name: str) -> Column:
     """A feature as models see it: a double, with 0 for a missing value."""
-    return F.coalesce(nan_to_null(named(name).cast("double")), F.lit(0.0))
+    return _number_or_zero(named(name))
 
 
 def feature_array(features: Sequence[str]) -> Column:
     return F.array(*map(model_input, features))
 
 
+def extra_inputs(spec: PanelSpec) -> Column:
+    """The spec's extras as models see them. An array that is null or too short is filled up with 0."""
+    zeros = F.array_repeat(F.lit(0.0), len(spec.extras))
+    return F.transform(zeros, lambda _, at: _number_or_zero(F.get(EXTRA_VALUES, at))) if spec.extras else zeros
+
+
+def model_inputs(spec: PanelSpec) -> Column:
+    """All the spec's features as one array, in the order of `spec.features`."""
+    own_columns = feature_array(spec.column_features)
+    return F.concat(extra_inputs(spec), own_columns) if spec.extras else own_columns
+
+
+def carried_inputs(spec: PanelSpec) -> dict[str, Column]:
+    """The columns that a forecast carries forward, as models see them."""
+    extras = {EXTRA_VALUES: extra_inputs(spec)} if spec.extras else {}
+    return {name: model_input(name) for name in spec.covariates} | extras
+
+
+def _number_or_zero(value: Column) -> Column:
+    return F.coalesce(nan_to_null(value.cast("double")), F.lit(0.0))
+
+
 def summarize_splits(features: DataFrame, spec: PanelSpec) -> DataFrame:
     """Per split: its size, its span, the level of its target and `n_without_<covariate>`."""
     return features.groupBy("split").agg(

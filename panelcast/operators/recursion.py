@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from panelcast.cluster import materialize
 from panelcast.functions.calendar import calendar_features, period_starts
-from panelcast.operators.features import is_labelled, model_input
+from panelcast.operators.features import carried_inputs, is_labelled
 from panelcast.operators.panel import at_month_offset, by_entity
 from panelcast.spec import HOLDOUT, ForecastPeriod, PanelSpec
 
@@ -60,9 +60,8 @@ def future_features(
     dated = latest.withColumn("_origin_year", origin_year(spec)).withColumn(
         spec.time, F.explode(period_starts(start, months, every))
     )
-    carried = {name: model_input(name) for name in spec.covariates}
     calendar = calendar_features(F.col(spec.time), F.col("_origin_year"))
-    return dated.withColumns({**carried, **calendar}).drop("_origin_year")
+    return dated.withColumns({**carried_inputs(spec), **calendar}).drop("_origin_year")
 
 
 def forecast(features: DataFrame, spec: PanelSpec, scorer: Transformer, period: ForecastPeriod) -> DataFrame:
@@ -86,7 +85,7 @@ def forecast_to_horizons(
     """
     depth, wanted = max(spec.lags), features.join(horizons.withColumnRenamed("horizon", "_horizon"), spec.entity)
     latest = latest_rows(with_last_values(by_entity(wanted, spec), spec), spec)
-    carried = F.struct(spec.time, "year_trend", *spec.covariates, "last_values", "_horizon").alias("_seed")
+    carried = F.struct(spec.time, "year_trend", *spec.covariate_columns, "last_values", "_horizon").alias("_seed")
     seeds = materialize(latest.select(spec.entity, carried))
     longest = max(seeds.agg(F.max("_seed._horizon")).first()[0] or 0, 1)
 
@@ -158,7 +157,7 @@ def _roll_forward(
         *keep,
         origin.alias("_origin"),
         origin_year(spec).alias("_origin_year"),
-        *[model_input(name).alias(name) for name in spec.covariates],
+        *[value.alias(name) for name, value in carried_inputs(spec).items()],
         *[F.zeroifnull(F.col("last_values")[i]).alias(_value(i + 1 - depth)) for i in range(depth)],
     )
     date = F.add_months("_origin", F.col("step"))

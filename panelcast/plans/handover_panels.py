@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.cluster import local_frame, materialize
+from panelcast.functions.arrays import constant_array
 from panelcast.functions.calendar import month_start
 from panelcast.functions.parsing import decimal_number
 from panelcast.models.feature_table import FeatureTable
 from panelcast.operators.columns import any_null
-from panelcast.operators.features import feature_array
+from panelcast.operators.features import extra_inputs
 from panelcast.operators.panel import latest_per_key
 from panelcast.operators.recursion import latest_rows
 from panelcast.plans import layouts
@@ -21,11 +22,8 @@ from panelcast.plans.ingestion import read_panels, resolve_panel_columns
 from panelcast.plans.runs import Run
 from panelcast.plans.stages import Settings, Workspace
 from panelcast.sources import storage
-from panelcast.sources.deliveries import Field
-from panelcast.spec import BOOSTED, CALENDAR_FEATURES, MODEL_NAMES, TRAIN
-
-# Each name becomes a column. More than this many mean that the headers are broken.
-MAX_EXTRA_FEATURES = 2000
+from panelcast.sources.deliveries import FieldArray
+from panelcast.spec import BOOSTED, CALENDAR_FEATURES, EXTRA_VALUES, MODEL_NAMES, TRAIN
 
 _KEYS = ["district_id", "month_start"]
 _LAGS = "lag_3 double, lag_4 double, lag_5 double"
@@ -36,7 +34,8 @@ def handover_training_job(
 ) -> DataFrame:
     """Train, save and compare the three models on the combined panels, and show their held-out predictions.
 
-    Everything is stored under `<out_dir>/handover`. Without a training row there are no models and no rows.
+    The files' own features, however many, travel in one array. Everything is stored under `<out_dir>/handover`.
+    Without a training row there are no models and no rows.
     """
     run = _with_features(spark, data_dir, out_dir, settings.training_only(*MODEL_NAMES))
     table = run.workspace.features()
@@ -63,21 +62,21 @@ def handover_forecast_job(
     if table.labelled(TRAIN).isEmpty():
         inputs = f"last_observed date, {_LAGS}, extra_values array<double>"
         return local_frame(spark, [], f"district_id long, date date, {inputs}, prediction double")
-    names = storage.read_json(spark, _names_path(run.workspace))
-    unknown = [column for column, name in names.items() if "rolling" not in name and name not in layouts.FEATURE_NAMES]
-    table = table.with_rows(table.rows.withColumns(dict.fromkeys(unknown, F.lit(0.0))))
-    last = latest_rows(table.rows, table.spec).select(
-        "district_id",
-        F.col("month_start").alias("last_observed"),
-        feature_array(table.spec.covariates).cast("array<double>").alias("extra_values"),
-    )
+    is_carried = constant_array(map(_is_carried, table.spec.extras), "boolean")
+    carried = F.zip_with(extra_inputs(table.spec), is_carried, lambda value, kept: F.when(kept, value).otherwise(0.0))
+    table = table.with_rows(table.rows.withColumn(EXTRA_VALUES, carried))
+    last_observed = F.col("month_start").alias("last_observed")
+    last = latest_rows(table.rows, table.spec).select("district_id", last_observed, EXTRA_VALUES)
     forecast = run.ensure("train").forecast(table).join(last, "district_id")
-    inputs = ["last_observed", *table.spec.lag_columns, "extra_values"]
+    inputs = ["last_observed", *table.spec.lag_columns, EXTRA_VALUES]
     return forecast.select("district_id", "date", *inputs, "prediction")
 
 
 def extra_feature_names(resolved: DataFrame) -> list[str]:
-    """The sorted feature names of the usable files, without the calendar features and target lags built here."""
+    """The sorted feature names of the usable files, without the calendar features and target lags built here.
+
+    They are the models' schema and are saved with them, so each distinct name is fetched, once.
+    """
     name = F.col("name")
     names = (
         resolved.where(F.col("status") == "ok")
@@ -85,11 +84,8 @@ def extra_feature_names(resolved: DataFrame) -> list[str]:
         .where(~name.isin(*CALENDAR_FEATURES) & ~name.startswith(F.col("target_column")))
         .select(name)
         .distinct()
-        .take(MAX_EXTRA_FEATURES + 1)
     )
-    if len(names) > MAX_EXTRA_FEATURES:
-        raise ValueError(f"the panels name more than {MAX_EXTRA_FEATURES} different features")
-    return sorted(row.name for row in names)
+    return sorted(row.name for row in names.collect())
 
 
 def _with_features(spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings) -> Run:
@@ -98,20 +94,17 @@ def _with_features(spark: SparkSession, data_dir: str, out_dir: str | None, sett
     run = Run(workspace, source_name=f"panels in {data_dir}")
     if "features" in run.completed():
         return run
-    # The files' names may clash with ours or differ only in case, so the columns are numbered.
-    names = {f"extra_{n}": name for n, name in enumerate(extra_feature_names(resolve_panel_columns(spark, data_dir)))}
-    extras = tuple(Field(column, (name,), decimal_number, required=False) for column, name in names.items())
-    layout = replace(layouts.PANEL, fields=layouts.PANEL.fields + extras)
+    names = tuple(extra_feature_names(resolve_panel_columns(spark, data_dir)))
+    layout = replace(layouts.PANEL, arrays=(FieldArray(EXTRA_VALUES, names, decimal_number),))
     lines = (
         read_panels(storage.read_table(spark, data_dir, "panel_files"), layout, workspace.root)
         .where(~any_null(["district_id", "date"]))
         .withColumns({"month_start": month_start(F.col("date")), "place": F.struct("file_id", "line_no")})
     )
-    panel = materialize(latest_per_key(lines, _KEYS, "place", ["y", "split", *names]))
-    storage.write_json(spark, _names_path(workspace), names)
-    run.supply_features(FeatureTable.from_panel(panel, replace(settings.spec, covariates=tuple(names))))
+    panel = materialize(latest_per_key(lines, _KEYS, "place", ["y", "split", EXTRA_VALUES]))
+    run.supply_features(FeatureTable.from_panel(panel, replace(settings.spec, covariates=(), extras=names)))
     return run
 
 
-def _names_path(workspace: Workspace) -> str:
-    return f"{workspace.root}/extra_features.json"
+def _is_carried(name: str) -> bool:
+    return "rolling" in name or name in layouts.FEATURE_NAMES

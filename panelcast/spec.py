@@ -9,6 +9,7 @@ TRAIN, VALIDATION, TEST = "train", "validation", "test"
 HOLDOUT = (VALIDATION, TEST)
 CALENDAR_FEATURES = ("month_sin", "month_cos", "year_trend")
 SEASONS = ("winter", "spring", "summer", "autumn")
+EXTRA_VALUES = "extra_values"
 
 # In the order in which they win a tie.
 FOREST, BOOSTED, ARIMA = MODEL_NAMES = ("forest", "boosted", "arima")
@@ -31,6 +32,8 @@ class PanelSpec:
         validation_from: First year of the validation split; earlier years are for training.
         test_from: First year of the test split.
         seasons: Whether the features include an indicator for each season.
+        extras: Further covariates, which share the array column `extra_values`, one element each in this order.
+            A query plan does not grow with their number, and their names need not be fit for columns.
     """
 
     entity: str
@@ -43,6 +46,7 @@ class PanelSpec:
     validation_from: int = 2016
     test_from: int = 2021
     seasons: bool = False
+    extras: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not self.lags or min(self.lags) < 1:
@@ -62,10 +66,20 @@ class PanelSpec:
     def lag_columns(self) -> list[str]:
         return [self.lag_column(lag) for lag in self.lags]
 
+    @property
+    def covariate_columns(self) -> list[str]:
+        """The columns that hold the covariates and the extras."""
+        return [*self.covariates, EXTRA_VALUES] if self.extras else [*self.covariates]
+
+    @property
+    def column_features(self) -> list[str]:
+        """The model inputs that have a column of their own."""
+        return [*self.covariates, *self.lag_columns, *CALENDAR_FEATURES, *(SEASONS if self.seasons else ())]
+
     @property
     def features(self) -> list[str]:
         """The model inputs, in the order in which they enter the feature vector."""
-        return [*self.covariates, *self.lag_columns, *CALENDAR_FEATURES, *(SEASONS if self.seasons else ())]
+        return [*(f"{EXTRA_VALUES}[{name}]" for name in self.extras), *self.column_features]
 
 
 @dataclass(frozen=True)
