@@ -68,6 +68,25 @@ def best_models(metrics: DataFrame, model: str, by: Sequence[str] = ()) -> DataF
     )
 
 
+def choices_against_default(metrics: DataFrame, model: str, entity: str, default: str) -> DataFrame:
+    """As `best_models` per entity, with `default_test_mae`: its test error had it stayed with the `default` model.
+
+    There is a row for each entity that the default was measured on. One without a validation error keeps the default.
+    """
+    test_scores = F.zeroifnull(_in_split("n", TEST)).alias("n_test"), _in_split("mae", TEST).alias("default_test_mae")
+    staying = metrics.where(F.col(model) == default).groupBy(entity).agg(*test_scores)
+    chosen = best_models(metrics, model, [entity]).drop("n_test")
+    return staying.join(chosen, entity, "left").select(
+        entity,
+        F.coalesce(model, F.lit(default)).alias(model),
+        F.zeroifnull("n_val").alias("n_val"),
+        "val_mae",
+        "n_test",
+        F.when(F.col(model).isNull(), F.col("default_test_mae")).otherwise(F.col("test_mae")).alias("test_mae"),
+        "default_test_mae",
+    )
+
+
 def curve_series(curves: DataFrame, by: Sequence[str], step: str) -> DataFrame:
     """Learning curves in long form: a row per step and `series`, each with the value its curve ends on."""
     errors = {TRAIN: "train_mae", VALIDATION: "val_mae"}
