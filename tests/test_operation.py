@@ -68,12 +68,14 @@ def test_a_stopped_retraining_leaves_the_earlier_models_in_use(store, table, mon
     assert files.items() <= contents(store.path).items()
 
 
-def test_a_fit_stopped_at_150_of_200_ends_as_an_unbroken_one(spark, store, table, tmp_path):
+def test_a_fit_stopped_at_150_of_200_ends_as_an_unbroken_one(spark, store, table, tmp_path, caplog):
+    caplog.set_level("INFO", logger="panelcast")
     store.train(table, BOOSTED_ONLY)
     Retraining(store, table).advance(150)
     assert store.versions("boosted").finished() == [1]
     decision = Retraining(ModelStore(spark, store.path), table).finish()
-    assert {path.name for path in Path(store.path).glob("boosted/trees/*/*.json")} == {"000000.json", "000150.json"}
+    assert "Taking over 150 of 200 boosted trees" in caplog.text
+    assert {int(path.stem) for path in Path(store.path).glob("boosted/trees/*/*.json")} == {0, 50, 100, 150}
 
     unbroken = ModelStore(spark, f"{tmp_path}/unbroken")
     with_newer_years = table.with_rows(table.rows.replace("validation", "train"))
