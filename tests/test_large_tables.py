@@ -3,9 +3,10 @@
 import gzip
 
 from panelcast.functions.delimited import BYTE_ORDER_MARK
-from panelcast.plans import preprocessing
+from panelcast.plans import features, features_sql, preprocessing
 from panelcast.sources.csv_tables import read_csv
 from tests.helpers import tuples
+from tests.sql_check import assert_same_table, connect
 
 
 def headers_of_compressed_files(folder) -> set[str]:
@@ -21,3 +22,12 @@ def test_a_large_processed_table_is_the_same_text_compressed(spark, awkward_dir,
     preprocessing.preprocess_job(spark, awkward_dir, str(tmp_path))
     assert headers_of_compressed_files(folder) == {BYTE_ORDER_MARK + ",".join(columns)}
     assert tuples(read_csv(spark, str(folder))) == plain
+
+
+def test_large_commune_features_are_built_from_and_to_compressed_files(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("panelcast.sources.csv_tables.PLAIN_ROWS", 10)
+    featured = features.feature_job(spark, awkward_dir, str(tmp_path))
+    assert len(headers_of_compressed_files(tmp_path / "processed_by_commune")) == 1
+    header = BYTE_ORDER_MARK + ",".join(featured.columns)
+    assert headers_of_compressed_files(tmp_path / "featured_by_commune") == {header}
+    assert_same_table(featured.toArrow(), connect(awkward_dir), features_sql.FEATURE_JOB)
