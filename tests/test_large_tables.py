@@ -3,7 +3,7 @@
 import gzip
 
 from panelcast.functions.delimited import BYTE_ORDER_MARK
-from panelcast.plans import features, features_sql, preprocessing
+from panelcast.plans import features, features_sql, handover, handover_sql, preprocessing
 from panelcast.sources.csv_tables import read_csv
 from tests.helpers import tuples
 from tests.sql_check import assert_same_table, connect
@@ -31,3 +31,10 @@ def test_large_commune_features_are_built_from_and_to_compressed_files(spark, aw
     header = BYTE_ORDER_MARK + ",".join(featured.columns)
     assert headers_of_compressed_files(tmp_path / "featured_by_commune") == {header}
     assert_same_table(featured.toArrow(), connect(awkward_dir), features_sql.FEATURE_JOB)
+
+
+def test_a_compressed_featured_table_is_adopted(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("panelcast.sources.csv_tables.PLAIN_ROWS", 10)
+    adopted = handover.adopt_featured_table(spark, awkward_dir, str(tmp_path))
+    assert len(headers_of_compressed_files(tmp_path / "featured_by_commune")) == 1
+    assert_same_table(adopted.toArrow(), connect(awkward_dir), handover_sql.ADOPT_FEATURED_TABLE)
