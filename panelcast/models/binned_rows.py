@@ -1,26 +1,38 @@
-"""The training rows of boosting, binned once and stored, and the Spark jobs that read them."""
+"""The training rows of a tree ensemble, binned once and stored, and the Spark jobs that read them."""
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.cluster import materialize, sum_partials
+from panelcast import cluster
 from panelcast.models.binning import quantile_thresholds, to_bins
 from panelcast.models.examples import Examples
-from panelcast.models.histograms import Draw, Growth, Histogram, Residuals, Trees, residual_unit
+from panelcast.models.histograms import Draw, Growth, Histogram, Placed, Residuals, Trees, residual_unit
 
-# Tasks follow the data, with at least so many feature values each.
-VALUES_PER_TASK = 1 << 19
+# Tasks follow the data, with about so many feature values or more for each to count in a job.
+VALUES_PER_TASK = 3 << 20
+
+# There are more tasks than cores only if each would otherwise hold more than this: with seven features, 110 MB.
+MAX_VALUES_PER_TASK = 1 << 25
+
+# Executors may still be joining when a fit starts, so a cluster is taken to have at least so many cores.
+_MIN_CORES = 6
+
+# Tasks work on blocks that outweigh NumPy's cost per call but fit the processor's cache, unless rows are very wide.
+_BLOCK_ROWS, _BLOCK_VALUES = 1 << 16, 1 << 24
+
+# Cached residuals also go to shared storage every so many times, which keeps their lineage short.
+_GENERATIONS_PER_CHECKPOINT = 8
 
 # One core counts so many feature values in about the time that Spark takes to run a job at all.
 SMALL_VALUES = 1 << 22
@@ -28,6 +40,8 @@ SMALL_VALUES = 1 << 22
 # A row of this table is a block of training rows: a byte per feature, and eight each for the key and the residual.
 _BLOCKS = "bins binary, keys binary, residuals binary"
 
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class BinnedRows:
@@ -36,6 +50,9 @@ class BinnedRows:
     Attributes:
         digest: Stands for the rows' content, whatever their order and partitioning.
         pending: Trees that are not yet subtracted from the stored residuals, so that every job first has to.
+        cached: The blocks as last `settled`, on the executors. A fit runs a thousand short jobs on them, and as an
+            RDD they need no query planned for each.
+        generation: How often the rows have been settled.
     """
 
     blocks: DataFrame
@@ -46,24 +63,28 @@ class BinnedRows:
     unit: float
     digest: str
     pending: tuple[Trees, ...] = ()
+    cached: RDD[Block] | None = None
+    generation: int = 0
 
     @classmethod
-    def of(cls, train: Examples, max_bins: int) -> BinnedRows:
+    def of(cls, train: Examples, max_bins: int, centred: bool = True, trees_per_job: int = 1) -> BinnedRows:
+        """`base` is the mean label if `centred`, and otherwise 0. More `trees_per_job` keep more tasks busy."""
         features, label = vector_to_array(F.col("features")), F.col("label")
         content = F.sum(F.xxhash64("key", features, label).cast("decimal(38)"))
         lowest, highest, checksum = train.rows.agg(F.min(label), F.max(label), content).first()
         if not train.count or not math.isfinite(highest - lowest):
             raise ValueError("boosting needs at least one training row, and targets that are finite")
-        # Summed as whole numbers, the mean too is the same in any order.
-        step = residual_unit(max(-lowest, highest), 1)
-        base = int(train.rows.agg(F.sum(F.rint(label / step).cast("bigint").cast("decimal(38)"))).first()[0])
-        base, unit = base / train.count * step, residual_unit(highest - lowest, train.count)
+        base, unit = 0.0, residual_unit(max(-lowest, highest), train.count)
+        if centred:
+            # Summed as whole numbers, the mean too is the same in any order.
+            step = residual_unit(max(-lowest, highest), 1)
+            base = int(train.rows.agg(F.sum(F.rint(label / step).cast("bigint").cast("decimal(38)"))).first()[0])
+            base, unit = base / train.count * step, residual_unit(highest - lowest, train.count)
 
         thresholds = quantile_thresholds(train.rows, features, train.n_features, max_bins)
-        n_values = train.count * train.n_features
-        n_tasks = 1 if n_values <= SMALL_VALUES else min(n_values // VALUES_PER_TASK, train.partitions)
+        n_tasks = _task_count(train, trees_per_job)
         rows = train.rows.select(features.alias("features"), "key", ((label - base) / unit).alias("residual"))
-        blocks = materialize(rows.coalesce(n_tasks).mapInArrow(partial(_bin, thresholds), _BLOCKS))
+        blocks = cluster.materialize(rows.mapInArrow(partial(_bin, thresholds), _BLOCKS).repartition(n_tasks))
         return cls(blocks, train.count, n_tasks, thresholds, base, unit, f"{train.count} {checksum}")
 
     @property
@@ -75,50 +96,103 @@ class BinnedRows:
         return replace(self, pending=(*self.pending, *members))
 
     def settled(self, growth: Growth) -> BinnedRows:
-        """The same rows, stored anew with the pending trees subtracted."""
-        blocks = self.blocks.mapInArrow(partial(_subtract, growth, self.pending), _BLOCKS)
-        return replace(self, blocks=materialize(blocks), pending=())
+        """The same rows, cached with the pending trees subtracted. They take the place of any cached before."""
+        pending = self.blocks.sparkSession.sparkContext.broadcast(self.pending)
+        cached = self._blocks().map(partial(_subtract, growth, pending)).persist(StorageLevel.MEMORY_AND_DISK)
+        if (self.generation + 1) % _GENERATIONS_PER_CHECKPOINT == 0:
+            cached.checkpoint()
+        cached.count()
+        self.release()
+        return replace(self, cached=cached, pending=(), generation=self.generation + 1)
+
+    def release(self) -> None:
+        if self.cached is not None:
+            self.cached.unpersist()
 
     def histogram(self, growth: Growth, draw: Draw, trees: Trees) -> Histogram:
-        """Count the drawn rows into the open nodes of a tree. The depth and the bins bound what is collected."""
-        partials = self.blocks.mapInArrow(partial(_count, growth, self.pending, draw, trees), Histogram.SCHEMA)
-        return Histogram(*(column.to_numpy() for column in sum_partials(partials, "cell", self.n_tasks).columns))
+        """Count the drawn rows into a tree's `smaller_siblings`. The depth and the bins bound what is collected."""
+        partials = self._blocks().mapPartitions(partial(_count, growth, self.pending, draw, trees))
+        if self.n_tasks > cluster.FETCHED_TASKS:
+            n_shares = math.ceil(self.n_tasks / cluster.FETCHED_TASKS)
+            partials = partials.flatMap(partial(_shares, n_shares)).partitionBy(n_shares, int).mapPartitions(_merge)
+        return Histogram.merged(map(Histogram.unpacked, partials.map(Histogram.packed).collect()))
 
     def boost_in_place(self, growth: Growth, draws: Sequence[Draw]) -> list[Trees]:
         """A tree per draw from one job, for small rows: their only task has nobody to exchange histograms with."""
-        grown = self.blocks.mapInArrow(partial(_boost, growth, self.pending, draws), "tree string")
-        return [Trees.from_lists(json.loads(row.tree)) for row in grown.collect()]
+        return self._blocks().mapPartitions(partial(_boost, growth, self.pending, draws)).collect()
+
+    def _blocks(self) -> RDD[Block]:
+        return self.blocks.rdd.mapPartitions(_read) if self.cached is None else self.cached
+
+
+def is_small(train: Examples) -> bool:
+    return train.count * train.n_features <= SMALL_VALUES
+
+
+def _task_count(train: Examples, trees_per_job: int) -> int:
+    """Every job pays for each wave of tasks, so there is a single wave for as long as the rows fit it."""
+    n_values, cores = train.count * train.n_features, train.rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile = max(n_values * trees_per_job // VALUES_PER_TASK, 2)
+    wave = 1 if is_small(train) else min(worthwhile, train.partitions, max(cores, _MIN_CORES))
+    return wave * math.ceil(n_values / (wave * MAX_VALUES_PER_TASK))
 
 
 def _bin(thresholds: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         features = batch["features"].flatten().to_numpy().reshape(batch.num_rows, -1).T
-        yield _block(to_bins(features, thresholds), batch["key"].to_numpy(), batch["residual"].to_numpy())
+        block = to_bins(features, thresholds), batch["key"].to_numpy(), batch["residual"].to_numpy()
+        yield pa.record_batch([[column.tobytes()] for column in block], names=["bins", "keys", "residuals"])
+
+
+def _read(stored: Iterable[Sequence[bytes]]) -> Iterator[Block]:
+    """Stored blocks as arrays, joined to blocks of the working size."""
+    blocks, n_rows = [], 0
+    for row in stored:
+        bins, keys, values = (np.frombuffer(cell, kind) for cell, kind in zip(row, ("u1", "i8", "f8")))
+        blocks.append((bins := bins.reshape(-1, len(keys)), keys, values))
+        n_rows += len(keys)
+        if n_rows >= _BLOCK_ROWS or n_rows * len(bins) >= _BLOCK_VALUES:
+            yield _joined(blocks)
+            blocks, n_rows = [], 0
+    if blocks:
+        yield _joined(blocks)
 
 
-def _block(bins: np.ndarray, keys: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"bins": [bins.tobytes()], "keys": [keys.tobytes()], "residuals": [residuals.tobytes()]})
+def _joined(blocks: Iterable[Block]) -> Block:
+    return tuple(np.concatenate(parts, axis=-1) for parts in zip(*blocks))
 
 
-def _residuals(growth: Growth, pending: Sequence[Trees], batches: Iterable[pa.RecordBatch]) -> Iterator[Residuals]:
-    for block in (block for batch in batches for block in zip(*batch.columns)):
-        bins, keys, values = (np.frombuffer(cell.as_buffer(), kind) for cell, kind in zip(block, ("u1", "i8", "f8")))
-        yield Residuals(bins.reshape(-1, len(keys)), keys, values, np.zeros_like(keys)).after(growth, pending)
+def _after(growth: Growth, pending: Sequence[Trees], block: Block) -> Residuals:
+    return Residuals(*block, np.zeros(len(block[1]), np.int64)).after(growth, pending)
 
 
-def _subtract(growth: Growth, pending: Sequence[Trees], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (_block(rows.bins, rows.keys, rows.values) for rows in _residuals(growth, pending, batches))
+def _subtract(growth: Growth, pending: Broadcast[Sequence[Trees]], block: Block) -> Block:
+    return _after(growth, pending.value, block)[:3]
 
 
 def _count(
-    growth: Growth, pending: Sequence[Trees], draw: Draw, trees: Trees, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    counted = (rows.sample(draw).histogram(trees) for rows in _residuals(growth, pending, batches))
-    yield pa.record_batch(reduce(Histogram.plus, counted, Histogram(*np.zeros((3, 0), np.int64)))._asdict())
+    growth: Growth, pending: Sequence[Trees], draw: Draw, trees: Trees, blocks: Iterable[Block]
+) -> Iterator[Histogram]:
+    """The rows to count are picked first, so that only they go through the pending trees."""
+    is_counted, parts = trees.smaller_siblings(), []
+    for bins, keys, values in blocks:
+        nodes = trees.reached(bins)
+        rows = np.flatnonzero(is_counted.take(nodes))
+        rows = rows.take(draw.rows(keys.take(rows)))
+        picked = _after(growth, pending, (bins.take(rows, axis=1), keys.take(rows), values.take(rows)))
+        whole = np.rint(picked.values).astype(np.int64)
+        parts.append(Placed(picked.bins, nodes.take(rows) - trees.first_open, np.ones_like(whole), whole))
+    yield Histogram.of(parts, draw.features, len(trees.feature) - trees.first_open)
+
+
+def _shares(n_shares: int, histogram: Histogram) -> list[tuple[int, bytes]]:
+    owners = histogram.cell % n_shares
+    return [(share, histogram.where(owners == share).packed()) for share in range(n_shares)]
+
+
+def _merge(shares: Iterable[tuple[int, bytes]]) -> Iterator[Histogram]:
+    yield Histogram.merged(Histogram.unpacked(packed) for _, packed in shares)
 
 
-def _boost(
-    growth: Growth, pending: Sequence[Trees], draws: Sequence[Draw], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    rows = Residuals(*(np.concatenate(parts, axis=-1) for parts in zip(*_residuals(growth, pending, batches))))
-    yield pa.record_batch({"tree": [json.dumps(trees.to_lists()) for trees in rows.boost(growth, draws)]})
+def _boost(growth: Growth, pending: Sequence[Trees], draws: Sequence[Draw], blocks: Iterable[Block]) -> Iterator[Trees]:
+    return _after(growth, pending, _joined(blocks)).boost(growth, draws)

@@ -36,8 +36,8 @@ NODE_SCHEMA = (
 # Node numbers double with every level and have to fit an int.
 MAX_DEPTH = 30
 
-# The residuals are stored anew after so many iterations, so that no job applies more trees than that.
-_ITERATIONS_PER_CHECKPOINT = 10
+# The residuals are cached anew after so many iterations, so that no job applies more trees than that.
+_ITERATIONS_PER_SETTLING = 5
 
 # On small rows one job grows so many trees, which is the most that a stopped fit can lose.
 ITERATIONS_PER_SMALL_JOB = 50
@@ -185,12 +185,15 @@ class _TreeJournal:
 
 def _grow_further(rows: BinnedRows, growth: Growth, draws: Sequence[Draw]) -> Iterator[list[Trees]]:
     """A tree for each draw, handed out as soon as the job that finishes it has ended."""
-    for some in batched(draws, ITERATIONS_PER_SMALL_JOB if rows.is_small else 1):
-        if len(rows.pending) >= _ITERATIONS_PER_CHECKPOINT:
-            rows = rows.settled(growth)
-        if rows.is_small:
-            finished = rows.boost_in_place(growth, some)
-        else:
-            finished = [growth.grow(1, partial(rows.histogram, growth, *some))]
-        yield finished
-        rows = rows.less(finished)
+    try:
+        for some in batched(draws, ITERATIONS_PER_SMALL_JOB if rows.is_small else 1):
+            if rows.cached is None or len(rows.pending) >= _ITERATIONS_PER_SETTLING:
+                rows = rows.settled(growth)
+            if rows.is_small:
+                finished = rows.boost_in_place(growth, some)
+            else:
+                finished = [growth.grow_by_difference(partial(rows.histogram, growth, *some))]
+            yield finished
+            rows = rows.less(finished)
+    finally:
+        rows.release()

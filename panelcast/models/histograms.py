@@ -7,10 +7,11 @@ from it, is the same in whatever order and in however many tasks its rows were c
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 MAX_BINS = 256
 LEAF = -1
@@ -18,6 +19,9 @@ LEAF = -1
 # A split has to gain more than this share of its node's merit, which rounding alone never does.
 _MIN_RELATIVE_GAIN = 1e-12
 
+# Down to this level, comparing whole columns of bytes for every split is cheaper than looking up each row's split.
+_SWEPT_LEVELS = 6
+
 
 class Histogram(NamedTuple):
     """Rows and their summed residuals per `cell`, which is `(open node * n_features + feature) * MAX_BINS + bin`."""
@@ -26,7 +30,42 @@ class Histogram(NamedTuple):
     n_rows: np.ndarray
     total: np.ndarray
 
-    SCHEMA = "cell long, n_rows long, total long"
+    @classmethod
+    def of(cls, parts: Sequence[Placed], features: Iterable[int], n_slots: int, n_bins: int = MAX_BINS) -> Histogram:
+        """Count many rows, one feature at a time, so that the cells in use stay in the processor's cache."""
+        counted, starts = [np.zeros((3, 0), np.int64)], [part.slots * n_bins for part in parts]
+        for feature in sorted(features) if parts else ():
+            n_rows, total = np.zeros((2, n_slots * n_bins), np.int64)
+            for part, start in zip(parts, starts):
+                np.add.at(n_rows, cells := start + part.bins[feature], part.n_rows)
+                np.add.at(total, cells, part.total)
+            slots, bins = np.divmod(used := np.flatnonzero(n_rows), n_bins)
+            counted.append(((slots * len(parts[0].bins) + feature) * MAX_BINS + bins, n_rows[used], total[used]))
+        return cls(*map(np.concatenate, zip(*counted)))
+
+    @classmethod
+    def merged(cls, parts: Iterable[Histogram]) -> Histogram:
+        """The sum of histograms whose cells come in ascending runs. Cells that are left without rows go."""
+        cell, *amounts = map(np.concatenate, zip(np.zeros((3, 0), np.int64), *parts))
+        order = np.argsort(cell, kind="stable")
+        starts = _run_starts(cells := cell[order])
+        whole = cls(cells[starts], *(np.add.reduceat(amount[order], starts) for amount in amounts))
+        return whole.where(whole.n_rows != 0)
+
+    @classmethod
+    def unpacked(cls, packed: bytes) -> Histogram:
+        planes = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd"), np.uint8).reshape(8, -1)
+        steps, n_rows, total = planes.T.copy().view(np.int64).reshape(3, -1)
+        return cls(np.cumsum(steps), n_rows, total)
+
+    def packed(self) -> bytes:
+        """Most high bytes of the numbers are alike, so they are put side by side and compressed."""
+        numbers = np.concatenate([np.diff(self.cell, prepend=0), self.n_rows, self.total])
+        planes = numbers.view(np.uint8).reshape(-1, 8).T.ravel()
+        return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+
+    def where(self, is_kept: np.ndarray) -> Histogram:
+        return Histogram(*(column[is_kept] for column in self))
 
     def summed(self) -> Histogram:
         """Each occupied cell once, in ascending order."""
@@ -41,8 +80,14 @@ class Histogram(NamedTuple):
         cells = np.flatnonzero(n_rows)
         return Histogram(cells, n_rows[cells], total[cells])
 
-    def plus(self, other: Histogram) -> Histogram:
-        return Histogram(*map(np.concatenate, zip(self, other))).summed()
+
+class Placed(NamedTuple):
+    """Rows in open nodes: each row's bins, its node's place in the last level, its count and its summed residual."""
+
+    bins: np.ndarray
+    slots: np.ndarray
+    n_rows: np.ndarray
+    total: np.ndarray
 
 
 class Trees(NamedTuple):
@@ -78,8 +123,26 @@ class Trees(NamedTuple):
 
     def leaves(self, bins: np.ndarray, roots: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches from its root. `bins` has one line per feature."""
+        if self.n_roots == 1:
+            return self.reached(bins)
         return descend(self.feature, self.cut, self.first_child, self.depth, bins, roots)
 
+    def reached(self, bins: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches from the first root."""
+        top = [column[: 2 << _SWEPT_LEVELS].tolist() for column in (self.feature, self.cut, self.first_child)]
+        nodes = np.broadcast_to(_sweep([*zip(*top)], bins, 0, _SWEPT_LEVELS), bins.shape[1]).astype(np.intp)
+        if self.depth <= _SWEPT_LEVELS:
+            return nodes
+        return descend(self.feature, self.cut, self.first_child, self.depth - _SWEPT_LEVELS, bins, nodes)
+
+    def smaller_siblings(self) -> np.ndarray:
+        """Per node, whether it is open and either a root or the one of two siblings that has fewer rows."""
+        is_smaller = np.arange(len(self.feature)) >= self.first_open
+        if self.depth:
+            left, right = self.n_rows[self.first_open :].reshape(-1, 2).T
+            is_smaller[self.first_open :] = np.column_stack([left <= right, left > right]).ravel()
+        return is_smaller
+
     def places(self) -> tuple[np.ndarray, np.ndarray]:
         """Each node's root, and its number in that tree: the root is 1, and the children of k are 2k and 2k + 1."""
         parents = np.repeat(np.flatnonzero(self.feature != LEAF), 2)
@@ -105,10 +168,33 @@ class Growth(NamedTuple):
     def grow(self, n_roots: int, histogram_of: Callable[[Trees], Histogram]) -> Trees:
         """Add level after level, asking each time for the histogram of the open nodes."""
         trees = Trees.unsplit(n_roots)
-        while trees.depth < self.max_depth and trees.first_open < len(trees.feature):
-            trees = self._deepened(trees, histogram_of(trees))
+        while self.can_deepen(trees):
+            trees = self.deepened(trees, histogram_of(trees))
         return trees
 
+    def grow_by_difference(self, histogram_of_smaller: Callable[[Trees], Histogram]) -> Trees:
+        """One tree, for which only `smaller_siblings` are counted: the other has what is left of their parent."""
+        above, width = None, self.n_features * MAX_BINS
+
+        def histogram_of(trees: Trees) -> Histogram:
+            nonlocal above
+            level = histogram_of_smaller(trees)
+            if above:
+                first_parent, parents = above
+                parents = parents.where(trees.feature[first_parent + parents.cell // width] != LEAF)
+                left = trees.first_child[first_parent + parents.cell // width]
+                larger = left + trees.smaller_siblings()[left] - trees.first_open
+                handed_down = parents._replace(cell=larger * width + parents.cell % width)
+                beside = (level.cell // width ^ 1) * width + level.cell % width
+                level = Histogram.merged([level, handed_down, Histogram(beside, -level.n_rows, -level.total)])
+            above = trees.first_open, level
+            return level
+
+        return self.grow(1, histogram_of)
+
+    def can_deepen(self, trees: Trees) -> bool:
+        return trees.depth < self.max_depth and trees.first_open < len(trees.feature)
+
     def values(self, trees: Trees) -> np.ndarray:
         return self.learning_rate * trees.total / self._weight(trees.n_rows)
 
@@ -119,7 +205,7 @@ class Growth(NamedTuple):
     def _weight(self, n_rows: np.ndarray) -> np.ndarray:
         return np.maximum(n_rows + self.leaf_penalty, 1.0)
 
-    def _deepened(self, trees: Trees, histogram: Histogram) -> Trees:
+    def deepened(self, trees: Trees, histogram: Histogram) -> Trees:
         """Give each open node its best split, if any gains. Ties go to the first feature and then the first bin."""
         column, bins = histogram.cell // MAX_BINS, histogram.cell % MAX_BINS
         starts = _run_starts(column)
@@ -171,10 +257,7 @@ class Draw(NamedTuple):
     features: list[int]
 
     def rows(self, keys: np.ndarray) -> np.ndarray:
-        # Two multiplications with a fold between them let every bit of key and salt reach the top bits.
-        mixed = (keys.view(np.uint64) ^ np.uint64(self.salt)) * np.uint64(0x9E3779B97F4A7C15)
-        mixed = (mixed ^ mixed >> 32) * np.uint64(0xBF58476D1CE4E5B9)
-        return np.flatnonzero(mixed >> 32 < round(self.row_share * 2**32))
+        return np.flatnonzero(salted(keys, self.salt) >> 32 < round(self.row_share * 2**32))
 
 
 class Residuals(NamedTuple):
@@ -204,6 +287,12 @@ class Residuals(NamedTuple):
             residuals = residuals.after(growth, [trees])
 
 
+def salted(keys: np.ndarray, salt: int) -> np.ndarray:
+    """Two multiplications with a fold between them let every bit of key and salt reach the top bits."""
+    mixed = (keys.view(np.uint64) ^ np.uint64(salt)) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed ^ mixed >> 32) * np.uint64(0xBF58476D1CE4E5B9)
+
+
 def residual_unit(spread: float, n_rows: int) -> float:
     """The finest power of two in which so many residuals, averaging four times `spread` at most, add up in 63 bits."""
     return math.ldexp(1.0, max(math.frexp(spread)[1] + n_rows.bit_length() - 61, -1000))
@@ -223,6 +312,15 @@ def descend(
     return nodes
 
 
+def _sweep(nodes: Sequence[tuple[int, int, int]], bins: np.ndarray, node: int, levels: int) -> np.ndarray | np.uint8:
+    """Where each row would be so many levels below `node`. `nodes` has every node's feature, cut and first child."""
+    feature, cut, child = nodes[node]
+    if not levels or feature == LEAF:
+        return np.uint8(node)
+    left, right = _sweep(nodes, bins, child, levels - 1), _sweep(nodes, bins, child + 1, levels - 1)
+    return left ^ (bins[feature] > cut).view(np.uint8) * (left ^ right)
+
+
 def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(values, prepend=-1))
 
