@@ -100,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--iterations", type=int, default=Boosting.n_iterations, help="number of boosted trees")
     parser.add_argument("--leaf-rows", type=int, default=Boosting.min_leaf_rows, help="fewest rows in a boosted leaf")
     parser.add_argument(
-        "--partitions", type=int, default=Training.partitions, help="tasks that train the forest; one per 500,000 rows"
+        "--partitions", type=int, default=Training.partitions, help="tasks that train the forest of a small panel"
     )
     return parser
 

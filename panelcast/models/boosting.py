@@ -155,12 +155,7 @@ class BoostedTrees:
 
     def _for_mllib(self, tree: Trees) -> mllib_format.Tree:
         growth = self.settings.growth(self._n_features)._replace(learning_rate=1.0)
-        merit, gain = growth.merit(tree.n_rows, tree.total * self.unit), np.zeros(len(tree.feature))
-        splits = np.flatnonzero(tree.feature != LEAF)
-        gain[splits] = (merit[1::2] + merit[2::2] - merit[splits]) / tree.n_rows[splits]
-        thresholds, values = self.thresholds[tree.feature, tree.cut], growth.values(tree) * self.unit
-        columns = tree.feature, thresholds, tree.first_child, tree.n_rows, values, gain
-        return mllib_format.Tree(self.settings.learning_rate, *(column.tolist() for column in columns))
+        return mllib_format.Tree.of(tree, self.settings.learning_rate, growth, self.thresholds, self.unit)
 
 
 @dataclass(frozen=True)

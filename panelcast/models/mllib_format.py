@@ -7,10 +7,13 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.cluster import concurrently, local_frame
+from panelcast.models.histograms import LEAF, Growth, Trees
 
+_MEMBERS = "treeID int, metadata string, weights double"
 _NODES = """treeID int, nodeData struct<
     id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: bigint, gain: double,
     leftChild: int, rightChild: int,
@@ -28,30 +31,55 @@ class Tree(NamedTuple):
     value: Sequence[float]
     gain_per_row: Sequence[float]
 
+    @classmethod
+    def of(cls, tree: Trees, weight: float, growth: Growth, thresholds: np.ndarray, unit: float) -> Tree:
+        """A tree that was grown on bins with these `thresholds`, and on sums in this `unit`."""
+        merit, gain = growth.merit(tree.n_rows, tree.total * unit), np.zeros(len(tree.feature))
+        splits = np.flatnonzero(tree.feature != LEAF)
+        gain[splits] = (merit[1::2] + merit[2::2] - merit[splits]) / tree.n_rows[splits]
+        values = growth.values(tree) * unit
+        columns = tree.feature, thresholds[tree.feature, tree.cut], tree.first_child, tree.n_rows, values, gain
+        return cls(weight, *(column.tolist() for column in columns))
+
 
 def write_sum_of_trees(spark: SparkSession, trees: Sequence[Tree], n_features: int, path: str) -> None:
     """Write a new folder that `GBTRegressionModel.load` reads."""
-    model = _metadata(spark, "GBTRegressionModel", "boosted", numFeatures=n_features, numTrees=len(trees))
+    nodes = local_frame(spark, [row for member in enumerate(trees) for row in _node_rows(member)], _NODES).coalesce(1)
+    _write(spark, "GBTRegressionModel", "boosted", trees, nodes, n_features, path)
+
+
+def write_mean_of_trees(spark: SparkSession, trees: Sequence[Tree], n_features: int, path: str) -> None:
+    """Write a new folder that `RandomForestRegressionModel.load` reads. Its many nodes are laid out by tasks."""
+    rows = spark.sparkContext.parallelize(list(enumerate(trees))).flatMap(_node_rows)
+    nodes = spark.createDataFrame(rows, _NODES, verifySchema=False)
+    _write(spark, "RandomForestRegressionModel", "forest", trees, nodes, n_features, path)
+
+
+def _write(
+    spark: SparkSession, kind: str, uid: str, trees: Sequence[Tree], nodes: DataFrame, n_features: int, path: str
+) -> None:
+    model = _metadata(spark, kind, uid, numFeatures=n_features, numTrees=len(trees))
     members = [
         (number, _metadata(spark, "DecisionTreeRegressionModel", f"tree_{number}"), tree.weight)
         for number, tree in enumerate(trees)
     ]
-    nodes = [(number, node) for number, tree in enumerate(trees) for node in _nodes(tree)]
-
-    def write(name: str, rows: list[tuple], schema: str, file_format: str) -> None:
-        local_frame(spark, rows, schema).coalesce(1).write.save(f"{path}/{name}", file_format)
-
-    parts = [
-        ("metadata", [(model,)], "value string", "text"),
-        ("treesMetadata", members, "treeID int, metadata string, weights double", "parquet"),
-        ("data", nodes, _NODES, "parquet"),
-    ]
-    concurrently(spark, [partial(write, *part) for part in parts])
+    parts = {
+        "metadata": (local_frame(spark, [(model,)], "value string").coalesce(1), "text"),
+        "treesMetadata": (local_frame(spark, members, _MEMBERS).coalesce(1), "parquet"),
+        "data": (nodes, "parquet"),
+    }
+    concurrently(spark, [partial(rows.write.save, f"{path}/{name}", form) for name, (rows, form) in parts.items()])
 
 
 def _metadata(spark: SparkSession, kind: str, uid: str, **details: int) -> str:
     about = {"class": f"org.apache.spark.ml.regression.{kind}", "timestamp": 0, "sparkVersion": spark.version}
-    return json.dumps({**about, "uid": uid, "paramMap": {"impurity": "variance"}, "defaultParamMap": {}, **details})
+    params = {"impurity": "variance"} | ({"numTrees": details["numTrees"]} if kind.startswith("RandomForest") else {})
+    return json.dumps({**about, "uid": uid, "paramMap": params, "defaultParamMap": {}, **details})
+
+
+def _node_rows(member: tuple[int, Tree]) -> list[tuple]:
+    number, tree = member
+    return [(number, node) for node in _nodes(tree)]
 
 
 def _nodes(tree: Tree) -> Iterator[tuple]:

@@ -42,9 +42,9 @@ class Training:
     """Which models to train, and how.
 
     Attributes:
-        partitions: The tasks over which the forest's training rows are dealt; allow one per 500,000 rows. Like a
-            seed, it decides MLlib's random draws, so it never follows the size of the data or of the cluster by itself.
-            Boosting and the learning curves draw nothing by partition, and their tasks do follow both.
+        partitions: The tasks over which a small panel's rows are dealt for the forest. Like a seed, it decides
+            MLlib's random draws, so it never follows the size of the data or of the cluster by itself. A large panel's
+            forest, boosting and the learning curves draw nothing by partition, and their tasks do follow both.
     """
 
     models: tuple[str, ...] = MODEL_NAMES
@@ -158,7 +158,7 @@ class ModelStore:
         return local_frame(self.spark, rows, f"model string, {columns}")
 
     def _add_forest(self, data: TrainingData, settings: trees.Forest, partitions: int) -> int:
-        forest = settings.fit(data.train_in(partitions))
+        forest = settings.fit(data.train_in(partitions) if settings.draws_by_partition(data.train) else data.train)
         version = self.versions(FOREST).begin()
         forest.write().session(self.spark).save(self._fitted_path(FOREST, version))
         self._finish_ensemble(FOREST, version, settings, forest, data, partitions=partitions)

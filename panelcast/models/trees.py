@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise, zip_longest
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 from panelcast.cluster import heap_mb_per_task, local_frame, task_count
 from panelcast.functions.calendar import calendar_features, season_indicators
 from panelcast.functions.statistics import mae
-from panelcast.models import jvm_stages
+from panelcast.models import bagging, binned_rows, jvm_stages
 from panelcast.models.boosting import Boosting
 from panelcast.models.examples import Examples, arrange
 from panelcast.models.feature_table import FeatureTable
+from panelcast.models.histograms import MAX_BINS, Growth
 from panelcast.operators import recursion
 from panelcast.operators.columns import stack
 from panelcast.operators.features import model_inputs
@@ -46,6 +48,9 @@ _MIN_STATISTICS_MB = 24
 class Forest:
     """Settings of the random forest: bootstrap samples, with every feature tried at every node.
 
+    MLlib grows the forest of a small panel, and `bagging` that of a large one. The method is the same, but each
+    draws its own samples and places its own bins.
+
     Attributes:
         curve_step: The trees between two points of the learning curve.
         task_memory_mb: Room for split statistics in every running task. More room means fewer passes over the
@@ -60,7 +65,15 @@ class Forest:
     curve_step: int = 10
     task_memory_mb: int | None = None
 
+    def draws_by_partition(self, train: Examples) -> bool:
+        """Whether MLlib grows the forest, which it also has to if a bin's number does not fit a byte."""
+        return binned_rows.is_small(train) or self.max_bins > MAX_BINS or not self.max_depth
+
     def fit(self, train: Examples) -> RandomForestRegressionModel:
+        if not self.draws_by_partition(train):
+            rows = binned_rows.BinnedRows.of(train, self.max_bins, centred=False, trees_per_job=bagging.TREES_PER_JOB)
+            growth = Growth(train.n_features, self.max_depth, self.min_leaf_rows)
+            return bagging.to_mllib(rows, growth, bagging.grow(rows, growth, self.salts))
         if (needed := math.ceil(train.count / FOREST_ROWS_PER_PARTITION)) > train.partitions:
             message = "The forest trains on %d rows in only %d partitions; set Training.partitions to %d or more"
             log.warning(message, train.count, train.partitions, needed)
@@ -77,6 +90,11 @@ class Forest:
     def statistics_mb(self, spark: SparkSession) -> int:
         return self.task_memory_mb or max(int(heap_mb_per_task(spark) * _STATISTICS_SHARE_OF_HEAP), _MIN_STATISTICS_MB)
 
+    @property
+    def salts(self) -> list[int]:
+        """What decides each tree's sample on a large panel. It follows from the seed and the tree's number alone."""
+        return [random.Random(f"{self.seed} tree {number}").getrandbits(64) for number in range(self.n_trees)]
+
     @property
     def n_members(self) -> int:
         return self.n_trees
