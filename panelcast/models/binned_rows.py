@@ -31,6 +31,9 @@ _MIN_CORES = 6
 # Tasks work on blocks that outweigh NumPy's cost per call but fit the processor's cache, unless rows are very wide.
 _BLOCK_ROWS, _BLOCK_VALUES = 1 << 16, 1 << 24
 
+# The tasks' histograms are fetched as they are up to so many cells in all. Beyond, executors add them up first.
+FETCHED_CELLS = 50_000
+
 # Cached residuals also go to shared storage every so many times, which keeps their lineage short.
 _GENERATIONS_PER_CHECKPOINT = 8
 
@@ -112,7 +115,8 @@ class BinnedRows:
     def histogram(self, growth: Growth, draw: Draw, trees: Trees) -> Histogram:
         """Count the drawn rows into a tree's `smaller_siblings`. The depth and the bins bound what is collected."""
         partials = self._blocks().mapPartitions(partial(_count, growth, self.pending, draw, trees))
-        if self.n_tasks > cluster.FETCHED_TASKS:
+        n_cells = trees.smaller_siblings().sum() * np.isfinite(self.thresholds[draw.features]).sum()
+        if self.n_tasks > cluster.FETCHED_TASKS or self.n_tasks * n_cells > FETCHED_CELLS:
             n_shares = math.ceil(self.n_tasks / cluster.FETCHED_TASKS)
             partials = partials.flatMap(partial(_shares, n_shares)).partitionBy(n_shares, int).mapPartitions(_merge)
         return Histogram.merged(map(Histogram.unpacked, partials.map(Histogram.packed).collect()))

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+from pyspark import RDD
 
 from panelcast.models.binned_rows import BinnedRows
 from panelcast.models.examples import Examples
@@ -42,3 +43,19 @@ def test_comparing_whole_columns_finds_the_leaves_of_a_descent():
 def test_packing_keeps_a_histogram_exactly():
     for columns in ([[], [], []], [[0, 7, 2**40], [1, 2**33, 5], [-(2**62), 0, 2**62 + 1]]):
         assert np.array(Histogram.unpacked(Histogram(*np.array(columns, np.int64)).packed())).tolist() == columns
+
+
+def test_large_histograms_are_added_up_before_they_are_fetched(table, tmp_path, monkeypatch):
+    examples, settings = Examples.of(table, "train", 3), replace(SETTINGS, n_iterations=2)
+    expected, collect, fetched = nodes_of(settings, examples, tmp_path / "one"), RDD.collect, []
+
+    def watched(rdd):
+        results = collect(rdd)
+        fetched.extend(result for result in results if isinstance(result, bytes))
+        return results
+
+    spread_over_tasks(monkeypatch)
+    monkeypatch.setattr("panelcast.models.binned_rows.FETCHED_CELLS", 10)
+    monkeypatch.setattr(RDD, "collect", watched)
+    assert nodes_of(settings, examples, tmp_path / "many") == expected
+    assert len(fetched) == settings.n_iterations * settings.max_depth
