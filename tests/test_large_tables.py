@@ -3,6 +3,7 @@
 import gzip
 
 from panelcast.functions.delimited import BYTE_ORDER_MARK
+from panelcast.operators import ordering
 from panelcast.plans import features, features_sql, handover, handover_sql, preprocessing
 from panelcast.sources.csv_tables import read_csv
 from tests.helpers import tuples
@@ -38,3 +39,10 @@ def test_a_compressed_featured_table_is_adopted(spark, awkward_dir, tmp_path, mo
     adopted = handover.adopt_featured_table(spark, awkward_dir, str(tmp_path))
     assert len(headers_of_compressed_files(tmp_path / "featured_by_commune")) == 1
     assert_same_table(adopted.toArrow(), connect(awkward_dir), handover_sql.ADOPT_FEATURED_TABLE)
+
+
+def test_numbering_takes_more_slices_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr("panelcast.cluster.ROWS_PER_TASK", 100)
+    numbered = ordering.number_rows(spark.range(2000).withColumn("key", F.expr("id DIV 700")), "key", ["id"])
+    assert tuples(numbered, "id", "row_no", "series_no") == [(n, n, n % 700) for n in range(2000)]
+    assert numbered.rdd.getNumPartitions() == 20
