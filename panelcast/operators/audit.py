@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.cluster import task_count, tasks_for_rows
 from panelcast.functions.numbers import percent
 from panelcast.operators.columns import any_null
 
@@ -29,10 +30,15 @@ def count_verdicts(raw: DataFrame, row_id: str, period: Column, keys: Sequence[s
     Copies beyond the first of an id are `repeat`. Of the other rows without a defect, one per key and period is
     `used` and the rest are `superseded`. That takes only counts, so no rows are ranked.
     """
-    cells = raw.groupBy(period.alias("_period"), *keys).agg(
-        F.count("*").alias("_rows"), F.count_distinct(row_id).alias("_ids")
-    )
     problem, rows, ids = defect(F.col("_period"), keys), F.col("_rows"), F.col("_ids")
+    # Any number of rows can lack a period or a key, and none of them supersedes another, so each id is its own cell.
+    placed = raw.select(period.alias("_period"), *keys, row_id).withColumn(
+        "_own", F.when(problem.isNotNull(), F.col(row_id))
+    )
+    # Nearly every row has a cell of its own, so counting before the shuffle would only hold whole files in memory.
+    cell, tasks = ["_period", *keys, "_own"], tasks_for_rows(raw.sparkSession, raw.count())
+    dealt = placed.repartition(tasks or task_count(raw.sparkSession), *cell)
+    cells = dealt.groupBy(*cell).agg(F.count("*").alias("_rows"), F.count_distinct(row_id).alias("_ids"))
     counts = {
         "repeat": rows - ids,
         BAD_PERIOD: F.when(problem == BAD_PERIOD, ids),

@@ -1,12 +1,13 @@
 """What keeps disk use, shuffles and the memory of a task in bounds as tables grow."""
 
 import gzip
+import re
 
 from panelcast.functions.delimited import BYTE_ORDER_MARK
-from panelcast.operators import ordering
+from panelcast.operators import audit, ordering
 from panelcast.plans import features, features_sql, handover, handover_sql, preprocessing
 from panelcast.sources.csv_tables import read_csv
-from tests.helpers import tuples
+from tests.helpers import physical_plan, tuples
 from tests.sql_check import assert_same_table, connect
 
 
@@ -46,3 +47,12 @@ def test_numbering_takes_more_slices_for_more_rows(spark, monkeypatch):
     numbered = ordering.number_rows(spark.range(2000).withColumn("key", F.expr("id DIV 700")), "key", ["id"])
     assert tuples(numbered, "id", "row_no", "series_no") == [(n, n, n % 700) for n in range(2000)]
     assert numbered.rdd.getNumPartitions() == 20
+
+
+def test_an_audit_counts_only_in_tasks_that_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr("panelcast.cluster.ROWS_PER_TASK", 100)
+    raw = spark.range(2000).selectExpr("id DIV 2 AS n", "IF(n < 600, NULL, n % 50) AS key")
+    counted = audit.count_verdicts(raw, "n", F.when(F.col("n") >= 100, 2020), ["key"])
+    assert re.search(r"hashpartitioning\(.*, 20\)", physical_plan(counted).rpartition("HashAggregate")[2])
+    expected = {"repeat": 1000, "bad_period": 100, "no_key": 500, "superseded": 350, "used": 50}
+    assert dict(tuples(counted, "verdict", "n_rows")) == expected
