@@ -6,11 +6,12 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from panelcast.cluster import broadcast_if_small, local_frame, materialize, task_count
+from panelcast.cluster import broadcast_if_small, local_frame, materialize, task_count, tasks_for_rows
+from panelcast.operators.columns import any_null
 from panelcast.sources import storage
 
 _PART = "_part"
@@ -62,13 +63,11 @@ class KeyedTable:
         `changes` has at most one row per key. Where `deleted` holds, the key is removed instead.
         """
         typed = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
-        changes, keys = materialize(changes.select(*typed, F.lit(deleted).alias("_deleted"))), list(self.keys)
+        changes = materialize(changes.select(*typed, F.lit(deleted).alias("_deleted")))
         n_partitions, live = self._layout()
         replaced = {name: live.pop(name) for name in self._touched(changes, n_partitions) if name in live}
-        stored = changes.where(~F.col("_deleted")).drop("_deleted")
-        kept = self._scan(replaced).join(changes.select(keys), keys, "left_anti")
-        self._write(stored.unionByName(kept), n_partitions, live)
-        return stored
+        self._write(self._merged(self._scan(replaced), changes, n_partitions), n_partitions, live)
+        return changes.where(~F.col("_deleted")).drop("_deleted")
 
     def superseding(self, rows: DataFrame, version: str) -> DataFrame:
         """The rows whose key is new or whose `version` is higher than the stored one.
@@ -112,12 +111,22 @@ class KeyedTable:
         paths = [f"{self.path}/data/{folder}/{name}" for name, folder in folders.items()]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _merged(self, old: DataFrame, changes: DataFrame, n_partitions: int | None) -> DataFrame:
+        """The rows after the changes, with their partition. One sort both pairs the keys and lays out the files."""
+        new, is_new, place = changes.withColumn("_is_new", F.lit(True)), F.col("_is_new"), [_PART, *self.keys]
+        rows = new.unionByName(old, allowMissingColumns=True).select("*", self._partition(n_partitions))
+        tasks = tasks_for_rows(self.spark, rows.count())
+        ranges = rows.repartitionByRange(tasks, *place) if tasks else rows.repartitionByRange(*place)
+        is_unchanged = F.max(is_new).over(Window.partitionBy(*place)).isNull() | any_null(self.keys)
+        stays = F.when(is_new, ~F.col("_deleted")).otherwise(is_unchanged)
+        return ranges.withColumn("_stays", stays).where("_stays").select(*old.columns, _PART)
+
     def _write(self, rows: DataFrame, n_partitions: int | None, untouched: dict[str, str]) -> None:
         """Commit a table that consists of these rows and the `untouched` partitions."""
         number = 1 + max((int(name.partition("-")[0]) for name in self._commits()), default=0)
         folder = f"{number:09d}-{uuid.uuid4().hex}"
         path = f"{self.path}/data/{folder}"
-        rows.select("*", self._partition(n_partitions)).hint("rebalance", _PART).write.parquet(path, partitionBy=_PART)
+        rows.write.parquet(path, partitionBy=_PART)
         written = {name: folder for name in storage.list_names(self.spark, path) if name.startswith(_PART)}
         layout = {"n_partitions": n_partitions, "folders": untouched | written}
         storage.write_json(self.spark, f"{path}/_layout.json", layout)

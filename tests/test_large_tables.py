@@ -7,6 +7,7 @@ from panelcast.functions.delimited import BYTE_ORDER_MARK
 from panelcast.operators import audit, ordering
 from panelcast.plans import features, features_sql, handover, handover_sql, preprocessing
 from panelcast.sources.csv_tables import read_csv
+from panelcast.sources.keyed_table import KeyedTable
 from tests.helpers import physical_plan, tuples
 from tests.sql_check import assert_same_table, connect
 
@@ -56,3 +57,19 @@ def test_an_audit_counts_only_in_tasks_that_follow_the_rows(spark, monkeypatch):
     assert re.search(r"hashpartitioning\(.*, 20\)", physical_plan(counted).rpartition("HashAggregate")[2])
     expected = {"repeat": 1000, "bad_period": 100, "no_key": 500, "superseded": 350, "used": 50}
     assert dict(tuples(counted, "verdict", "n_rows")) == expected
+
+
+def test_a_commit_shuffles_the_stored_rows_once(spark, tmp_path, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("panelcast.cluster.ROWS_PER_TASK", 10)
+    table, write, plans = KeyedTable(spark, str(tmp_path), "id long, value int", ["id"]), KeyedTable._write, []
+
+    def watched(self, rows, *layout):
+        plans.append(physical_plan(rows))
+        write(self, rows, *layout)
+
+    monkeypatch.setattr(KeyedTable, "_write", watched)
+    table.commit(spark.range(100).withColumn("value", F.lit(1)))
+    table.commit(spark.range(80, 120).withColumn("value", F.lit(2)), deleted=F.col("id") < 90)
+    assert tuples(table.read()) == [(n, 1) for n in range(80)] + [(n, 2) for n in range(90, 120)]
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
