@@ -18,6 +18,7 @@ from panelcast.sources.storage import output_folder, read_table, store_each
 from panelcast.spec import TRAIN
 
 ROW_IDS = {"debt_reports": "report_id", "vacancy_counts": "record_id"}
+PERIOD_TEXTS = {"debt_reports": "date_text", "vacancy_counts": "annee"}
 PREVIEW_ROWS = 10
 BUCKETS_PER_POINT = 2
 
@@ -148,16 +149,23 @@ def _overview(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def _key_figures(table: str, df: DataFrame) -> DataFrame:
-    return df.agg(
-        F.count("*").alias("n_rows"),
+    """Each distinct count scans its own column, since two in one aggregate would triple the rows going through it."""
+    n_ids, n_districts = (
+        df.select(name).distinct().agg(F.count(name)).scalar() for name in (ROW_IDS[table], "district_id")
+    )
+    # Few texts occur, so they are made distinct before they are parsed.
+    years = df.select(PERIOD_TEXTS[table]).distinct().select(_year(table).alias("year"))
+    span = years.agg(F.struct(F.min("year").alias("first_year"), F.max("year").alias("last_year"))).scalar()
+    n_missing = F.zeroifnull(F.sum(sum(profiling.is_missing(f).cast("int") for f in df.schema)))
+    figures = df.agg(F.count("*").alias("n_rows"), n_missing.alias("n_missing_cells")).select(
+        "n_rows",
         # Rows with the same id are copies, so the ids stand in for whole rows.
-        F.count_distinct(ROW_IDS[table]).alias("n_distinct_rows"),
+        n_ids.alias("n_distinct_rows"),
         F.lit(len(df.columns)).alias("n_columns"),
-        F.count_distinct("district_id").alias("n_districts"),
-        F.zeroifnull(F.sum(sum(profiling.is_missing(f).cast("int") for f in df.schema))).alias("n_missing_cells"),
-        F.min(_year(table)).alias("first_year"),
-        F.max(_year(table)).alias("last_year"),
+        n_districts.alias("n_districts"),
+        "n_missing_cells",
     )
+    return figures.withColumn("span", span).select(*figures.columns, "span.*")
 
 
 def _yearly_totals(panel: DataFrame) -> DataFrame:

@@ -3,9 +3,11 @@
 import gzip
 import re
 
+from pyspark.sql import functions as F
+
 from panelcast.functions.delimited import BYTE_ORDER_MARK
 from panelcast.operators import audit, ordering
-from panelcast.plans import features, features_sql, handover, handover_sql, preprocessing
+from panelcast.plans import exploration, features, features_sql, handover, handover_sql, preprocessing
 from panelcast.sources.csv_tables import read_csv
 from panelcast.sources.keyed_table import KeyedTable
 from tests.helpers import physical_plan, tuples
@@ -73,3 +75,7 @@ def test_a_commit_shuffles_the_stored_rows_once(spark, tmp_path, monkeypatch, co
     table.commit(spark.range(80, 120).withColumn("value", F.lit(2)), deleted=F.col("id") < 90)
     assert tuples(table.read()) == [(n, 1) for n in range(80)] + [(n, 2) for n in range(90, 120)]
     assert [plan.count("Exchange") for plan in plans] == [1, 1]
+
+
+def test_the_overview_does_not_multiply_the_rows(spark, awkward_dir):
+    assert "Expand" not in physical_plan(exploration._overview(exploration._raw_tables(spark, awkward_dir)))
