@@ -3,12 +3,13 @@
 import gzip
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelcast.functions.delimited import BYTE_ORDER_MARK
 from panelcast.operators import audit, ordering
 from panelcast.plans import exploration, features, features_sql, handover, handover_sql, preprocessing
-from panelcast.sources.csv_tables import read_csv
+from panelcast.sources.csv_tables import read_csv, write_csv_in_parts
 from panelcast.sources.keyed_table import KeyedTable
 from tests.helpers import physical_plan, tuples
 from tests.sql_check import assert_same_table, connect
@@ -45,6 +46,32 @@ def test_a_compressed_featured_table_is_adopted(spark, awkward_dir, tmp_path, mo
     assert_same_table(adopted.toArrow(), connect(awkward_dir), handover_sql.ADOPT_FEATURED_TABLE)
 
 
+def test_many_commune_rows_get_their_lags_in_passes_over_whole_districts(spark, awkward_dir, tmp_path, monkeypatch):
+    with_lags, passes = ordering.with_lags, []
+
+    def watched(rows, *arguments):
+        passes.append({row.district_id for row in rows.select("district_id").collect()})
+        return with_lags(rows, *arguments)
+
+    monkeypatch.setattr(ordering, "with_lags", watched)
+    monkeypatch.setattr(features, "ROWS_PER_PASS", 1)
+    featured = features.feature_job(spark, awkward_dir, str(tmp_path))
+    assert_same_table(featured.toArrow(), connect(awkward_dir), features_sql.FEATURE_JOB)
+    assert len(passes) == features.MAX_PASSES
+    assert max(map(len, passes)) < sum(map(len, passes)) == len(set.union(*passes))
+
+
+def test_a_table_whose_later_part_failed_is_not_read_and_can_be_replaced(spark, tmp_path):
+    path, parts = f"{tmp_path}/table", [spark.range(2), spark.range(2, 3)]
+    failing = spark.range(1).select(F.raise_error("lost").cast("bigint").alias("id"))
+    with pytest.raises(Exception, match="lost"):
+        write_csv_in_parts([*parts, failing], path, byte_order_mark=True, n_rows=4)
+    with pytest.raises(FileNotFoundError, match="incomplete"):
+        read_csv(spark, path)
+    write_csv_in_parts(parts, path, byte_order_mark=True, n_rows=3)
+    assert tuples(read_csv(spark, path)) == [(0,), (1,), (2,)]
+
+
 def test_numbering_takes_more_slices_for_more_rows(spark, monkeypatch):
     monkeypatch.setattr("panelcast.cluster.ROWS_PER_TASK", 100)
     numbered = ordering.number_rows(spark.range(2000).withColumn("key", F.expr("id DIV 700")), "key", ["id"])
