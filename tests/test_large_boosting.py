@@ -3,7 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
-from pyspark import RDD
+from pyspark import RDD, cloudpickle
 
 from panelcast.models.binned_rows import BinnedRows
 from panelcast.models.examples import Examples
@@ -59,3 +59,19 @@ def test_large_histograms_are_added_up_before_they_are_fetched(table, tmp_path,
     monkeypatch.setattr(RDD, "collect", watched)
     assert nodes_of(settings, examples, tmp_path / "many") == expected
     assert len(fetched) == settings.n_iterations * settings.max_depth
+
+
+def test_a_level_job_does_not_carry_the_code_that_it_runs(table, tmp_path, monkeypatch):
+    examples, collect, commands = Examples.of(table, "train", 2), RDD.collect, []
+
+    def watched(rdd):
+        results = collect(rdd)
+        if results and isinstance(results[0], bytes):
+            commands.append(cloudpickle.dumps(rdd.func))
+        return results
+
+    spread_over_tasks(monkeypatch)
+    monkeypatch.setattr(RDD, "collect", watched)
+    nodes_of(replace(SETTINGS, n_iterations=2), examples, tmp_path)
+    assert len(commands) == 4
+    assert all(len(command) < 5000 and b"panelcast.models" not in command for command in commands)
