@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.cluster import local_frame
 from panelcast.models import mllib_format
 from panelcast.models.binned_rows import BinnedRows
+from panelcast.models.curves import Curve
 from panelcast.models.examples import Examples
 from panelcast.models.histograms import LEAF, MAX_BINS, Draw, Growth, Trees
 from panelcast.sources import storage
@@ -111,9 +112,10 @@ class Boosting:
     def curve_steps(self) -> list[int]:
         return list(range(self.n_iterations))
 
-    def errors(self, boosted: GBTRegressionModel, splits: Mapping[str, DataFrame]) -> dict[str, list[float]]:
+    def errors(self, boosted: BoostedTrees, splits: Mapping[str, DataFrame]) -> dict[str, list[float]]:
         """Per split, the mean absolute error after each iteration, from one pass."""
-        return {split: boosted.evaluateEachIteration(rows, "absolute")[1:] for split, rows in splits.items()}
+        growth, scales = self.growth(len(boosted.thresholds)), {step + 1: boosted.unit for step in self.curve_steps}
+        return Curve(boosted.thresholds, growth, boosted.members, boosted.base, scales).errors(splits)
 
 
 @dataclass(frozen=True)
@@ -142,11 +144,15 @@ class BoostedTrees:
                 rows.append((iteration, node, *split, n_rows, total, value if feature == LEAF else None, self.base))
         return local_frame(self.spark, rows, NODE_SCHEMA)
 
-    def save(self, path: str) -> GBTRegressionModel:
-        """Store the trees in a new folder as an MLlib model, with the base as its first tree, and load that."""
+    def write(self, path: str) -> None:
+        """Store the trees in a new folder as an MLlib model, with the base as its first tree."""
         start = mllib_format.Tree(1.0, [LEAF], [0.0], [0], [1], [self.base], [0.0])
         trees = [start, *map(self._for_mllib, self.members)]
         mllib_format.write_sum_of_trees(self.spark, trees, self._n_features, path)
+
+    def save(self, path: str) -> GBTRegressionModel:
+        """`write` the trees, and load that model."""
+        self.write(path)
         return GBTRegressionModel.read().session(self.spark).load(path)
 
     @property

@@ -110,7 +110,8 @@ class ModelStore:
     def add_boosted(self, data: TrainingData, grown: BoostedTrees) -> int:
         """Save grown trees as a new version, without putting it in use."""
         version = self.versions(BOOSTED).begin()
-        self._finish_ensemble(BOOSTED, version, grown.settings, grown.save(self._fitted_path(BOOSTED, version)), data)
+        grown.write(self._fitted_path(BOOSTED, version))
+        self._finish_ensemble(BOOSTED, version, grown.settings, grown, data)
         return version
 
     def versions(self, name: str) -> Versions:
@@ -165,7 +166,7 @@ class ModelStore:
         return version
 
     def _finish_ensemble(
-        self, name: str, version: int, learner: trees.Learner, ensemble: trees.Ensemble, data: TrainingData, **settings
+        self, name: str, version: int, learner: trees.Learner, ensemble: trees.Fitted, data: TrainingData, **settings
     ) -> None:
         description = {
             "features": data.table.spec.features,

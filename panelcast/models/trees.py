@@ -19,7 +19,7 @@ from panelcast.cluster import heap_mb_per_task, local_frame, task_count
 from panelcast.functions.calendar import calendar_features, season_indicators
 from panelcast.functions.statistics import mae
 from panelcast.models import bagging, binned_rows, jvm_stages
-from panelcast.models.boosting import Boosting
+from panelcast.models.boosting import BoostedTrees, Boosting
 from panelcast.models.examples import Examples, arrange
 from panelcast.models.feature_table import FeatureTable
 from panelcast.models.histograms import MAX_BINS, Growth
@@ -119,9 +119,10 @@ class Forest:
 
 
 Learner = Forest | Boosting
+Fitted = RandomForestRegressionModel | BoostedTrees
 
 
-def learning_curve(learner: Learner, ensemble: Ensemble, train: Examples, validation: Examples) -> DataFrame:
+def learning_curve(learner: Learner, ensemble: Fitted, train: Examples, validation: Examples) -> DataFrame:
     """Training and validation error as the ensemble grows; the latter is null without validation rows."""
     splits = {TRAIN: train, VALIDATION: validation}
     errors = learner.errors(ensemble, {name: examples.rows for name, examples in splits.items() if examples.count})
