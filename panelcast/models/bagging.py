@@ -3,22 +3,27 @@
 MLlib keeps every row's count in every tree's sample, and walks row by row through all trees. Here a row's counts
 follow from its key, so nothing is kept, and the forest depends on neither the partitioning nor the cluster. A job
 adds one level to a group of trees: tasks count their rows, a shuffle brings each tree's histograms together, and the
-task that gets them chooses the splits. Only trees are collected.
+task that gets them chooses the splits. Of two siblings only the smaller is counted; the other has what is left of their
+parent's histogram, which stays on the executors. Only trees are collected.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import batched
+from operator import itemgetter
 
 import numpy as np
-from pyspark import Broadcast
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import SparkSession
 
 from panelcast.models import mllib_format
 from panelcast.models.binned_rows import BinnedRows, Block
+from panelcast.models.curves import Curve
 from panelcast.models.histograms import Growth, Histogram, Placed, Trees, salted
 from panelcast.sources import storage
 
@@ -29,8 +34,32 @@ TREES_PER_JOB = 50
 _TIMES = np.searchsorted(np.cumsum([1 / math.e / math.factorial(k) for k in range(12)]), np.arange(0.5, 2**16) / 2**16)
 _TIMES = _TIMES.astype(np.uint8)
 
-# By their number in the forest, the salts and the trees that can still be deepened.
-_Growing = Mapping[int, tuple[int, Trees]]
+# By their number in the group, the salts and the packed trees that can still be deepened.
+_Growing = Mapping[int, tuple[int, bytes]]
+
+
+@dataclass(frozen=True)
+class BaggedTrees:
+    """A grown forest: a prediction is the mean of the values of the leaves reached in its members."""
+
+    spark: SparkSession
+    growth: Growth
+    thresholds: np.ndarray
+    unit: float
+    members: Sequence[Trees]
+
+    def curve(self, sizes: Sequence[int]) -> Curve:
+        return Curve(self.thresholds, self.growth, self.members, 0.0, {size: self.unit / size for size in sizes})
+
+    def write(self, path: str) -> None:
+        """Store the trees in a new folder as an MLlib model."""
+        trees = [mllib_format.Tree.of(tree, 1.0, self.growth, self.thresholds, self.unit) for tree in self.members]
+        mllib_format.write_mean_of_trees(self.spark, trees, self.growth.n_features, path)
+
+    def to_mllib(self) -> RandomForestRegressionModel:
+        with storage.scratch_folder(self.spark) as folder:
+            self.write(f"{folder}/model")
+            return RandomForestRegressionModel.read().session(self.spark).load(f"{folder}/model")
 
 
 def bootstrap_counts(keys: np.ndarray, salt: int) -> np.ndarray:
@@ -38,60 +67,64 @@ def bootstrap_counts(keys: np.ndarray, salt: int) -> np.ndarray:
     return _TIMES.take((salted(keys, salt) >> 48).view(np.int64))
 
 
-def grow(rows: BinnedRows, growth: Growth, salts: Sequence[int]) -> list[Trees]:
+def grow(rows: BinnedRows, growth: Growth, salts: Sequence[int]) -> BaggedTrees:
     """A tree per salt, each on its own bootstrap sample of all the rows."""
-    members, rows = [Trees.unsplit(1)] * len(salts), rows.settled(growth)
+    rows = rows.settled(growth)
     try:
-        for group in batched(range(len(salts)), TREES_PER_JOB):
-            while growing := {n: (salts[n], members[n]) for n in group if growth.can_deepen(members[n])}:
-                for number, tree in _add_level(rows, growth, growing):
-                    members[number] = tree
+        members = [tree for group in batched(salts, TREES_PER_JOB) for tree in _grow_group(rows, growth, group)]
     finally:
         rows.release()
-    return members
+    return BaggedTrees(rows.blocks.sparkSession, growth, rows.thresholds, rows.unit, members)
 
 
-def to_mllib(rows: BinnedRows, growth: Growth, members: Sequence[Trees]) -> RandomForestRegressionModel:
-    spark = rows.blocks.sparkSession
-    trees = [mllib_format.Tree.of(tree, 1.0, growth, rows.thresholds, rows.unit) for tree in members]
-    with storage.scratch_folder(spark) as folder:
-        mllib_format.write_mean_of_trees(spark, trees, growth.n_features, f"{folder}/model")
-        return RandomForestRegressionModel.read().session(spark).load(f"{folder}/model")
+def _grow_group(rows: BinnedRows, growth: Growth, salts: Sequence[int]) -> list[Trees]:
+    context, members = rows.cached.context, [Trees.unsplit(1)] * len(salts)
+    above = level = context.emptyRDD()
+    try:
+        while growing := {n: (salts[n], tree.packed()) for n, tree in enumerate(members) if growth.can_deepen(tree)}:
+            level = _next_level(rows, growth, shared := context.broadcast(growing), len(growing), above)
+            for number, tree in level.map(itemgetter(0, 1)).collect():
+                members[number] = Trees.unpacked(tree)
+            level.cleanShuffleDependencies()
+            shared.unpersist()
+            above.unpersist()
+            above = level
+    finally:
+        above.unpersist()
+        level.unpersist()
+    return members
 
 
-def _add_level(rows: BinnedRows, growth: Growth, growing: _Growing) -> list[tuple[int, Trees]]:
-    context, n_bins = rows.cached.context, rows.thresholds.shape[1] + 1
-    shared, n_tasks = context.broadcast(growing), min(len(growing), context.defaultParallelism)
-    by_tree = rows.cached.mapPartitions(partial(_count, growth, n_bins, shared)).groupByKey(n_tasks, int)
-    deepened = by_tree.map(partial(_deepen, growth, shared))
-    trees = deepened.collect()
-    deepened.cleanShuffleDependencies()
-    shared.unpersist()
-    return trees
+def _next_level(rows: BinnedRows, growth: Growth, growing: Broadcast[_Growing], n_trees: int, above: RDD) -> RDD:
+    """Per growing tree: its number, the deeper tree, and what its larger siblings inherit."""
+    counted = rows.cached.mapPartitions(partial(_count, growth, rows.thresholds.shape[1] + 1, growing))
+    inherited = above.map(itemgetter(0, 2)).filter(itemgetter(1))
+    by_tree = counted.union(inherited).groupByKey(min(n_trees, above.context.defaultParallelism), int)
+    return by_tree.map(partial(_deepen, growth, growing)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _count(
     growth: Growth, n_bins: int, growing: Broadcast[_Growing], blocks: Iterable[Block]
 ) -> Iterator[tuple[int, bytes]]:
     blocks = [(bins, keys, np.rint(labels).astype(np.int64)) for bins, keys, labels in blocks]
-    for number, (salt, tree) in growing.value.items():
-        parts, n_slots = [], len(tree.feature) - tree.first_open
+    for number, (salt, packed) in growing.value.items():
+        tree, parts = Trees.unpacked(packed), []
         parts.extend(_place(tree, salt, *block) for block in blocks)
+        n_slots = len(tree.feature) - tree.first_open
         yield number, Histogram.of(parts, range(growth.n_features), n_slots, n_bins).packed()
 
 
 def _place(tree: Trees, salt: int, bins: np.ndarray, keys: np.ndarray, labels: np.ndarray) -> Placed:
-    """The rows of a block that are in the tree's sample and reach an open node."""
-    counts = bootstrap_counts(keys, salt)
-    bins = bins.take(rows := np.flatnonzero(counts > 0), axis=1)
-    slots = tree.reached(bins) - tree.first_open
-    if slots.min(initial=0) < 0:
-        kept = np.flatnonzero(slots >= 0)
-        bins, rows, slots = (column.take(kept, axis=-1) for column in (bins, rows, slots))
-    times = counts.take(rows).astype(np.int64)
-    return Placed(bins, slots, times, times * labels.take(rows))
-
-
-def _deepen(growth: Growth, growing: Broadcast[_Growing], counted: tuple[int, Iterable[bytes]]) -> tuple[int, Trees]:
-    number, partials = counted
-    return number, growth.deepened(growing.value[number][1], Histogram.merged(map(Histogram.unpacked, partials)))
+    """The rows of a block that are in the tree's sample and reach one of its smaller siblings."""
+    rows, slots = tree.in_smaller_siblings(bins)
+    counts = bootstrap_counts(keys.take(rows), salt)
+    rows = rows.take(drawn := np.flatnonzero(counts > 0))
+    times = counts.take(drawn).astype(np.int64)
+    return Placed(bins.take(rows, axis=1), slots.take(drawn), times, times * labels.take(rows))
+
+
+def _deepen(growth: Growth, growing: Broadcast[_Growing], counted: tuple[int, Iterable[bytes]]) -> tuple:
+    number, parts = counted
+    tree = Trees.unpacked(growing.value[number][1])
+    tree, inherited = growth.deepened_by_difference(tree, map(Histogram.unpacked, parts))
+    return number, tree.packed(), inherited.packed() if growth.can_deepen(tree) else None

@@ -186,23 +186,26 @@ class Growth(NamedTuple):
 
     def grow_by_difference(self, histogram_of_smaller: Callable[[Trees], Histogram]) -> Trees:
         """One tree, for which only `smaller_siblings` are counted: the other has what is left of their parent."""
-        above, width = None, self.n_features * MAX_BINS
-
-        def histogram_of(trees: Trees) -> Histogram:
-            nonlocal above
-            level = histogram_of_smaller(trees)
-            if above:
-                first_parent, parents = above
-                parents = parents.where(trees.feature[first_parent + parents.cell // width] != LEAF)
-                left = trees.first_child[first_parent + parents.cell // width]
-                larger = left + trees.smaller_siblings()[left] - trees.first_open
-                handed_down = parents._replace(cell=larger * width + parents.cell % width)
-                beside = (level.cell // width ^ 1) * width + level.cell % width
-                level = Histogram.merged([level, handed_down, Histogram(beside, -level.n_rows, -level.total)])
-            above = trees.first_open, level
-            return level
-
-        return self.grow(1, histogram_of)
+        trees, inherited = Trees.unsplit(1), []
+        while self.can_deepen(trees):
+            trees, *inherited = self.deepened_by_difference(trees, [histogram_of_smaller(trees), *inherited])
+        return trees
+
+    def deepened_by_difference(self, trees: Trees, parts: Iterable[Histogram]) -> tuple[Trees, Histogram]:
+        """A deeper tree, and what its larger siblings inherit: each one the histogram of its parent.
+
+        `parts` add up to the histogram of the present `smaller_siblings` and what the present larger ones inherited.
+        """
+        known, width = Histogram.merged(parts), self.n_features * MAX_BINS
+        if trees.depth:
+            smaller = known.where(trees.smaller_siblings()[trees.first_open + known.cell // width])
+            beside = (smaller.cell // width ^ 1) * width + smaller.cell % width
+            known = Histogram.merged([known, Histogram(beside, -smaller.n_rows, -smaller.total)])
+        deeper = self.deepened(trees, known)
+        parents = known.where(deeper.feature[trees.first_open + known.cell // width] != LEAF)
+        left = deeper.first_child[trees.first_open + parents.cell // width]
+        larger = left + deeper.smaller_siblings()[left] - deeper.first_open
+        return deeper, parents._replace(cell=larger * width + parents.cell % width)
 
     def can_deepen(self, trees: Trees) -> bool:
         return trees.depth < self.max_depth and trees.first_open < len(trees.feature)

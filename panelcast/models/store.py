@@ -159,9 +159,14 @@ class ModelStore:
         return local_frame(self.spark, rows, f"model string, {columns}")
 
     def _add_forest(self, data: TrainingData, settings: trees.Forest, partitions: int) -> int:
-        forest = settings.fit(data.train_in(partitions) if settings.draws_by_partition(data.train) else data.train)
+        if settings.draws_by_partition(data.train):
+            forest = settings.fit(data.train_in(partitions))
+            write = forest.write().session(self.spark).save
+        else:
+            forest = settings.grow(data.train)
+            write = forest.write
         version = self.versions(FOREST).begin()
-        forest.write().session(self.spark).save(self._fitted_path(FOREST, version))
+        write(self._fitted_path(FOREST, version))
         self._finish_ensemble(FOREST, version, settings, forest, data, partitions=partitions)
         return version
 

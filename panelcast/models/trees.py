@@ -31,6 +31,7 @@ from panelcast.spec import HOLDOUT, TRAIN, VALIDATION, ForecastPeriod, PanelSpec
 log = logging.getLogger(__name__)
 
 Ensemble = RandomForestRegressionModel | GBTRegressionModel
+FittedForest = RandomForestRegressionModel | bagging.BaggedTrees
 
 CURVE_SCHEMA = "step int, n_train bigint, n_val bigint, train_mae double, val_mae double"
 
@@ -69,11 +70,14 @@ class Forest:
         """Whether MLlib grows the forest, which it also has to if a bin's number does not fit a byte."""
         return binned_rows.is_small(train) or self.max_bins > MAX_BINS or not self.max_depth
 
+    def grow(self, train: Examples) -> bagging.BaggedTrees:
+        """The forest of a large panel."""
+        rows = binned_rows.BinnedRows.of(train, self.max_bins, centred=False, trees_per_job=bagging.TREES_PER_JOB)
+        return bagging.grow(rows, Growth(train.n_features, self.max_depth, self.min_leaf_rows), self.salts)
+
     def fit(self, train: Examples) -> RandomForestRegressionModel:
         if not self.draws_by_partition(train):
-            rows = binned_rows.BinnedRows.of(train, self.max_bins, centred=False, trees_per_job=bagging.TREES_PER_JOB)
-            growth = Growth(train.n_features, self.max_depth, self.min_leaf_rows)
-            return bagging.to_mllib(rows, growth, bagging.grow(rows, growth, self.salts))
+            return self.grow(train).to_mllib()
         if (needed := math.ceil(train.count / FOREST_ROWS_PER_PARTITION)) > train.partitions:
             message = "The forest trains on %d rows in only %d partitions; set Training.partitions to %d or more"
             log.warning(message, train.count, train.partitions, needed)
@@ -103,11 +107,13 @@ class Forest:
     def curve_steps(self) -> list[int]:
         return [*range(self.curve_step, self.n_trees, self.curve_step), self.n_trees]
 
-    def errors(self, forest: RandomForestRegressionModel, splits: Mapping[str, DataFrame]) -> dict[str, list[float]]:
+    def errors(self, forest: FittedForest, splits: Mapping[str, DataFrame]) -> dict[str, list[float]]:
         """Per split, the mean absolute error at each of `curve_steps`, from one pass.
 
         A forest is the mean of its trees, so its first k trees are the forest of size k and nothing is refitted.
         """
+        if isinstance(forest, bagging.BaggedTrees):
+            return forest.curve(self.curve_steps).errors(splits)
         scored, members = stack(splits, "split"), jvm_stages.trees_of(forest)
         total, curve, weighted_sum = F.lit(0.0), [], jvm_stages.WeightedSum(forest.numFeatures)
         for smaller, size in pairwise([0, *self.curve_steps]):
@@ -119,7 +125,7 @@ class Forest:
 
 
 Learner = Forest | Boosting
-Fitted = RandomForestRegressionModel | BoostedTrees
+Fitted = FittedForest | BoostedTrees
 
 
 def learning_curve(learner: Learner, ensemble: Fitted, train: Examples, validation: Examples) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from panelcast.models import bagging, trees
 from panelcast.models.binning import series_thresholds, to_bins
 from panelcast.models.examples import Examples
-from panelcast.models.histograms import Growth, Sample, residual_unit
+from panelcast.models.histograms import Growth, Histogram, Sample, residual_unit
 from panelcast.models.store import ModelStore, Training
 from tests.test_boosting import spread_over_tasks
 
@@ -43,3 +43,30 @@ def test_bootstrap_counts_are_poisson_and_independent_between_trees():
     first, second, _ = (bagging.bootstrap_counts(np.arange(200_000), salt) for salt in FOREST.salts)
     assert [first.mean(), first.var(), (first == 0).mean()] == pytest.approx([1, 1, 1 / np.e], abs=0.015)
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.01
+
+
+def test_a_forest_counts_only_the_smaller_of_two_siblings():
+    rng, growth, salt = np.random.default_rng(2), Growth(3, 8, 2), FOREST.salts[0]
+    bins, keys, labels = rng.integers(0, 64, (3, 4000), np.uint8), np.arange(4000), rng.integers(0, 99, 4000)
+    times = bagging.bootstrap_counts(keys, salt).astype(np.int64)
+    rows, counted = np.flatnonzero(times), []
+
+    def histogram(tree):
+        counted.append(placed := bagging._place(tree, salt, bins, keys, labels))
+        return Histogram.of([placed], range(3), len(tree.feature) - tree.first_open)
+
+    sample = Sample(bins[:, rows], np.zeros_like(rows), times[rows], (times * labels)[rows], [0, 1, 2])
+    assert growth.grow_by_difference(histogram).to_lists() == growth.grow(1, sample.histogram).to_lists()
+    assert len(counted) == 8 and all(2 * placed.n_rows.sum() <= times.sum() for placed in counted[1:])
+
+
+def test_a_large_forest_gets_the_curve_of_its_saved_model_without_loading_it(spark, table, tmp_path, monkeypatch):
+    spread_over_tasks(monkeypatch)
+    store = ModelStore(spark, str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.setattr(trees.RandomForestRegressionModel, "read", None)
+        store.train(table, Training(models=("forest",), forest=FOREST))
+    splits = {split: Examples.of(table, split).rows for split in ("train", "validation")}
+    expected, curve = FOREST.errors(store.load("forest").ensemble, splits), sorted(store.curves(["forest"]).collect())
+    assert [point.train_mae for point in curve] == pytest.approx(expected["train"], rel=1e-12)
+    assert [point.val_mae for point in curve] == pytest.approx(expected["validation"], rel=1e-12)
