@@ -6,11 +6,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.cluster import task_count
 from panelcast.functions.delimited import BYTE_ORDER_MARK
 from panelcast.operators import audit, ordering
 from panelcast.plans import exploration, features, features_sql, handover, handover_sql, preprocessing
 from panelcast.sources.csv_tables import read_csv, write_csv_in_parts
 from panelcast.sources.keyed_table import KeyedTable
+from panelcast.sources.lines import lines_of_folder
 from tests.helpers import physical_plan, tuples
 from tests.sql_check import assert_same_table, connect
 
@@ -106,3 +108,14 @@ def test_a_commit_shuffles_the_stored_rows_once(spark, tmp_path, monkeypatch, co
 
 def test_the_overview_does_not_multiply_the_rows(spark, awkward_dir):
     assert "Expand" not in physical_plan(exploration._overview(exploration._raw_tables(spark, awkward_dir)))
+
+
+def test_many_small_files_share_few_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    numbers = range(8 * task_count(spark))
+    for number in numbers:
+        (tmp_path / f"{number}.csv").write_text(f"h{number}\n{number}\n")
+    lines = lines_of_folder(spark, str(tmp_path), lambda line: line)
+    assert lines.rdd.getNumPartitions() <= 3 * task_count(spark)
+    expected = [(f"h{n}", line_no, line) for n in numbers for line_no, line in ((1, f"h{n}"), (2, str(n)))]
+    assert tuples(lines, "header", "line_no", "line") == sorted(expected)
