@@ -1,10 +1,14 @@
 """What keeps the many short jobs of a large fit, and the scoring after it, cheap."""
 
 import socket
+from dataclasses import replace
 
 import pytest
+from pyspark import RDD
 
 from panelcast import cluster
+from panelcast.models.examples import Examples
+from tests.test_boosting import SETTINGS, nodes_of, spread_over_tasks
 
 
 @pytest.mark.parametrize("items", [[], [1, 2, 3]])
@@ -17,3 +21,20 @@ def test_short_tasks_acknowledge_their_input_at_once(monkeypatch, items):
         assert not hasattr(socket, "TCP_QUICKACK") or socket.TCP_QUICKACK in asked
         sender.sendall(b"open")
         assert receiver.recv(4) == b"open"
+
+
+def test_level_jobs_share_one_definition(spark, table, tmp_path, monkeypatch):
+    examples, settings = Examples.of(table, "train", 2), replace(SETTINGS, n_iterations=2)
+    expected, collect, used = nodes_of(settings, examples, tmp_path / "one"), RDD.collect, []
+
+    def watched(rdd):
+        results = collect(rdd)
+        if results and isinstance(results[0], bytes):
+            used.append(rdd.id())
+        return results
+
+    spread_over_tasks(monkeypatch)
+    monkeypatch.setattr(RDD, "collect", watched)
+    assert nodes_of(settings, examples, tmp_path / "many") == expected
+    assert used == used[:1] * 4
+    assert spark.sparkContext.getLocalProperty("panelcast.histogram") is None
