@@ -3,10 +3,12 @@
 import socket
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark import RDD
 
 from panelcast import cluster
+from panelcast.models import histograms
 from panelcast.models.examples import Examples
 from tests.test_boosting import SETTINGS, nodes_of, spread_over_tasks
 
@@ -38,3 +40,13 @@ def test_level_jobs_share_one_definition(spark, table, tmp_path, monkeypatch):
     assert nodes_of(settings, examples, tmp_path / "many") == expected
     assert used == used[:1] * 4
     assert spark.sparkContext.getLocalProperty("panelcast.histogram") is None
+
+
+def test_a_node_is_only_expected_to_fill_the_bins_that_its_splits_leave():
+    bins = np.indices((16, 8), np.uint8).reshape(2, -1)
+    roots = np.zeros(bins.shape[1], np.int64)
+    sample = histograms.Sample(bins, roots, roots + 1, bins.prod(axis=0, dtype=np.int64), [0, 1])
+    tree = histograms.Growth(2, 4, 1).grow(1, sample.histogram)
+    leaves, left = tree.reached(bins), tree.bins_left(np.array([16, 8]))
+    for leaf in set(leaves):
+        assert left[leaf].tolist() == [len(set(column)) for column in bins[:, leaves == leaf]]
