@@ -1,6 +1,7 @@
 """What keeps the many short jobs of a large fit, and the scoring after it, cheap."""
 
 import socket
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark import RDD
 
 from panelcast import cluster
 from panelcast.models import histograms
+from panelcast.models.boosting import _TreeJournal
 from panelcast.models.examples import Examples
 from tests.test_boosting import SETTINGS, nodes_of, spread_over_tasks
 
@@ -50,3 +52,23 @@ def test_a_node_is_only_expected_to_fill_the_bins_that_its_splits_leave():
     leaves, left = tree.reached(bins), tree.bins_left(np.array([16, 8]))
     for leaf in set(leaves):
         assert left[leaf].tolist() == [len(set(column)) for column in bins[:, leaves == leaf]]
+
+
+def test_a_tree_is_stored_while_the_next_one_grows(spark, tmp_path, monkeypatch):
+    journal, append, is_growing = _TreeJournal(spark, str(tmp_path)), _TreeJournal.append, threading.Event()
+
+    def slow(*arguments):
+        assert is_growing.wait(10)
+        append(*arguments)
+
+    def growing():
+        yield [histograms.Trees.unsplit(1)]
+        is_growing.set()
+        raise ConnectionError("lost the cluster")
+
+    monkeypatch.setattr(_TreeJournal, "append", slow)
+    with pytest.raises(ConnectionError):
+        journal.follow(0, growing())
+    assert len(journal.read()) == 1
+    with pytest.raises(FileExistsError):
+        journal.follow(0, [journal.read()])
