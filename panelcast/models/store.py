@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelcast.cluster import concurrently, local_frame
 from panelcast.models import arima, trees
+from panelcast.models.bagging import BaggedTrees
 from panelcast.models.binned_rows import BinnedRows
 from panelcast.models.boosting import BoostedTrees, Boosting
 from panelcast.models.examples import TrainingData
@@ -128,8 +129,11 @@ class ModelStore:
         description, path = self.versions(name).description(version), self._fitted_path(name, version)
         if name == ARIMA:
             return arima.ArimaModel(self.spark.read.parquet(path))
-        ensemble = ENSEMBLE_TYPES[name].read().session(self.spark).load(path)
-        return trees.TreeModel(ensemble, PanelSpec.from_dict(description["spec"]), description["origin_year"])
+        inputs = PanelSpec.from_dict(description["spec"]), description["origin_year"]
+        if storage.exists(self.spark, binned := self._binned_path(name, version)):
+            forest = BaggedTrees.from_dict(self.spark, storage.read_json(self.spark, binned))
+            return trees.LargeForestModel(forest, partial(self._load_ensemble, name, path), *inputs)
+        return trees.TreeModel(self._load_ensemble(name, path), *inputs)
 
     def version_in_use(self, name: str) -> int:
         if not (version := self.versions(name).in_use()):
@@ -167,6 +171,8 @@ class ModelStore:
             write = forest.write
         version = self.versions(FOREST).begin()
         write(self._fitted_path(FOREST, version))
+        if isinstance(forest, BaggedTrees):
+            storage.write_json(self.spark, self._binned_path(FOREST, version), forest.to_dict())
         self._finish_ensemble(FOREST, version, settings, forest, data, partitions=partitions)
         return version
 
@@ -210,6 +216,12 @@ class ModelStore:
         self.versions(ARIMA).finish(version, {**counts.asDict(), "curve_points": 0})
         return version
 
+    def _load_ensemble(self, name: str, path: str) -> trees.Ensemble:
+        return ENSEMBLE_TYPES[name].read().session(self.spark).load(path)
+
+    def _binned_path(self, name: str, version: int) -> str:
+        return f"{self._fitted_path(name, version)}/binned.json"
+
     def _fitted_path(self, name: str, version: int) -> str:
         return f"{self.versions(name).folder(version)}/fitted"
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 import math
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise, zip_longest
 
 from pyspark.ml import Transformer
@@ -146,7 +147,11 @@ class TreeModel(Transformer):
 
     def __init__(self, ensemble: Ensemble, spec: PanelSpec, origin_year: int) -> None:
         super().__init__()
-        self.ensemble, self.spec, self.origin_year = ensemble, spec, origin_year
+        self._ensemble, self.spec, self.origin_year = ensemble, spec, origin_year
+
+    @property
+    def ensemble(self) -> Ensemble:
+        return self._ensemble
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         dated = with_own_calendar(dataset, self.spec, self.origin_year)
@@ -171,6 +176,28 @@ class TreeModel(Transformer):
         return dict(zip(self.spec.features, self.ensemble.featureImportances.toArray().tolist()))
 
 
+class LargeForestModel(TreeModel):
+    """A large panel's forest, which scores batches of binned rows.
+
+    MLlib would load and broadcast an object per node, and then miss the processor's cache at most of a row's steps.
+    Its form of the forest is only loaded for those who ask for the `ensemble`.
+    """
+
+    def __init__(
+        self, forest: bagging.BaggedTrees, load: Callable[[], Ensemble], spec: PanelSpec, origin_year: int
+    ) -> None:
+        super().__init__(None, spec, origin_year)
+        self._forest, self._load = forest, cache(load)
+
+    @property
+    def ensemble(self) -> Ensemble:
+        return self._load()
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        dated = with_own_calendar(dataset, self.spec, self.origin_year)
+        return dated.withColumn("prediction", self._forest.prediction(model_inputs(self.spec)))
+
+
 def with_own_calendar(rows: DataFrame, spec: PanelSpec, origin_year: int | None) -> DataFrame:
     """Work out the calendar features anew, as a model with this trend origin was trained on them."""
     date = F.col(spec.time)

@@ -9,9 +9,12 @@ import pytest
 from pyspark import RDD
 
 from panelcast import cluster
-from panelcast.models import histograms
+from panelcast.models import histograms, trees
 from panelcast.models.boosting import _TreeJournal
 from panelcast.models.examples import Examples
+from panelcast.models.store import ModelStore, Training
+from tests.helpers import tuples
+from tests.test_bagging import FOREST
 from tests.test_boosting import SETTINGS, nodes_of, spread_over_tasks
 
 
@@ -72,3 +75,15 @@ def test_a_tree_is_stored_while_the_next_one_grows(spark, tmp_path, monkeypatch)
     assert len(journal.read()) == 1
     with pytest.raises(FileExistsError):
         journal.follow(0, [journal.read()])
+
+
+def test_a_large_forest_scores_exactly_as_mllib_without_loading_it(spark, table, tmp_path, monkeypatch):
+    spread_over_tasks(monkeypatch)
+    store = ModelStore(spark, str(tmp_path))
+    store.train(table, Training(models=("forest",), forest=FOREST, learning_curves=False))
+    by_mllib = trees.TreeModel(store.load("forest").ensemble, table.spec, table.origin_year)
+    monkeypatch.setattr(trees.RandomForestRegressionModel, "read", None)
+    model = store.load("forest")
+    assert tuples(model.predict_holdout(table)) == tuples(by_mllib.predict_holdout(table))
+    assert tuples(model.backtest(table, (1, 6))) == tuples(by_mllib.backtest(table, (1, 6)))
+    assert model.predict(table.rows.where("y < 0")).collect() == []
