@@ -7,9 +7,11 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark import RDD
+from pyspark.sql import functions as F
 
 from panelcast import cluster
 from panelcast.models import histograms, trees
+from panelcast.models.bagging import BaggedTrees
 from panelcast.models.boosting import _TreeJournal
 from panelcast.models.examples import Examples
 from panelcast.models.store import ModelStore, Training
@@ -87,3 +89,12 @@ def test_a_large_forest_scores_exactly_as_mllib_without_loading_it(spark, table,
     assert tuples(model.predict_holdout(table)) == tuples(by_mllib.predict_holdout(table))
     assert tuples(model.backtest(table, (1, 6))) == tuples(by_mllib.backtest(table, (1, 6)))
     assert model.predict(table.rows.where("y < 0")).collect() == []
+
+
+def test_the_steps_of_a_forecast_share_one_copy_of_a_large_forest(spark, monkeypatch):
+    forest = BaggedTrees(spark, histograms.Growth(1, 1, 1), np.ones((1, 1)), 1.0, [histograms.Trees.unsplit(1)])
+    arrow_udf, made = F.arrow_udf, []
+    monkeypatch.setattr(F, "arrow_udf", lambda *arguments: made.append(arguments) or arrow_udf(*arguments))
+    for step in range(3):
+        forest.prediction(F.array(F.lit(float(step))))
+    assert len(made) == 1
