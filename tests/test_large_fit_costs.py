@@ -98,3 +98,12 @@ def test_the_steps_of_a_forecast_share_one_copy_of_a_large_forest(spark, monkeyp
     for step in range(3):
         forest.prediction(F.array(F.lit(float(step))))
     assert len(made) == 1
+
+
+def test_a_large_forest_that_is_not_kept_is_never_written(table, monkeypatch):
+    spread_over_tasks(monkeypatch)
+    train, held_out = (Examples.of(table, split, 2) for split in ("train", "validation"))
+    forest = replace(FOREST, max_depth=3)
+    expected = tuples(forest.fit(train).transform(held_out.rows), "key", "prediction")
+    monkeypatch.setattr(BaggedTrees, "write", None)
+    assert tuples(forest.fit_and_score(train, held_out), "key", "prediction") == expected
