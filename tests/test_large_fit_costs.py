@@ -3,6 +3,7 @@
 import socket
 import threading
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -107,3 +108,15 @@ def test_a_large_forest_that_is_not_kept_is_never_written(table, monkeypatch):
     expected = tuples(forest.fit(train).transform(held_out.rows), "key", "prediction")
     monkeypatch.setattr(BaggedTrees, "write", None)
     assert tuples(forest.fit_and_score(train, held_out), "key", "prediction") == expected
+
+
+@pytest.mark.parametrize(("free_bits", "n_passes"), [(0, 4), (5, 4), (20, 2)])
+def test_counts_are_added_with_the_totals_where_these_leave_room(monkeypatch, free_bits, n_passes):
+    rng, add, passes = np.random.default_rng(4), np.add, []
+    bins, roots, times = rng.integers(0, 9, (2, 500), np.uint8), np.zeros(500, np.int64), rng.integers(1, 5, 500)
+    totals = times * rng.integers(-99, 99, 500) << free_bits
+    expected = histograms.Sample(bins, roots, times, totals, [0, 1]).histogram(histograms.Trees.unsplit(1))
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "add", SimpleNamespace(at=lambda *arguments: passes.append(add.at(*arguments))))
+        counted = histograms.Histogram.of([histograms.Placed(bins, roots, times, totals)], [0, 1], 1)
+    assert np.array_equal(counted, expected) and len(passes) == n_passes
