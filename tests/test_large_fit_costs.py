@@ -120,3 +120,14 @@ def test_counts_are_added_with_the_totals_where_these_leave_room(monkeypatch, fr
         patch.setattr(np, "add", SimpleNamespace(at=lambda *arguments: passes.append(add.at(*arguments))))
         counted = histograms.Histogram.of([histograms.Placed(bins, roots, times, totals)], [0, 1], 1)
     assert np.array_equal(counted, expected) and len(passes) == n_passes
+
+
+@pytest.mark.parametrize("depth", [0, 3, 6, 9])
+def test_one_lookup_per_row_finds_what_a_descent_does(depth):
+    bins, roots = np.random.default_rng(1).integers(0, 256, (3, 5000), np.uint8), np.zeros(5000, np.int64)
+    sample = histograms.Sample(bins, roots, roots + 1, bins.sum(axis=0, dtype=np.int64), [0, 1, 2])
+    tree = histograms.Growth(3, depth, 4).grow(1, sample.histogram)
+    leaves = histograms.descend(tree.feature, tree.cut, tree.first_child, depth, bins, roots)
+    assert np.array_equal(tree.at_leaves(tree.total, bins), tree.total[leaves])
+    rows = np.flatnonzero(tree.smaller_siblings()[leaves])
+    assert np.array_equal(tree.in_smaller_siblings(bins), [rows, leaves[rows] - tree.first_open])
