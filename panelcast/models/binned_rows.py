@@ -117,7 +117,8 @@ class BinnedRows:
         cached = self._blocks().mapPartitions(subtract).persist(StorageLevel.MEMORY_AND_DISK)
         if (self.generation + 1) % _GENERATIONS_PER_CHECKPOINT == 0:
             cached.checkpoint()
-        cached.count()
+        # Python's own count would send every block through a worker once more.
+        cached._jrdd.count()
         self.release()
         counts = cached.mapPartitions(self.count_blocks)
         return replace(self, cached=cached, counts=counts, pending=(), generation=self.generation + 1)

@@ -11,7 +11,7 @@ from pyspark import RDD
 from pyspark.sql import functions as F
 
 from panelcast import cluster
-from panelcast.models import histograms, trees
+from panelcast.models import binned_rows, histograms, trees
 from panelcast.models.bagging import BaggedTrees
 from panelcast.models.boosting import _TreeJournal
 from panelcast.models.examples import Examples
@@ -131,3 +131,12 @@ def test_one_lookup_per_row_finds_what_a_descent_does(depth):
     assert np.array_equal(tree.at_leaves(tree.total, bins), tree.total[leaves])
     rows = np.flatnonzero(tree.smaller_siblings()[leaves])
     assert np.array_equal(tree.in_smaller_siblings(bins), [rows, leaves[rows] - tree.first_open])
+
+
+def test_settled_rows_are_cached_without_a_second_pass_through_python(spark, table, monkeypatch):
+    spread_over_tasks(monkeypatch)
+    rows = binned_rows.BinnedRows.of(Examples.of(table, "train", 2), SETTINGS.max_bins)
+    monkeypatch.setattr(RDD, "collect", None)
+    rows = rows.settled(SETTINGS.growth(len(rows.thresholds)))
+    assert spark._jsc.getPersistentRDDs().containsKey(rows.cached.id())
+    rows.release()
