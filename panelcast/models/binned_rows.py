@@ -84,18 +84,9 @@ class BinnedRows:
     def of(cls, train: Examples, max_bins: int, centred: bool = True, trees_per_job: int = 1) -> BinnedRows:
         """`base` is the mean label if `centred`, and otherwise 0. More `trees_per_job` keep more tasks busy."""
         features, label = vector_to_array(F.col("features")), F.col("label")
-        content = F.sum(F.xxhash64("key", features, label).cast("decimal(38)"))
-        lowest, highest, checksum = train.rows.agg(F.min(label), F.max(label), content).first()
-        if not train.count or not math.isfinite(highest - lowest):
-            raise ValueError("boosting needs at least one training row, and targets that are finite")
-        base, unit = 0.0, residual_unit(max(-lowest, highest), train.count)
-        if centred:
-            # Summed as whole numbers, the mean too is the same in any order.
-            step = residual_unit(max(-lowest, highest), 1)
-            base = int(train.rows.agg(F.sum(F.rint(label / step).cast("bigint").cast("decimal(38)"))).first()[0])
-            base, unit = base / train.count * step, residual_unit(highest - lowest, train.count)
-
-        thresholds = quantile_thresholds(train.rows, features, train.n_features, max_bins)
+        summarise = partial(_summary, train, centred)
+        cut = partial(quantile_thresholds, train.rows, features, train.n_features, max_bins)
+        (base, unit, checksum), thresholds = cluster.concurrently(train.rows.sparkSession, [summarise, cut])
         n_tasks = _task_count(train, trees_per_job)
         rows = train.rows.select(features.alias("features"), "key", ((label - base) / unit).alias("residual"))
         blocks = cluster.materialize(rows.mapInArrow(partial(_bin, thresholds), _BLOCKS).repartition(n_tasks))
@@ -165,6 +156,21 @@ def in_working_size(pieces: Iterable[Block]) -> Iterator[Block]:
         yield _joined(blocks)
 
 
+def _summary(train: Examples, centred: bool) -> tuple[float, float, int]:
+    """The base and the unit of the residuals, and a checksum of the rows."""
+    features, label = vector_to_array(F.col("features")), F.col("label")
+    content = F.sum(F.xxhash64("key", features, label).cast("decimal(38)"))
+    lowest, highest, checksum = train.rows.agg(F.min(label), F.max(label), content).first()
+    if not train.count or not math.isfinite(highest - lowest):
+        raise ValueError("boosting needs at least one training row, and targets that are finite")
+    if not centred:
+        return 0.0, residual_unit(max(-lowest, highest), train.count), int(checksum)
+    # Summed as whole numbers, the mean too is the same in any order.
+    step = residual_unit(max(-lowest, highest), 1)
+    total = int(train.rows.agg(F.sum(F.rint(label / step).cast("bigint").cast("decimal(38)"))).first()[0])
+    return total / train.count * step, residual_unit(highest - lowest, train.count), int(checksum)
+
+
 def _task_count(train: Examples, trees_per_job: int) -> int:
     """Every job pays for each wave of tasks, so there is a single wave for as long as the rows fit it."""
     n_values, cores = train.count * train.n_features, train.rows.sparkSession.sparkContext.defaultParallelism

@@ -140,3 +140,19 @@ def test_settled_rows_are_cached_without_a_second_pass_through_python(spark, tab
     rows = rows.settled(SETTINGS.growth(len(rows.thresholds)))
     assert spark._jsc.getPersistentRDDs().containsKey(rows.cached.id())
     rows.release()
+
+
+def test_features_are_cut_while_the_targets_are_summarised(table, monkeypatch):
+    both = threading.Barrier(2, timeout=30)
+
+    def meeting(step):
+        def run(*arguments):
+            both.wait()
+            return step(*arguments)
+
+        return run
+
+    for name in ("_summary", "quantile_thresholds"):
+        monkeypatch.setattr(binned_rows, name, meeting(getattr(binned_rows, name)))
+    rows = binned_rows.BinnedRows.of(Examples.of(table, "train", 2), SETTINGS.max_bins)
+    assert rows.base == pytest.approx(table.labelled("train").agg(F.avg("y")).first()[0])
